@@ -26,10 +26,12 @@ def segment_customers(orders: DataFrame, segments: int = 5) -> DataFrame:
     customers = checkpoint(customer_activity(orders))
     placed = customers.withColumns(_standardized_axes(customers))
     points = checkpoint(placed.groupBy(*AXES).agg(F.count("*").alias("customers")))
-    if points.isEmpty():
+    segments = min(segments, points.count())
+    if segments < 2:
         return customers.withColumn("segment", F.lit(0))
 
-    kmeans = KMeans(k=segments, weightCol="customers", tol=SETTLED, maxIter=100, seed=0)
+    # One seeding step per centre finds enough of them even when each step draws only the next outlier.
+    kmeans = KMeans(k=segments, initSteps=segments, weightCol="customers", tol=SETTLED, maxIter=100, seed=0)
     model = kmeans.fit(VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points))
     centres = _use_every_segment(points, [centre.tolist() for centre in model.clusterCenters()], segments)
     by_spend = sorted(centres, key=lambda centre: centre[::-1])

@@ -35,11 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = edges.hint("rebalance", "source").mapInArrow(
             partial(_roots_within_task, seed=len(merges)), f"node {node_type}, root {node_type}"
         )
-        # A node has one root per task that saw it, so this window is small even for a hub.
-        roots = checkpoint(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
-        is_chosen = F.col("root") == F.col("component")
-        merges.append(roots.where(is_chosen).select("node", "component"))
-        edges = roots.where(~is_chosen).selectExpr("component as source", "root as target").distinct()
+        # A node has one root per task that saw it, so even a hub has few. It joins the first of them, and
+        # the next pass learns that they all belong together.
+        roots = checkpoint(roots.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
+        first, others = F.col("roots")[0], F.slice("roots", 2, F.size("roots"))
+        merges.append(roots.select("node", first.alias("component")))
+        edges = roots.select(first.alias("source"), F.explode(others).alias("target")).distinct()
     return reduce(_follow_merges, reversed(merges))
 
 

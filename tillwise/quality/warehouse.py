@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillwise.quality import rules
 from tillwise.quality.keys import (
-    FOREIGN_KEY,
     PRIMARY_KEY,
     check_relationship,
     check_unique,
@@ -69,10 +68,12 @@ def quality_report(shop: Shop, among: Collection[str] = tuple(MODELS), business_
     """One row per check with its number of violations, for the checks that need only relations `among` these."""
     keys = [primary_key(relation, column) for relation, column in PRIMARY_KEYS.items()] + list(FOREIGN_KEYS)
     keys = [key for key in keys if key.relation in among and key.parent in among]
+    is_primary = F.col("kind") == PRIMARY_KEY
     violations_by_test = {
-        "not_null": F.col("nulls"),
-        "unique": F.when(F.col("kind") == PRIMARY_KEY, F.col("repeated_values")),
-        "relationships": F.when(F.col("kind") == FOREIGN_KEY, F.col("orphans")),
+        # The marts pass their foreign keys on unchanged, so those are tested for nulls in staging only.
+        "not_null": F.when(is_primary | F.col("relation").isin(*STAGING), F.col("nulls")),
+        "unique": F.when(is_primary, F.col("repeated_values")),
+        "relationships": F.when(~is_primary, F.col("orphans")),
     }
     key_tests = (
         count_faults({key.relation: shop[key.relation] for key in keys}, keys)

@@ -133,6 +133,18 @@ class Warehouse(Shop):
         for name in [*VIEWS, *filter(self.has_mart, MARTS)]:
             materialize_view(self[name], name)
 
+    def register(self, database: str) -> None:
+        """Enter the stored marts in the catalog as external tables, for other sessions and tools to find."""
+        catalog = self.spark.catalog
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
+        for name in filter(self.has_mart, MARTS):
+            table = f"{database}.{name}"
+            if not catalog.tableExists(table):
+                catalog.createTable(table, table_path(self.marts_folder, name), "parquet")
+            if any(column.isPartition for column in catalog.listColumns(table)):
+                self.spark.sql("MSCK REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": table})
+            catalog.refreshTable(table)
+
 
 def open_shop(spark: SparkSession, folder: str) -> Shop:
     """The shop in a folder that holds either source tables or a built warehouse."""
