@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
@@ -30,7 +30,7 @@ def trails(folder: str, pattern: str) -> list[tuple[list[str], bool]]:
     ).fetchall()
 
 
-def test_households(spark, folder):
+def households(folder: str) -> set[frozenset]:
     links = duck(
         folder,
         """
@@ -38,10 +38,27 @@ def test_households(spark, folder):
         UNION SELECT user_id, user_id FROM shop_orders UNION SELECT user_id, user_id FROM website_sessions
         """,
     ).fetchall()
-    expected = [(user, min(group), len(group)) for group in brute_force.components(links) for user in group]
+    return brute_force.components(links)
+
+
+def test_households(spark, folder):
+    expected = [(user, min(group), len(group)) for group in households(folder) for user in group]
     assert_same_rows(queries.stitch_user_identities(spark, folder), expected)
 
 
+def test_household_ltv(spark, folder):
+    group_of = {user: group for group in households(folder) for user in group}
+    orders = defaultdict(list)
+    for user, *order in duck(folder, "SELECT user_id, created_at, price_usd, cogs_usd FROM shop_orders").fetchall():
+        orders[group_of[user]].append((user, *order))
+    expected = []
+    for group, placed in orders.items():
+        buyers, times, prices, costs = zip(*placed)
+        totals = len(placed), sum(prices), sum(prices) - sum(costs)
+        expected.append((min(group), len(group), len(set(buyers)), min(times), *totals))
+    assert_same_rows(queries.household_ltv(spark, folder), expected)
+
+
 def test_click_depth(spark, folder):
     urls = [trail for trail, _ in trails(folder, "(?s).*")]
     depth = brute_force.hop_counts([link for trail in urls for link in pairwise(trail)], "/")

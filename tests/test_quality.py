@@ -6,10 +6,11 @@ import pytest
 
 from tests import shops
 from tests.shops import usd
-from tests.support import rows
+from tests.support import duck, rows, statement
 from tillwise import open_shop
 from tillwise.quality import keys, queries, rules
 from tillwise.quality.warehouse import Rule, quality_report
+from tillwise.shop import MARTS
 from tillwise.sources.literals import literal_table
 
 
@@ -64,3 +65,22 @@ def test_nulls_are_missing_but_neither_repeated_nor_orphaned(spark):
 def test_a_foreign_key_cannot_be_counted_without_its_parent(spark):
     with pytest.raises(ValueError, match="primary key of parents"):
         keys.count_faults({"children": spark.range(1)}, [keys.foreign_key("children", "id", "parents")])
+
+
+@pytest.mark.parametrize("shop", ["awkward_shop", "empty_shop"])
+def test_the_catalog_describes_every_mart_column(spark, request, shop):
+    folder = request.getfixturevalue(shop)
+    described = {(row.relation, row.column_name): row for row in queries.warehouse_catalog(spark, folder).collect()}
+    assert described["fct_refunds", "order_item_id"].points_to == "fct_order_items"
+    assert sum(row.is_key for row in described.values()) == len(MARTS)
+    for mart in MARTS:
+        exact = duck(folder, statement(mart))
+        columns, records = [column[0] for column in exact.description], exact.fetchall()
+        for place, column in enumerate(columns):
+            found = described.pop((mart, column))
+            values = [record[place] for record in records if record[place] is not None]
+            assert (found.row_count, found.nulls) == (len(records), len(records) - len(values))
+            assert found.approx_values == pytest.approx(len(set(values)), rel=0.05)
+            if values and found.data_type not in ("boolean", "timestamp_ntz"):
+                assert (found.lowest, found.highest) == (str(min(values)), str(max(values)))
+    assert not described

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import shops
 from tests.shops import at, csv_line, usd
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, plan_of, rows
 from tillwise.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, SESSIONS
 from tillwise.session import side_by_side, temporary_settings
 from tillwise.sources import files, keyed_table, scratch
@@ -157,14 +157,26 @@ def test_a_write_that_fails_leaves_the_last_version_readable(spark, stock):
     assert (stock.read().count(), stock.next_version()) == (3, 1)
 
 
-def test_compaction_bounds_the_folders_that_a_reader_opens(spark, stock, monkeypatch):
-    monkeypatch.setattr(keyed_table, "COMPACT_AFTER_VERSIONS", 2)
-    for version in range(1, 7):
-        stock.write(version, literal_table(spark, [("kite", version), ("vase", 0)], STOCK), deleted=F.col("units") == 0)
-    assert dict(rows(stock.read())) == {"kite": 6, None: 3}
-    opened = {Path(file).parent.name for before in (None, 6) for file in stock.read(before).inputFiles()}
+def test_merging_versions_keeps_deletions_and_bounds_the_folders_that_a_reader_opens(spark, stock, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGE_FACTOR", 2)
+    expected = {"kite": 1, "vase": 2, None: 3}
+    for version, (item, units) in enumerate([("kite", 4), ("vase", 0), ("stool", 1), (None, 0), ("kite", 5), ("vase", 6)], 1):
+        stock.write(version, literal_table(spark, [(item, units)], STOCK), deleted=F.col("units") == 0)
+        expected[item] = units
+        assert_same_rows(stock.read(), [row for row in expected.items() if row[1]])
+    opened = {Path(file).parent.name for file in stock.read().inputFiles()}
     superseded = {Path(folder).name for folder in stock.superseded_folders()}
-    assert len(opened) <= 3 and superseded and not opened & superseded
+    assert len(opened) == 3 and superseded and not opened & superseded
+
+
+@pytest.mark.parametrize("ids", [[], [None, -5, 7, 2**40], [block << 30 for block in range(70)]])
+def test_a_lookup_by_id_pushes_its_ranges_down_to_the_files(spark, tmp_path, ids):
+    stored = {None, -5, 6, 7, 2**40, *(block << 30 for block in range(99))}
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
+    table.write(0, literal_table(spark, zip(stored), "id long"))
+    found = table.lookup(literal_table(spark, zip(ids), "id long"))
+    assert not ids or "PushedFilters: [IsNotNull(is_deleted_row), EqualTo(is_deleted_row,false), Or(" in plan_of(found)
+    assert_same_rows(found, zip(ids))
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):

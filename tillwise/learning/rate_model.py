@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,11 @@ HASHED_FEATURES = 2**15
 # Before any evidence, a value is expected to move the log odds by about this much.
 PRIOR_DEVIATION = 0.3
 
+# Further iterations only polish the weights of rare values, and no longer improve the ranking.
+ITERATIONS = 30
+
+CELLS_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class RateModel:
@@ -42,13 +48,20 @@ class RateModel:
         prior = literal_table(examples.sparkSession, [(1.0, 0.5, 0.5)], "rows double, hits double, squares double")
         cells = checkpoint(cells.unionByName(prior, allowMissingColumns=True))
 
-        rows, hits, squares = cells.agg(F.sum("rows"), F.sum("hits"), F.sum("squares")).first()
+        count, rows, hits, squares = cells.agg(F.count("*"), F.sum("rows"), F.sum("hits"), F.sum("squares")).first()
         # Amounts scatter less than yes-or-no outcomes of the same mean, so they need less shrinking.
         dispersion = (squares - hits**2 / rows) / (hits - hits**2 / rows)
+        # A layout that depends on nothing but the cells makes the fit repeatable.
+        categories = _category_names(features)
+        cells = cells.repartition(math.ceil(count / CELLS_PER_TASK), *categories).sortWithinPartitions(*categories)
         weights = F.array(F.col("rows") - F.col("hits"), F.col("hits"))
         outcomes = _hashed(cells, features).select("hashed", F.posexplode(weights).alias("label", "weight"))
         regression = LogisticRegression(
-            featuresCol="hashed", weightCol="weight", regParam=dispersion / PRIOR_DEVIATION**2 / rows, standardization=False
+            featuresCol="hashed",
+            weightCol="weight",
+            regParam=dispersion / PRIOR_DEVIATION**2 / rows,
+            standardization=False,
+            maxIter=ITERATIONS,
         )
         return cls(regression.fit(outcomes.where(F.col("weight") > 0)), list(features), ceiling)
 
@@ -67,14 +80,18 @@ class RateModel:
         return cls(LogisticRegressionModel.load(f"{folder}/regression"), **inputs)
 
 
+def _category_names(features: Sequence[str]) -> list[str]:
+    return [f"{name}_category" for name in features]
+
+
 def _as_categories(features: Sequence[str]) -> list[Column]:
     """The features as text. Values are marked, so that null becomes a category of its own."""
     return [
-        F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("missing")).alias(f"{name}_category")
-        for name in features
+        F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("missing")).alias(category)
+        for name, category in zip(features, _category_names(features))
     ]
 
 
 def _hashed(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    categories = [f"{name}_category" for name in features]
-    return FeatureHasher(inputCols=categories, outputCol="hashed", numFeatures=HASHED_FEATURES).transform(rows)
+    hasher = FeatureHasher(inputCols=_category_names(features), outputCol="hashed", numFeatures=HASHED_FEATURES)
+    return hasher.transform(rows)

@@ -19,10 +19,11 @@ from pyspark.sql.types import ArrayType
 from tillwise.operators.hot_keys import find_hot_keys
 from tillwise.session import shuffle_partitions
 
-SLICE = "timeline_slice"
+SLICE, SORT_KEY = "timeline_slice", "timeline_sort_key"
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
 PROBED_ROWS_PER_SLICE = 16
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -132,12 +133,12 @@ class Timeline:
         are costly to compute.
         """
         hot = find_hot_keys(rows, key)
-        slice_number = F.lit(0)
+        sliced = rows.withColumn(SLICE, F.lit(0))
         if hot:
-            is_hot = F.col(key).isin(list(hot))
-            in_hot_key = _slice_number(rows.where(is_hot), F.struct(key, *order), sum(hot.values()))
-            slice_number = F.when(is_hot, in_hot_key).otherwise(0)
-        return cls(rows.withColumn(SLICE, slice_number), key, order, list(hot))
+            is_hot, sort_key = F.col(key).isin(list(hot)), F.struct(key, *order)
+            cuts = _even_cuts(rows.where(is_hot).select(sort_key.alias("cut")), sum(hot.values()))
+            sliced = _number_slices(sliced, F.when(is_hot, sort_key), cuts)
+        return cls(sliced, key, order, list(hot))
 
     def where(self, condition: Column) -> Timeline:
         return replace(self, rows=self.rows.where(condition))
@@ -175,26 +176,30 @@ def scan(rows: DataFrame, key: str, order: Sequence[str], **measures: Measure) -
     return Timeline.of(rows, key, order).with_measures(**measures).rows.drop(SLICE)
 
 
-def _slice_number(hot_rows: DataFrame, sort_key: Column, estimated_rows: int) -> Column:
-    """An expression that splits the hot rows into runs of about equal size.
-
-    The cuts become a constant of the plan, so a task that is run again slices its rows the same way.
-    """
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(hot_rows.sparkSession))
+def _even_cuts(sort_keys: DataFrame, estimated_rows: int) -> list[str]:
+    """Rising sort keys, as JSON, that split the hot rows into runs of about equal size."""
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(sort_keys.sparkSession))
     wanted = slices * PROBED_ROWS_PER_SLICE
-    probe = hot_rows.select(sort_key.alias("cut")).sample(min(1.0, wanted / estimated_rows), seed=1)
-    probed = probe.limit(2 * wanted).agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
-    stride = F.floor(F.size("cuts") / slices) + 1
-    evenly_spaced = F.filter("cuts", lambda _, index: (index + 1) % stride == 0)
-
-    microseconds = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    as_json = probed.select(F.to_json(evenly_spaced, microseconds)).first()[0]
-    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(probe.schema["cut"].dataType), microseconds))
-
-    # Binary search for the number of cuts at or before the row.
-    halving_steps = F.array(*[F.lit(2**power) for power in reversed(range(slices.bit_length()))])
-    return F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(cuts, found + step - 1) <= sort_key, found + step).otherwise(found),
+    probe = sort_keys.sample(min(1.0, wanted / estimated_rows), seed=1).limit(2 * wanted)
+    stride = F.floor(F.size("probed") / slices) + 1
+    evenly_spaced = F.filter("probed", lambda _, index: (index + 1) % stride == 0)
+    return (
+        probe.agg(F.sort_array(F.collect_list("cut")).alias("probed"))
+        .select(F.transform(evenly_spaced, lambda cut: F.to_json(cut, JSON_OPTIONS)))
+        .first()[0]
     )
+
+
+def _number_slices(rows: DataFrame, sort_key: Column, cuts: list[str]) -> DataFrame:
+    """Set each row's slice to the number of cuts at or before it, by binary search.
+
+    The cuts are constants of the plan, so a task that is run again slices its rows the same way. Each
+    halving is a projection of its own, because a loop inside one expression would not be compiled.
+    """
+    rows = rows.withColumn(SORT_KEY, sort_key)
+    array_type = ArrayType(rows.schema[SORT_KEY].dataType)
+    for power in reversed(range(len(cuts).bit_length())):
+        midpoints = ",".join(cuts[2**power - 1 :: 2 ** (power + 1)])
+        midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), array_type, JSON_OPTIONS), SLICE)
+        rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(midpoint <= F.col(SORT_KEY), 1).otherwise(0))
+    return rows.drop(SORT_KEY)

@@ -77,13 +77,9 @@ class IncrementalSessionFact:
         ]
         version = self.fact.next_version()
         affected = checkpoint(reduce(DataFrame.union, [rows.select(SESSION) for rows in news]).distinct())
-
-        def of_affected(table: KeyedTable, before: int) -> DataFrame:
-            return table.read(before).join(affected, SESSION, "left_semi")
-
-        writes = [(self.pages, _add_views(of_affected(self.pages, version), pageviews)), (self.orders, orders)]
-        pages, _ = side_by_side(self.spark, lambda write: write[0].write(version, write[1]), writes)
-        rows = _fact_rows(of_affected(self.fact, version), sessions, pages, of_affected(self.orders, version + 1))
+        side_tables = {self.pages: _add_views(self.pages.lookup(affected, before=version), pageviews), self.orders: orders}
+        pages, _ = side_by_side(self.spark, lambda table: table.write(version, side_tables[table]), side_tables)
+        rows = _fact_rows(self.fact.lookup(affected), sessions, pages, self.orders.lookup(affected))
         self.fact.write(version, rows, deleted=F.col("is_obsolete"), note={**progress, **up_to})
 
 

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.numbers import TOTAL, money_sum_or_zero
+from tillwise.functions.times import month_of
 from tillwise.operators.timeline import following, running_sum, scan
 from tillwise.schemas import ORDER_CHANGES, ORDERS
 from tillwise.sources.keyed_table import KeyedTable
-from tillwise.sources.scratch import checkpoint
+from tillwise.sources.scratch import cached, checkpoint
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -25,6 +27,12 @@ def _as_changes(orders: DataFrame) -> DataFrame:
     return orders.to(ORDER_CHANGES.schema)
 
 
+def _deciding(changes: DataFrame) -> DataFrame:
+    """Each order's last change."""
+    last = F.max_by(F.struct(*ORDER_CHANGES.columns), F.struct(*CHANGE_ORDER))
+    return changes.groupBy(ORDERS.key).agg(last.alias("change")).select("change.*")
+
+
 class CurrentOrders:
     """A stored table of orders that is kept current by merging changes into it.
 
@@ -43,10 +51,10 @@ class CurrentOrders:
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch. Only the orders it really changes are written, so a replay writes none."""
         recency = F.struct(*CHANGE_ORDER)
-        deciding = changes.groupBy(ORDERS.key).agg(F.max_by(F.struct(*ORDER_CHANGES.columns), recency).alias("change"))
-        stored = self.table.read().select(ORDERS.key, recency.alias("stored"))
-        news = deciding.select("change.*").join(stored, ORDERS.key, "left")
-        self.table.write(self.table.next_version(), news.where(F.col("stored").isNull() | (recency > F.col("stored"))))
+        with cached(_deciding(changes)) as latest:
+            stored = self.table.lookup(latest.select(ORDERS.key)).select(ORDERS.key, recency.alias("stored"))
+            news = latest.join(stored, ORDERS.key, "left").where(F.col("stored").isNull() | (recency > F.col("stored")))
+            self.table.write(self.table.next_version(), news)
 
     def read(self) -> DataFrame:
         return self.table.read().where(~_is_delete()).select(*ORDERS.columns)
@@ -80,3 +88,24 @@ def orders_as_of(history: DataFrame, moment: Column) -> DataFrame:
     """The orders table as it stood at a moment, from `order_version_history`."""
     had_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
     return history.where(had_begun & (F.col("is_current") | (moment < F.col("valid_to")))).select(*ORDERS.columns)
+
+
+def revenue_restatements(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """The order months whose count or revenue the changes alter, as reported before and as they now stand."""
+    latest = _deciding(changes)
+    reported = snapshot.join(latest.select(ORDERS.key, "change_id"), ORDERS.key, "left").withColumns(
+        {"counted_before": F.lit(True), "counts_now": F.col("change_id").isNull()}
+    )
+    rewritten = latest.where(~_is_delete()).withColumns({"counted_before": F.lit(False), "counts_now": F.lit(True)})
+    return (
+        reported.unionByName(rewritten, allowMissingColumns=True)
+        .groupBy(month_of("created_at").alias("order_month"))
+        .agg(
+            F.count_if("counted_before").alias("reported_orders"),
+            F.count_if("counts_now").alias("restated_orders"),
+            money_sum_or_zero(F.when(F.col("counted_before"), F.col("price_usd"))).alias("reported_revenue_usd"),
+            money_sum_or_zero(F.when(F.col("counts_now"), F.col("price_usd"))).alias("restated_revenue_usd"),
+        )
+        .withColumn("difference_usd", (F.col("restated_revenue_usd") - F.col("reported_revenue_usd")).cast(TOTAL))
+        .where((F.col("difference_usd") != 0) | (F.col("restated_orders") != F.col("reported_orders")))
+    )

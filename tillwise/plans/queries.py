@@ -59,6 +59,12 @@ def order_version_history(spark: SparkSession, folder: str, target: str | None =
     return materialize_table(history, target or scratch_folder(spark, "orders"), "order_versions")
 
 
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """The months whose reported orders or revenue the folder's `order_changes` alter."""
+    sources = open_sources(spark, folder)
+    return order_changes.revenue_restatements(sources["shop_orders"], sources["order_changes"])
+
+
 def incremental_fct_sessions(spark: SparkSession, folder: str, target: str | None = None, batches: int = 3) -> DataFrame:
     """The stored session fact after taking in the source rows that it has not seen yet."""
     fact = IncrementalSessionFact(spark, target or scratch_folder(spark, "sessions"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.quality import exports, rules, warehouse
+from tillwise.quality import catalog, exports, rules, warehouse
 from tillwise.schemas import SOURCE_TABLES
 from tillwise.shop import open_shop
 from tillwise.sources import parquet
@@ -21,6 +21,11 @@ def audit_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return parquet.audit_row_counts({name: shop[name] for name in SOURCE_TABLES})
 
 
+def warehouse_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every mart column with its type, keys and a profile of its values."""
+    return catalog.warehouse_catalog(open_shop(spark, folder))
+
+
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Key values that occur more than once in a staging relation or mart."""
     return warehouse.repeated_keys(open_shop(spark, folder))

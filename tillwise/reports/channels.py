@@ -14,6 +14,10 @@ from tillwise.models.sequences import SESSION_ORDER
 
 CHANNEL = ("utm_source", "utm_campaign")
 
+# The traffic cube's dimensions, and what each adds to `total_level` when it is totalled over.
+CUBE_BITS = {"session_month": 4, "utm_source": 2, "device_type": 1}
+GRAND_TOTAL = sum(CUBE_BITS.values())
+
 
 def _rank_in_month(figure: str) -> Column:
     return F.rank().over(Window.partitionBy("session_month").orderBy(F.desc(figure))).cast("long")
@@ -65,20 +69,49 @@ def traffic_cube(outcomes: DataFrame) -> DataFrame:
     `total_level` adds 4, 2 and 1 for month, source and device when they are totalled over, which tells a
     subtotal from a real null.
     """
-    dimensions = ("session_month", "utm_source", "device_type")
-    cube = (
+    totals = {
+        "sessions": F.count("*"),
+        "repeat_sessions": F.count_if("is_repeat_session"),
+        "converted_sessions": F.count_if("is_converted"),
+        "revenue_usd": F.sum("revenue_usd"),
+    }
+    visitor_cells = (
         outcomes.withColumn("session_month", month_of("created_at"))
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            F.count("*").alias("sessions"),
-            F.count_distinct("user_id").alias("visitors"),
-            F.count_if("is_repeat_session").alias("repeat_sessions"),
-            F.count_if("is_converted").alias("converted_sessions"),
-            money_sum_or_zero("revenue_usd").alias("revenue_usd"),
-        )
+        .groupBy("user_id", *CUBE_BITS)
+        .agg(*[total.alias(name) for name, total in totals.items()])
+    )
+    sums = [F.sum(name).alias(name) for name in totals]
+    flags = [f"counts_at_{level}" for level in range(GRAND_TOTAL + 1)]
+    level = F.grouping_id().cast("int")
+    return (
+        _count_visitors_once(visitor_cells)
+        .groupBy(*CUBE_BITS)
+        .agg(*sums, *[F.count_if(flag).alias(flag) for flag in flags])
+        .cube(*CUBE_BITS)
+        .agg(*sums, level.alias("total_level"), F.array(*map(F.sum, flags))[level].alias("visitors"))
+        .withColumn("revenue_usd", or_zero("revenue_usd").cast(TOTAL))
+        .select("total_level", *CUBE_BITS, "sessions", "visitors", *list(totals)[1:])
     )
-    return cube.select("total_level", *cube.drop("total_level").columns)
+
+
+def _count_visitors_once(visitor_cells: DataFrame) -> DataFrame:
+    """Flag in `counts_at_<level>` one of a visitor's cells to stand for them in each subtotal of that level.
+
+    Visitors then add up like any other figure, where a distinct count would shuffle each of them once per
+    level. Rotating the three dimensions gives sort orders in which every subtotal's cells are neighbours.
+    """
+    dimensions = list(CUBE_BITS)
+    for turn in range(len(dimensions)):
+        order = dimensions[turn:] + dimensions[:turn]
+        before = F.lag(F.struct(*order)).over(Window.partitionBy("user_id").orderBy(*order))
+        level, is_first = GRAND_TOTAL, F.col("before").isNull()
+        flags = {f"counts_at_{level}": is_first}
+        for dimension in order:
+            level -= CUBE_BITS[dimension]
+            is_first |= ~F.col(dimension).eqNullSafe(F.col("before")[dimension])
+            flags[f"counts_at_{level}"] = is_first
+        visitor_cells = visitor_cells.withColumn("before", before).withColumns(flags)
+    return visitor_cells
 
 
 def net_ltv_by_acquisition_channel(

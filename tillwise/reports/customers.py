@@ -166,3 +166,24 @@ def stitch_user_identities(sessions: DataFrame, orders: DataFrame) -> DataFrame:
         F.coalesce("smallest", "user_id").alias("household_id"),
         F.coalesce("size", F.lit(1)).alias("household_size"),
     )
+
+
+def household_ltv(households: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lifetime totals for each household of `stitch_user_identities` that has ordered, before refunds."""
+    customers = orders.groupBy("user_id").agg(
+        F.min("created_at").alias("first_order_at"),
+        F.count("*").alias("orders"),
+        F.sum("price_usd").alias("revenue_usd"),
+        F.sum("cogs_usd").alias("cogs_usd"),
+    )
+    return (
+        households.join(customers, "user_id")
+        .groupBy("household_id", "household_size")
+        .agg(
+            F.count("*").alias("customers"),
+            F.min("first_order_at").alias("first_order_at"),
+            F.sum("orders").alias("lifetime_orders"),
+            money_sum("revenue_usd").alias("lifetime_revenue_usd"),
+            money_sum(F.col("revenue_usd") - F.col("cogs_usd")).alias("lifetime_margin_usd"),
+        )
+    )

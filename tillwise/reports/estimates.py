@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.times import day_of, month_of, seconds_between
 from tillwise.models.rollups import session_pages
 from tillwise.operators.timeline import row_number, scan
+from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import checkpoint
 
 # 2**14 HyperLogLog registers take 8 KB and have a standard error of 0.8%.
@@ -78,12 +79,15 @@ def approx_audience_overlap(sessions: DataFrame) -> DataFrame:
         sessions.where(F.col("utm_source").isNotNull())
         .groupBy("utm_source")
         .agg(F.theta_sketch_agg("user_id", AUDIENCE_SKETCH_BITS).alias("audience"))
-        .withColumn("list", F.lit(0))
     )
-    numbered = scan(audiences, "list", ["utm_source"], place=row_number()).select("place", "utm_source", "audience")
-    later = numbered.where(F.col("place") > 1).toDF("later_place", "source_b", "audience_b")
-    pairs = later.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("later_place") - 1))).join(
-        numbered.toDF("place", "source_a", "audience_a"), "place"
+    names = scan(audiences.select("utm_source", F.lit(0).alias("list")), "list", ["utm_source"], place=row_number())
+    pairs = (
+        names.where(F.col("place") > 1)
+        .select(F.col("utm_source").alias("source_b"), F.explode(F.sequence(F.lit(1), F.col("place") - 1)).alias("place"))
+        .join(names.select(F.col("utm_source").alias("source_a"), "place"), "place")
+        .repartition(shuffle_partitions(sessions.sparkSession))
+        .join(audiences.toDF("source_a", "audience_a"), "source_a", "left")
+        .join(audiences.toDF("source_b", "audience_b"), "source_b", "left")
     )
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", AUDIENCE_SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))

@@ -106,8 +106,13 @@ def ordered_funnel(pageviews: DataFrame, steps: DataFrame) -> DataFrame:
     from_here_on = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     no_passes = F.array().cast("array<long>")
 
-    views = funnel.label(timeline.rows).where(F.col("funnel_step").isNotNull())
-    views = views.withColumn("opens_slice", F.lead("created_at").over(backwards).isNull())
+    # Of several views in a row at one step, only the first can pass it.
+    views = (
+        funnel.label(timeline.rows)
+        .where(F.col("funnel_step").isNotNull())
+        .withColumn("step_before", F.lead("funnel_step").over(backwards))
+        .where(~F.col("funnel_step").eqNullSafe(F.col("step_before")))
+    )
     runs = [no_passes]
     for step in reversed(funnel.steps):
         passing_here = F.when(F.col("funnel_step") == step, F.array_prepend(runs[0], epoch_micros("created_at")))
@@ -115,7 +120,7 @@ def ordered_funnel(pageviews: DataFrame, steps: DataFrame) -> DataFrame:
         views = views.withColumn(name, F.last(passing_here, ignorenulls=True).over(from_here_on))
         runs.insert(0, F.coalesce(name, no_passes))
 
-    slices = views.where("opens_slice")
+    slices = views.where(F.col("step_before").isNull())
     if timeline.hot_keys:
         in_order = F.sort_array(F.collect_list(F.struct(SLICE, F.array(*runs).alias("runs"))))
         chained = F.aggregate(in_order, no_passes, lambda so_far, part: F.concat(so_far, part.runs[F.size(so_far)]))

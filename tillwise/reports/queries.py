@@ -222,6 +222,11 @@ def stitch_user_identities(spark: SparkSession, folder: str) -> DataFrame:
     return customers.stitch_user_identities(shop["stg_sessions"], shop["stg_orders"])
 
 
+def household_ltv(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime value per household instead of per user id."""
+    return customers.household_ltv(stitch_user_identities(spark, folder), open_shop(spark, folder)["stg_orders"])
+
+
 def approx_channel_visitors(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Distinct visitors per source, by month and in all, from summaries that are stored in `target`."""
     summaries = estimates.monthly_visitor_summaries(open_shop(spark, folder)["stg_sessions"])

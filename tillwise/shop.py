@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.times import month_of
 from tillwise.models import marts, rollups, sequences, staging
+from tillwise.schemas import FUNNEL_STEPS
 from tillwise.sources import files
 from tillwise.sources.parquet import materialize_table, materialize_view, read_table, table_path
 
@@ -60,10 +61,6 @@ class Shop:
         self._read_source = read_source
         self._relations: dict[str, DataFrame] = {}
 
-    @staticmethod
-    def from_folder(spark: SparkSession, folder: str) -> Shop:
-        return Shop(partial(read_table, spark, folder))
-
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._relations:
             self._relations[name] = self._load(name)
@@ -129,8 +126,8 @@ class Warehouse(Shop):
         return stored
 
     def publish(self) -> None:
-        """Make the views and the stored marts available to `spark.sql` under their names."""
-        for name in [*VIEWS, *filter(self.has_mart, MARTS)]:
+        """Make the funnel lookup, the views and the stored marts available to `spark.sql` under their names."""
+        for name in [FUNNEL_STEPS.name, *VIEWS, *filter(self.has_mart, MARTS)]:
             materialize_view(self[name], name)
 
     def register(self, database: str) -> None:
@@ -149,4 +146,5 @@ class Warehouse(Shop):
 def open_shop(spark: SparkSession, folder: str) -> Shop:
     """The shop in a folder that holds either source tables or a built warehouse."""
     warehouse = Warehouse(spark, folder)
-    return warehouse if files.exists(spark, warehouse.marts_folder) else Shop.from_folder(spark, folder)
+    is_warehouse = any(files.exists(spark, area) for area in (warehouse.marts_folder, warehouse.raw_folder))
+    return warehouse if is_warehouse else Shop(partial(read_table, spark, folder))

@@ -11,24 +11,32 @@ import json
 import uuid
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tillwise.sources import files
 from tillwise.sources.literals import literal_table
 
 DELETED = "is_deleted_row"
-COMPACT_AFTER_VERSIONS = 16
+
+# This many versions are merged into one folder, as many of those into a larger one, and so on. Both the
+# folders that a reader opens and the times that a row is rewritten grow only logarithmically.
+MERGE_FACTOR = 8
+
+# A lookup reads only the blocks of 2**24 ids that it asks about, unless there are more than 64 of them.
+ID_BLOCK_BITS = 24
+MAX_ID_BLOCKS = 64
 
 
 class _Commit(NamedTuple):
-    """A complete folder, named `<version>.<serial>.<whole or changes>.<unique id>`."""
+    """A complete folder with the changes of some versions, named `<serial>.<first>.<last>.<unique id>`."""
 
-    version: int
-    is_whole: bool
+    first: int
+    last: int
     name: str
 
 
@@ -42,23 +50,21 @@ class KeyedTable:
         self.key = list(key)
 
     def next_version(self) -> int:
-        return max((commit.version + 1 for commit in self._commits()), default=0)
+        return max((commit.last + 1 for commit in self._commits()), default=0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the given version."""
         commits = self._live_commits(before)
-        if not commits:
-            return literal_table(self.spark, [], self.schema)
-        rows = self._folder(commits[0].name)
-        if changes := [self._folder(commit.name).withColumn("version", F.lit(commit.version)) for commit in commits[1:]]:
-            changed = reduce(DataFrame.unionByName, changes)
-            newest = changed.groupBy(*self.key).agg(F.max_by(F.struct(*rows.columns), "version").alias("newest"))
-            rows = self._by_key(rows, changed, "left_anti").unionByName(newest.select("newest.*"))
-        return rows.where(~F.col(DELETED)).drop(DELETED)
-
-    def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows whose key occurs among the given rows."""
-        return self._by_key(self.read(before), rows, "left_semi")
+        return _surviving(self._newest(commits)) if commits else literal_table(self.spark, [], self.schema)
+
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows that agree with some row of `keys` in all of its columns. `keys` is read twice."""
+        stored, leading = self.read(before), keys.schema[0]
+        if not self._live_commits(before):
+            return stored
+        if leading.dataType == LongType():
+            stored = stored.where(_near_ids(keys, leading.name))
+        return _join_null_safe(stored, keys, "left_semi")
 
     def write(self, version: int, rows: DataFrame, deleted: Column | None = None, note: Any = None) -> DataFrame:
         """Upsert rows with distinct keys, removing the keys where `deleted` holds; returns what was upserted.
@@ -68,13 +74,10 @@ class KeyedTable:
         """
         if version + 1 < self.next_version():
             raise ValueError(f"{self.folder} is already past version {version}.")
-        earlier = self._live_commits(before=version)
-        if len(earlier) > COMPACT_AFTER_VERSIONS:
-            whole = self.read(before=version).withColumn(DELETED, F.lit(False))
-            self._commit(earlier[-1].version, "whole", whole, self.note(before=version))
+        self._merge_versions(before=version)
         columns = [F.col(column.name).cast(column.dataType) for column in self.schema]
         changes = rows.select(*columns, (F.lit(False) if deleted is None else deleted).alias(DELETED))
-        return self._folder(self._commit(version, "changes", changes, note)).where(~F.col(DELETED)).drop(DELETED)
+        return _surviving(self._rows_of(self._commit(version, version, changes, note)))
 
     def note(self, before: int | None = None) -> Any:
         """The note of the newest version; None if there is no version."""
@@ -86,27 +89,65 @@ class KeyedTable:
         needed = self._live_commits() + self._live_commits(before=self.next_version() - 1)
         return [f"{self.folder}/{commit.name}" for commit in self._commits() if commit not in needed]
 
-    def _commit(self, version: int, kind: str, rows: DataFrame, note: Any) -> str:
-        name = f"{version:010d}.{len(self._commits()):010d}.{kind}.{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{name}")
+    def _merge_versions(self, before: int) -> None:
+        span = 1
+        while before and before % (span * MERGE_FACTOR) == 0:
+            span *= MERGE_FACTOR
+        due = [commit for commit in self._live_commits(before) if commit.first >= before - span]
+        if len(due) > 1:
+            merged = self._newest(due)
+            # Deletions must be kept for as long as an older folder may hold their rows.
+            merged = merged if due[0].first else merged.where(~F.col(DELETED))
+            self._commit(due[0].first, due[-1].last, merged, self.note(before))
+
+    def _commit(self, first: int, last: int, rows: DataFrame, note: Any) -> _Commit:
+        name = f"{len(self._commits()):010d}.{first}.{last}.{uuid.uuid4().hex}"
+        rows.sortWithinPartitions(*self.key).write.parquet(f"{self.folder}/{name}")
         files.write_text(self.spark, f"{self.folder}/{name}/_note", json.dumps(note))
         files.mark(self.spark, f"{self.folder}/_commits/{name}")
-        return name
+        return _Commit(first, last, name)
 
     def _commits(self) -> list[_Commit]:
         names = files.names_in(self.spark, f"{self.folder}/_commits")
-        return [_Commit(int(name.split(".")[0]), name.split(".")[2] == "whole", name) for name in names]
+        return [_Commit(*map(int, name.split(".")[1:3]), name) for name in names]
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        """The last commit of each version, from the newest whole one on."""
-        latest = {commit.version: commit for commit in self._commits() if before is None or commit.version < before}
-        start = max((commit.version for commit in latest.values() if commit.is_whole), default=0)
-        return [commit for commit in latest.values() if commit.version >= start]
-
-    def _folder(self, name: str) -> DataFrame:
+        """The folders that make up the table, oldest first. Each replaces earlier ones of its versions."""
+        live: list[_Commit] = []
+        for commit in self._commits():
+            if before is None or commit.last < before:
+                live = [*(earlier for earlier in live if earlier.last < commit.first), commit]
+        return live
+
+    def _rows_of(self, commit: _Commit) -> DataFrame:
         schema = StructType([*self.schema, StructField(DELETED, BooleanType())])
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{commit.name}")
+
+    def _newest(self, commits: list[_Commit]) -> DataFrame:
+        """The newest row of each key. Only the keys of the later folders are shuffled to find it."""
+        oldest, *later = [self._rows_of(commit).withColumn("version", F.lit(commit.last)) for commit in commits]
+        if not later:
+            return oldest.drop("version")
+        changes = reduce(DataFrame.union, later)
+        last_changes = changes.groupBy(*self.key).agg(F.max("version").alias("last_version"))
+        is_outdated = F.col("version") < F.col("last_version")
+        return _join_null_safe(oldest.union(changes), last_changes, "left_anti", is_outdated).drop("version")
+
+
+def _surviving(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED)).drop(DELETED)
+
+
+def _join_null_safe(rows: DataFrame, others: DataFrame, how: str, *conditions: Column) -> DataFrame:
+    shared = {column: f"other_{column}" for column in others.columns if column in rows.columns}
+    equal = [F.col(column).eqNullSafe(F.col(other)) for column, other in shared.items()]
+    return rows.join(others.withColumnsRenamed(shared), [*equal, *conditions], how)
+
 
-    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        keys = others.select([F.col(column).alias(f"other_{column}") for column in self.key])
-        return rows.join(keys, [F.col(column).eqNullSafe(F.col(f"other_{column}")) for column in self.key], how)
+def _near_ids(keys: DataFrame, column: str) -> Column:
+    """A filter that keeps at least the given ids and lets Parquet skip the rest of its sorted files."""
+    bounds = F.min(column), F.max(column)
+    ranges = keys.groupBy(F.shiftright(column, ID_BLOCK_BITS)).agg(*bounds).take(MAX_ID_BLOCKS + 1)
+    if len(ranges) > MAX_ID_BLOCKS:
+        ranges = keys.agg(*bounds).take(1)
+    return reduce(or_, [F.col(column).between(*found[-2:]) for found in ranges], F.col(column).isNull())

@@ -71,7 +71,8 @@ class LiveTable:
         totals = [name for name in self.table.schema.names if name not in self.key]
         sums = [F.sum(name).alias(name) for name in totals]
         with cached(amounts.groupBy(*self.key).agg(*sums)) as added:
-            updated = self.table.matching(added, before=version).unionByName(added).groupBy(*self.key).agg(*sums)
+            stored = self.table.lookup(added.select(*self.key), before=version)
+            updated = stored.unionByName(added).groupBy(*self.key).agg(*sums)
             self.table.write(version, updated, deleted=F.col(totals[0]) == 0)
 
 
@@ -97,8 +98,10 @@ class SessionTotals(LiveTable):
         raise NotImplementedError
 
     def _store(self, news: DataFrame, version: int) -> None:
-        touched = news.select(*self.sessions.key).distinct()
-        with cached(self.sessions.matching(touched, before=version)) as before:
+        with (
+            cached(news.select(*self.sessions.key).distinct()) as touched,
+            cached(self.sessions.lookup(touched, before=version)) as before,
+        ):
             merged = before.unionByName(news).groupBy(*self.sessions.key).agg(*self._summaries())
             after = self.sessions.write(version, merged)
             signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))

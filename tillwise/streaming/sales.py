@@ -62,22 +62,20 @@ class ChannelRevenue(LiveTable):
     key = ("order_hour", "utm_source", "utm_campaign")
 
     def start(self, orders: DataFrame, sessions: DataFrame, every: str | None = None) -> StreamingQuery:
-        """`sessions` is a fixed table. It is joined batch by batch, where a skewed join is split adaptively."""
+        """`sessions` is a fixed table."""
         channels = stage_sessions(sessions).select(SESSION, "utm_source", "utm_campaign")
-        sales = orders.select(
-            SESSION,
-            hour_of("created_at").alias("order_hour"),
-            F.lit(1).alias("orders"),
-            F.col("price_usd").alias("revenue_usd"),
-            (F.col("price_usd") - F.col("cogs_usd")).alias("margin_usd"),
-        )
 
         def store(batch: DataFrame, version: int) -> None:
+            sales = batch.groupBy(SESSION, hour_of("created_at").alias("order_hour")).agg(
+                F.count("*").alias("orders"),
+                F.sum("price_usd").alias("revenue_usd"),
+                F.sum(F.col("price_usd") - F.col("cogs_usd")).alias("margin_usd"),
+            )
             # A small batch's ids can be sent to the session table, which is then filtered and not shuffled.
             ordering_sessions = channels.join(batch.select(SESSION).distinct(), SESSION, "left_semi")
-            self._add(ordering_sessions.join(batch, SESSION, "right"), version)
+            self._add(ordering_sessions.join(sales, SESSION, "right"), version)
 
-        return self._start(sales, store, every)
+        return self._start(orders, store, every)
 
 
 class RefundAlerts(LiveTable):

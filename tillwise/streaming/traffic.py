@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +28,15 @@ class CleanPageviews:
         self.folder = folder
 
     def start(self, pageviews: DataFrame, every: str | None = None) -> StreamingQuery:
-        views = stage_pageviews(pageviews).dropDuplicates([SESSION, "created_at", "pageview_url"])
+        view_id, *identity = PAGEVIEWS.columns
+
+        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                distinct = pa.Table.from_batches([batch]).group_by(identity, use_threads=False).aggregate([(view_id, "min")])
+                yield from distinct.select([f"{view_id}_min", *identity]).rename_columns(batch.schema.names).to_batches()
+
+        # A stream's dropDuplicates combines nothing before its shuffle, so a flood of copies is thinned first.
+        views = stage_pageviews(pageviews).mapInArrow(thin_out, PAGEVIEWS.schema).dropDuplicates(identity)
         writer = views.writeStream.format("parquet").option("path", f"{self.folder}/table")
         return start(self.spark, writer, self.folder, every)
 
@@ -96,7 +107,7 @@ class Visits(LiveTable):
             F.count("*").alias("pageviews"),
         )
         with cached(spans.drop("slot")) as spans:
-            stored = self.table.read(before=version).join(spans, SESSION, "left_semi")
+            stored = self.table.lookup(spans.select(SESSION), before=version)
             pieces = stored.withColumn("is_new", F.lit(False)).unionByName(spans.withColumn("is_new", F.lit(True)))
             self.table.write(version, self._changed_visits(pieces), deleted=F.col("pageviews").isNull())
 
