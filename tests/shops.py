@@ -42,17 +42,14 @@ def write(folder: Path, tables: Tables) -> str:
 
 def tidy() -> Tables:
     """Six sessions and three orders that pass every check, few enough to work reports out by hand."""
-    sessions = [
-        (1, "01-01 23:50", 1, " Search ", "Brand"),
-        (2, "01-01 10:00", 2, "search", "generic"),
-        (3, "01-01 11:00", 3, "search", "generic"),
-        (4, "01-02 00:05", 1, None, None),
-        (5, "01-10 09:00", 4, "social", None),
-        (6, "02-01 09:00", 2, "search", "generic"),
-    ]
     return {
         "website_sessions": [
-            (key, at(start), user, 0, source, campaign, None, "Desktop", None) for key, start, user, source, campaign in sessions
+            (1, at("01-01 23:50"), 1, 0, " Search ", "Brand", None, "Desktop", None),
+            (2, at("01-01 10:00"), 2, 0, "search", "generic", None, "Desktop", None),
+            (3, at("01-01 11:00"), 3, 0, "search", "generic", None, "Desktop", None),
+            (4, at("01-02 00:05"), 1, 1, None, None, None, "Desktop", None),
+            (5, at("01-10 09:00"), 4, 0, "social", None, None, "Desktop", None),
+            (6, at("02-01 09:00"), 2, 1, "search", "generic", None, "Desktop", None),
         ],
         "website_pageviews": [
             (1, at("01-01 23:50"), 1, " /Home "),
@@ -98,8 +95,12 @@ ANCHORS = [
     *map(at, ["01-10 02:30", "02-09 02:30", "03-03 02:30", "03-10 01:59", "03-10 02:30", "06-30 23:30", "09-30 23:59"]),
 ]
 # Distances that sit exactly on, and just past, the limits that the reports use.
-OFFSETS = [timedelta(seconds=seconds, microseconds=past) for seconds in (0, 0, 60, 1800, 86_400, 604_800, 2_592_000) for past in (0, 0, 1)]
-TAGS = [None, None, "", " ", "NULL", "Search", " search　", "search\t", " ÉTÉ", "start", "木製", "～", "🧩"]
+OFFSETS = [
+    timedelta(seconds=seconds, microseconds=past)
+    for seconds in (0, 0, 60, 1800, 86_400, 604_800, 2_592_000)
+    for past in (0, 0, 1)
+]
+TAGS = [None, None, "", " ", "NULL", "Search", " search\u3000", "search\t", "\u00a0ÉTÉ", "start", "木製", "～", "🧩"]
 URLS = [
     *["/", " / ", "/?from=mail", "/Shop", "/shop#top?x", "/basket", "/de/basket", "/é🧩/basket", "/pay", "/pay/x/done"],
     *["/a\\b", "/a.b", "/a\nb", "", "?", "shop", "\t/shop", "/" + "long" * 500],
@@ -133,25 +134,37 @@ def awkward(seed: int = 1) -> Tables:
         return pick(ANCHORS) + pick(OFFSETS)
 
     def order() -> tuple:
-        return moment(), skewed(sessions), skewed(users), skewed(products), pick([0, 1, 2]), pick(AMOUNTS), pick(AMOUNTS)
+        parents = skewed(sessions), skewed(users), skewed(products)
+        return moment(), *parents, pick([0, 1, 2]), pick(AMOUNTS), pick(AMOUNTS)
 
     users, sessions, products, orders, items = ids(50), ids(150), ids(9), ids(120), ids(240)
     flags = [0, 0, 1, 1, 2, -1]
-    names = ["Kite", " Kite ", "kite", 'Vase, 14"', "", " ", "木製", "🧩", "～"]
-    burst = [(key, at("03-10 01:59:30") + timedelta(seconds=3 * (key % 21)), 7 + key // 21, "/") for key in range(21, 61)]
+    names = ["Kite", " Kite\u00a0", "kite", 'Vase, 14"', "", " ", "木製", "🧩", "～"]
+    burst = [
+        (key, at("03-10 01:59:30") + timedelta(seconds=3 * (key % 21)), 7 + key // 21, "/") for key in range(21, 61)
+    ]
     changes = [
-        (key, moment(), kind, skewed(orders), *[value if kind != "delete" and dice.random() < 0.9 else None for value in order()])
+        (
+            key,
+            moment(),
+            kind,
+            skewed(orders),
+            *[value if kind != "delete" and dice.random() < 0.9 else None for value in order()],
+        )
         for key, kind in zip(ids(90), dice.choices(["insert", "update", "delete", "DELETE"], k=90))
     ]
     tables = {
         "website_sessions": [
-            (key, moment(), skewed(users), pick(flags), pick(TAGS), pick(TAGS[:3]), pick(TAGS), pick(TAGS[:3]), pick(TAGS))
+            (key, moment(), skewed(users), pick(flags), *map(pick, [TAGS, TAGS[:3], TAGS, TAGS[:3], TAGS]))
             for key in sessions
         ],
         "website_pageviews": [(key, moment(), skewed(sessions), pick(URLS)) for key in ids(700)] + burst,
         "products": [(key, moment(), name) for key, name in zip(products, names)],
         "shop_orders": [(key, *order()) for key in orders],
-        "order_items": [(key, moment(), skewed(orders), skewed(products), pick(flags), pick(AMOUNTS), pick(AMOUNTS)) for key in items],
+        "order_items": [
+            (key, moment(), skewed(orders), skewed(products), pick(flags), pick(AMOUNTS), pick(AMOUNTS))
+            for key in items
+        ],
         "order_item_refunds": [(key, moment(), skewed(items), skewed(orders), pick(AMOUNTS)) for key in ids(90)],
         "funnel_steps": STEPS,
         "order_changes": changes + changes[:20],

@@ -5,7 +5,9 @@ import pytest
 from tillwise.cli import main, named_queries
 
 
-def test_refresh_then_report_and_query_with_settings_from_the_environment(spark, tidy_shop, tmp_path, monkeypatch, capsys):
+def test_refresh_then_report_and_query_with_settings_from_the_environment(
+    spark, tidy_shop, tmp_path, monkeypatch, capsys
+):
     (tmp_path / "steps.csv").write_text("step_number,step_name,url_pattern\n1,anywhere,/\n2,basket,/cart\n")
     monkeypatch.setenv("TILLWISE_SOURCE", tidy_shop)
     monkeypatch.setenv("TILLWISE_WAREHOUSE", str(tmp_path / "warehouse"))

@@ -33,9 +33,15 @@ def test_channel_visitors(spark, folder):
 
 def test_stored_monthly_summaries_combine_into_years(spark, sample_shop, tmp_path):
     queries.approx_channel_visitors(spark, sample_shop, str(tmp_path))
-    yearly = estimates.combine_visitor_summaries(read_table(spark, str(tmp_path), "visitor_summaries"), F.year("session_month"))
-    exact = duck(sample_shop, "SELECT year(created_at), count(*), count(DISTINCT user_id) FROM website_sessions GROUP BY 1")
-    assert sorted(rows(yearly)) == [(year, sessions, about(users)) for year, sessions, users in sorted(exact.fetchall())]
+    yearly = estimates.combine_visitor_summaries(
+        read_table(spark, str(tmp_path), "visitor_summaries"), F.year("session_month")
+    )
+    exact = duck(
+        sample_shop, "SELECT year(created_at), count(*), count(DISTINCT user_id) FROM website_sessions GROUP BY 1"
+    )
+    assert sorted(rows(yearly)) == [
+        (year, sessions, about(users)) for year, sessions, users in sorted(exact.fetchall())
+    ]
 
 
 def test_rolling_visitors(spark, folder):
@@ -63,7 +69,8 @@ def test_audience_overlap(spark, folder):
 
 def test_session_duration_quantiles(spark, folder):
     listed = """
-        SELECT lower(trim(device_type)), website_session_id IN (SELECT website_session_id FROM shop_orders), list(seconds)
+        SELECT lower(trim(device_type)), website_session_id IN (SELECT website_session_id FROM shop_orders),
+            list(seconds)
         FROM website_sessions JOIN (
             SELECT website_session_id, (epoch_us(max(created_at)) - epoch_us(min(created_at))) / 1e6 AS seconds
             FROM website_pageviews GROUP BY 1
@@ -89,7 +96,9 @@ def assert_frequent_urls(found: list[tuple], views: dict[str, int]) -> None:
 
 
 def test_frequent_urls(spark, folder):
-    views = dict(duck(folder, "SELECT lower(trim(pageview_url)), count(*) FROM website_pageviews GROUP BY 1").fetchall())
+    views = dict(
+        duck(folder, "SELECT lower(trim(pageview_url)), count(*) FROM website_pageviews GROUP BY 1").fetchall()
+    )
     assert_frequent_urls(rows(queries.approx_frequent_urls(spark, folder)), views)
 
 

@@ -19,7 +19,7 @@ def applied(spark, function, texts):
 
 
 def test_trimming_removes_space_separators_but_not_tabs_or_inner_spaces(spark):
-    cases = {"  A b　 ": "A b", "\ta\n": "\ta\n", "   ": "", "​é ": "​é", None: None}
+    cases = {"  A b\u3000 ": "A b", "\ta\n": "\ta\n", "   ": "", "\u200bé ": "\u200bé", None: None}
     assert applied(spark, trim_spaces, cases) == list(cases.values())
 
 

@@ -63,7 +63,9 @@ def test_click_depth(spark, folder):
     urls = [trail for trail, _ in trails(folder, "(?s).*")]
     depth = brute_force.hop_counts([link for trail in urls for link in pairwise(trail)], "/")
     views = Counter(url for trail in urls for url in trail)
-    assert_same_rows(queries.page_click_depth(spark, folder), [(url, count, depth.get(url)) for url, count in views.items()])
+    assert_same_rows(
+        queries.page_click_depth(spark, folder), [(url, count, depth.get(url)) for url, count in views.items()]
+    )
 
 
 def test_page_conversion_probability(spark, folder):

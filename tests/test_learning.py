@@ -57,7 +57,8 @@ def test_chances_rank_held_out_rows_and_are_calibrated(spark, large_shop, query,
 
 
 def test_the_customers_valued_highest_do_spend_more(spark, large_shop):
-    scored = queries.predict_customer_value(spark, large_shop).orderBy(F.desc("predicted_revenue_usd"), "user_id").toPandas()
+    predictions = queries.predict_customer_value(spark, large_shop)
+    scored = predictions.orderBy(F.desc("predicted_revenue_usd"), "user_id").toPandas()
     spent = scored.later_revenue_usd.astype(float)
     assert spent[: len(spent) // 5].mean() >= 1.15 * spent.mean()
     assert 0.5 <= scored.predicted_revenue_usd.mean() / spent.mean() <= 1.6
@@ -79,13 +80,17 @@ def test_the_scored_sessions_orders_do_not_reach_the_model_which_can_be_used_aga
 
     blinded = shop.session_outcomes().withColumn("is_converted", F.col("is_converted") & (F.col("created_at") < cutoff))
     propensities.predict_session_conversion(blinded, shop["stg_pageviews"], cutoff, str(tmp_path))
-    new = propensities.session_examples(shop["stg_sessions"].where(F.col("created_at") >= cutoff), shop["stg_pageviews"], cutoff)
+    new = propensities.session_examples(
+        shop["stg_sessions"].where(F.col("created_at") >= cutoff), shop["stg_pageviews"], cutoff
+    )
     scored = RateModel.load(spark, str(tmp_path)).predict(new, "chance").select("website_session_id", "chance")
     assert dict(rows(scored)) == pytest.approx(dict(expected), abs=1e-4)
 
 
 def standardized_points(customers) -> np.ndarray:
-    points = np.column_stack([customers.recency_days, np.log(customers.orders), np.log1p(customers.revenue_usd.astype(float).clip(0))])
+    points = np.column_stack(
+        [customers.recency_days, np.log(customers.orders), np.log1p(customers.revenue_usd.astype(float).clip(0))]
+    )
     return (points - points.mean(axis=0)) / np.where(np.ptp(points, axis=0) > 0, points.std(axis=0), 1)
 
 
@@ -100,7 +105,9 @@ def test_segments_are_tight_and_customers_sit_in_their_nearest(spark, request, s
     assert distances[np.arange(len(points)), customers.segment].sum() <= 0.4 * (points**2).sum()
 
 
-@pytest.mark.parametrize("prices, used", [([], 0), ([5] * 9, 1), ([-1, 0, 5], 2), ([10] * 500 + [10.01, 10.02, 10.03, 9e7], 5)])
+@pytest.mark.parametrize(
+    "prices, used", [([], 0), ([5] * 9, 1), ([-1, 0, 5], 2), ([10] * 500 + [10.01, 10.02, 10.03, 9e7], 5)]
+)
 def test_as_many_segments_are_used_as_distinct_points_allow(spark, tmp_path, prices, used):
     orders = [(key, at("01-01"), key, key, 1, 1, usd(price), usd(0)) for key, price in enumerate(prices)]
     segments = queries.segment_customers(spark, shops.write(tmp_path, {"shop_orders": orders})).collect()
@@ -125,7 +132,8 @@ def test_offers_are_the_best_of_all_products_new_to_the_customer(spark, request,
 
     def score(owned: set[int], product: int) -> float:
         shares = [together[own, product] / (together[own, own] + recommendations.SHRINKAGE_BUYERS) for own in owned]
-        return sum(shares) / len(owned) + recommendations.POPULARITY_WEIGHT * together[product, product] / len(histories)
+        popularity = together[product, product] / len(histories)
+        return sum(shares) / len(owned) + recommendations.POPULARITY_WEIGHT * popularity
 
     offers = queries.recommend_products(spark, folder).orderBy("offer_rank").toPandas()
     assert set(offers.user_id) <= set(histories)
@@ -134,14 +142,19 @@ def test_offers_are_the_best_of_all_products_new_to_the_customer(spark, request,
         best = sorted((score(owned, product) for product in catalogue - owned), reverse=True)[:5]
         assert len(set(offered.product_id) & (catalogue - owned)) == len(best)
         assert [score(owned, product) for product in offered.product_id] == pytest.approx(best, abs=1e-6)
-        assert list(offered.sort_values(["score", "product_id"], ascending=[False, True]).offer_rank) == [1, 2, 3, 4, 5][: len(best)]
+        by_score = offered.sort_values(["score", "product_id"], ascending=[False, True])
+        assert list(by_score.offer_rank) == list(range(1, len(best) + 1))
 
 
 def test_offers_are_taken_up_more_often_than_best_sellers(spark, large_shop):
     earlier, later = purchases(large_shop, "<"), purchases(large_shop, ">=")
     buyers = Counter(product for owned in earlier.values() for product in owned)
     charts = sorted(buyers, key=lambda product: (-buyers[product], product))
-    best_sellers = [(user, product) for user in later.keys() & earlier for product in [p for p in charts if p not in earlier[user]][:5]]
+    best_sellers = [
+        (user, product)
+        for user in later.keys() & earlier
+        for product in [p for p in charts if p not in earlier[user]][:5]
+    ]
     offers = rows(queries.recommend_products(spark, large_shop).select("user_id", "product_id"))
 
     def hits(offered: list[tuple]) -> int:
@@ -152,7 +165,10 @@ def test_offers_are_taken_up_more_often_than_best_sellers(spark, large_shop):
 
 def test_the_forecast_beats_last_months_mean(spark, large_shop):
     forecast = queries.forecast_daily_sessions(spark, large_shop).collect()
-    recent = "SELECT lower(trim(utm_source)), count(*) / 28 FROM website_sessions WHERE created_at::DATE BETWEEN '2024-09-03' AND '2024-09-30' GROUP BY 1"
+    recent = """
+        SELECT lower(trim(utm_source)), count(*) / 28 FROM website_sessions
+        WHERE created_at::DATE BETWEEN '2024-09-03' AND '2024-09-30' GROUP BY 1
+    """
     means = dict(duck(large_shop, recent).fetchall())
     error = sum(abs(row.forecast_sessions - row.actual_sessions) for row in forecast)
     assert error <= 0.9 * sum(abs(means.get(row.utm_source, 0) - row.actual_sessions) for row in forecast)
@@ -186,7 +202,11 @@ def test_shifts_are_dated_while_noise_and_a_passing_blip_are_not():
 
 @pytest.mark.parametrize(
     "cause, factor, change",
-    [("landing_page", "/new", {"page": "/new"}), ("channel", "mail", {"source": "mail"}), ("price", "1", {"price": 10})],
+    [
+        ("landing_page", "/new", {"page": "/new"}),
+        ("channel", "mail", {"source": "mail"}),
+        ("price", "1", {"price": 10}),
+    ],
 )
 def test_a_planted_cause_gets_the_blame(spark, tmp_path, cause, factor, change):
     dice = random.Random(0)

@@ -20,14 +20,26 @@ from tillwise.operators.graphs import connected_components, hop_counts
 from tillwise.operators.hot_keys import find_hot_keys, left_join_children
 from tillwise.operators.quantiles import with_quantile_scores
 from tillwise.operators.random_walks import expected_arrivals
-from tillwise.operators.timeline import SLICE, Timeline, following, minimum, preceding, row_number, running_sum, scan, total
+from tillwise.operators.timeline import (
+    SLICE,
+    Timeline,
+    following,
+    minimum,
+    preceding,
+    row_number,
+    running_sum,
+    scan,
+    total,
+)
 from tillwise.sources.literals import literal_table
 
 
 def lopsided(spark, count=600_000):
     """Rows of which a third have key -1, all at one moment."""
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 50_000)
-    return spark.range(count).select(key.alias("key"), F.lit(str(at("01-01 00:00:00.000123"))).cast("timestamp_ntz").alias("time"), "id")
+    return spark.range(count).select(
+        key.alias("key"), F.lit(str(at("01-01 00:00:00.000123"))).cast("timestamp_ntz").alias("time"), "id"
+    )
 
 
 def test_only_large_keys_are_hot(spark):
@@ -47,12 +59,16 @@ def test_a_hot_key_is_sliced_evenly_even_if_its_rows_share_one_moment(spark):
 
 
 def test_without_hot_keys_a_scan_is_one_window(spark):
-    plan = plan_of(scan(lopsided(spark, 100), "key", ["time", "id"], n=row_number(), of=total(F.lit(1)), next=following(F.col("id"))))
+    measures = {"number": row_number(), "of": total(F.lit(1)), "next": following(F.col("id"))}
+    plan = plan_of(scan(lopsided(spark, 100), "key", ["time", "id"], **measures))
     assert (plan.count("Exchange"), plan.count("Window "), plan.count("Join")) == (1, 1, 0)
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(st.sampled_from([None, 1, 1, 1, 2, 3]), st.none() | st.integers(-5, 5)), max_size=40), st.integers(1, 12))
+@given(
+    st.lists(st.tuples(st.sampled_from([None, 1, 1, 1, 2, 3]), st.none() | st.integers(-5, 5)), max_size=40),
+    st.integers(1, 12),
+)
 def test_measures_agree_with_a_walk_along_each_key(spark, sliced, pattern, repeats):
     table = [(key, place, value) for place, (key, value) in enumerate(pattern * repeats)]
     expected = []
@@ -124,7 +140,8 @@ def test_hop_counts_have_no_depth_limit(spark):
 MOVES = [
     *[("ping", "pong", 10**6), ("pong", "ping", 10**6), ("ping", "ping", 5), ("pong", "won", 1), ("ping", "c0", 1)],
     *[(f"c{place}", f"c{place + 1}", 1) for place in range(40)],
-    *[("c40", "lost", 97), ("c40", "rare", 2), ("c40", "pong", 1), ("rare", "c40", 1), ("rare", "won", 9), ("doomed", "lost", 1)],
+    *[("c40", "lost", 97), ("c40", "rare", 2), ("c40", "pong", 1)],
+    *[("rare", "c40", 1), ("rare", "won", 9), ("doomed", "lost", 1)],
 ]
 
 
@@ -132,7 +149,10 @@ MOVES = [
 def test_walks_that_circle_for_long_or_run_down_corridors_are_followed_to_the_end(spark, core_states):
     moves = literal_table(spark, MOVES, "state string, next_state string, moves long")
     watched = literal_table(spark, [("rare",), ("pong",)], "state string")
-    arrivals = {(state, target): value for state, target, value in rows(expected_arrivals(moves, ["won", "lost"], watched, core_states))}
+    arrivals = {
+        (state, target): value
+        for state, target, value in rows(expected_arrivals(moves, ["won", "lost"], watched, core_states))
+    }
     counts = {(state, next_state): count for state, next_state, count in MOVES}
     for target in ("won", "rare", "pong"):
         for state, chance in brute_force.chances_of_reaching(counts, target).items():
@@ -141,7 +161,9 @@ def test_walks_that_circle_for_long_or_run_down_corridors_are_followed_to_the_en
 
 def test_co_occurrences_of_repeated_and_wide_baskets(spark):
     baskets = [[1, 2, 2], [2, 1], [3], list(range(70))]
-    table = literal_table(spark, [(key, member) for key, basket in enumerate(baskets) for member in basket], "key int, member int")
+    table = literal_table(
+        spark, [(key, member) for key, basket in enumerate(baskets) for member in basket], "key int, member int"
+    )
     expected = Counter(pair for basket in baskets for pair in permutations(set(basket), 2))
     found = co_occurrences(merge_equal(baskets_of(table, "key", "member")))
     assert_same_rows(found, [(*pair, count) for pair, count in expected.items()])

@@ -52,7 +52,9 @@ def test_funnel_steps_that_nobody_reaches_are_absent(spark, tidy_shop):
 def test_a_lookup_too_large_to_inline_gives_the_same_steps(spark, awkward_shop):
     shop = open_shop(spark, awkward_shop)
     inlined, joined = (Funnel(shop["funnel_steps"], limit) for limit in (100, 2))
-    found, expected = (kind.label(shop["stg_pageviews"]).select("website_pageview_id", "funnel_step") for kind in (joined, inlined))
+    found, expected = (
+        kind.label(shop["stg_pageviews"]).select("website_pageview_id", "funnel_step") for kind in (joined, inlined)
+    )
     assert "Join" in plan_of(found) and "Join" not in plan_of(expected)
     assert joined.steps == inlined.steps
     assert_same_rows(found, rows(expected))
@@ -65,7 +67,9 @@ def test_uplift_carries_the_saved_sessions_to_the_end_of_the_funnel(spark):
         "step_number int, sessions_reaching_step long, sessions_prior_step long, pct_retained_from_prior_step double",
     )
     orders = literal_table(spark, [(usd(10),), (usd(30),)], "price_usd decimal(10,2)")
-    assert_same_rows(funnel.funnel_uplift(dropoff, orders, target_pct=50, years=2), [(2, 1000, 300, 30.0, 60.0, 20.0, 600.0)])
+    assert_same_rows(
+        funnel.funnel_uplift(dropoff, orders, target_pct=50, years=2), [(2, 1000, 300, 30.0, 60.0, 20.0, 600.0)]
+    )
     assert funnel.funnel_uplift(dropoff, orders, target_pct=10).first().extra_orders == 0
 
 
@@ -81,7 +85,8 @@ def test_the_moving_average_counts_rows_and_rounds_ties_up(spark, tidy_shop):
 def test_trend_changes_look_back_calendar_days(spark, tidy_shop):
     smoothed = conversion.conversion_moving_average(open_shop(spark, tidy_shop).conversions(), window_rows=2)
     trend = conversion.conversion_trend_change(smoothed, offsets=[8]).orderBy("session_date")
-    assert rows(trend.select("conversion_rate_2d_moving_avg", "change_8d")) == [(33.33, None), (66.67, None), (50.0, -16.67), (50.0, None)]
+    found = rows(trend.select("conversion_rate_2d_moving_avg", "change_8d"))
+    assert found == [(33.33, None), (66.67, None), (50.0, -16.67), (50.0, None)]
 
 
 def test_refund_rates_are_compared_with_the_unweighted_mean_of_sold_products(spark, tidy_shop):

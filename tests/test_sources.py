@@ -36,7 +36,14 @@ def headed(table, records, line_end="\n") -> str:
 
 
 def test_text_fields_keep_nulls_empty_text_spaces_and_quotes_apart(spark):
-    fields = {"": None, '""': "", "NULL": "NULL", " a\\ ": " a\\ ", '"a,""b"""': 'a,"b"', '"' + '""x' * 9000 + '"': '"x' * 9000}
+    fields = {
+        "": None,
+        '""': "",
+        "NULL": "NULL",
+        " a\\ ": " a\\ ",
+        '"a,""b"""': 'a,"b"',
+        '"' + '""x' * 9000 + '"': '"x' * 9000,
+    }
     assert parsed(spark, PRODUCTS, [f"1,,{field}" for field in fields]) == [(1, None, text) for text in fields.values()]
 
 
@@ -51,7 +58,10 @@ def test_broken_records_are_malformed(spark):
     lines = [
         *["", "1,", "1,,a,b", '1,,"a', '1,,a"b', '1,,"a"b', '1,, "a"'],
         *[f"{number},,a" for number in ('""', "+1", " 1", "1.0", "1e3", "٧", "9223372036854775808")],
-        *[f"1,{time},a" for time in ("2024-01-01", "2023-02-29 00:00:00", "2024-01-01 00:00:60", f"{NEW_YEAR}Z", f"{NEW_YEAR}.")],
+        *[
+            f"1,{time},a"
+            for time in ("2024-01-01", "2023-02-29 00:00:00", "2024-01-01 00:00:60", f"{NEW_YEAR}Z", f"{NEW_YEAR}.")
+        ],
     ]
     assert parsed(spark, PRODUCTS, lines) == [None] * len(lines)
 
@@ -91,7 +101,9 @@ def embedded_database(spark, table, records, name) -> str:
     """The address of a new in-memory database, seen by this process only, that holds the records."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    literal_table(spark, records, table.schema).toDF(*map(str.upper, table.columns)).write.jdbc(f"{url};create=true", name)
+    stored = literal_table(spark, records, table.schema).withColumn("created_at", F.col("created_at").cast("string"))
+    writer = stored.toDF(*map(str.upper, table.columns)).write.option("createTableColumnTypes", "CREATED_AT TIMESTAMP")
+    writer.jdbc(f"{url};create=true", name)
     return url
 
 
@@ -160,7 +172,8 @@ def test_a_write_that_fails_leaves_the_last_version_readable(spark, stock):
 def test_merging_versions_keeps_deletions_and_bounds_the_folders_that_a_reader_opens(spark, stock, monkeypatch):
     monkeypatch.setattr(keyed_table, "MERGE_FACTOR", 2)
     expected = {"kite": 1, "vase": 2, None: 3}
-    for version, (item, units) in enumerate([("kite", 4), ("vase", 0), ("stool", 1), (None, 0), ("kite", 5), ("vase", 6)], 1):
+    updates = [("kite", 4), ("vase", 0), ("stool", 1), (None, 0), ("kite", 5), ("vase", 6)]
+    for version, (item, units) in enumerate(updates, 1):
         stock.write(version, literal_table(spark, [(item, units)], STOCK), deleted=F.col("units") == 0)
         expected[item] = units
         assert_same_rows(stock.read(), [row for row in expected.items() if row[1]])

@@ -45,7 +45,9 @@ def test_snapshots_are_exact_and_replace_earlier_ones(spark, awkward_shop, tidy_
 def test_every_relation_of_a_warehouse_can_be_queried_by_name(spark, built, awkward_shop):
     Warehouse(spark, str(built)).publish()
     for name in MODELS:
-        assert_same_rows(spark.sql(f"SELECT * FROM {name}").drop("event_month"), rows(open_shop(spark, awkward_shop)[name]))
+        assert_same_rows(
+            spark.sql(f"SELECT * FROM {name}").drop("event_month"), rows(open_shop(spark, awkward_shop)[name])
+        )
 
 
 def test_other_sessions_find_the_marts_in_the_catalog(spark, built):
@@ -61,7 +63,9 @@ def test_a_month_filter_skips_the_other_partitions(spark, built):
 
 
 def test_an_empty_partitioned_mart_can_be_opened(spark, empty_shop, tmp_path):
-    Warehouse(spark, str(tmp_path), partition_by_month=True).store_mart("fct_refunds", open_shop(spark, empty_shop)["fct_refunds"])
+    Warehouse(spark, str(tmp_path), partition_by_month=True).store_mart(
+        "fct_refunds", open_shop(spark, empty_shop)["fct_refunds"]
+    )
     assert open_shop(spark, str(tmp_path))["fct_refunds"].where("event_month is not null").isEmpty()
 
 
@@ -95,9 +99,15 @@ def test_a_strict_rerun_replaces_everything_and_then_fails_on_its_checks(spark,
 def test_a_resumed_refresh_redoes_only_the_mart_that_broke(spark, tidy_shop, awkward_shop, tmp_path, monkeypatch):
     queries.refresh_warehouse(spark, awkward_shop, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
-        patch.setitem(MODELS, "fct_orders", Model(lambda orders: orders.where(F.raise_error("disk full").isNull()), ("stg_orders",)))
+        patch.setitem(
+            MODELS,
+            "fct_orders",
+            Model(lambda orders: orders.where(F.raise_error("disk full").isNull()), ("stg_orders",)),
+        )
         queries.refresh_warehouse(spark, tidy_shop, str(tmp_path))
-    shops.write_file(tmp_path / "marts/fct_orders.parquet/half-written.parquet", "shop_orders", shops.tidy()["shop_orders"])
+    shops.write_file(
+        tmp_path / "marts/fct_orders.parquet/half-written.parquet", "shop_orders", shops.tidy()["shop_orders"]
+    )
     finished = stored_files(tmp_path / "raw") | stored_files(tmp_path / "marts/fct_sessions.parquet")
 
     summary = Refresh(Shop(unreachable), Warehouse(spark, str(tmp_path)), resume=True).run(strict=True)
@@ -149,7 +159,9 @@ def test_a_load_keeps_sound_records_and_sets_the_others_aside_with_their_reason(
     assert ("products", 6, 3, 1, 1, 1, 0) in rows(counts)
     for name in SOURCE_TABLES:
         assert_same_rows(read_table(spark, target, name), shops.tidy()[name])
-    rejected = read_table(spark, target, "rejected_records").withColumn("file_name", F.substring_index("file_name", "/", -1))
+    rejected = read_table(spark, target, "rejected_records").withColumn(
+        "file_name", F.substring_index("file_name", "/", -1)
+    )
     assert_same_rows(
         rejected,
         [

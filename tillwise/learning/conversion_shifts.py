@@ -55,7 +55,7 @@ def conversion_change_causes(
     factors = (
         mix.selectExpr("shift_date", "'channel' as cause", "utm_source as factor", "channel_effect as effect")
         .union(mix.selectExpr("shift_date", "'landing_page'", "landing_page", "page_effect"))
-        .union(prices.selectExpr("shift_date", "'price'", "cast(product_id as string)", "relative_effect * rate_before"))
+        .union(prices.selectExpr("shift_date", "'price'", "string(product_id)", "relative_effect * rate_before"))
     )
     return _by_cause(rates, factors)
 
@@ -90,7 +90,8 @@ def _around_shifts(days: DataFrame, shifts: list[date]) -> DataFrame:
     """Each row once for the shift that opens its stretch (`is_after`) and once for the one that ends it."""
     dates = F.lit(shifts).cast("array<date>")
     passed = F.size(F.filter(dates, lambda shift: shift <= F.col("day")))
-    around = days.withColumn("shift_date", F.explode(F.array_compact(F.array(F.get(dates, passed - 1), F.get(dates, passed)))))
+    bounding = F.array_compact(F.array(F.get(dates, passed - 1), F.get(dates, passed)))
+    around = days.withColumn("shift_date", F.explode(bounding))
     return around.withColumn("is_after", F.col("day") >= F.col("shift_date"))
 
 
@@ -139,7 +140,9 @@ def _mix_effects(cells: DataFrame) -> DataFrame:
 
 def _log_prices(fct_order_items: DataFrame) -> DataFrame:
     priced = daily_list_prices(fct_order_items).where(F.col("list_price_usd") > 0)
-    return priced.select("product_id", F.col("sale_date").alias("day"), "items_sold", F.log("list_price_usd").alias("log_price"))
+    return priced.select(
+        "product_id", F.col("sale_date").alias("day"), "items_sold", F.log("list_price_usd").alias("log_price")
+    )
 
 
 def _price_elasticity(prices: DataFrame, cells: DataFrame) -> float:
@@ -178,12 +181,13 @@ def _price_effects(prices: DataFrame, cells: DataFrame, shifts: list[date]) -> D
 
 def _by_cause(rates: DataFrame, factors: DataFrame) -> DataFrame:
     effect = F.col("effect")
-    strongest = F.when(F.sum(effect) > 0, F.max_by("factor", effect)).when(F.sum(effect) < 0, F.min_by("factor", effect))
+    net = F.sum(effect)
+    strongest = F.when(net > 0, F.max_by("factor", effect)).when(net < 0, F.min_by("factor", effect))
     causes = (
         factors.groupBy("shift_date", "cause", "factor")
-        .agg(F.sum(effect).alias("effect"))
+        .agg(net.alias("effect"))
         .groupBy("shift_date", "cause")
-        .agg(F.sum(effect).alias("effect"), strongest.alias("main_factor"))
+        .agg(net.alias("effect"), strongest.alias("main_factor"))
     )
     explained = F.sum(effect).over(Window.partitionBy("shift_date"))
     rest = F.col("rate_after") - F.col("rate_before") - explained

@@ -35,12 +35,13 @@ def forecast_daily_sessions(sessions: DataFrame, cutoff: date, days: int = 28) -
     history = _site_history(daily.where(day < 0))
 
     past = F.when(day < 0, count)
+    by_weekday = [or_zero(F.sum(F.when(F.pmod(day, WEEK) == weekday, past))) for weekday in range(WEEK)]
     sources = (
         daily.groupBy("utm_source")
         .agg(
             F.sum(past).alias("seen"),
             F.sum(past * F.pow(2.0, day / HALF_LIFE_DAYS)).alias("recent"),
-            F.array(*[or_zero(F.sum(F.when(F.pmod(day, WEEK) == weekday, past))) for weekday in range(WEEK)]).alias("weekdays"),
+            F.array(*by_weekday).alias("weekdays"),
             F.map_from_entries(F.collect_list(F.when(day >= 0, F.struct(day, count)))).alias("actual"),
         )
         .where(F.col("seen").isNotNull())

@@ -47,25 +47,33 @@ def session_examples(outcomes: DataFrame, pageviews: DataFrame, cutoff: date) ->
 def item_examples(fct_order_items: DataFrame, fct_refunds: DataFrame) -> DataFrame:
     """Items with their features. Each price band is twice as dear as the one before."""
     price_band = F.floor(F.log2(F.greatest("price_usd", F.lit(1))))
-    return item_outcomes(fct_order_items, fct_refunds).withColumns({"created_at": F.col("ordered_at"), "price_band": price_band})
+    return item_outcomes(fct_order_items, fct_refunds).withColumns(
+        {"created_at": F.col("ordered_at"), "price_band": price_band}
+    )
 
 
-def customer_examples(orders: DataFrame, sessions: DataFrame, repeat_days: int = 90, value_days: int = 180) -> DataFrame:
+def customer_examples(
+    orders: DataFrame, sessions: DataFrame, repeat_days: int = 90, value_days: int = 180
+) -> DataFrame:
     """Customers with their first order and its session, `did_repeat` and `later_revenue_usd`.
 
     A second order on the very first day adds to the later revenue but is not coming back.
     """
     history = scan(orders, "user_id", PURCHASE_ORDER, number=row_number(), first_at=minimum(F.col("created_at")))
     is_first, days_later = F.col("number") == 1, F.datediff("created_at", "first_at")
+    of_first_order = ("created_at", "website_session_id", "primary_product_id")
+    later_price = F.when(~is_first & (days_later <= value_days), F.col("price_usd"))
     customers = history.groupBy("user_id").agg(
-        *[F.max(F.when(is_first, F.col(name))).alias(name) for name in ("created_at", "website_session_id", "primary_product_id")],
+        *[F.max(F.when(is_first, F.col(name))).alias(name) for name in of_first_order],
         F.bool_or(days_later.between(1, repeat_days)).alias("did_repeat"),
-        money_sum_or_zero(F.when(~is_first & (days_later <= value_days), F.col("price_usd"))).alias("later_revenue_usd"),
+        money_sum_or_zero(later_price).alias("later_revenue_usd"),
     )
     return customers.join(sessions.drop("user_id", "created_at"), "website_session_id", "left")
 
 
-def _split(examples: DataFrame, cutoff: date, key: str, features: Sequence[str], target: str) -> tuple[DataFrame, DataFrame]:
+def _split(
+    examples: DataFrame, cutoff: date, key: str, features: Sequence[str], target: str
+) -> tuple[DataFrame, DataFrame]:
     """The examples before the cutoff and from it on, computed once for both."""
     stored = checkpoint(examples.select(key, *features, target, (day_of("created_at") < cutoff).alias("is_past")))
     return stored.where(F.col("is_past")), stored.where(~F.col("is_past"))
@@ -88,16 +96,22 @@ def predict_session_conversion(outcomes: DataFrame, pageviews: DataFrame, cutoff
     )
 
 
-def predict_item_refund(fct_order_items: DataFrame, fct_refunds: DataFrame, cutoff: date, model_folder: str) -> DataFrame:
+def predict_item_refund(
+    fct_order_items: DataFrame, fct_refunds: DataFrame, cutoff: date, model_folder: str
+) -> DataFrame:
     """The chance that an item is refunded, from its product, its price and whether it was an add-on."""
     examples = item_examples(fct_order_items, fct_refunds)
-    return _predict_chance(examples, cutoff, model_folder, "order_item_id", ITEM_FEATURES, "is_refunded", "refund_probability")
+    return _predict_chance(
+        examples, cutoff, model_folder, "order_item_id", ITEM_FEATURES, "is_refunded", "refund_probability"
+    )
 
 
 def predict_repeat_purchase(orders: DataFrame, sessions: DataFrame, cutoff: date, model_folder: str) -> DataFrame:
     """The chance that a new customer orders again within 90 days, from their first product and session."""
     examples = customer_examples(orders, sessions)
-    return _predict_chance(examples, cutoff, model_folder, "user_id", CUSTOMER_FEATURES, "did_repeat", "repeat_probability")
+    return _predict_chance(
+        examples, cutoff, model_folder, "user_id", CUSTOMER_FEATURES, "did_repeat", "repeat_probability"
+    )
 
 
 def predict_customer_value(orders: DataFrame, sessions: DataFrame, cutoff: date, model_folder: str) -> DataFrame:

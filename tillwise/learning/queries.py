@@ -22,28 +22,44 @@ def _model_folder(spark: SparkSession, target: str | None) -> str:
     return target or scratch_folder(spark, "model")
 
 
-def predict_session_conversion(spark: SparkSession, folder: str, target: str | None = None, cutoff: date = LAST_HALF_YEAR) -> DataFrame:
+def predict_session_conversion(
+    spark: SparkSession, folder: str, target: str | None = None, cutoff: date = LAST_HALF_YEAR
+) -> DataFrame:
     """How likely each new session is to order."""
     shop = open_shop(spark, folder)
-    return propensities.predict_session_conversion(shop.session_outcomes(), shop["stg_pageviews"], cutoff, _model_folder(spark, target))
+    return propensities.predict_session_conversion(
+        shop.session_outcomes(), shop["stg_pageviews"], cutoff, _model_folder(spark, target)
+    )
 
 
-def predict_item_refund(spark: SparkSession, folder: str, target: str | None = None, cutoff: date = LAST_HALF_YEAR) -> DataFrame:
+def predict_item_refund(
+    spark: SparkSession, folder: str, target: str | None = None, cutoff: date = LAST_HALF_YEAR
+) -> DataFrame:
     """How likely each newly sold item is to be refunded."""
     shop = open_shop(spark, folder)
-    return propensities.predict_item_refund(shop["fct_order_items"], shop["fct_refunds"], cutoff, _model_folder(spark, target))
+    return propensities.predict_item_refund(
+        shop["fct_order_items"], shop["fct_refunds"], cutoff, _model_folder(spark, target)
+    )
 
 
-def predict_repeat_purchase(spark: SparkSession, folder: str, target: str | None = None, cutoff: date = LAST_YEAR) -> DataFrame:
+def predict_repeat_purchase(
+    spark: SparkSession, folder: str, target: str | None = None, cutoff: date = LAST_YEAR
+) -> DataFrame:
     """How likely each new customer is to order again within 90 days."""
     shop = open_shop(spark, folder)
-    return propensities.predict_repeat_purchase(shop["stg_orders"], shop["stg_sessions"], cutoff, _model_folder(spark, target))
+    return propensities.predict_repeat_purchase(
+        shop["stg_orders"], shop["stg_sessions"], cutoff, _model_folder(spark, target)
+    )
 
 
-def predict_customer_value(spark: SparkSession, folder: str, target: str | None = None, cutoff: date = LAST_YEAR) -> DataFrame:
+def predict_customer_value(
+    spark: SparkSession, folder: str, target: str | None = None, cutoff: date = LAST_YEAR
+) -> DataFrame:
     """How much more each new customer will spend within 180 days."""
     shop = open_shop(spark, folder)
-    return propensities.predict_customer_value(shop["stg_orders"], shop["stg_sessions"], cutoff, _model_folder(spark, target))
+    return propensities.predict_customer_value(
+        shop["stg_orders"], shop["stg_sessions"], cutoff, _model_folder(spark, target)
+    )
 
 
 def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,4 +81,6 @@ def forecast_daily_sessions(spark: SparkSession, folder: str, cutoff: date = LAS
 def conversion_change_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Lasting shifts in conversion, each split into its likely causes."""
     shop = open_shop(spark, folder)
-    return conversion_shifts.conversion_change_causes(shop.session_outcomes(), shop["stg_pageviews"], shop["fct_order_items"])
+    return conversion_shifts.conversion_change_causes(
+        shop.session_outcomes(), shop["stg_pageviews"], shop["fct_order_items"]
+    )

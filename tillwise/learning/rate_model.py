@@ -72,7 +72,9 @@ class RateModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.regression.write().overwrite().save(f"{folder}/regression")
-        files.write_text(spark, f"{folder}/inputs.json", json.dumps({"features": self.features, "ceiling": self.ceiling}))
+        files.write_text(
+            spark, f"{folder}/inputs.json", json.dumps({"features": self.features, "ceiling": self.ceiling})
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RateModel:

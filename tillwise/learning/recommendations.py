@@ -17,10 +17,12 @@ from tillwise.sources.scratch import checkpoint
 SHRINKAGE_BUYERS = 20
 
 # How much a product's share of all buyers adds to its score.
-POPULARITY_WEIGHT = 0.2
+POPULARITY_WEIGHT = 0.5
 
 
-def recommend_products(orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: date, offers: int = 5) -> DataFrame:
+def recommend_products(
+    orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: date, offers: int = 5
+) -> DataFrame:
     """The best `offers` products that each customer had not bought before the cutoff.
 
     A product's score is the mean, over the customer's products, of the share of their buyers who also
@@ -75,6 +77,11 @@ def _suggestions(histories: DataFrame, products: DataFrame) -> DataFrame:
     companions = (
         co_occurrences(histories)
         .join(buyers, "member")
-        .select(F.lit("bought").alias("kind"), F.col("member").alias("clue"), F.col("other").alias("product_id"), affinity.alias("affinity"))
+        .select(
+            F.lit("bought").alias("kind"),
+            F.col("member").alias("clue"),
+            F.col("other").alias("product_id"),
+            affinity.alias("affinity"),
+        )
     )
     return companions.join(catalogue, "product_id").unionByName(charts)

@@ -52,7 +52,10 @@ def _standardized_axes(customers: DataFrame) -> dict[str, Column]:
 def _nearest(centres: list[list[float]]) -> Column:
     """The (distance, segment) of the centre closest to the row."""
     distances = [sum((F.col(axis) - at) * (F.col(axis) - at) for axis, at in zip(AXES, centre)) for centre in centres]
-    candidates = [F.struct(distance.alias("distance"), F.lit(number).alias("segment")) for number, distance in enumerate(distances)]
+    candidates = [
+        F.struct(distance.alias("distance"), F.lit(number).alias("segment"))
+        for number, distance in enumerate(distances)
+    ]
     return F.array_min(F.array(*candidates))
 
 

@@ -14,7 +14,8 @@ def with_quantile_scores(rows: DataFrame, levels: int, **values: Column) -> Data
     Equal values get equal scores. Only a histogram of the values is ordered; it yields the lowest value
     of each score, and the rows, which are read twice but never shuffled, are compared with those.
     """
-    histogram = rows.select(F.posexplode(F.array(*values.values())).alias("which", "value")).groupBy("which", "value").count()
+    stacked = rows.select(F.posexplode(F.array(*values.values())).alias("which", "value"))
+    histogram = stacked.groupBy("which", "value").count()
     ranked = scan(histogram, "which", ["value"], up_to=running_sum(F.col("count")), of=total(F.col("count")))
     levels_above_lowest = F.call_function("div", (F.col("up_to") - F.col("count")) * levels, F.col("of"))
     thresholds = (

@@ -62,7 +62,9 @@ def expected_arrivals(
     in_core = F.col("state").isin(core)
     steps = _skip_corridors(checkpoint(steps), targets)
     within_core = in_core & F.col("next_state").isin(core)
-    core_steps = checkpoint(steps.where(within_core).groupBy("state", "next_state").agg(F.sum("chance").alias("chance")))
+    core_steps = checkpoint(
+        steps.where(within_core).groupBy("state", "next_state").agg(F.sum("chance").alias("chance"))
+    )
     tasks = math.ceil(targets.count() / core_states)
     arrivals, under_way = checkpoint(on_target), 1.0
     while True:

@@ -77,7 +77,10 @@ class IncrementalSessionFact:
         ]
         version = self.fact.next_version()
         affected = checkpoint(reduce(DataFrame.union, [rows.select(SESSION) for rows in news]).distinct())
-        side_tables = {self.pages: _add_views(self.pages.lookup(affected, before=version), pageviews), self.orders: orders}
+        side_tables = {
+            self.pages: _add_views(self.pages.lookup(affected, before=version), pageviews),
+            self.orders: orders,
+        }
         pages, _ = side_by_side(self.spark, lambda table: table.write(version, side_tables[table]), side_tables)
         rows = _fact_rows(self.fact.lookup(affected), sessions, pages, self.orders.lookup(affected))
         self.fact.write(version, rows, deleted=F.col("is_obsolete"), note={**progress, **up_to})
@@ -89,7 +92,9 @@ def _unread(shop: Shop, name: str, progress: Mapping[str, int]) -> DataFrame:
 
 def _add_views(pages: DataFrame, pageviews: DataFrame) -> DataFrame:
     view = F.struct(*VIEW_ORDER, "pageview_url")
-    lone_views = pageviews.select(SESSION, view.alias("first_view"), view.alias("last_view"), F.lit(1).alias("pageview_count"))
+    lone_views = pageviews.select(
+        SESSION, view.alias("first_view"), view.alias("last_view"), F.lit(1).alias("pageview_count")
+    )
     return (
         pages.unionByName(lone_views)
         .groupBy(SESSION)
@@ -106,5 +111,6 @@ def _fact_rows(old_rows: DataFrame, new_sessions: DataFrame, pages: DataFrame, o
     old_sessions = old_rows.withColumnRenamed("session_started_at", "created_at").select(*SESSIONS.columns).distinct()
     urls = {"landing_page": F.col("first_view.pageview_url"), "exit_page": F.col("last_view.pageview_url")}
     current = assemble_session_fact(old_sessions.unionByName(new_sessions), pages.withColumns(urls), orders)
-    obsolete = old_rows.where(~F.col("is_converted_session")).join(orders.select(SESSION).distinct(), SESSION, "left_semi")
+    unconverted = old_rows.where(~F.col("is_converted_session"))
+    obsolete = unconverted.join(orders.select(SESSION).distinct(), SESSION, "left_semi")
     return current.withColumn("is_obsolete", F.lit(False)).unionByName(obsolete.withColumn("is_obsolete", F.lit(True)))

@@ -65,7 +65,9 @@ def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return order_changes.revenue_restatements(sources["shop_orders"], sources["order_changes"])
 
 
-def incremental_fct_sessions(spark: SparkSession, folder: str, target: str | None = None, batches: int = 3) -> DataFrame:
+def incremental_fct_sessions(
+    spark: SparkSession, folder: str, target: str | None = None, batches: int = 3
+) -> DataFrame:
     """The stored session fact after taking in the source rows that it has not seen yet."""
     fact = IncrementalSessionFact(spark, target or scratch_folder(spark, "sessions"))
     fact.catch_up(open_sources(spark, folder), batches)

@@ -64,7 +64,9 @@ RULES = (
 )
 
 
-def quality_report(shop: Shop, among: Collection[str] = tuple(MODELS), business_rules: Sequence[Rule] = RULES) -> DataFrame:
+def quality_report(
+    shop: Shop, among: Collection[str] = tuple(MODELS), business_rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """One row per check with its number of violations, for the checks that need only relations `among` these."""
     keys = [primary_key(relation, column) for relation, column in PRIMARY_KEYS.items()] + list(FOREIGN_KEYS)
     keys = [key for key in keys if key.relation in among and key.parent in among]
@@ -99,7 +101,9 @@ def quality_report(shop: Shop, among: Collection[str] = tuple(MODELS), business_
 def repeated_keys(shop: Shop) -> DataFrame:
     """The values behind every failed `unique` test."""
     repeats = (
-        check_unique(shop[relation], column).select(F.lit(relation).alias("relation"), F.lit(column).alias("column_name"), "*")
+        check_unique(shop[relation], column).select(
+            F.lit(relation).alias("relation"), F.lit(column).alias("column_name"), "*"
+        )
         for relation, column in PRIMARY_KEYS.items()
     )
     return reduce(DataFrame.unionByName, repeats)

@@ -39,7 +39,9 @@ def multi_touch_attribution(sessions: DataFrame, orders: DataFrame, lookback_hou
     share = F.try_divide("price_usd", "touches")
     is_first, is_last = F.col("end") == 0, F.col("end") == 1
     marks = spans.select(
-        "user_id", "price_usd", share.alias("share"), F.posexplode(F.array("first", "last")).alias("end", "sessions_so_far")
+        "user_id", "price_usd", share.alias("share"), F.posexplode(
+            F.array("first", "last")
+        ).alias("end", "sessions_so_far")
     )
     touches = checkpoint(
         events.where(F.col("kind") == SESSION_STARTS)

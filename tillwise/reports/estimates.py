@@ -83,7 +83,9 @@ def approx_audience_overlap(sessions: DataFrame) -> DataFrame:
     names = scan(audiences.select("utm_source", F.lit(0).alias("list")), "list", ["utm_source"], place=row_number())
     pairs = (
         names.where(F.col("place") > 1)
-        .select(F.col("utm_source").alias("source_b"), F.explode(F.sequence(F.lit(1), F.col("place") - 1)).alias("place"))
+        .select(
+            F.col("utm_source").alias("source_b"), F.explode(F.sequence(F.lit(1), F.col("place") - 1)).alias("place")
+        )
         .join(names.select(F.col("utm_source").alias("source_a"), "place"), "place")
         .repartition(shuffle_partitions(sessions.sparkSession))
         .join(audiences.toDF("source_a", "audience_a"), "source_a", "left")

@@ -134,7 +134,9 @@ def ordered_funnel(pageviews: DataFrame, steps: DataFrame) -> DataFrame:
         .groupBy("place")
         .agg(F.count("*").alias("sessions"), (F.avg(wait) / MICROS_PER_SECOND).alias("seconds"))
     )
-    all_steps = pageviews.sparkSession.range(1).select(F.posexplode(funnel.step_numbers()).alias("place", "step_number"))
+    all_steps = pageviews.sparkSession.range(1).select(
+        F.posexplode(funnel.step_numbers()).alias("place", "step_number")
+    )
     return all_steps.join(passing, "place", "left").select(
         "step_number",
         F.coalesce("sessions", F.lit(0)).alias("sessions_passing"),

@@ -115,7 +115,9 @@ def ordered_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def abandoned_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """Baskets left without an order, and whether their user ordered within a week."""
     shop = open_shop(spark, folder)
-    return funnel.abandoned_baskets(shop["stg_sessions"], shop["stg_pageviews"], shop["funnel_steps"], shop["stg_orders"])
+    return funnel.abandoned_baskets(
+        shop["stg_sessions"], shop["stg_pageviews"], shop["funnel_steps"], shop["stg_orders"]
+    )
 
 
 def landing_page_performance(spark: SparkSession, folder: str) -> DataFrame:

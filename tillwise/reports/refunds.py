@@ -8,7 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import TOTAL, exact, money_sum, money_sum_or_zero, or_zero, percent, ratio, rounded_ratio
+from tillwise.functions.numbers import (
+    TOTAL,
+    exact,
+    money_sum,
+    money_sum_or_zero,
+    or_zero,
+    percent,
+    ratio,
+    rounded_ratio,
+)
 from tillwise.functions.times import month_of
 from tillwise.models.rollups import item_outcomes
 
@@ -82,7 +91,9 @@ def _product_months(fct_order_items: DataFrame, fct_refunds: DataFrame) -> DataF
     )
 
 
-def product_net_margin_by_month(fct_order_items: DataFrame, fct_refunds: DataFrame, dim_products: DataFrame) -> DataFrame:
+def product_net_margin_by_month(
+    fct_order_items: DataFrame, fct_refunds: DataFrame, dim_products: DataFrame
+) -> DataFrame:
     """Each product's monthly margin after refunds, which count in the month of the sale."""
     return (
         _product_months(fct_order_items, fct_refunds)

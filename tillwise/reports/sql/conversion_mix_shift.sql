@@ -2,7 +2,8 @@
 WITH outcomes AS (
     SELECT website_session_id, date_trunc('month', s.created_at)::DATE AS session_month, s.user_id, is_repeat_session,
         lower(trim(utm_source)) AS utm_source, lower(trim(utm_campaign)) AS utm_campaign,
-        lower(trim(device_type)) AS device_type, sign(count(order_id)) AS converted, ifnull(sum(price_usd), 0) AS revenue
+        lower(trim(device_type)) AS device_type, sign(count(order_id)) AS converted,
+        ifnull(sum(price_usd), 0) AS revenue
     FROM website_sessions s LEFT JOIN shop_orders USING (website_session_id)
     GROUP BY ALL
 ), shares AS (

@@ -63,7 +63,9 @@ class LiveTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _start(self, updates: DataFrame, store: Callable[[DataFrame, int], object], every: str | None) -> StreamingQuery:
+    def _start(
+        self, updates: DataFrame, store: Callable[[DataFrame, int], object], every: str | None
+    ) -> StreamingQuery:
         return start(self.spark, updates.writeStream.outputMode("update").foreachBatch(store), self.folder, every)
 
     def _add(self, amounts: DataFrame, version: int) -> None:

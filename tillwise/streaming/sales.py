@@ -33,7 +33,8 @@ class DailyConversion(SessionTotals):
 
     def read(self) -> DataFrame:
         revenue = F.when(F.col("orders") > 0, F.col("revenue_usd"))
-        return super().read().withColumns({"revenue_usd": revenue, "conversion_rate_pct": percent("orders", "sessions")})
+        rate = percent("orders", "sessions")
+        return super().read().withColumns({"revenue_usd": revenue, "conversion_rate_pct": rate})
 
     def _summaries(self) -> list[Column]:
         return [

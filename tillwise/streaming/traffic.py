@@ -32,8 +32,9 @@ class CleanPageviews:
 
         def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                distinct = pa.Table.from_batches([batch]).group_by(identity, use_threads=False).aggregate([(view_id, "min")])
-                yield from distinct.select([f"{view_id}_min", *identity]).rename_columns(batch.schema.names).to_batches()
+                copies = pa.table(batch).group_by(identity, use_threads=False)
+                firsts = copies.aggregate([(view_id, "min")]).rename_columns({f"{view_id}_min": view_id})
+                yield from firsts.select(batch.schema.names).to_batches()
 
         # A stream's dropDuplicates combines nothing before its shuffle, so a flood of copies is thinned first.
         views = stage_pageviews(pageviews).mapInArrow(thin_out, PAGEVIEWS.schema).dropDuplicates(identity)
