@@ -82,8 +82,11 @@ class IncrementalSessionFact:
             self.orders: orders,
         }
         pages, _ = side_by_side(self.spark, lambda table: table.write(version, side_tables[table]), side_tables)
-        rows = _fact_rows(self.fact.lookup(affected), sessions, pages, self.orders.lookup(affected))
-        self.fact.write(version, rows, deleted=F.col("is_obsolete"), note={**progress, **up_to})
+
+        # Every affected session's rows are written anew, and one that gained an order loses its orderless row.
+        current = _fact_rows(self.fact.lookup(affected), sessions, pages, self.orders.lookup(affected))
+        rows = current.unionByName(orders.select(SESSION).distinct(), allowMissingColumns=True)
+        self.fact.write(version, rows, deleted=F.col("is_converted_session").isNull(), note=progress | up_to)
 
 
 def _unread(shop: Shop, name: str, progress: Mapping[str, int]) -> DataFrame:
@@ -107,10 +110,7 @@ def _add_views(pages: DataFrame, pageviews: DataFrame) -> DataFrame:
 
 
 def _fact_rows(old_rows: DataFrame, new_sessions: DataFrame, pages: DataFrame, orders: DataFrame) -> DataFrame:
-    """The affected sessions' rows as they now are, and their orderless rows that an order made obsolete."""
-    old_sessions = old_rows.withColumnRenamed("session_started_at", "created_at").select(*SESSIONS.columns).distinct()
+    old_sessions = old_rows.withColumnRenamed("session_started_at", "created_at").select(*SESSIONS.columns)
+    sessions = old_sessions.unionByName(new_sessions).dropDuplicates([SESSION])
     urls = {"landing_page": F.col("first_view.pageview_url"), "exit_page": F.col("last_view.pageview_url")}
-    current = assemble_session_fact(old_sessions.unionByName(new_sessions), pages.withColumns(urls), orders)
-    unconverted = old_rows.where(~F.col("is_converted_session"))
-    obsolete = unconverted.join(orders.select(SESSION).distinct(), SESSION, "left_semi")
-    return current.withColumn("is_obsolete", F.lit(False)).unionByName(obsolete.withColumn("is_obsolete", F.lit(True)))
+    return assemble_session_fact(sessions, pages.withColumns(urls), orders)

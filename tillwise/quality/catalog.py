@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tillwise.quality.warehouse import FOREIGN_KEYS, PRIMARY_KEYS
 from tillwise.shop import MARTS, MODELS, Shop
+from tillwise.sources.literals import literal_table
+
+DECLARED = "relation string, column_name string, data_type string, built_from string, is_key boolean, points_to string"
 
 
 def warehouse_catalog(shop: Shop, relations: Iterable[str] = MARTS) -> DataFrame:
@@ -17,28 +20,30 @@ def warehouse_catalog(shop: Shop, relations: Iterable[str] = MARTS) -> DataFrame
 
     Each relation is read once, and nothing but one summary row per task is shuffled.
     """
-    described = (
-        shop[relation]
-        .agg(F.array(*[_describe(relation, *column) for column in shop[relation].dtypes]).alias("columns"))
-        .select(F.inline("columns"))
-        for relation in relations
-    )
-    return reduce(DataFrame.unionByName, described)
-
-
-def _describe(relation: str, column: str, data_type: str) -> Column:
     parents = {(key.relation, key.column_name): key.parent for key in FOREIGN_KEYS}
-    fingerprint = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    return F.struct(
-        F.lit(relation).alias("relation"),
-        F.lit(", ".join(MODELS[relation].inputs)).alias("built_from"),
-        F.lit(column).alias("column_name"),
-        F.lit(data_type).alias("data_type"),
-        F.lit(PRIMARY_KEYS.get(relation) == column).alias("is_key"),
-        F.lit(parents.get((relation, column))).cast("string").alias("points_to"),
-        F.count("*").alias("row_count"),
-        F.count_if(F.col(column).isNull()).alias("nulls"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint)).alias("approx_values"),
-        F.min(column).cast("string").alias("lowest"),
-        F.max(column).cast("string").alias("highest"),
-    )
+    declared, profiles = [], []
+    for relation in relations:
+        built_from, key = ", ".join(MODELS[relation].inputs), PRIMARY_KEYS.get(relation)
+        for column, data_type in shop[relation].dtypes:
+            declared.append((relation, column, data_type, built_from, column == key, parents.get((relation, column))))
+        profiles.append(profile_columns(shop[relation]).withColumn("relation", F.lit(relation)))
+    profiled = reduce(DataFrame.unionByName, profiles)
+    return literal_table(profiled.sparkSession, declared, DECLARED).join(profiled, ["relation", "column_name"])
+
+
+def profile_columns(rows: DataFrame) -> DataFrame:
+    """Each column's `row_count`, `nulls`, `approx_values`, and `lowest` and `highest` value as text."""
+
+    def profile(name: str) -> Column:
+        column = F.col(name)
+        fingerprint = F.when(column.isNotNull(), F.xxhash64(column))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(column.isNull()).alias("nulls"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint)).alias("approx_values"),
+            F.min(column).cast("string").alias("lowest"),
+            F.max(column).cast("string").alias("highest"),
+        )
+
+    return rows.agg(F.array(*map(profile, rows.columns)).alias("profiles")).select(F.inline("profiles"))

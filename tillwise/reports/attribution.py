@@ -38,11 +38,8 @@ def multi_touch_attribution(sessions: DataFrame, orders: DataFrame, lookback_hou
     # Shares are decimals, so that one added at the first touch is taken off after the last without a trace.
     share = F.try_divide("price_usd", "touches")
     is_first, is_last = F.col("end") == 0, F.col("end") == 1
-    marks = spans.select(
-        "user_id", "price_usd", share.alias("share"), F.posexplode(
-            F.array("first", "last")
-        ).alias("end", "sessions_so_far")
-    )
+    ends = F.posexplode(F.array("first", "last")).alias("end", "sessions_so_far")
+    marks = spans.select("user_id", "price_usd", share.alias("share"), ends)
     touches = checkpoint(
         events.where(F.col("kind") == SESSION_STARTS)
         .select("user_id", "sessions_so_far", "utm_source")

@@ -16,6 +16,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillwise.schemas import COUNT, FLAG, ID, MONEY, TEXT, TIME, Table
 
@@ -42,7 +43,9 @@ def _split(line: Column) -> Column:
     return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
-def _unquote(field: Column) -> Column:
+def _value(field: Column, kind: DataType) -> Column:
+    if kind != TEXT:
+        return F.replace(field, F.lit('"')).try_cast(kind)
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inside).when(field != "", field)
 
@@ -53,16 +56,17 @@ def parse_records(lines: DataFrame, table: Table) -> DataFrame:
     The columns of a malformed record mean nothing.
     """
     line = F.col("line_text")
-    fields = F.when(line.rlike(_record_format(table)), _split(line))
-    texts = {name: _unquote(F.get("fields", place)) for place, name in enumerate(table.columns)}
-    values = {name: texts[name].try_cast(kind) for name, kind in table.columns.items()}
+    split = F.when(line.rlike(_record_format(table)), _split(line))
+    fields = {name: F.get("fields", place) for place, name in enumerate(table.columns)}
+    values = F.struct(*[_value(fields[name], kind).alias(name) for name, kind in table.columns.items()])
     # The format leaves only overflowing numbers and impossible dates, on which the cast gives null.
-    in_range = [texts[name].isNull() | values[name].isNotNull() for name, kind in table.columns.items() if kind != TEXT]
-    # The one-element explode keeps later filters from splitting the line again for every column.
-    return lines.withColumn("fields", F.explode(F.array(fields))).select(
-        *lines.columns,
-        *[value.alias(name) for name, value in values.items()],
-        reduce(and_, in_range, F.col("fields").isNotNull()).alias("is_well_formed"),
+    in_range = [F.col(name).isNotNull() | (fields[name] == "") for name, kind in table.columns.items() if kind != TEXT]
+    # One-element arrays are exploded so that later filters cannot split and cast the line all over again.
+    return (
+        lines.withColumn("fields", F.explode(F.array(split)))
+        .select("*", F.inline(F.array(values)))
+        .withColumn("is_well_formed", reduce(and_, in_range, F.col("fields").isNotNull()))
+        .drop("fields")
     )
 
 
