@@ -2,28 +2,39 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import STATEMENTS, assert_matches_sql, plan_of, statement
 from tillwise.cli import named_queries
+from tillwise.operators.hot_keys import HOT_KEY_ROWS_SETTING
 
-pytestmark = pytest.mark.parametrize("query", STATEMENTS)
+SETTINGS_BY_SHOP = {"sample_shop": {}, "awkward_shop": {HOT_KEY_ROWS_SETTING: "4"}, "empty_shop": {}}
 
 
-def check(spark, query: str, folder: str) -> None:
-    result = named_queries()[query](spark, folder)
-    plan = plan_of(result)
-    assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+def compare(spark, query: str, folder: str, settings: dict[str, str]) -> None:
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    result = named_queries()[query](session, folder)
+    assert not any(node in plan_of(result) for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
     assert_matches_sql(result, statement(query), folder)
 
 
-def test_on_sample_data(spark, query, sample_shop):
-    check(spark, query, sample_shop)
-
-
-def test_on_awkward_rows_with_hot_keys(spark, sliced, query, awkward_shop):
-    check(spark, query, awkward_shop)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """All selected cases, running a few at a time, since one small query leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (query, shop): pool.submit(compare, spark, query, request.getfixturevalue(shop), SETTINGS_BY_SHOP[shop])
+        for query, shop in ((case["query"], case["shop"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, query, empty_shop):
-    check(spark, query, empty_shop)
+@pytest.mark.parametrize("shop", SETTINGS_BY_SHOP)
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_sql(comparisons, query, shop):
+    comparisons[query, shop].result()

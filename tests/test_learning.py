@@ -78,13 +78,12 @@ def test_the_scored_sessions_orders_do_not_reach_the_model_which_can_be_used_aga
     shop, cutoff = open_shop(spark, sample_shop), queries.LAST_HALF_YEAR
     expected = rows(queries.predict_session_conversion(spark, sample_shop).drop("is_converted"))
 
-    blinded = shop.session_outcomes().withColumn("is_converted", F.col("is_converted") & (F.col("created_at") < cutoff))
-    propensities.predict_session_conversion(blinded, shop["stg_pageviews"], cutoff, str(tmp_path))
-    new = propensities.session_examples(
-        shop["stg_sessions"].where(F.col("created_at") >= cutoff), shop["stg_pageviews"], cutoff
-    )
+    is_past, landings = F.col("created_at") < cutoff, shop.session_landings()
+    blinded = landings.withColumn("is_converted", F.col("is_converted") & is_past)
+    propensities.predict_session_conversion(blinded, cutoff, str(tmp_path))
+    new = propensities.session_examples(landings.where(~is_past).drop("is_converted"), cutoff)
     scored = RateModel.load(spark, str(tmp_path)).predict(new, "chance").select("website_session_id", "chance")
-    assert dict(rows(scored)) == pytest.approx(dict(expected), abs=1e-4)
+    assert dict(rows(scored)) == pytest.approx(dict(expected), abs=1e-12)
 
 
 def standardized_points(customers) -> np.ndarray:

@@ -188,7 +188,8 @@ def test_a_lookup_by_id_pushes_its_ranges_down_to_the_files(spark, tmp_path, ids
     table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
     table.write(0, literal_table(spark, zip(stored), "id long"))
     found = table.lookup(literal_table(spark, zip(ids), "id long"))
-    assert not ids or "PushedFilters: [IsNotNull(is_deleted_row), EqualTo(is_deleted_row,false), Or(" in plan_of(found)
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert not ids or f"LessThanOrEqual(id,{ids[-1]})" in plan_of(found).split("PushedFilters")[1]
     assert_same_rows(found, zip(ids))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from pathlib import Path
 
@@ -18,9 +19,11 @@ from tillwise.streaming.traffic import SessionSummary
 VIEWS = "website_pageviews"
 
 
-def deliver(folder: Path, name: str, records: list[tuple]) -> None:
+def deliver(folder: Path, name: str, records: list[tuple]) -> Path:
     table = folder / f"{name}.parquet"
-    shops.write_file(table / f"{len(list(table.glob('*')))}.parquet", name, records)
+    file = table / f"{len(list(table.glob('*')))}.parquet"
+    shops.write_file(file, name, records)
+    return file
 
 
 def in_three_deliveries(name: str) -> list[list[tuple]]:
@@ -73,6 +76,14 @@ def test_a_late_view_joins_two_visits(spark, tmp_path):
     assert rows(visits) == [(1, at("01-01 23:30"), at("01-02 00:30"), 3)]
 
 
+def test_a_file_written_long_before_it_arrives_is_still_read(spark, tmp_path):
+    first, second = shops.tidy()[VIEWS][:2]
+    deliver(tmp_path, VIEWS, [first])
+    queries.stream_session_summary(spark, str(tmp_path), str(tmp_path / "job"))
+    os.utime(deliver(tmp_path, VIEWS, [second]), (1, 1))
+    assert queries.stream_session_summary(spark, str(tmp_path), str(tmp_path / "job")).first().pageview_count == 2
+
+
 def test_a_correction_withdraws_a_refund_alert(spark, tmp_path):
     deliver(tmp_path, "order_items", shops.tidy()["order_items"])
     for key, (amount, alerts) in enumerate([(30.01, []), (0.01, [(2, usd(30.02))]), (-5, [])]):

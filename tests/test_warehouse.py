@@ -85,6 +85,13 @@ def test_reports_give_the_same_on_the_warehouse_and_change_nothing(spark, built,
     assert stored_files(built) == before
 
 
+@pytest.mark.parametrize("report", [reports.traffic_cube, reports.landing_page_performance])
+def test_session_reports_on_the_warehouse_read_only_the_session_fact(spark, built, awkward_shop, report):
+    on_warehouse = report(spark, str(built))
+    assert all("/marts/fct_sessions" in file for file in on_warehouse.inputFiles())
+    assert_same_rows(on_warehouse, rows(report(spark, awkward_shop)))
+
+
 def test_a_strict_rerun_replaces_everything_and_then_fails_on_its_checks(spark, tidy_shop, tmp_path):
     target = str(tmp_path / "warehouse")
     Refresh(open_sources(spark, tidy_shop), Warehouse(spark, target)).run(strict=True)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tillwise.functions.numbers import or_zero, ratio
 from tillwise.functions.text import page_of
 from tillwise.functions.times import day_of, month_of
-from tillwise.models.rollups import session_pages
 from tillwise.reports.products import daily_list_prices
 from tillwise.sources.scratch import checkpoint
 
@@ -26,11 +25,7 @@ PRIOR_ELASTICITY = 1.0
 
 
 def conversion_change_causes(
-    outcomes: DataFrame,
-    pageviews: DataFrame,
-    fct_order_items: DataFrame,
-    min_days: int = 28,
-    min_change: float = 0.05,
+    landings: DataFrame, fct_order_items: DataFrame, min_days: int = 28, min_change: float = 0.05
 ) -> DataFrame:
     """Four rows per lasting shift, whose `effect`s add up to `rate_after` minus `rate_before`.
 
@@ -40,8 +35,8 @@ def conversion_change_causes(
     moved) and `other`. `main_factor` names the source, page or product that did most for the effect.
     """
     cells = checkpoint(
-        outcomes.join(session_pages(pageviews), "website_session_id", "left")
-        .groupBy(day_of("created_at").alias("day"), "utm_source", page_of("landing_page").alias("landing_page"))
+        landings.withColumns({"day": day_of("created_at"), "landing_page": page_of("landing_page")})
+        .groupBy("day", "utm_source", "landing_page")
         .agg(F.count("*").alias("sessions"), F.count_if("is_converted").alias("converted"))
     )
     # One row per calendar day.

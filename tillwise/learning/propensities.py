@@ -17,7 +17,7 @@ from tillwise.functions.numbers import money_sum_or_zero
 from tillwise.functions.text import page_of
 from tillwise.functions.times import day_of
 from tillwise.learning.rate_model import RateModel
-from tillwise.models.rollups import item_outcomes, session_pages
+from tillwise.models.rollups import item_outcomes
 from tillwise.models.sequences import PURCHASE_ORDER
 from tillwise.models.staging import SESSION_TAGS
 from tillwise.operators.timeline import minimum, row_number, scan
@@ -33,15 +33,14 @@ DAYS_PER_QUARTER = 91
 SPEND_CEILING_QUANTILE = 0.99
 
 
-def session_examples(outcomes: DataFrame, pageviews: DataFrame, cutoff: date) -> DataFrame:
+def session_examples(landings: DataFrame, cutoff: date) -> DataFrame:
     """Sessions with their features.
 
     `quarters_back` soaks up changes to the site over time. It is 0 from the last quarter before the cutoff
     on, so new sessions are scored at the most recent level.
     """
-    landings = session_pages(pageviews).select("website_session_id", page_of("landing_page").alias("landing_page"))
     quarters_back = F.greatest(F.floor(F.datediff(F.lit(cutoff), "created_at") / DAYS_PER_QUARTER), F.lit(0))
-    return outcomes.join(landings, "website_session_id", "left").withColumn("quarters_back", quarters_back)
+    return landings.withColumns({"landing_page": page_of("landing_page"), "quarters_back": quarters_back})
 
 
 def item_examples(fct_order_items: DataFrame, fct_refunds: DataFrame) -> DataFrame:
@@ -88,9 +87,9 @@ def _predict_chance(
     return model.predict(new, name).select(key, target, name)
 
 
-def predict_session_conversion(outcomes: DataFrame, pageviews: DataFrame, cutoff: date, model_folder: str) -> DataFrame:
+def predict_session_conversion(landings: DataFrame, cutoff: date, model_folder: str) -> DataFrame:
     """The chance that a session orders, from its tags, device, repeat flag and landing page."""
-    examples = session_examples(outcomes, pageviews, cutoff)
+    examples = session_examples(landings, cutoff)
     return _predict_chance(
         examples, cutoff, model_folder, "website_session_id", SESSION_FEATURES, "is_converted", "conversion_probability"
     )

@@ -27,9 +27,7 @@ def predict_session_conversion(
 ) -> DataFrame:
     """How likely each new session is to order."""
     shop = open_shop(spark, folder)
-    return propensities.predict_session_conversion(
-        shop.session_outcomes(), shop["stg_pageviews"], cutoff, _model_folder(spark, target)
-    )
+    return propensities.predict_session_conversion(shop.session_landings(), cutoff, _model_folder(spark, target))
 
 
 def predict_item_refund(
@@ -81,6 +79,4 @@ def forecast_daily_sessions(spark: SparkSession, folder: str, cutoff: date = LAS
 def conversion_change_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Lasting shifts in conversion, each split into its likely causes."""
     shop = open_shop(spark, folder)
-    return conversion_shifts.conversion_change_causes(
-        shop.session_outcomes(), shop["stg_pageviews"], shop["fct_order_items"]
-    )
+    return conversion_shifts.conversion_change_causes(shop.session_landings(), shop["fct_order_items"])

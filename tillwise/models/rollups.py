@@ -39,13 +39,30 @@ def session_outcomes(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def outcomes_of_fact(fct_sessions: DataFrame) -> DataFrame:
-    """The session fact in the shape of `session_outcomes`, still with a row for each order."""
+def session_landings(outcomes: DataFrame, pageviews: DataFrame) -> DataFrame:
+    """Sessions with their `landing_page` URL and `pageview_count`, which are null and 0 without views."""
+    pages = session_pages(pageviews).select("website_session_id", "landing_page", "pageview_count")
+    return outcomes.join(pages, "website_session_id", "left").fillna({"pageview_count": 0})
+
+
+def conversions_of_fact(fct_sessions: DataFrame) -> DataFrame:
+    """The session fact in the columns of `session_outcomes`, still with a row for each order."""
     return fct_sessions.withColumnsRenamed(
         {"session_started_at": "created_at", "is_converted_session": "is_converted"}
     ).withColumn("orders", F.col("is_converted").cast("long"))
 
 
+def landings_of_fact(fct_sessions: DataFrame) -> DataFrame:
+    """`session_landings` from the stored fact, without a join. Only converted sessions are shuffled."""
+    rows = conversions_of_fact(fct_sessions).drop("order_id")
+    converted = (
+        rows.where(F.col("is_converted"))
+        .groupBy(rows.drop("orders", "revenue_usd").columns)
+        .agg(F.count("*").alias("orders"), money_sum("revenue_usd").alias("revenue_usd"))
+    )
+    return converted.unionByName(rows.where(~F.col("is_converted")))
+
+
 def fact_totals() -> list[Column]:
     """Aggregates over outcomes that count as the session fact does: a session once per order, or once."""
     return [

@@ -1,4 +1,7 @@
-"""Which marketing channels convert, which are starved of traffic, and what their visitors are worth."""
+"""Which marketing channels convert, which are starved of traffic, and what their visitors are worth.
+
+`outcomes` and `conversions` are those of a `Shop`; `rollups.conversions_of_fact` adapts any session fact.
+"""
 
 from __future__ import annotations
 

@@ -1,6 +1,7 @@
 """Whether conversion is rising or falling once daily noise is removed, and why.
 
-The windows without a partition here run over one row per calendar day, whatever the traffic.
+`outcomes` and `conversions` are those of a `Shop`. The windows without a partition here run over one row
+per calendar day, whatever the traffic.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""How entry pages perform. Only known sessions with at least one pageview count, each once."""
+"""How entry pages perform, from `Shop.session_landings`. Only sessions with a pageview count, each once."""
 
 from __future__ import annotations
 
@@ -10,21 +10,20 @@ from pyspark.sql import functions as F
 from tillwise.functions.numbers import money_sum_or_zero, ratio
 from tillwise.functions.text import page_of
 from tillwise.functions.times import month_of
-from tillwise.models.rollups import session_pages
 
 SAME_TRAFFIC = ("session_month", "utm_source", "utm_campaign", "device_type")
 
 
-def _landings(outcomes: DataFrame, pageviews: DataFrame) -> DataFrame:
-    return outcomes.join(session_pages(pageviews), "website_session_id").withColumns(
+def _landed(landings: DataFrame) -> DataFrame:
+    return landings.where(F.col("landing_page").isNotNull()).withColumns(
         {"session_month": month_of("created_at"), "landing_page": page_of("landing_page")}
     )
 
 
-def landing_page_performance(outcomes: DataFrame, pageviews: DataFrame) -> DataFrame:
+def landing_page_performance(landings: DataFrame) -> DataFrame:
     """Bounces, conversions and revenue per month, landing page and device. A bounce is a lone view."""
     return (
-        _landings(outcomes, pageviews)
+        _landed(landings)
         .groupBy("session_month", "landing_page", "device_type")
         .agg(
             F.count("*").alias("sessions"),
@@ -37,14 +36,14 @@ def landing_page_performance(outcomes: DataFrame, pageviews: DataFrame) -> DataF
     )
 
 
-def landing_page_lift(outcomes: DataFrame, pageviews: DataFrame, alike: Sequence[str] = SAME_TRAFFIC) -> DataFrame:
+def landing_page_lift(landings: DataFrame, alike: Sequence[str] = SAME_TRAFFIC) -> DataFrame:
     """Each landing page's conversions over those that other pages made of the same kind of traffic.
 
     A session's peers landed elsewhere but agree with it in the `alike` columns. Sessions without peers
     allow no comparison and are left out.
     """
     cells = (
-        _landings(outcomes, pageviews)
+        _landed(landings)
         .groupBy(*alike, "landing_page")
         .agg(F.count("*").alias("sessions"), F.count_if("is_converted").alias("converted"))
     )

@@ -122,14 +122,12 @@ def abandoned_baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_page_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Bounces, conversions and revenue per month, landing page and device."""
-    shop = open_shop(spark, folder)
-    return landing_pages.landing_page_performance(shop.session_outcomes(), shop["stg_pageviews"])
+    return landing_pages.landing_page_performance(open_shop(spark, folder).session_landings())
 
 
 def landing_page_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Each landing page against other pages that got the same kind of traffic."""
-    shop = open_shop(spark, folder)
-    return landing_pages.landing_page_lift(shop.session_outcomes(), shop["stg_pageviews"])
+    return landing_pages.landing_page_lift(open_shop(spark, folder).session_landings())
 
 
 def page_transitions(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,6 +77,10 @@ class Shop:
         """Every session once, with its orders summed up."""
         return rollups.session_outcomes(self["stg_sessions"], self["stg_orders"])
 
+    def session_landings(self) -> DataFrame:
+        """The `session_outcomes` with each session's landing page and number of views."""
+        return rollups.session_landings(self.session_outcomes(), self["stg_pageviews"])
+
     def conversions(self) -> DataFrame:
         """The cheapest rows at hand over which `rollups.fact_totals` gives the session fact's figures."""
         return self.session_outcomes()
@@ -99,11 +103,17 @@ class Warehouse(Shop):
             return read_table(self.spark, self.marts_folder, name)
         return super()._load(name)
 
+    def session_outcomes(self) -> DataFrame:
+        return self.session_landings().drop("landing_page", "exit_page", "pageview_count")
+
+    def session_landings(self) -> DataFrame:
+        return rollups.landings_of_fact(self["fct_sessions"])
+
     def conversions(self) -> DataFrame:
-        return rollups.outcomes_of_fact(self["fct_sessions"])
+        return rollups.conversions_of_fact(self["fct_sessions"])
 
-    def has_mart(self, name: str) -> bool:
-        return files.exists(self.spark, table_path(self.marts_folder, name))
+    def is_stored(self, name: str) -> bool:
+        return files.exists(self.spark, table_path(self.marts_folder if name in MARTS else self.raw_folder, name))
 
     def store_raw(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a snapshot. Views that were opened over the earlier one are forgotten."""
@@ -127,14 +137,14 @@ class Warehouse(Shop):
 
     def publish(self) -> None:
         """Make the funnel lookup, the views and the stored marts available to `spark.sql` under their names."""
-        for name in [FUNNEL_STEPS.name, *VIEWS, *filter(self.has_mart, MARTS)]:
+        for name in [*VIEWS, *filter(self.is_stored, [FUNNEL_STEPS.name, *MARTS])]:
             materialize_view(self[name], name)
 
     def register(self, database: str) -> None:
         """Enter the stored marts in the catalog as external tables, for other sessions and tools to find."""
         catalog = self.spark.catalog
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
-        for name in filter(self.has_mart, MARTS):
+        for name in filter(self.is_stored, MARTS):
             table = f"{database}.{name}"
             if not catalog.tableExists(table):
                 catalog.createTable(table, table_path(self.marts_folder, name), "parquet")

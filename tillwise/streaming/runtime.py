@@ -26,7 +26,8 @@ STATE_SETTINGS = {
 
 def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """A table of the folder as a stream of the Parquet files that it has and gains."""
-    reader = spark.readStream.schema(table.schema)
+    # By default Spark passes over a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Written as a glob, the path may be a single file, or a folder that does not exist yet.
