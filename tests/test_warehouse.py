@@ -190,3 +190,16 @@ def test_a_strict_load_replaces_the_tables_only_if_nothing_is_rejected(spark, tm
     load_exports(spark, export(tmp_path / "good"), target, strict=True)
     assert_same_rows(read_table(spark, target, "products"), shops.tidy()["products"])
     assert read_table(spark, target, "rejected_records").isEmpty()
+
+
+def test_a_folder_without_an_export_is_refused_and_empties_no_table(spark, tmp_path):
+    target = shops.write(tmp_path, shops.tidy())
+    with pytest.raises(LoadRejected, match="No file"):
+        load_exports(spark, target, target)
+    assert read_table(spark, target, "products").count() == 3
+
+
+def test_sources_without_a_funnel_lookup_get_the_default_and_a_warning(spark, tmp_path, caplog):
+    shops.write_file(tmp_path / "website_pageviews.parquet", "website_pageviews", shops.tidy()["website_pageviews"])
+    assert reports.funnel_dropoff(spark, str(tmp_path)).count() == 6
+    assert "No funnel lookup" in caplog.text

@@ -6,6 +6,8 @@ be compressed. The target can serve as the source folder of a refresh.
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Mapping
 from functools import reduce
 from operator import or_
@@ -19,6 +21,8 @@ from tillwise.sources.csv_files import read_records
 from tillwise.sources.parquet import audit_row_counts, materialize_table, snapshot_tables
 from tillwise.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 REJECTED_RECORDS = "rejected_records"
 
 # Why a record is rejected. It gets the first reason that applies.
@@ -29,7 +33,7 @@ FILE_ALIASES = {ORDERS.name: ("orders",)}
 
 
 class LoadRejected(ValueError):
-    """A strict load met records that it had to reject."""
+    """The folder holds no export, or a strict load met records that it had to reject."""
 
 
 def load_exports(spark: SparkSession, csv_folder: str, target: str, strict: bool = False) -> DataFrame:
@@ -40,6 +44,7 @@ def load_exports(spark: SparkSession, csv_folder: str, target: str, strict: bool
     A strict load with any rejection stores only those, and leaves all six tables as they were so that
     they stay consistent with each other.
     """
+    _check_file_names(spark, csv_folder)
     parsed = side_by_side(
         spark, lambda table: read_records(spark, csv_folder, table, _file_pattern(table)), SOURCE_TABLES.values()
     )
@@ -69,11 +74,25 @@ def load_exports(spark: SparkSession, csv_folder: str, target: str, strict: bool
     )
 
 
+def _check_file_names(spark: SparkSession, csv_folder: str) -> None:
+    """Refuse a folder without any table's file, which would otherwise replace all six tables with nothing."""
+    belongs = re.compile("|".join(map(_file_pattern, SOURCE_TABLES.values())))
+    found = spark.read.text(csv_folder, recursiveFileLookup=True).inputFiles()
+    strays = [file for file in found if not belongs.search(file)]
+    if len(strays) == len(found):
+        raise LoadRejected(f"No file in {csv_folder} is named after one of: {', '.join(SOURCE_TABLES)}")
+    if strays:
+        log.warning("Ignoring %d files that belong to no table, such as %s", len(strays), strays[0])
+
+
 def _file_pattern(table: Table) -> str:
-    names = "|".join([table.name, *FILE_ALIASES.get(table.name, ())])
-    named_file = r"([_-][0-9]+)?\.csv(\.\w+)?$"
-    any_table = "|".join([*SOURCE_TABLES, *(alias for aliases in FILE_ALIASES.values() for alias in aliases)])
-    return rf"/({names})({named_file}|/(?!({any_table}){named_file})[^/]+$)"
+    """Matches the paths of a table's files. A file's own name counts before that of its folder."""
+
+    def names(*tables: str) -> str:
+        return "|".join(name for known in tables for name in (known, *FILE_ALIASES.get(known, ())))
+
+    ending = r"([_-][0-9]+)?\.csv(\.\w+)?$"
+    return rf"/({names(table.name)})({ending}|/(?!({names(*SOURCE_TABLES)}){ending})[^/]+$)"
 
 
 def _rejections(records: DataFrame, table: Table, loaded: Mapping[str, DataFrame]) -> DataFrame:

@@ -15,10 +15,9 @@ from tillwise.quality.warehouse import quality_report
 from tillwise.schemas import FUNNEL_STEPS, SOURCE_TABLES, TABLES
 from tillwise.session import side_by_side
 from tillwise.shop import MARTS, Shop, Warehouse
-from tillwise.sources import files
 from tillwise.sources.database import Database, read_jdbc
-from tillwise.sources.lookups import default_funnel_steps, load_seed
-from tillwise.sources.parquet import audit_row_counts, materialize_table, read_table, table_path
+from tillwise.sources.lookups import default_funnel_steps, load_seed, read_source
+from tillwise.sources.parquet import audit_row_counts, materialize_table
 
 log = logging.getLogger(__name__)
 
@@ -42,14 +41,12 @@ def open_sources(spark: SparkSession, source: str | Database, funnel_steps_csv:
     """
 
     def read(name: str) -> DataFrame:
-        if name == FUNNEL_STEPS.name:
-            if funnel_steps_csv:
-                return load_seed(spark, funnel_steps_csv)
-            if isinstance(source, Database) or not files.exists(spark, table_path(source, name)):
-                return default_funnel_steps(spark)
+        is_lookup = name == FUNNEL_STEPS.name
+        if is_lookup and funnel_steps_csv:
+            return load_seed(spark, funnel_steps_csv)
         if isinstance(source, Database):
-            return read_jdbc(spark, source, TABLES[name])
-        return read_table(spark, source, name)
+            return default_funnel_steps(spark) if is_lookup else read_jdbc(spark, source, TABLES[name])
+        return read_source(spark, source, name)
 
     return Shop(read)
 

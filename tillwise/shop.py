@@ -12,6 +12,7 @@ from tillwise.functions.times import month_of
 from tillwise.models import marts, rollups, sequences, staging
 from tillwise.schemas import FUNNEL_STEPS
 from tillwise.sources import files
+from tillwise.sources.lookups import read_source
 from tillwise.sources.parquet import materialize_table, materialize_view, read_table, table_path
 
 
@@ -57,8 +58,8 @@ MONTH_PARTITION = "event_month"
 class Shop:
     """`shop[name]` is a source table or a model of it, as a DataFrame. Nothing is stored."""
 
-    def __init__(self, read_source: Callable[[str], DataFrame]):
-        self._read_source = read_source
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self._read = read
         self._relations: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -67,7 +68,7 @@ class Shop:
         return self._relations[name]
 
     def _load(self, name: str) -> DataFrame:
-        return self.derive(name) if name in MODELS else self._read_source(name)
+        return self.derive(name) if name in MODELS else self._read(name)
 
     def derive(self, name: str) -> DataFrame:
         """A model worked out from its inputs, even where a stored version exists."""
@@ -96,7 +97,7 @@ class Warehouse(Shop):
         self.marts_folder = f"{folder}/marts"
         self.audit_folder = f"{folder}/audit"
         self.partition_by_month = partition_by_month
-        super().__init__(partial(read_table, spark, self.raw_folder))
+        super().__init__(partial(read_source, spark, self.raw_folder))
 
     def _load(self, name: str) -> DataFrame:
         if name in MARTS:
@@ -157,4 +158,4 @@ def open_shop(spark: SparkSession, folder: str) -> Shop:
     """The shop in a folder that holds either source tables or a built warehouse."""
     warehouse = Warehouse(spark, folder)
     is_warehouse = any(files.exists(spark, area) for area in (warehouse.marts_folder, warehouse.raw_folder))
-    return warehouse if is_warehouse else Shop(partial(read_table, spark, folder))
+    return warehouse if is_warehouse else Shop(partial(read_source, spark, folder))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.schemas import FUNNEL_STEPS, ORDER_ITEMS, ORDERS, PAGEVIEWS, REFUNDS, SESSIONS
-from tillwise.sources.parquet import read_table
+from tillwise.sources.lookups import read_source
 from tillwise.sources.scratch import scratch_folder
 from tillwise.streaming.runtime import read_arrivals
 from tillwise.streaming.sales import ChannelRevenue, DailyConversion, RefundAlerts
@@ -36,7 +36,7 @@ def stream_session_summary(spark: SparkSession, folder: str, target: str | None
 
 def stream_daily_funnel(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each day's purchase funnel."""
-    job = DailyFunnel(spark, _home(spark, target), read_table(spark, folder, FUNNEL_STEPS.name))
+    job = DailyFunnel(spark, _home(spark, target), read_source(spark, folder, FUNNEL_STEPS.name))
     job.start(read_arrivals(spark, folder, PAGEVIEWS)).awaitTermination()
     return job.read()
 
@@ -58,12 +58,12 @@ def stream_daily_conversion(spark: SparkSession, folder: str, target: str | None
 def stream_channel_revenue(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Hourly orders, revenue and margin per channel."""
     job = ChannelRevenue(spark, _home(spark, target))
-    job.start(read_arrivals(spark, folder, ORDERS), read_table(spark, folder, SESSIONS.name)).awaitTermination()
+    job.start(read_arrivals(spark, folder, ORDERS), read_source(spark, folder, SESSIONS.name)).awaitTermination()
     return job.read()
 
 
 def stream_refund_alerts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Items refunded for more than their price."""
     job = RefundAlerts(spark, _home(spark, target))
-    job.start(read_arrivals(spark, folder, REFUNDS), read_table(spark, folder, ORDER_ITEMS.name)).awaitTermination()
+    job.start(read_arrivals(spark, folder, REFUNDS), read_source(spark, folder, ORDER_ITEMS.name)).awaitTermination()
     return job.read()
