@@ -22,6 +22,7 @@ from tillwise.sources.database import Database, read_jdbc
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.literals import literal_table
 from tillwise.sources.lookups import load_seed
+from tillwise.sources.parquet import near_ids
 
 NEW_YEAR = "2024-01-01 00:00:00"
 
@@ -188,11 +189,24 @@ def test_a_lookup_by_id_pushes_its_ranges_down_to_the_files(spark, tmp_path, ids
     table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
     table.write(0, literal_table(spark, zip(stored), "id long"))
     found = table.lookup(literal_table(spark, zip(ids), "id long"))
-    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
         assert not ids or f"LessThanOrEqual(id,{ids[-1]})" in plan_of(found).split("PushedFilters")[1]
     assert_same_rows(found, zip(ids))
 
 
+def test_one_very_old_id_does_not_widen_the_ranges_to_the_whole_table(spark):
+    wanted = literal_table(spark, zip([3, *range(99_000, 100_000)]), "id long")
+    assert spark.range(100_000).where(near_ids(wanted, "id")).count() == 1001
+
+
+def test_a_reader_sees_the_versions_that_another_writes_later(spark, stock):
+    reader = KeyedTable(spark, stock.folder, STOCK, ["item"])
+    assert reader.read().count() == 3
+    for version in (1, 2):
+        stock.write(version, literal_table(spark, [(f"new {version}", 1)], STOCK))
+    assert reader.read().count() == 5
+
+
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     stored = scratch.checkpoint(spark.range(3))

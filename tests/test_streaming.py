@@ -94,7 +94,7 @@ def test_a_correction_withdraws_a_refund_alert(spark, tmp_path):
 
 def test_a_running_job_picks_up_files_and_leaves_the_session_settings_alone(spark, tmp_path):
     job = SessionSummary(spark, str(tmp_path / "job"))
-    running = job.start(read_arrivals(spark, str(tmp_path), PAGEVIEWS, files_per_batch=1), every="100 milliseconds")
+    running = job.start(read_arrivals(spark, str(tmp_path), PAGEVIEWS, batch_bytes=1), every="100 milliseconds")
     try:
         assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
         for view in shops.tidy()[VIEWS][:3]:

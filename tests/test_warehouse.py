@@ -42,6 +42,11 @@ def test_snapshots_are_exact_and_replace_earlier_ones(spark, awkward_shop, tidy_
             assert_same_rows(Warehouse(spark, str(tmp_path / "new"))[name], tables[name])
 
 
+def test_a_warehouse_cannot_be_its_own_source(spark, built):
+    with pytest.raises(ValueError, match="own raw area"):
+        queries.snapshot_raw_tables(spark, f"file:{built}/raw/", str(built))
+
+
 def test_every_relation_of_a_warehouse_can_be_queried_by_name(spark, built, awkward_shop):
     Warehouse(spark, str(built)).publish()
     for name in MODELS:

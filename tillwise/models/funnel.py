@@ -26,8 +26,9 @@ class Funnel:
     def __init__(self, lookup: DataFrame, max_inline_patterns: int = MAX_INLINE_PATTERNS):
         self._lookup = lookup
         rows = lookup.take(max_inline_patterns + 1)
-        self._patterns = sorted({(row.step_number, row.url_pattern) for row in rows}, reverse=True)
-        if len(rows) > max_inline_patterns:
+        if len(rows) <= max_inline_patterns:
+            self._patterns = sorted({(row.step_number, row.url_pattern) for row in rows}, reverse=True)
+        else:
             self._patterns = None
             rows = lookup.groupBy("step_number").agg(F.min("step_name").alias("step_name")).take(MAX_STEPS + 1)
             if len(rows) > MAX_STEPS:

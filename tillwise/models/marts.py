@@ -16,6 +16,7 @@ def _margin() -> Column:
 
 
 def dim_products(products: DataFrame) -> DataFrame:
+    """Every product, sold or not, with its launch time."""
     return products.select("product_id", "product_name", F.col("created_at").alias("product_created_at"))
 
 
@@ -86,6 +87,7 @@ def fct_order_items(items: DataFrame) -> DataFrame:
 
 
 def fct_refunds(refunds: DataFrame) -> DataFrame:
+    """Every payment back to a buyer. An item may have several."""
     return refunds.select(
         "order_item_refund_id",
         F.col("created_at").alias("refunded_at"),

@@ -32,12 +32,15 @@ def stage_products(raw: DataFrame) -> DataFrame:
 
 
 def stage_orders(raw: DataFrame) -> DataFrame:
+    """Orders need no cleaning."""
     return _stage(raw, schemas.ORDERS)
 
 
 def stage_order_items(raw: DataFrame) -> DataFrame:
+    """Any flag but zero marks a primary item."""
     return _stage(raw, schemas.ORDER_ITEMS, is_primary_item=F.col("is_primary_item") != 0)
 
 
 def stage_refunds(raw: DataFrame) -> DataFrame:
+    """Refunds need no cleaning."""
     return _stage(raw, schemas.REFUNDS)

@@ -15,6 +15,7 @@ from tillwise.quality.warehouse import quality_report
 from tillwise.schemas import FUNNEL_STEPS, SOURCE_TABLES, TABLES
 from tillwise.session import side_by_side
 from tillwise.shop import MARTS, Shop, Warehouse
+from tillwise.sources import files
 from tillwise.sources.database import Database, read_jdbc
 from tillwise.sources.lookups import default_funnel_steps, load_seed, read_source
 from tillwise.sources.parquet import audit_row_counts, materialize_table
@@ -48,13 +49,15 @@ def open_sources(spark: SparkSession, source: str | Database, funnel_steps_csv:
             return default_funnel_steps(spark) if is_lookup else read_jdbc(spark, source, TABLES[name])
         return read_source(spark, source, name)
 
-    return Shop(read)
+    return Shop(read, None if isinstance(source, Database) else source)
 
 
 class Refresh:
     """One run of a refresh. With `resume`, it takes over what the runs since the last fresh start finished."""
 
     def __init__(self, sources: Shop, warehouse: Warehouse, resume: bool = False):
+        if sources.source_folder and files.is_same_place(warehouse.spark, sources.source_folder, warehouse.raw_folder):
+            raise ValueError("The source is the warehouse's own raw area, which the snapshot would overwrite.")
         self.sources = sources
         self.warehouse = warehouse
         self.journal = Journal(warehouse.spark, f"{warehouse.audit_folder}/journal", resume)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Iterable
 from functools import reduce
 
@@ -12,7 +13,10 @@ from tillwise.quality.warehouse import FOREIGN_KEYS, PRIMARY_KEYS
 from tillwise.shop import MARTS, MODELS, Shop
 from tillwise.sources.literals import literal_table
 
-DECLARED = "relation string, column_name string, data_type string, built_from string, is_key boolean, points_to string"
+DECLARED = """
+    relation string, about string, built_from string,
+    column_name string, data_type string, is_key boolean, points_to string
+"""
 
 
 def warehouse_catalog(shop: Shop, relations: Iterable[str] = MARTS) -> DataFrame:
@@ -23,9 +27,10 @@ def warehouse_catalog(shop: Shop, relations: Iterable[str] = MARTS) -> DataFrame
     parents = {(key.relation, key.column_name): key.parent for key in FOREIGN_KEYS}
     declared, profiles = [], []
     for relation in relations:
-        built_from, key = ", ".join(MODELS[relation].inputs), PRIMARY_KEYS.get(relation)
+        origin = relation, inspect.getdoc(MODELS[relation].build), ", ".join(MODELS[relation].inputs)
         for column, data_type in shop[relation].dtypes:
-            declared.append((relation, column, data_type, built_from, column == key, parents.get((relation, column))))
+            role = column == PRIMARY_KEYS.get(relation), parents.get((relation, column))
+            declared.append((*origin, column, data_type, *role))
         profiles.append(profile_columns(shop[relation]).withColumn("relation", F.lit(relation)))
     profiled = reduce(DataFrame.unionByName, profiles)
     return literal_table(profiled.sparkSession, declared, DECLARED).join(profiled, ["relation", "column_name"])

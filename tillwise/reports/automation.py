@@ -48,13 +48,15 @@ def _peak_views_per_minute(pageviews: DataFrame) -> DataFrame:
         change(next_minute, next_minute, 1),
         change(next_minute, seen + MICROS_PER_MINUTE, -1),
     )
-    so_far = Window.partitionBy(SESSION, "minute").orderBy("at")
+    # Session and minute form one column. As two, input that is already partitioned by session would do for
+    # Spark, and all of a session's minutes would stay in one task.
+    so_far = Window.partitionBy("session_minute").orderBy("at")
     return (
         pageviews.select(SESSION, epoch_micros("created_at").alias("seen"))
         .select(SESSION, F.inline(changes))
-        .groupBy(SESSION, "minute", "at")
+        .groupBy(F.array(SESSION, "minute").alias("session_minute"), "at")
         .agg(F.sum("views").alias("views"))
         .withColumn("recent_views", F.sum("views").over(so_far))
-        .groupBy(SESSION)
+        .groupBy(F.col("session_minute")[0].alias(SESSION))
         .agg(F.max("recent_views").alias("peak_views_per_minute"))
     )

@@ -58,7 +58,8 @@ MONTH_PARTITION = "event_month"
 class Shop:
     """`shop[name]` is a source table or a model of it, as a DataFrame. Nothing is stored."""
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    def __init__(self, read: Callable[[str], DataFrame], source_folder: str | None = None):
+        self.source_folder = source_folder
         self._read = read
         self._relations: dict[str, DataFrame] = {}
 
@@ -97,7 +98,7 @@ class Warehouse(Shop):
         self.marts_folder = f"{folder}/marts"
         self.audit_folder = f"{folder}/audit"
         self.partition_by_month = partition_by_month
-        super().__init__(partial(read_source, spark, self.raw_folder))
+        super().__init__(partial(read_source, spark, self.raw_folder), self.raw_folder)
 
     def _load(self, name: str) -> DataFrame:
         if name in MARTS:
@@ -130,7 +131,7 @@ class Warehouse(Shop):
             # Rebalancing gathers each month into full-sized files and splits the months that are too big.
             rows = rows.withColumn(MONTH_PARTITION, month_of(FACT_TIMES[name])).hint("rebalance", MONTH_PARTITION)
         stored = materialize_table(rows, self.marts_folder, name, partition_by)
-        if partition_by and not stored.inputFiles():
+        if partition_by and stored.isEmpty():
             # Without partitions there would be no file for later readers to take the schema from.
             stored = materialize_table(rows.limit(0), self.marts_folder, name)
         self._relations[name] = stored
@@ -158,4 +159,4 @@ def open_shop(spark: SparkSession, folder: str) -> Shop:
     """The shop in a folder that holds either source tables or a built warehouse."""
     warehouse = Warehouse(spark, folder)
     is_warehouse = any(files.exists(spark, area) for area in (warehouse.marts_folder, warehouse.raw_folder))
-    return warehouse if is_warehouse else Shop(partial(read_source, spark, folder))
+    return warehouse if is_warehouse else Shop(partial(read_source, spark, folder), folder)

@@ -17,12 +17,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder is missing."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+def is_same_place(spark: SparkSession, first: str, second: str) -> bool:
+    (one_system, one), (other_system, other) = _locate(spark, first), _locate(spark, second)
+    return one_system.makeQualified(one).equals(other_system.makeQualified(other))
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names of a folder's entries that match a glob; none if the folder is missing."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    return sorted(entry.getPath().getName() for entry in system.globStatus(location) or [])
 
 
 def mark(spark: SparkSession, path: str) -> None:

@@ -11,7 +11,6 @@ import json
 import uuid
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +19,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tillwise.sources import files
 from tillwise.sources.literals import literal_table
+from tillwise.sources.parquet import near_ids
 
 DELETED = "is_deleted_row"
 
@@ -27,10 +27,6 @@ DELETED = "is_deleted_row"
 # folders that a reader opens and the times that a row is rewritten grow only logarithmically.
 MERGE_FACTOR = 8
 
-# A lookup reads only the blocks of 2**24 ids that it asks about, unless there are more than 64 of them.
-ID_BLOCK_BITS = 24
-MAX_ID_BLOCKS = 64
-
 
 class _Commit(NamedTuple):
     """A complete folder with the changes of some versions, named `<serial>.<first>.<last>.<unique id>`."""
@@ -48,6 +44,7 @@ class KeyedTable:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
+        self._seen: list[_Commit] = []
 
     def next_version(self) -> int:
         return max((commit.last + 1 for commit in self._commits()), default=0)
@@ -58,12 +55,12 @@ class KeyedTable:
         return _surviving(self._newest(commits)) if commits else literal_table(self.spark, [], self.schema)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows that agree with some row of `keys` in all of its columns. `keys` is read twice."""
+        """The stored rows that agree with some row of `keys` in all of its columns. Keep `keys` cheap to read."""
         stored, leading = self.read(before), keys.schema[0]
         if not self._live_commits(before):
             return stored
         if leading.dataType == LongType():
-            stored = stored.where(_near_ids(keys, leading.name))
+            stored = stored.where(near_ids(keys, leading.name))
         return _join_null_safe(stored, keys, "left_semi")
 
     def write(self, version: int, rows: DataFrame, deleted: Column | None = None, note: Any = None) -> DataFrame:
@@ -108,8 +105,12 @@ class KeyedTable:
         return _Commit(first, last, name)
 
     def _commits(self) -> list[_Commit]:
-        names = files.names_in(self.spark, f"{self.folder}/_commits")
-        return [_Commit(*map(int, name.split(".")[1:3]), name) for name in names]
+        """All commits in order. They never change, so after the first listing only the next is looked for."""
+        while names := files.names_in(
+            self.spark, f"{self.folder}/_commits", f"{len(self._seen):010d}.*" if self._seen else "*"
+        ):
+            self._seen += [_Commit(*map(int, name.split(".")[1:3]), name) for name in names]
+        return self._seen
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
         """The folders that make up the table, oldest first. Each replaces earlier ones of its versions."""
@@ -142,12 +143,3 @@ def _join_null_safe(rows: DataFrame, others: DataFrame, how: str, *conditions: C
     shared = {column: f"other_{column}" for column in others.columns if column in rows.columns}
     equal = [F.col(column).eqNullSafe(F.col(other)) for column, other in shared.items()]
     return rows.join(others.withColumnsRenamed(shared), [*equal, *conditions], how)
-
-
-def _near_ids(keys: DataFrame, column: str) -> Column:
-    """A filter that keeps at least the given ids and lets Parquet skip the rest of its sorted files."""
-    bounds = F.min(column), F.max(column)
-    ranges = keys.groupBy(F.shiftright(column, ID_BLOCK_BITS)).agg(*bounds).take(MAX_ID_BLOCKS + 1)
-    if len(ranges) > MAX_ID_BLOCKS:
-        ranges = keys.agg(*bounds).take(1)
-    return reduce(or_, [F.col(column).between(*found[-2:]) for found in ranges], F.col(column).isNull())

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.schemas import TABLES
@@ -22,6 +23,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def near_ids(wanted: DataFrame, column: str) -> Column:
+    """A filter that keeps at least the wanted ids and lets Parquet skip the rest of a table sorted by them.
+
+    Most ids of a batch are recent and a few are very old. Grouping them by the power of two of their distance
+    from the highest gives at most 65 ranges, and keeps one old id from pulling in all that lie between.
+    """
+    ids = F.col(column).cast("double")
+    distance = wanted.agg(F.max(ids)).scalar() - ids
+    groups = wanted.withColumn("power", F.floor(F.log2(distance + 1))).groupBy("power")
+    ranges = groups.agg(F.min(column), F.max(column)).dropna().collect()
+    return reduce(or_, [F.col(column).between(low, high) for _, low, high in ranges], F.col(column).isNull())
+
+
 def materialize_view(rows: DataFrame, name: str) -> DataFrame:
     """Publish rows under a name for `spark.sql` and `spark.table`, storing nothing."""
     rows.createOrReplaceTempView(name)

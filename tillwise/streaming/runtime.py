@@ -24,12 +24,13 @@ STATE_SETTINGS = {
 }
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """A table of the folder as a stream of the Parquet files that it has and gains."""
+def read_arrivals(spark: SparkSession, folder: str, table: Table, batch_bytes: int = 256 * 2**30) -> DataFrame:
+    """A table of the folder as a stream of the Parquet files that it has and gains.
+
+    A backlog is taken in batches of `batch_bytes`, or of one larger file, so a stop loses little work.
+    """
     # By default Spark passes over a file that was written a week before the newest one it has seen.
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(table.schema).options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
     # Written as a glob, the path may be a single file, or a folder that does not exist yet.
     return reader.parquet(table_path(folder, f"{{{table.name}}}"))
 

@@ -13,6 +13,7 @@ from tillwise.functions.times import day_of, hour_of
 from tillwise.models.marts import fct_refunds
 from tillwise.models.rollups import item_refunds
 from tillwise.models.staging import stage_refunds, stage_sessions
+from tillwise.sources.parquet import near_ids
 from tillwise.sources.scratch import cached
 from tillwise.streaming.runtime import LiveTable, SessionTotals
 
@@ -73,7 +74,8 @@ class ChannelRevenue(LiveTable):
                 F.sum(F.col("price_usd") - F.col("cogs_usd")).alias("margin_usd"),
             )
             # A small batch's ids can be sent to the session table, which is then filtered and not shuffled.
-            ordering_sessions = channels.join(batch.select(SESSION).distinct(), SESSION, "left_semi")
+            ids = batch.select(SESSION)
+            ordering_sessions = channels.where(near_ids(ids, SESSION)).join(ids.distinct(), SESSION, "left_semi")
             self._add(ordering_sessions.join(sales, SESSION, "right"), version)
 
         return self._start(orders, store, every)
@@ -97,10 +99,10 @@ class RefundAlerts(LiveTable):
 
         def store(changed: DataFrame, version: int) -> None:
             with cached(changed):
-                # The stream's state is saved only if the whole batch is read, which an empty join would skip.
-                changed.count()
+                # Finding the id ranges also reads the whole batch, without which its state would not be saved.
+                nearby = prices.where(near_ids(changed, "order_item_id"))
                 raised = self.table.read(before=version).select("order_item_id", F.lit(True).alias("was_raised"))
-                totals = prices.join(changed, "order_item_id").join(raised, "order_item_id", "left")
+                totals = nearby.join(changed, "order_item_id").join(raised, "order_item_id", "left")
                 self.table.write(version, totals.where(is_excessive | F.col("was_raised")), deleted=~is_excessive)
 
         return self._start(item_refunds(fct_refunds(stage_refunds(refunds))), store, every)
