@@ -144,7 +144,7 @@ STOCK = "item string, units int"
 
 @pytest.fixture
 def stock(spark, tmp_path) -> KeyedTable:
-    table = KeyedTable(spark, str(tmp_path), STOCK, ["item"])
+    table = KeyedTable(spark, str(tmp_path), STOCK, ["item"], nullable=["item"])
     table.write(0, literal_table(spark, [("kite", 1), ("vase", 2), (None, 3)], STOCK), note={"read": 7})
     return table
 
@@ -186,7 +186,7 @@ def test_merging_versions_keeps_deletions_and_bounds_the_folders_that_a_reader_o
 @pytest.mark.parametrize("ids", [[], [None, -5, 7, 2**40], [block << 30 for block in range(70)]])
 def test_a_lookup_by_id_pushes_its_ranges_down_to_the_files(spark, tmp_path, ids):
     stored = {None, -5, 6, 7, 2**40, *(block << 30 for block in range(99))}
-    table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"], nullable=["id"])
     table.write(0, literal_table(spark, zip(stored), "id long"))
     found = table.lookup(literal_table(spark, zip(ids), "id long"))
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
@@ -200,7 +200,7 @@ def test_one_very_old_id_does_not_widen_the_ranges_to_the_whole_table(spark):
 
 
 def test_a_reader_sees_the_versions_that_another_writes_later(spark, stock):
-    reader = KeyedTable(spark, stock.folder, STOCK, ["item"])
+    reader = KeyedTable(spark, stock.folder, STOCK, ["item"], nullable=["item"])
     assert reader.read().count() == 3
     for version in (1, 2):
         stock.write(version, literal_table(spark, [(f"new {version}", 1)], STOCK))

@@ -62,6 +62,9 @@ def test_late_rows_and_restarts_do_not_change_the_result(spark, awkward_shop, tm
 def test_ingest_keeps_one_copy_of_each_view_across_restarts(spark, awkward_shop, tmp_path):
     for records in in_three_deliveries(VIEWS):
         deliver(tmp_path, VIEWS, records)
+        for committed in (False, True):
+            with stopping_at_commit(str(tmp_path), committed):
+                queries.stream_ingest_pageviews(spark, str(tmp_path), str(tmp_path / "job"))
         stored = rows(queries.stream_ingest_pageviews(spark, str(tmp_path), str(tmp_path / "job")))
     cleaned = duck(awkward_shop, statement("stage_pageviews")).fetchall()
     assert set(stored) < set(cleaned)

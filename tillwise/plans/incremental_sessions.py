@@ -19,7 +19,7 @@ from tillwise.operators.batches import batch_ends, keys_after
 from tillwise.schemas import ORDERS, PAGEVIEWS, SESSIONS
 from tillwise.session import side_by_side
 from tillwise.shop import Shop
-from tillwise.sources.keyed_table import KeyedTable
+from tillwise.sources.keyed_table import AppendOnlyTable, KeyedTable
 from tillwise.sources.scratch import checkpoint
 
 SESSION = SESSIONS.key
@@ -45,9 +45,11 @@ class IncrementalSessionFact:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.fact = KeyedTable(spark, f"{folder}/fct_sessions", FACT_SCHEMA, [SESSION, ORDERS.key])
+        self.fact = KeyedTable(
+            spark, f"{folder}/fct_sessions", FACT_SCHEMA, [SESSION, ORDERS.key], nullable=[ORDERS.key]
+        )
         self.pages = KeyedTable(spark, f"{folder}/session_pages", PAGES_SCHEMA, [SESSION])
-        self.orders = KeyedTable(spark, f"{folder}/session_orders", ORDERS_SCHEMA, [ORDERS.key])
+        self.orders = AppendOnlyTable(spark, f"{folder}/session_orders", ORDERS_SCHEMA, [ORDERS.key])
 
     def read(self) -> DataFrame:
         return self.fact.read()

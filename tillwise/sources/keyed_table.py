@@ -37,13 +37,21 @@ class _Commit(NamedTuple):
 
 
 class KeyedTable:
-    """A stored table with one row per `key`. Nulls in the key are equal to each other."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str]):
+    """A stored table with one row per `key`. Only its `nullable` columns may hold null, as a value like any."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        nullable: Sequence[str] = (),
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
+        self.nullable = nullable
         self._seen: list[_Commit] = []
 
     def next_version(self) -> int:
@@ -61,7 +69,7 @@ class KeyedTable:
             return stored
         if leading.dataType == LongType():
             stored = stored.where(near_ids(keys, leading.name))
-        return _join_null_safe(stored, keys, "left_semi")
+        return self._join_on_key(stored, keys, "left_semi")
 
     def write(self, version: int, rows: DataFrame, deleted: Column | None = None, note: Any = None) -> DataFrame:
         """Upsert rows with distinct keys, removing the keys where `deleted` holds; returns what was upserted.
@@ -132,14 +140,23 @@ class KeyedTable:
         changes = reduce(DataFrame.union, later)
         last_changes = changes.groupBy(*self.key).agg(F.max("version").alias("last_version"))
         is_outdated = F.col("version") < F.col("last_version")
-        return _join_null_safe(oldest.union(changes), last_changes, "left_anti", is_outdated).drop("version")
+        return self._join_on_key(oldest.union(changes), last_changes, "left_anti", is_outdated).drop("version")
 
+    def _join_on_key(self, rows: DataFrame, others: DataFrame, how: str, *conditions: Column) -> DataFrame:
+        shared = {column: f"other_{column}" for column in others.columns if column in self.schema.names}
+        equal = [
+            F.col(column).eqNullSafe(F.col(other)) if column in self.nullable else F.col(column) == F.col(other)
+            for column, other in shared.items()
+        ]
+        return rows.join(others.withColumnsRenamed(shared), [*equal, *conditions], how)
 
-def _surviving(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(DELETED)).drop(DELETED)
+
+class AppendOnlyTable(KeyedTable):
+    """A keyed table whose writer only ever adds new keys, so that readers have no old rows to weed out."""
+
+    def _newest(self, commits: list[_Commit]) -> DataFrame:
+        return reduce(DataFrame.union, map(self._rows_of, commits))
 
 
-def _join_null_safe(rows: DataFrame, others: DataFrame, how: str, *conditions: Column) -> DataFrame:
-    shared = {column: f"other_{column}" for column in others.columns if column in rows.columns}
-    equal = [F.col(column).eqNullSafe(F.col(other)) for column, other in shared.items()]
-    return rows.join(others.withColumnsRenamed(shared), [*equal, *conditions], how)
+def _surviving(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED)).drop(DELETED)

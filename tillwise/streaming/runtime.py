@@ -6,7 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillwise.schemas import Table
 from tillwise.session import temporary_settings
@@ -35,18 +36,6 @@ def read_arrivals(spark: SparkSession, folder: str, table: Table, batch_bytes: i
     return reader.parquet(table_path(folder, f"{{{table.name}}}"))
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Start or resume the job kept in `folder`.
-
-    With an interval such as "1 minute" it runs until stopped. Without, it ends once it has taken in what
-    had arrived.
-    """
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with temporary_settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}):
-        return writer.start()
-
-
 class LiveTable:
     """A stored table that a stream keeps current. Subclasses give its `schema` and `key`, and a `start`.
 
@@ -54,13 +43,15 @@ class LiveTable:
     run again after a stop therefore replaces its first attempt instead of counting twice.
     """
 
-    schema: str
+    schema: StructType | str
     key: Sequence[str]
+    nullable: Sequence[str] = ()
+    table_type = KeyedTable
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key)
+        self.table = self.table_type(spark, f"{folder}/table", self.schema, self.key, self.nullable)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -68,7 +59,16 @@ class LiveTable:
     def _start(
         self, updates: DataFrame, store: Callable[[DataFrame, int], object], every: str | None
     ) -> StreamingQuery:
-        return start(self.spark, updates.writeStream.outputMode("update").foreachBatch(store), self.folder, every)
+        """Start or resume the job.
+
+        With an interval such as "1 minute" it runs until stopped. Without, it ends once it has taken in what
+        had arrived.
+        """
+        writer = updates.writeStream.outputMode("update").foreachBatch(store)
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        settings = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        with temporary_settings(self.spark, settings):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def _add(self, amounts: DataFrame, version: int) -> None:
         """Add to the stored totals, removing a key once its first total, a count, is back at zero."""

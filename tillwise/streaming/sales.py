@@ -62,6 +62,7 @@ class ChannelRevenue(LiveTable):
         orders long, revenue_usd decimal(20,2), margin_usd decimal(20,2)
     """
     key = ("order_hour", "utm_source", "utm_campaign")
+    nullable = ("utm_source", "utm_campaign")
 
     def start(self, orders: DataFrame, sessions: DataFrame, every: str | None = None) -> StreamingQuery:
         """`sessions` is a fixed table."""

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,35 +11,31 @@ from tillwise.models.funnel import Funnel
 from tillwise.models.rollups import session_pages
 from tillwise.models.staging import stage_pageviews
 from tillwise.schemas import PAGEVIEWS
+from tillwise.sources.keyed_table import AppendOnlyTable
 from tillwise.sources.scratch import cached
-from tillwise.streaming.runtime import LiveTable, SessionTotals, start
+from tillwise.streaming.runtime import LiveTable, SessionTotals
 
 SESSION = "website_session_id"
 
 
-class CleanPageviews:
-    """An append-only table of cleaned pageviews, without the views that the tracker recorded twice."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+class CleanPageviews(LiveTable):
+    """Cleaned pageviews, without the views that the tracker recorded twice.
 
-    def start(self, pageviews: DataFrame, every: str | None = None) -> StreamingQuery:
-        view_id, *identity = PAGEVIEWS.columns
+    Copies are recognized by looking in the table itself. A stream's `dropDuplicates` would hold every view
+    a second time in its state, and would send all copies of one view to a single task.
+    """
 
-        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                copies = pa.table(batch).group_by(identity, use_threads=False)
-                firsts = copies.aggregate([(view_id, "min")]).rename_columns({f"{view_id}_min": view_id})
-                yield from firsts.select(batch.schema.names).to_batches()
+    schema = PAGEVIEWS.schema
+    key = (SESSION, "created_at", "pageview_url")
+    table_type = AppendOnlyTable
 
-        # A stream's dropDuplicates combines nothing before its shuffle, so a flood of copies is thinned first.
-        views = stage_pageviews(pageviews).mapInArrow(thin_out, PAGEVIEWS.schema).dropDuplicates(identity)
-        writer = views.writeStream.format("parquet").option("path", f"{self.folder}/table")
-        return start(self.spark, writer, self.folder, every)
+    def start(self, pageviews: DataFrame, every: str | None = None) -> StreamingQuery:
+        return self._start(stage_pageviews(pageviews), self._store, every)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(PAGEVIEWS.schema).parquet(f"{self.folder}/table")
+    def _store(self, views: DataFrame, version: int) -> None:
+        distinct = views.groupBy(*self.key).agg(F.min(PAGEVIEWS.key).alias(PAGEVIEWS.key))
+        stored = self.table.lookup(views.select(*self.key), before=version)
+        self.table.write(version, distinct.join(stored, list(self.key), "left_anti"))
 
 
 class SessionSummary(LiveTable):
