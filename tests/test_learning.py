@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows, must not see the future, and must cope with next to no data."""
+"""Models are scored on held-out rows, must not see the future, and must cope with next to no data."""
 
 from __future__ import annotations
 
@@ -225,6 +225,7 @@ def test_a_planted_cause_gets_the_blame(spark, tmp_path, cause, factor, change):
     assert (len(causes), main.shift_date, main.cause, main.main_factor) == (4, date(2024, 3, 1), cause, factor)
     assert main.effect == pytest.approx(shift, rel=0.15)
     assert sum(row.effect for row in causes) == pytest.approx(shift)
+    assert sum(row.share_of_shift for row in causes) == pytest.approx(1)
 
 
 @pytest.mark.parametrize("shop", ["awkward_shop", "empty_shop"])

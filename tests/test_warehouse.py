@@ -1,4 +1,4 @@
-"""The refresh, its restart, the gated build and the export load, judged by what they store."""
+"""The refresh, its restart, the gated build and the export load, checked by what they store."""
 
 from __future__ import annotations
 

@@ -185,10 +185,11 @@ def _by_cause(rates: DataFrame, factors: DataFrame) -> DataFrame:
         .agg(net.alias("effect"), strongest.alias("main_factor"))
     )
     explained = F.sum(effect).over(Window.partitionBy("shift_date"))
-    rest = F.col("rate_after") - F.col("rate_before") - explained
+    shift = F.col("rate_after") - F.col("rate_before")
     return (
         rates.withColumn("cause", F.explode(F.lit(["channel", "landing_page", "price", "other"])))
         .join(causes, ["shift_date", "cause"], "left")
-        .withColumn("effect", F.when(F.col("cause") == "other", rest).otherwise(or_zero(effect)))
+        .withColumn("effect", F.when(F.col("cause") == "other", shift - explained).otherwise(or_zero(effect)))
+        .withColumn("share_of_shift", ratio(effect, shift))
         .orderBy("shift_date", F.abs(effect).desc())
     )

@@ -33,9 +33,8 @@ def check_primary_product(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Primary items of another product than the one their order calls primary."""
     claimed = orders.selectExpr("order_id", "primary_product_id as order_primary_product_id")
     flagged = items.where("is_primary_item").selectExpr("order_id", "product_id as item_primary_product_id")
-    return claimed.join(flagged, "order_id").where(
-        F.col("order_primary_product_id") != F.col("item_primary_product_id")
-    )
+    disagree = F.col("order_primary_product_id") != F.col("item_primary_product_id")
+    return claimed.join(flagged, "order_id").where(disagree)
 
 
 def check_refund_within_price(refunds: DataFrame, items: DataFrame, tolerance: Decimal = CENT) -> DataFrame:

@@ -80,6 +80,7 @@ def approx_audience_overlap(sessions: DataFrame) -> DataFrame:
         .groupBy("utm_source")
         .agg(F.theta_sketch_agg("user_id", AUDIENCE_SKETCH_BITS).alias("audience"))
     )
+    # Numbering the names lets each source list the ones before it, spread over all tasks.
     names = scan(audiences.select("utm_source", F.lit(0).alias("list")), "list", ["utm_source"], place=row_number())
     pairs = (
         names.where(F.col("place") > 1)

@@ -114,11 +114,11 @@ class KeyedTable:
 
     def _commits(self) -> list[_Commit]:
         """All commits in order. They never change, so after the first listing only the next is looked for."""
-        while names := files.names_in(
-            self.spark, f"{self.folder}/_commits", f"{len(self._seen):010d}.*" if self._seen else "*"
-        ):
-            self._seen += [_Commit(*map(int, name.split(".")[1:3]), name) for name in names]
-        return self._seen
+        seen, markers = self._seen, f"{self.folder}/_commits"
+        while names := files.names_in(self.spark, markers, f"{len(seen):010d}.*" if seen else "*"):
+            # A new list each time, because a stream writes in one thread while its owner reads in another.
+            self._seen = seen = seen + [_Commit(*map(int, name.split(".")[1:3]), name) for name in names]
+        return seen
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
         """The folders that make up the table, oldest first. Each replaces earlier ones of its versions."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,7 +81,7 @@ class LiveTable:
             self.table.write(version, updated, deleted=F.col(totals[0]) == 0)
 
 
-class SessionTotals(LiveTable):
+class SessionTotals(LiveTable, ABC):
     """Totals over sessions, where later rows can change what a session counts for.
 
     What is known of each session is stored beside the totals. A batch takes back what the sessions it
@@ -93,13 +94,13 @@ class SessionTotals(LiveTable):
         super().__init__(spark, folder)
         self.sessions = KeyedTable(spark, f"{folder}/sessions", self.session_schema, ["website_session_id"])
 
+    @abstractmethod
     def _summaries(self) -> list[Column]:
         """Aggregates that merge rows of `session_schema` into one for their session."""
-        raise NotImplementedError
 
+    @abstractmethod
     def _contributions(self, sessions: DataFrame) -> DataFrame:
         """What the sessions add to the totals, each multiplied by its `sign`."""
-        raise NotImplementedError
 
     def _store(self, news: DataFrame, version: int) -> None:
         with (
