@@ -142,6 +142,12 @@ def test_a_view_exactly_a_minute_old_has_left_the_burst(spark, awkward_shop):
     assert rows(flagged) == [(8, 21, 60.0, 20, True, False)]
 
 
+def test_bursts_are_counted_per_minute_even_after_a_shuffled_join(spark, scattered, awkward_shop):
+    plan = plan_of(queries.flag_automated_sessions(spark, awkward_shop))
+    between_join_and_window = plan[plan.index("Window") : plan.index("LeftSemi")]
+    assert "Exchange" in between_join_and_window
+
+
 def test_the_funnel_reads_two_columns_once_and_joins_nothing(spark, tidy_shop):
     plan = plan_of(queries.funnel_dropoff(spark, tidy_shop))
     assert plan.count("FileScan") == 1 and "Join" not in plan and "SortAggregate" not in plan

@@ -214,6 +214,12 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert sorted(rows(stored)) == [(0,), (1,), (2,)]
 
 
+def test_few_cached_rows_gather_in_one_partition_and_are_released(spark):
+    with scratch.cached(spark.range(100).groupBy(F.col("id") % 50).count()) as counts:
+        assert counts.select(F.spark_partition_id()).distinct().count() == 1
+    assert not counts.is_cached
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

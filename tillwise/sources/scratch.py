@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.session import temporary_settings
 from tillwise.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -45,7 +46,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for a `with` block. Their lineage stays, so lost partitions are computed again."""
+    # Without this, a handful of cached rows would stay spread over all shuffle partitions, and as many files.
+    with temporary_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
