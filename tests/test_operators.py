@@ -58,6 +58,14 @@ def test_a_hot_key_is_sliced_evenly_even_if_its_rows_share_one_moment(spark):
     assert numbered.where("number != id / 3 + 1").isEmpty()
 
 
+def test_text_of_any_kind_can_be_the_key_and_the_order(spark, sliced):
+    texts = sorted(f"{start}{number}" for start in ("", '"', "\\", "\n", "～", "🧩") for number in range(40))
+    timeline = Timeline.of(literal_table(spark, [("'\\", text) for text in texts], "a string, b string"), "a", ["b"])
+    numbered = timeline.with_measures(number=row_number()).rows
+    assert numbered.select(SLICE).distinct().count() > 8
+    assert_same_rows(numbered.select("number", "b"), enumerate(texts, 1))
+
+
 def test_without_hot_keys_a_scan_is_one_window(spark):
     measures = {"number": row_number(), "of": total(F.lit(1)), "next": following(F.col("id"))}
     plan = plan_of(scan(lopsided(spark, 100), "key", ["time", "id"], **measures))

@@ -12,9 +12,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.timeline import scan, total
 from tillwise.sources.scratch import checkpoint
 
 # A task holds the core's matrix, 32 MB at this many states, and solves it for about as many targets.
@@ -53,8 +54,9 @@ def expected_arrivals(
     traffic = moves.groupBy("state").agg(F.sum("moves").alias("moves"))
     busiest = [row.state for row in traffic.orderBy(F.desc("moves"), "state").take(core_states + 1)]
     core = [*endings, *busiest[:core_states]]
-    steps = moves.where(F.col("state") != F.col("next_state")).select(
-        "state", "next_state", (F.col("moves") / F.sum("moves").over(Window.partitionBy("state"))).alias("chance")
+    leaving = moves.where(F.col("state") != F.col("next_state"))
+    steps = scan(leaving, "state", ["next_state"], all_moves=total(F.col("moves"))).select(
+        "state", "next_state", (F.col("moves") / F.col("all_moves")).alias("chance")
     )
     if len(busiest) <= core_states:
         return _extend_through_core(on_target, steps, core, tasks=1)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import money_sum_or_zero, ratio
 from tillwise.functions.text import page_of
 from tillwise.functions.times import month_of
+from tillwise.operators.timeline import scan, total
+from tillwise.sources.scratch import checkpoint
 
 SAME_TRAFFIC = ("session_month", "utm_source", "utm_campaign", "device_type")
 
@@ -42,18 +44,17 @@ def landing_page_lift(landings: DataFrame, alike: Sequence[str] = SAME_TRAFFIC)
     A session's peers landed elsewhere but agree with it in the `alike` columns. Sessions without peers
     allow no comparison and are left out.
     """
-    cells = (
+    cells = checkpoint(
         _landed(landings)
         .groupBy(*alike, "landing_page")
         .agg(F.count("*").alias("sessions"), F.count_if("is_converted").alias("converted"))
+        .select(F.to_json(F.struct(*alike)).alias("traffic"), "landing_page", "sessions", "converted")
     )
-    pages_alike = Window.partitionBy(*alike)
-    peer_rate = ratio(
-        F.sum("converted").over(pages_alike) - F.col("converted"),
-        F.sum("sessions").over(pages_alike) - F.col("sessions"),
-    )
+    totals = {f"all_{count}": total(F.col(count)) for count in ("sessions", "converted")}
+    peer_rate = ratio(F.col("all_converted") - F.col("converted"), F.col("all_sessions") - F.col("sessions"))
     return (
-        cells.withColumn("peer_rate", peer_rate)
+        scan(cells, "traffic", ["landing_page"], **totals)
+        .withColumn("peer_rate", peer_rate)
         .where(F.col("peer_rate").isNotNull())
         .groupBy("landing_page")
         .agg(

@@ -42,11 +42,14 @@ def page_transitions(pageviews: DataFrame) -> DataFrame:
     views = _page_views(pageviews)
     moves = scan(views, SESSION, VIEW_ORDER, next_page=following(F.col("page")), left_at=following(F.col("created_at")))
     stay = epoch_micros("left_at") - epoch_micros("created_at")
-    return (
-        moves.groupBy("page", "next_page")
-        .agg(F.count("*").alias("moves"), (F.avg(stay) / MICROS_PER_SECOND).alias("avg_seconds"))
-        .withColumn("share", ratio("moves", F.sum("moves").over(Window.partitionBy("page"))))
-        .select("page", "next_page", "moves", "share", "avg_seconds")
+    counted = checkpoint(
+        moves.groupBy("page", "next_page").agg(
+            F.count("*").alias("moves"), (F.avg(stay) / MICROS_PER_SECOND).alias("avg_seconds")
+        )
+    )
+    # Where paths hold ids, one page can lead to most others, so even the counted moves may have a hot key.
+    return scan(counted, "page", ["next_page"], all_moves=total(F.col("moves"))).select(
+        "page", "next_page", "moves", ratio("moves", "all_moves").alias("share"), "avg_seconds"
     )
 
 
