@@ -12,6 +12,7 @@ from tests import shops
 from tests.shops import at, usd
 from tests.support import assert_matches_sql, assert_same_rows, duck, rows, statement, stopping_at_commit
 from tillwise.schemas import PAGEVIEWS
+from tillwise.sources import keyed_table
 from tillwise.streaming import queries
 from tillwise.streaming.runtime import STATE_SETTINGS, read_arrivals
 from tillwise.streaming.traffic import SessionSummary
@@ -43,7 +44,8 @@ def in_three_deliveries(name: str) -> list[list[tuple]]:
         (queries.stream_refund_alerts, ["order_item_refunds"]),
     ],
 )
-def test_late_rows_and_restarts_do_not_change_the_result(spark, awkward_shop, tmp_path, query, streamed):
+def test_late_rows_and_restarts_do_not_change_the_result(spark, awkward_shop, tmp_path, monkeypatch, query, streamed):
+    monkeypatch.setattr(keyed_table, "MERGE_FACTOR", 2)
     source, target = tmp_path / "source", str(tmp_path / "job")
     for name, records in shops.awkward().items():
         if name not in streamed:
@@ -52,8 +54,8 @@ def test_late_rows_and_restarts_do_not_change_the_result(spark, awkward_shop, tm
         for name in streamed:
             deliver(source, name, in_three_deliveries(name)[part])
         if part:
-            # One batch stops just before its result is committed and one just after, before Spark hears of it.
-            with stopping_at_commit(f"{target}/table", committed=part == 2):
+            # One batch stops just after its result is committed, before Spark hears of it, and one before.
+            with stopping_at_commit(f"{target}/table", committed=part == 1):
                 query(spark, str(source), target)
         result = query(spark, str(source), target)
     assert_matches_sql(result, statement(query.__name__), awkward_shop)
