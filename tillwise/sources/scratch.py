@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,11 @@ from tillwise.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once rows are written, nothing can ask for the shuffles that made them again.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints. Only a single machine may do without one."""
@@ -38,9 +44,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     Unlike `DataFrame.checkpoint`, the copy is Parquet: readers prune its columns, and joins are planned
     from its real size.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'rows')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    with temporary_settings(spark, FREE_SHUFFLES):
+        rows.write.parquet(f"{folder}/rows", compression="zstd")
+    copy = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _checkpoint_folders[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free the space of results of `checkpoint` that will not be read again."""
+    for copy in copies:
+        files.remove_temporary_folder(copy.sparkSession, _checkpoint_folders.pop(copy))
 
 
 @contextmanager
