@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -65,6 +65,21 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def rank_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's rank among the distinct rows, and one row of each rank. No value may be negative."""
+    key = columns[0]
+    for column in columns[1:]:
+        width = int(column.max(initial=0)).bit_length()
+        if int(key.max(initial=0)).bit_length() + width > 63:
+            key = rank_rows([key])[0]
+        key = key << width | column
+    order = np.argsort(key)
+    is_new = np.diff(key[order], prepend=-1) != 0
+    ranks = np.empty(len(key), np.int64)
+    ranks[order] = np.cumsum(is_new) - 1
+    return ranks, order[np.flatnonzero(is_new)]
+
+
 def sum_pieces(values: np.ndarray, offsets: np.ndarray, dtype: type | None = None) -> np.ndarray:
     """The sum of each of several consecutive pieces; 0 for an empty one."""
     filled = offsets[1:] > offsets[:-1]

@@ -7,8 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import exact_dedup, mixing, packing, url_filter
+from tillwise.llm import exact_dedup, mixing, near_dedup, packing, url_filter
+from tillwise.llm.katz import KatzModel
 from tillwise.llm.language_id import LanguageIdentifier
+from tillwise.llm.projection_forest import find_similar_vectors
+from tillwise.llm.quality import score_quality
+from tillwise.llm.substring_dedup import remove_repeated_passages
 from tillwise.llm.words import ascii_lower
 from tillwise.sources.literals import literal_table
 from tillwise.sources.parquet import read_table
@@ -51,6 +55,22 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.count_copies(sizes, plan_source_mix(sizes))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a Katz trigram model that has not seen a fifth of them."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, of=5)
+    model = KatzModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.parameters.tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when passages of 20 words or more that occurred earlier are removed."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), window=20, separator=" ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of texts that are equal but for the case of A-Z. The largest id stays."""
     checksum = {"text_sha256": lambda content: F.sha2(content, 256)}
@@ -58,12 +78,27 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.find_exact_duplicates(docs, ascii_lower, keep_largest_id=True, describe=checksum)
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of texts that share at least 80% of their five-word shingles, repeats counted."""
+    return near_dedup.find_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links to others of its label with a cosine of at least 0.93, and its component."""
+    return find_similar_vectors(read_table(spark, folder, "embeddings"), threshold=0.93)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed or blocked, by a rule or else by its host's place in the link graph."""
     rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")
     return url_filter.filter_urls(read_table(spark, folder, "pages"), rules)
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good prose, and whether to keep it."""
+    return score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its tokens."""
     return pack_for_training(read_table(spark, folder, "documents")).drop("ids")
