@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,10 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each overridden setting of a session: its own value, and then those of the `with` blocks that are open.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended tuning. Without `master`, spark-submit's choice applies."""
@@ -35,18 +40,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside a `with` block and put the caller's back afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Apply session settings inside a `with` block and put the caller's back afterwards.
+
+    Blocks of different threads may overlap; the last to end restores the setting.
+    """
+    with _overrides_lock:
         for name, value in settings.items():
+            _overrides.setdefault((spark, name), [spark.conf.get(name, None)]).append(value)
             spark.conf.set(name, value)
+    try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overrides_lock:
+            for name, value in settings.items():
+                values = _overrides.pop((spark, name))
+                del values[-1 - values[::-1].index(value)]
+                if len(values) > 1:
+                    _overrides[spark, name] = values
+                if values[-1] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, values[-1])
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
