@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import logging
 import os
 
 import pytest
@@ -49,6 +50,13 @@ def scattered(spark):
         yield
 
 
+@pytest.fixture
+def passes(caplog):
+    """Tells how many passes the graph operators have made so far."""
+    caplog.set_level(logging.DEBUG, "tillwise.operators")
+    return lambda: sum(record.name.startswith("tillwise.operators") for record in caplog.records)
+
+
 @pytest.fixture(scope="session")
 def sample_shop() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from tests import brute_force, shops
 from tests.support import assert_same_rows, duck, rows
-from tillwise import open_shop
-from tillwise.reports import attribution, queries
+from tillwise.reports import queries
 
 
 @pytest.fixture(params=["sample_shop", "awkward_shop", "tidy_shop", "empty_shop"])
@@ -108,9 +109,25 @@ def test_markov_attribution(spark, folder):
     assert_same_rows(queries.markov_channel_attribution(spark, folder), removal_effects(folder))
 
 
-def test_markov_attribution_with_more_sources_than_the_core_holds(spark, sample_shop):
-    found = attribution.markov_channel_attribution(open_shop(spark, sample_shop).session_outcomes(), core_states=20)
-    assert_same_rows(found.drop("attributed_conversions"), [row[:2] for row in removal_effects(sample_shop)])
+def test_markov_attribution_over_thousands_of_sources_equals_a_dense_inverse(spark, scattered, passes, tmp_path):
+    dice, sources = random.Random(0), 2_500
+    start, converted, lost = range(sources, sources + 3)
+    steps, sessions, orders = np.zeros((sources + 3, sources + 3)), [], []
+    for user in range(10, sources):
+        journey = [dice.randrange(10), user, *dice.choices([user, *range(10)], k=3)]
+        ending = dice.choice([converted, lost])
+        np.add.at(steps, ([start, *journey], [*journey, ending]), 1)
+        for source in journey:
+            sessions.append((len(sessions), shops.at("01-01"), user, 0, str(source), None, None, None, None))
+        if ending == converted:
+            orders.append((user, shops.at("01-01"), len(sessions) - 1, user, 1, 1, shops.usd(1), shops.usd(1)))
+    visits = np.linalg.inv(np.eye(len(steps)) - steps / np.maximum(steps.sum(axis=1, keepdims=True), 1))
+    effects = visits[start] / visits.diagonal() * visits[:, converted] / visits[start, converted]
+
+    folder = shops.write(tmp_path, {"website_sessions": sessions, "shop_orders": orders})
+    found = queries.markov_channel_attribution(spark, folder).selectExpr("int(utm_source)", "removal_effect")
+    assert_same_rows(found, enumerate(effects[:sources]))
+    assert passes() < 10
 
 
 def test_markov_attribution_without_conversions_is_zero(spark, tmp_path):

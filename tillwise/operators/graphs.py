@@ -1,15 +1,15 @@
 """Connected components and hop counts over a table of (source, target) edges.
 
-Both work in passes. In a pass, every task follows the edges it holds as far as they lead, and Spark
-then reconciles what the tasks found. Edges that can tell nothing new are left behind, so the rest
-gathers into ever fewer tasks, and a long chain does not cost one pass per link.
+Both work in passes, and in neither does a long chain cost one pass per link.
 """
 
 from __future__ import annotations
 
+import logging
 import sys
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -18,16 +18,24 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.sources.scratch import checkpoint
+from tillwise.operators.contraction import thin_nodes
+from tillwise.sources.scratch import checkpoint, release
+
+log = logging.getLogger(__name__)
 
 # The helpers travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-UNREACHED = np.iinfo(np.int32).max - 1
+# Enough for a page that links to its two neighbours in a list and to a hub, and back.
+MAX_BYPASSES = 9
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for every node linked to another. A component is named by one of its nodes."""
+    """(node, component) for every node linked to another. A component is named by one of its nodes.
+
+    In a pass, every task follows the edges it holds as far as they lead, and Spark reconciles what the tasks
+    found. Edges that can tell nothing new are left behind, so the rest gathers into ever fewer tasks.
+    """
     node_type = edges.schema["source"].dataType.simpleString()
     edges = edges.select("source", "target").where(F.col("source") != F.col("target"))
     merges: list[DataFrame] = []
@@ -73,63 +81,59 @@ def _roots_within_task(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator
 
 
 def hop_counts(edges: DataFrame, origin: int | str) -> DataFrame:
-    """(node, hops): the fewest directed edges from `origin` to every other node that it leads to."""
-    node_type = edges.schema["source"].dataType.simpleString()
-    edges = edges.where((F.col("source") != F.col("target")) & (F.col("target") != origin)).select(
-        "source",
-        "target",
-        F.when(F.col("source") == origin, 0).otherwise(UNREACHED).alias("source_hops"),
-        F.lit(UNREACHED).alias("target_hops"),
-    )
-    routes: list[DataFrame] = []
-    shortest_to_come = 1
-    while shortest_to_come is not None:
-        edges = edges.where(F.col("target_hops") > shortest_to_come)
-        found = edges.hint("rebalance").mapInArrow(_routes_within_task, f"node {node_type}, hops int")
-        routes.append(checkpoint(_shortest(found)))
-        edges = checkpoint(_learn(_learn(edges, routes[-1], "source"), routes[-1], "target"))
-        next_hop = F.col("source_hops") + 1
-        shortest_to_come = edges.where(next_hop < F.col("target_hops")).agg(F.min(next_hop)).first()[0]
-    return _shortest(reduce(DataFrame.unionByName, routes))
+    """(node, hops): the fewest directed edges from `origin` to every other node that it leads to.
+
+    Chains are contracted first. The search then joins only its frontier with the edges, which stay as stored.
+    """
+    edges = edges.where((F.col("source") != F.col("target")) & (F.col("target") != origin))
+    edges = _contract(edges.select("source", "target").distinct())
+
+    def onward(routes: DataFrame, along: DataFrame) -> DataFrame:
+        steps = along.join(routes.withColumnRenamed("node", "source"), "source")
+        return _shortest(steps.selectExpr("target as node", "hops + length as hops"))
+
+    open_edges = edges.where(~F.col("is_spur"))
+    start = edges.where(F.col("source") == origin).selectExpr("source as node", "0 as hops", "true as is_frontier")
+    routes = checkpoint(start.distinct())
+    while not (frontier := routes.where("is_frontier")).isEmpty():
+        log.debug("Advancing the frontier")
+        both = routes.join(onward(frontier, open_edges).toDF("node", "found"), "node", "full")
+        hops = F.least("hops", "found")
+        updated = both.select("node", hops.alias("hops"), (~hops.eqNullSafe(F.col("hops"))).alias("is_frontier"))
+        before, routes = routes, checkpoint(updated)
+        release(before)
+    reached = routes.drop("is_frontier")
+    return reached.where(F.col("node") != origin).union(onward(reached, edges.where("is_spur")))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    """Edges with a `length` that skip the nodes of chains. Such a node keeps only spurs, which end at it."""
+    edges = checkpoint(edges.withColumns({"is_spur": F.lit(False), "length": F.lit(1)}))
+    for number in count(1):
+        if (chosen := thin_nodes(edges.where(~F.col("is_spur")), MAX_BYPASSES, seed=number)) is None:
+            return edges
+        log.debug("Contracting chains, pass %d", number)
+        ways_in = edges.selectExpr("target as via", "source as start", "length as lead").join(chosen.toDF("via"), "via")
+        bypassed = (
+            edges.join(ways_in, F.col("source") == F.col("via"), "left")
+            .join(chosen, F.col("target") == F.col("node"), "left")
+            .selectExpr(
+                "coalesce(start, source) as source",
+                "target",
+                "is_spur or node is not null as is_spur",
+                "length + coalesce(lead, 0) as length",
+            )
+            .where(F.col("source") != F.col("target"))
+            .groupBy("source", "target", "is_spur")
+        )
+        before, edges = edges, checkpoint(bypassed.agg(F.min("length").alias("length")))
+        release(before, chosen)
 
 
 def _shortest(routes: DataFrame) -> DataFrame:
     return routes.groupBy("node").agg(F.min("hops").alias("hops"))
 
 
-def _learn(edges: DataFrame, routes: DataFrame, end: str) -> DataFrame:
-    """The edges with the hop count of one end brought up to date."""
-    joined = edges.join(routes.withColumnRenamed("node", end), end, "left")
-    return joined.withColumn(f"{end}_hops", F.least("hops", f"{end}_hops")).drop("hops")
-
-
-def _routes_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Report the nodes to which this task's edges give a shorter route than was known."""
-    if not (held := list(batches)):
-        return
-    edges = pa.Table.from_batches(held)
-    nodes, sources, targets = _number_nodes(edges)
-    known = np.empty(len(nodes), np.int32)
-    known[sources], known[targets] = edges["source_hops"].to_numpy(), edges["target_hops"].to_numpy()
-
-    by_source = np.argsort(sources)
-    first_edge = np.searchsorted(sources[by_source], np.arange(len(nodes) + 1))
-    hops, frontier = known.copy(), np.flatnonzero(known < UNREACHED)
-    while frontier.size:
-        leaving = by_source[_ranges(first_edge[frontier], first_edge[frontier + 1])]
-        shortcuts = leaving[hops[sources[leaving]] + 1 < hops[targets[leaving]]]
-        np.minimum.at(hops, targets[shortcuts], hops[sources[shortcuts]] + 1)
-        frontier = np.unique(targets[shortcuts])
-    closer = np.flatnonzero(hops < known)
-    yield pa.record_batch({"node": nodes.take(closer), "hops": hops[closer]})
-
-
-def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The numbers of several half-open ranges, one range after another."""
-    lengths = stops - starts
-    return np.repeat(stops - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
-
-
 def _number_nodes(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct nodes, and each edge's two ends as positions among them."""
     ends = pa.chunked_array(edges["source"].chunks + edges["target"].chunks)

@@ -1,121 +1,150 @@
-"""Where random walks go, on a graph of any size.
+"""Where random walks go, by one method and to one accuracy on a graph of any size.
 
-Walks spend nearly all their steps among a few busy states, and circling there is what makes plain
-iteration crawl. So that core is solved outright, as one small matrix, while Spark iterates over the
-long tail of rare states. A graph with no tail needs no iteration.
+Let G[a, b] be the visits that a walk from a is expected to pay to b, per unit of b's outflow. The chance of ever
+reaching b from a is G[a, b] / G[b, b], and a state's moves to itself change neither.
+
+1. States with few moves are eliminated exactly, many per pass. Their moves are rerouted, and each entry of G that
+   is asked for becomes a sum of terms over the states that remain. That removes chains, lists and the long tail.
+2. The remaining states are well connected, so walks soon leave them. Tasks solve them in blocks, each with the
+   last pass's values for the states outside, until all but TOLERANCE of every walk has ended.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.timeline import scan, total
-from tillwise.sources.scratch import checkpoint
-
-# A task holds the core's matrix, 32 MB at this many states, and solves it for about as many targets.
-CORE_STATES = 2_000
+from tillwise.functions.numbers import or_zero
+from tillwise.operators.contraction import thin_nodes
+from tillwise.operators.timeline import row_number, scan
+from tillwise.sources.literals import literal_table
+from tillwise.sources.scratch import checkpoint, release
 
-# Iteration ends once at most this share of the walks from any state is still under way ...
-TOLERANCE = 1e-10
-# ... or once a share below this stops shrinking, when only floating-point noise is left.
-NOISE = 1e-6
+log = logging.getLogger(__name__)
 
-ARRIVALS = "state string, target string, arrivals double"
+MAX_BYPASSES = 24
+BLOCK_STATES = 512
+TOLERANCE = 1e-13
 
 
-def expected_arrivals(
-    moves: DataFrame,
-    endings: Sequence[str],
-    watched: DataFrame | None = None,
-    core_states: int = CORE_STATES,
+def chances_of_reaching(
+    moves: DataFrame, endings: Sequence[str], questions: DataFrame, block_states: int = BLOCK_STATES
 ) -> DataFrame:
-    """(state, target, arrivals): how often a walk from each state is expected to come to each target.
+    """(state, goal, chance): for each of the `questions`, the chance that a walk from its state ever reaches its goal.
 
-    `moves` holds (state, next_state, moves) counts and is read several times. Walks follow moves in
-    proportion to their counts until they reach one of the `endings`, to which every state must lead.
-    The targets are the endings and the `watched` states.
-
-    For an ending, `arrivals` is the probability of ending there. Starting at a target counts as coming
-    to it and staying on it does not, so the probability of ever reaching a watched target is `arrivals`
-    over the target's own. Targets that a state cannot reach have no row.
+    `moves` holds distinct (state, next_state, moves) counts. Walks follow moves in proportion to their counts
+    until they reach one of the `endings`, to which every state must lead. A goal is a state or an ending.
+    """
+    edges = moves.selectExpr("state as source", "next_state as target", "double(moves) as weight")
+    edges = checkpoint(edges.where(F.col("source") != F.col("target")))
+    entries = questions.select(F.explode(F.array("state", "goal")).alias("state"), "goal").distinct()
+    # An entry is the sum of its terms, factor * G[row, column]. A term without a row and column is a constant.
+    terms = checkpoint(entries.selectExpr("*", "state as row", "goal as column", "double(1) as factor"))
+    for number in count(1):
+        if (chosen := thin_nodes(edges, MAX_BYPASSES, seed=number)) is None:
+            break
+        log.debug("Eliminating states, pass %d", number)
+        spent, (edges, terms) = (edges, terms, chosen), _eliminate(chosen, edges, terms)
+        release(*spent)
+
+    solved = _solve(edges, endings, terms.select("column").dropna(), block_states)
+    value = F.when(F.col("row").isNull(), 1.0).otherwise(F.col("value"))
+    summands = terms.join(solved, ["row", "column"], "left").groupBy("state", "goal")
+    entries = checkpoint(summands.agg(F.sum(F.col("factor") * value).alias("visits")))
+    release(edges, terms, solved)
+    own = entries.where(F.col("state") == F.col("goal")).selectExpr("goal", "visits as own_visits")
+    answered = questions.join(entries, ["state", "goal"], "left").join(own, "goal", "left")
+    chance = F.least(or_zero(F.col("visits") / F.col("own_visits")), F.lit(1.0))
+    return answered.select("state", "goal", chance.alias("chance"))
+
+
+def _eliminate(chosen: DataFrame, edges: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges and terms without the chosen states. Nothing is subtracted, so no accuracy is lost."""
+    both_ends = "stack(2, source, target, true, target, source, false) as (node, neighbour, leaves)"
+    outflow = F.sum(F.when(F.col("leaves"), F.col("weight"))).over(Window.partitionBy("node"))
+    around = checkpoint(edges.selectExpr(both_ends, "weight").join(chosen, "node").withColumn("outflow", outflow))
+    shares = around.withColumn("share", F.col("weight") / F.col("outflow"))
+    ways_out, ways_in = (shares.where(side).select("node", "neighbour", "share") for side in ("leaves", "not leaves"))
+
+    def substitute(rows: DataFrame, column: str, ways: DataFrame, amount: str) -> DataFrame:
+        joined = rows.join(ways, F.col(column) == F.col("node"), "left")
+        replacement = F.when(F.col("node").isNull(), F.col(column)).otherwise(F.col("neighbour"))
+        scaled = F.col(amount) * F.coalesce("share", F.lit(1.0))
+        return joined.withColumns({column: replacement, amount: scaled}).select(rows.columns)
+
+    rerouted = substitute(edges.join(chosen.toDF("source"), "source", "anti"), "target", ways_out, "weight")
+    rerouted = rerouted.where(F.col("source") != F.col("target")).groupBy("source", "target")
+
+    outflows = around.selectExpr("node as row", "node as column", "outflow").distinct()
+    first_visits = terms.join(outflows, ["row", "column"]).selectExpr("state", "goal", "factor / outflow as factor")
+    later_visits = substitute(substitute(terms, "row", ways_out, "factor"), "column", ways_in, "factor")
+    visits = later_visits.unionByName(first_visits, allowMissingColumns=True).groupBy("state", "goal", "row", "column")
+
+    edges = checkpoint(rerouted.agg(F.sum("weight").alias("weight")))
+    terms = checkpoint(visits.agg(F.sum("factor").alias("factor")))
+    release(around)
+    return edges, terms
+
+
+def _solve(edges: DataFrame, endings: Sequence[str], columns: DataFrame, block_states: int) -> DataFrame:
+    """(row, column, value): the given columns of G, stored. A null column holds the share of walks still under way.
+
+    Blocks gather states of similar traffic, so the busy ones, among which walks circle longest, are solved
+    together. Their borders move from pass to pass, so that no border holds walks up for long.
     """
-    spark = moves.sparkSession
-    targets = spark.range(1).select(F.explode(F.lit(list(endings))).alias("state"))
-    if watched is not None:
-        targets = targets.unionByName(watched.select("state"))
-    on_target = targets.select("state", F.col("state").alias("target"), F.lit(1.0).alias("arrivals"))
-
-    traffic = moves.groupBy("state").agg(F.sum("moves").alias("moves"))
-    busiest = [row.state for row in traffic.orderBy(F.desc("moves"), "state").take(core_states + 1)]
-    core = [*endings, *busiest[:core_states]]
-    leaving = moves.where(F.col("state") != F.col("next_state"))
-    steps = scan(leaving, "state", ["next_state"], all_moves=total(F.col("moves"))).select(
-        "state", "next_state", (F.col("moves") / F.col("all_moves")).alias("chance")
-    )
-    if len(busiest) <= core_states:
-        return _extend_through_core(on_target, steps, core, tasks=1)
-
-    in_core = F.col("state").isin(core)
-    steps = _skip_corridors(checkpoint(steps), targets)
-    within_core = in_core & F.col("next_state").isin(core)
-    core_steps = checkpoint(
-        steps.where(within_core).groupBy("state", "next_state").agg(F.sum("chance").alias("chance"))
-    )
-    tasks = math.ceil(targets.count() / core_states)
-    arrivals, under_way = checkpoint(on_target), 1.0
-    while True:
-        one_step_back = (
-            steps.where(~within_core)
-            .join(arrivals.withColumnRenamed("state", "next_state"), "next_state")
-            .select("state", "target", (F.col("chance") * F.col("arrivals")).alias("arrivals"))
-            .unionByName(on_target)
-            .groupBy("state", "target")
-            .agg(F.sum("arrivals").alias("arrivals"))
+    outflows = edges.groupBy("source").agg((-F.sum("weight")).alias("quietness")).withColumn("graph", F.lit(0))
+    places = scan(outflows, "graph", ["quietness", "source"], place=row_number()).select("source", "place")
+    places = checkpoint(places)
+    placed = checkpoint(edges.join(places, "source").join(places.toDF("target", "target_place"), "target", "left"))
+    units = checkpoint(columns.distinct().selectExpr("column as row", "column", "double(1) as value"))
+    of_endings = units.join(literal_table(edges.sparkSession, zip(endings), "row string"), "row", "semi")
+    of_states = units.join(places.toDF("row", "place"), "row")
+    # A task takes one block and about as many columns as the block has states.
+    slabs = max(1, math.ceil(units.count() / block_states))
+
+    values = checkpoint(of_endings.union(places.selectExpr("source", "null", "double(1)")))
+    for number in count():
+        log.debug("Solving blocks, pass %d", number + 1)
+        shift = number % 2 * (block_states // 2) - 1
+        block, target_block = (F.floor((F.col(place) + shift) / block_states) for place in ("place", "target_place"))
+        from_outside = (
+            placed.where(~block.eqNullSafe(target_block))
+            .join(values.withColumnRenamed("row", "target"), "target")
+            .selectExpr("source as row", "column", "weight * value as value", "place")
+            .unionByName(of_states)
+            .groupBy(block.alias("block"), F.pmod(F.hash("column"), slabs).alias("slab"), "row", "column")
+            .agg(F.sum("value").alias("value"))
         )
-        of_core = _extend_through_core(one_step_back.where(in_core), core_steps, core, tasks)
-        arrivals = checkpoint(of_core.union(one_step_back.where(~in_core)))
-        before, under_way = under_way, _share_under_way(traffic, arrivals, endings)
-        if under_way <= TOLERANCE or before <= under_way <= NOISE:
-            return arrivals
-
-
-def _extend_through_core(arrivals: DataFrame, core_steps: DataFrame, core: list[str], tasks: int) -> DataFrame:
-    """The core states' arrivals when any number of steps inside the core may come first."""
-
-    def solve(steps: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        states = pd.Index(core)
-        system = np.eye(len(states))
-        cells = states.get_indexer(steps["state"]), states.get_indexer(steps["next_state"])
-        np.subtract.at(system, cells, steps["chance"].to_numpy(float))
-        target_numbers, targets = pd.factorize(known["target"])
-        direct = np.zeros((len(states), len(targets)))
-        direct[states.get_indexer(known["state"]), target_numbers] = known["arrivals"]
-        solved = np.linalg.solve(system, direct)
-        rows, columns = np.nonzero(solved > 0)
-        return pd.DataFrame({"state": states[rows], "target": targets[columns], "arrivals": solved[rows, columns]})
-
-    copies = core_steps.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-    dealt = arrivals.toDF(*arrivals.columns).withColumn("task", F.pmod(F.hash("target"), F.lit(tasks)))
-    return copies.groupBy("task").cogroup(dealt.groupBy("task")).applyInPandas(solve, ARRIVALS)
-
-
-def _skip_corridors(steps: DataFrame, targets: DataFrame) -> DataFrame:
-    """Point steps past the states that have only one way out, halving every such chain per pass."""
-    while True:
-        corridors = steps.where(F.col("chance") == 1).join(targets, "state", "left_anti")
-        ahead = steps.join(corridors.selectExpr("state as next_state", "next_state as beyond"), "next_state", "left")
-        if ahead.where(F.col("beyond").isNotNull()).isEmpty():
-            return steps
-        steps = checkpoint(ahead.select("state", F.coalesce("beyond", "next_state").alias("next_state"), "chance"))
-
-
-def _share_under_way(states: DataFrame, arrivals: DataFrame, endings: Sequence[str]) -> float:
-    """The largest share of walks, from any one state, that has not been followed to an ending."""
-    ended = arrivals.where(F.col("target").isin(list(endings))).groupBy("state").agg(F.sum("arrivals").alias("ended"))
-    return 1 - states.join(ended, "state", "left").agg(F.min(F.coalesce("ended", F.lit(0.0)))).first()[0]
+        inside = placed.withColumns({"block": block, "slab": F.explode(F.sequence(F.lit(0), F.lit(slabs - 1)))})
+        tasks = inside.groupBy("block", "slab").cogroup(from_outside.groupBy("block", "slab"))
+        solved = tasks.applyInPandas(_block_solver(), "row string, column string, value double")
+        before, values = values, checkpoint(solved.union(of_endings))
+        release(before)
+        if values.where(F.col("column").isNull() & (F.col("value") > TOLERANCE)).isEmpty():
+            release(places, placed, units)
+            return values
+
+
+def _block_solver():
+    """A closure, which travels with the tasks, so executors do not need this package installed."""
+
+    def solve_block(edges: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        sources, states = pd.factorize(edges["source"])
+        targets, weights = states.get_indexer(edges["target"]), edges["weight"].to_numpy()
+        system = np.diag(np.bincount(sources, weights))
+        system[sources[targets >= 0], targets[targets >= 0]] = -weights[targets >= 0]
+        numbers, columns = pd.factorize(known["column"], use_na_sentinel=False)
+        given = np.zeros((len(states), len(columns)))
+        given[states.get_indexer(known["row"]), numbers] = known["value"]
+        solved = np.linalg.solve(system, given)
+        row, column = np.nonzero(solved > 0)
+        return pd.DataFrame({"row": states[row], "column": columns[column], "value": solved[row, column]})
+
+    return solve_block

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.numbers import money_sum_or_zero, or_zero, ratio
 from tillwise.functions.times import hours
 from tillwise.models.sequences import SESSION_ORDER
-from tillwise.operators.random_walks import CORE_STATES, expected_arrivals
+from tillwise.operators.random_walks import chances_of_reaching
 from tillwise.operators.timeline import following, preceding, running_sum, scan
 from tillwise.sources.scratch import checkpoint
 
@@ -113,22 +113,22 @@ def journey_moves(outcomes: DataFrame) -> DataFrame:
     return visits.select(F.inline(moves)).dropna().groupBy("state", "next_state").agg(F.count("*").alias("moves"))
 
 
-def markov_channel_attribution(outcomes: DataFrame, core_states: int = CORE_STATES) -> DataFrame:
+def markov_channel_attribution(outcomes: DataFrame) -> DataFrame:
     """Conversions shared among sources by their removal effect: the share lost if a source led nowhere.
 
     What is lost are the walks that reach the source and convert afterwards. Both chances come from one
     solution of the chain, so it is not solved again for each source.
     """
     moves = checkpoint(journey_moves(outcomes))
-    state, target, arrivals = F.col("state"), F.col("target"), F.col("arrivals")
-    sources = moves.where(state != START).select("state").distinct()
+    state, goal, chance = F.col("state"), F.col("goal"), F.col("chance")
+    states = moves.select("state").distinct()
+    questions = states.withColumn("goal", F.lit(CONVERTED)).union(states.select(F.lit(START), "state"))
     chances = checkpoint(
-        expected_arrivals(moves, [CONVERTED, LOST], sources, core_states)
-        .where((target != LOST) & (state != CONVERTED))
-        .groupBy(F.when(target == CONVERTED, state).otherwise(target).alias("state"))
+        chances_of_reaching(moves, [CONVERTED, LOST], questions)
+        .groupBy(F.when(goal == CONVERTED, state).otherwise(goal).alias("state"))
         .agg(
-            ratio(F.max(F.when(state == START, arrivals)), F.max(F.when(state == target, arrivals))).alias("reached"),
-            F.max(F.when(target == CONVERTED, arrivals)).alias("converts"),
+            F.max(F.when(goal != CONVERTED, chance)).alias("reached"),
+            F.max(F.when(goal == CONVERTED, chance)).alias("converts"),
         )
     )
     overall = chances.where(state == START).agg(F.max("converts")).scalar()

@@ -10,7 +10,7 @@ from tillwise.functions.text import page_of
 from tillwise.functions.times import MICROS_PER_SECOND, epoch_micros
 from tillwise.models.sequences import VIEW_ORDER
 from tillwise.operators.graphs import hop_counts
-from tillwise.operators.random_walks import CORE_STATES, expected_arrivals
+from tillwise.operators.random_walks import chances_of_reaching
 from tillwise.operators.timeline import Timeline, following, scan, total
 from tillwise.sources.scratch import checkpoint
 
@@ -72,7 +72,7 @@ def top_page_sequences(pageviews: DataFrame, orders: DataFrame, top_n: int = 100
     )
 
 
-def page_conversion_probability(pageviews: DataFrame, orders: DataFrame, core_states: int = CORE_STATES) -> DataFrame:
+def page_conversion_probability(pageviews: DataFrame, orders: DataFrame) -> DataFrame:
     """The chance that a visitor ends up ordering who moves on from each page as visitors usually do."""
     ending = F.when(F.col("orders").isNotNull(), ORDERED).otherwise(LEFT)
     moves = checkpoint(
@@ -80,17 +80,9 @@ def page_conversion_probability(pageviews: DataFrame, orders: DataFrame, core_st
         .rows.groupBy(F.col("page").alias("state"), F.coalesce("next_page", ending).alias("next_state"))
         .agg(F.count("*").alias("moves"))
     )
-    ordering = expected_arrivals(moves, [ORDERED, LEFT], core_states=core_states).where(F.col("target") == ORDERED)
-    return (
-        moves.groupBy("state")
-        .agg(F.sum("moves").alias("pageviews"))
-        .join(ordering, "state", "left")
-        .select(
-            F.col("state").alias("page"),
-            "pageviews",
-            F.least(F.coalesce("arrivals", F.lit(0.0)), F.lit(1.0)).alias("conversion_probability"),
-        )
-    )
+    pages = moves.groupBy("state").agg(F.sum("moves").alias("pageviews"))
+    ordering = chances_of_reaching(moves, [ORDERED, LEFT], pages.select("state", F.lit(ORDERED).alias("goal")))
+    return pages.join(ordering, "state").selectExpr("state as page", "pageviews", "chance as conversion_probability")
 
 
 def page_click_depth(pageviews: DataFrame, home: str = "/") -> DataFrame:
