@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise, permutations
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -19,7 +20,7 @@ from tillwise.operators.batches import in_batches
 from tillwise.operators.graphs import connected_components, hop_counts
 from tillwise.operators.hot_keys import find_hot_keys, left_join_children
 from tillwise.operators.quantiles import with_quantile_scores
-from tillwise.operators.random_walks import expected_arrivals
+from tillwise.operators.random_walks import chances_of_reaching
 from tillwise.operators.timeline import (
     SLICE,
     Timeline,
@@ -66,6 +67,12 @@ def test_text_of_any_kind_can_be_the_key_and_the_order(spark, sliced):
     assert_same_rows(numbered.select("number", "b"), enumerate(texts, 1))
 
 
+def test_with_hot_keys_the_plan_still_reads_the_source_once(spark):
+    timeline = Timeline.of(lopsided(spark), "key", ["time", "id"])
+    twice = timeline.with_measures(number=row_number()).with_measures(next=following(F.col("number")))
+    assert plan_of(twice.rows).count("Range (") == 1
+
+
 def test_without_hot_keys_a_scan_is_one_window(spark):
     measures = {"number": row_number(), "of": total(F.lit(1)), "next": following(F.col("id"))}
     plan = plan_of(scan(lopsided(spark, 100), "key", ["time", "id"], **measures))
@@ -140,9 +147,11 @@ def test_hop_counts_when_routes_cross_tasks(spark, scattered):
     assert dict(rows(hop_counts(literal_table(spark, edges, "source long, target long"), 0))) == expected
 
 
-def test_hop_counts_have_no_depth_limit(spark):
+def test_hop_counts_have_no_depth_limit_and_take_far_fewer_passes_than_links(spark, scattered, passes):
     chain = spark.range(5000).selectExpr("id as source", "id + 1 as target")
-    assert dict(rows(hop_counts(chain, 0))) == {node: node for node in range(1, 5001)}
+    partly_two_way = chain.union(chain.where("source > 2500").select("target", "source"))
+    assert dict(rows(hop_counts(partly_two_way, 0))) == {node: node for node in range(1, 5001)}
+    assert 0 < passes() < 40
 
 
 MOVES = [
@@ -153,18 +162,48 @@ MOVES = [
 ]
 
 
-@pytest.mark.parametrize("core_states", [2, 100])
-def test_walks_that_circle_for_long_or_run_down_corridors_are_followed_to_the_end(spark, core_states):
-    moves = literal_table(spark, MOVES, "state string, next_state string, moves long")
-    watched = literal_table(spark, [("rare",), ("pong",)], "state string")
-    arrivals = {
-        (state, target): value
-        for state, target, value in rows(expected_arrivals(moves, ["won", "lost"], watched, core_states))
-    }
-    counts = {(state, next_state): count for state, next_state, count in MOVES}
-    for target in ("won", "rare", "pong"):
-        for state, chance in brute_force.chances_of_reaching(counts, target).items():
-            assert arrivals.get((state, target), 0) / arrivals[target, target] == pytest.approx(chance, abs=1e-8)
+MOVE_COLUMNS = "state string, next_state string, moves long"
+
+
+def assert_chances_are_exact(spark, moves: list[tuple], goals: list[str], **settings) -> None:
+    counts = {(state, next_state): count for state, next_state, count in moves}
+    expected = [
+        (state, goal, chance)
+        for goal in goals
+        for state, chance in brute_force.chances_of_reaching(counts, goal).items()
+    ]
+    questions = literal_table(spark, [row[:2] for row in expected], "state string, goal string")
+    found = chances_of_reaching(literal_table(spark, moves, MOVE_COLUMNS), ["won", "lost"], questions, **settings)
+    assert_same_rows(found, expected)
+
+
+def test_walks_that_circle_for_long_or_run_down_corridors_are_followed_to_the_end(spark):
+    assert_chances_are_exact(spark, MOVES, ["won", "rare", "pong"])
+
+
+def test_a_dense_graph_is_solved_across_several_blocks(spark):
+    dice, states = random.Random(0), [f"s{number}" for number in range(14)]
+    moves = [(*pair, dice.randrange(1, 4)) for pair in permutations(states, 2)]
+    moves += [(state, ending, dice.randrange(20, 60)) for state in states for ending in ("won", "lost")]
+    assert_chances_are_exact(spark, moves, ["won", *states], block_states=6)
+
+
+def test_a_long_two_way_list_among_thousands_of_pages_takes_tens_of_passes(spark, scattered, passes):
+    dice, pages = random.Random(0), 5_000
+    won, lost = pages, pages + 1
+    counts = Counter(pairwise([0, *range(100, 300), *range(298, 99, -1), 1, won]))
+    for page in range(300, pages):
+        visit = [*dice.sample(range(100), 2), page, dice.randrange(100), dice.choice([won, lost, lost])]
+        counts.update(pairwise(visit))
+    steps = np.zeros((pages, pages + 2))
+    steps[tuple(zip(*counts))] = list(counts.values())
+    expected = np.linalg.solve(np.diag(steps.sum(axis=1)) - steps[:, :pages], steps[:, won])
+
+    moves = literal_table(spark, [(*map(str, move), count) for move, count in counts.items()], MOVE_COLUMNS)
+    questions = moves.select("state", F.lit(str(won)).alias("goal")).distinct()
+    found = chances_of_reaching(moves, [str(won), str(lost)], questions).selectExpr("int(state)", "chance")
+    assert_same_rows(found, enumerate(expected))
+    assert 0 < passes() < 30
 
 
 def test_co_occurrences_of_repeated_and_wide_baskets(spark):

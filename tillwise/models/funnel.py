@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tillwise.sources.scratch import checkpoint
 
 MAX_INLINE_PATTERNS = 100
-MAX_STEPS = 1_000
 
 # How much of a pattern's literal beginning serves as the join key for large lookups.
 JOIN_KEY_CHARACTERS = 24
@@ -30,9 +29,7 @@ class Funnel:
             self._patterns = sorted({(row.step_number, row.url_pattern) for row in rows}, reverse=True)
         else:
             self._patterns = None
-            rows = lookup.groupBy("step_number").agg(F.min("step_name").alias("step_name")).take(MAX_STEPS + 1)
-            if len(rows) > MAX_STEPS:
-                raise ValueError(f"The funnel lookup has more than {MAX_STEPS} distinct steps.")
+            rows = lookup.groupBy("step_number").agg(F.min("step_name").alias("step_name")).collect()
         self.steps: list[int] = sorted({row.step_number for row in rows})
         self._names = [min(row.step_name for row in rows if row.step_number == step) for step in self.steps]
 

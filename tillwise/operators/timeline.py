@@ -2,15 +2,14 @@
 
 A plain window sends all rows of a key to one task. A `Timeline` first cuts each hot key into slices of
 consecutive rows, evaluates the window inside each slice, and then corrects the result with a one-row
-summary of every other slice: how many rows came before, which value comes next, and so on. The rows
-are still shuffled only once, and without hot keys the plan is the plain window.
+summary of every other slice: how many rows came before, which value comes next, and so on. The hot rows
+are stored once for that, so the plan reads and shuffles all others once, as the plain window would.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from tillwise.operators.hot_keys import find_hot_keys
 from tillwise.session import shuffle_partitions
+from tillwise.sources.scratch import checkpoint
 
 SLICE, SORT_KEY = "timeline_slice", "timeline_sort_key"
 SLICES_PER_PARTITION = 8
@@ -120,51 +120,53 @@ def _nearest(value: Column, offset_function: str, pick: Callable[[Column, Column
 class Timeline:
     """Rows that run in `order` within each `key`, labelled with a slice number that rises with them."""
 
-    rows: DataFrame
+    ordinary: DataFrame
+    hot: DataFrame | None
     key: str
     order: Sequence[str]
-    hot_keys: list[Any]
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Timeline:
         """Slice the rows, which sort ascending with nulls first.
 
-        This probes the key column at once, and hot keys are read more than once, so checkpoint rows that
-        are costly to compute.
+        This probes the key column and copies the hot rows at once, so checkpoint rows that are costly to compute.
         """
-        hot = find_hot_keys(rows, key)
-        sliced = rows.withColumn(SLICE, F.lit(0))
-        if hot:
-            is_hot, sort_key = F.col(key).isin(list(hot)), F.struct(key, *order)
-            cuts = _even_cuts(rows.where(is_hot).select(sort_key.alias("cut")), sum(hot.values()))
-            sliced = _number_slices(sliced, F.when(is_hot, sort_key), cuts)
-        return cls(sliced, key, order, list(hot))
+        rows = rows.withColumn(SLICE, F.lit(0))
+        if not (hot_keys := find_hot_keys(rows, key)):
+            return cls(rows, None, key, order)
+        is_hot, sort_key = F.col(key).isin(list(hot_keys)), F.struct(key, *order)
+        hot = checkpoint(rows.where(is_hot))
+        cuts = _even_cuts(hot.select(sort_key.alias("cut")), sum(hot_keys.values()))
+        return cls(rows.where(~is_hot | F.col(key).isNull()), _number_slices(hot, sort_key, cuts), key, order)
+
+    @property
+    def is_sliced(self) -> bool:
+        return self.hot is not None
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.ordinary.unionByName(self.hot) if self.is_sliced else self.ordinary
 
     def where(self, condition: Column) -> Timeline:
-        return replace(self, rows=self.rows.where(condition))
+        hot = self.hot.where(condition) if self.is_sliced else None
+        return replace(self, ordinary=self.ordinary.where(condition), hot=hot)
 
     def with_measures(self, **measures: Measure) -> Timeline:
         """Add one column per measure, as if each key had been one window partition."""
         window = Window.partitionBy(self.key, SLICE).orderBy(*self.order)
-        rows = self.rows.withColumns({name: measure.inside(window) for name, measure in measures.items()})
-        if self.hot_keys:
-            combined = {
-                name: measure.combine(F.col(name), F.col("carried")[name]) for name, measure in measures.items()
-            }
-            rows = (
-                rows.join(F.broadcast(self._carries(measures)), [self.key, SLICE], "left")
-                .withColumns(combined)
-                .select(rows.columns)
-            )
-        return replace(self, rows=rows)
+        inside = {name: measure.inside(window) for name, measure in measures.items()}
+        measured = replace(self, ordinary=self.ordinary.withColumns(inside))
+        if not self.is_sliced:
+            return measured
+        combined = {name: measure.combine(F.col(name), F.col("carried")[name]) for name, measure in measures.items()}
+        hot = self.hot.withColumns(inside).join(F.broadcast(self._carries(measures)), [self.key, SLICE], "left")
+        return replace(measured, hot=hot.withColumns(combined).drop("carried"))
 
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:
         """One row per slice of a hot key: at most MAX_SLICES, plus one per hot key."""
         sort_key = F.struct(*self.order)
-        summaries = (
-            self.rows.where(F.col(self.key).isin(self.hot_keys))
-            .groupBy(self.key, SLICE)
-            .agg(*[measure.summary(sort_key).alias(name) for name, measure in measures.items()])
+        summaries = self.hot.groupBy(self.key, SLICE).agg(
+            *[measure.summary(sort_key).alias(name) for name, measure in measures.items()]
         )
         slices = Window.partitionBy(self.key).orderBy(SLICE)
         carried = [measure.carry(F.col(name), slices).alias(name) for name, measure in measures.items()]

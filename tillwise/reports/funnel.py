@@ -121,7 +121,7 @@ def ordered_funnel(pageviews: DataFrame, steps: DataFrame) -> DataFrame:
         runs.insert(0, F.coalesce(name, no_passes))
 
     slices = views.where(F.col("step_before").isNull())
-    if timeline.hot_keys:
+    if timeline.is_sliced:
         in_order = F.sort_array(F.collect_list(F.struct(SLICE, F.array(*runs).alias("runs"))))
         chained = F.aggregate(in_order, no_passes, lambda so_far, part: F.concat(so_far, part.runs[F.size(so_far)]))
         sessions = slices.groupBy("website_session_id").agg(chained.alias("passes"))
