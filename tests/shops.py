@@ -78,6 +78,10 @@ def tidy() -> Tables:
         ],
         "order_item_refunds": [(1, at("01-05"), 2, 1, usd(30))],
         "funnel_steps": list(DEFAULT_FUNNEL_STEPS),
+        "marketing_spend": [
+            (1, at("01-01").date(), "SEARCH", "brand", usd(70)),
+            (2, at("01-09").date(), "radio", None, usd(5)),
+        ],
     }
 
 
@@ -168,6 +172,7 @@ def awkward(seed: int = 1) -> Tables:
         "order_item_refunds": [(key, moment(), skewed(items), skewed(orders), pick(AMOUNTS)) for key in ids(90)],
         "funnel_steps": STEPS,
         "order_changes": changes + changes[:20],
+        "marketing_spend": [(key, moment().date(), pick(TAGS[2:]), pick(TAGS[:3]), pick(AMOUNTS)) for key in ids(300)],
     }
     return tables | {"export_lines": _damaged_export(tables, dice)}
 

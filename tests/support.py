@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 import tillwise
 from tillwise.schemas import TABLES
@@ -65,6 +65,20 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of everything that the `with` block writes as Parquet, intermediate tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield plans
+
+
 @contextmanager
 def stopping_at_commit(folder: str, committed: bool = False) -> Iterator[None]:
     """Make the job in the `with` block die when it commits to a folder: just before, or just after."""

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests import shops
 from tillwise.cli import main, named_queries
 
 
@@ -28,6 +29,16 @@ def test_a_strict_gated_refresh_of_faulty_sources_exits_with_an_error(spark, awk
     assert "stg_orders" in caplog.text
 
 
+def test_a_failed_mart_check_fails_a_strict_gated_run_and_resuming_rebuilds_nothing(spark, tmp_path, caplog):
+    source = shops.write(tmp_path / "source", shops.changed(shops.tidy(), "shop_orders", 1, price_usd=shops.usd(81)))
+    gated = ["refresh", "--gated", "--source", source, "--warehouse", str(tmp_path)]
+    assert main([*gated, "--strict"]) == 1
+    assert "fct_orders order_total" in caplog.text
+    marts = set(tmp_path.glob("marts/*/*"))
+    assert main([*gated, "--resume"]) == 0
+    assert set(tmp_path.glob("marts/*/*")) == marts != set()
+
+
 def test_the_list_describes_every_query(capsys):
     assert main(["list"]) == 0
     assert set(named_queries()) <= set(capsys.readouterr().out.split())

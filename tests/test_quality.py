@@ -6,11 +6,11 @@ import pytest
 
 from tests import shops
 from tests.shops import usd
-from tests.support import duck, rows, statement
+from tests.support import assert_same_rows, duck, plan_of, rows, statement
 from tillwise import open_shop
 from tillwise.quality import keys, queries, rules
-from tillwise.quality.warehouse import Rule, quality_report
-from tillwise.shop import MARTS
+from tillwise.quality.warehouse import PRIMARY_KEYS, RULES, Rule, quality_report
+from tillwise.shop import MARTS, VIEWS
 from tillwise.sources.literals import literal_table
 
 
@@ -43,6 +43,18 @@ def test_a_fault_fails_just_its_checks(spark, tmp_path, table, key, fault, faile
     assert failures(spark, folder) == dict.fromkeys(failed, 1)
 
 
+def test_the_report_on_source_tables_derives_no_mart_and_reads_no_url(spark, awkward_shop):
+    plan = plan_of(queries.quality_report(spark, awkward_shop))
+    assert plan.count("FileScan") == 13
+    assert "pageview_url" not in plan + plan_of(queries.check_session_has_landing_page(spark, awkward_shop))
+
+
+def test_rules_counted_together_equal_the_rules_one_by_one(spark, awkward_shop):
+    shop = open_shop(spark, awkward_shop)
+    expected = [(rule.name, rule.violations(*[shop[name] for name in rule.inputs]).count()) for rule in RULES]
+    assert_same_rows(quality_report(shop).where("column_name = ''").select("check_name", "violations"), expected)
+
+
 def test_orders_without_a_primary_item_are_found_only_given_the_orders(spark, tmp_path):
     shop = open_shop(spark, shops.write(tmp_path, shops.changed(shops.tidy(), "order_items", 3, is_primary_item=0)))
     assert rows(rules.check_one_primary_item(shop["fct_order_items"])) == []
@@ -72,7 +84,7 @@ def test_the_catalog_describes_every_mart_column(spark, request, shop):
     folder = request.getfixturevalue(shop)
     described = {(row.relation, row.column_name): row for row in queries.warehouse_catalog(spark, folder).collect()}
     assert described["fct_refunds", "order_item_id"].points_to == "fct_order_items"
-    assert sum(row.is_key for row in described.values()) == len(MARTS)
+    assert sum(row.is_key for row in described.values()) == len(PRIMARY_KEYS)
     for mart in MARTS:
         exact = duck(folder, statement(mart))
         columns, records = [column[0] for column in exact.description], exact.fetchall()
@@ -83,4 +95,4 @@ def test_the_catalog_describes_every_mart_column(spark, request, shop):
             assert found.approx_values == pytest.approx(len(set(values)), rel=0.05)
             if values and found.data_type not in ("boolean", "timestamp_ntz"):
                 assert (found.lowest, found.highest) == (str(min(values)), str(max(values)))
-    assert not described
+    assert {relation for relation, _ in described} == set(VIEWS)

@@ -22,7 +22,7 @@ from tillwise.sources.database import Database, read_jdbc
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.literals import literal_table
 from tillwise.sources.lookups import load_seed
-from tillwise.sources.parquet import near_ids
+from tillwise.sources.ranges import near_values
 
 NEW_YEAR = "2024-01-01 00:00:00"
 
@@ -85,6 +85,13 @@ def test_lines_are_numbered_across_the_blocks_of_split_files(spark, tmp_path):
     assert rows(records.select("product_name", "product_id", "line_number")) == expected
 
 
+def test_a_piece_reports_the_name_and_lines_of_its_whole_file(spark, tmp_path):
+    piece = literal_table(spark, [("header\nbroken", "a+b/c 100%.csv", 700)], "text string, file string, line long")
+    piece.write.partitionBy("file", "line").text(str(tmp_path / "pieces"))
+    records = read_records(spark, str(tmp_path), PRODUCTS)
+    assert rows(records.select("file_name", "line_number")) == [("a+b/c 100%.csv", 700)]
+
+
 def test_malformed_records_are_counted_or_fail_a_strict_read(spark, tmp_path):
     (tmp_path / "products.csv").write_text(f"header\n1,{NEW_YEAR},Kite\n\nx,{NEW_YEAR},Vase\n")
     found = read_csv(spark, str(tmp_path), PRODUCTS)
@@ -196,7 +203,7 @@ def test_a_lookup_by_id_pushes_its_ranges_down_to_the_files(spark, tmp_path, ids
 
 def test_one_very_old_id_does_not_widen_the_ranges_to_the_whole_table(spark):
     wanted = literal_table(spark, zip([3, *range(99_000, 100_000)]), "id long")
-    assert spark.range(100_000).where(near_ids(wanted, "id")).count() == 1001
+    assert spark.range(100_000).where(near_values(wanted, "id")).count() == 1001
 
 
 def test_a_reader_sees_the_versions_that_another_writes_later(spark, stock):
@@ -231,6 +238,24 @@ def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
         files.make_temporary_folder(spark, str(tmp_path))
 
 
+def test_overlapping_temporary_settings_leave_nothing_behind(spark):
+    first, second = (temporary_settings(spark, {"spark.tillwise.example": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.tillwise.example") == "on"
+    assert spark.conf.get("spark.tillwise.example", None) is None
+
+
+def test_only_a_checkpoint_can_be_released(spark, tmp_path):
+    stored = scratch.checkpoint(spark.range(3))
+    (file, *_) = stored.inputFiles()
+    scratch.release(stored)
+    assert not files.exists(spark, file)
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_jobs_run_side_by_side_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

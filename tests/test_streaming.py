@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import os
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from tests import shops
 from tests.shops import at, usd
-from tests.support import assert_matches_sql, assert_same_rows, duck, rows, statement, stopping_at_commit
+from tests.support import assert_matches_sql, assert_same_rows, duck, plan_of, rows, statement, stopping_at_commit
 from tillwise.schemas import PAGEVIEWS
+from tillwise.session import temporary_settings
 from tillwise.sources import keyed_table
+from tillwise.sources.literals import literal_table
+from tillwise.sources.parquet import MissingTable
 from tillwise.streaming import queries
 from tillwise.streaming.runtime import STATE_SETTINGS, read_arrivals
-from tillwise.streaming.traffic import SessionSummary
+from tillwise.streaming.traffic import CleanPageviews, SessionSummary, Visits
 
 VIEWS = "website_pageviews"
 
@@ -81,6 +85,30 @@ def test_a_late_view_joins_two_visits(spark, tmp_path):
     assert rows(visits) == [(1, at("01-01 23:30"), at("01-02 00:30"), 3)]
 
 
+def test_a_small_batch_loads_only_the_nearby_rows_of_a_long_history(spark, tmp_path):
+    times = [at("01-01 02:30:00.000001") + timedelta(hours=hour) for hour in range(5_000)]
+    deliver(tmp_path, VIEWS, [(key, time, 1, "/") for key, time in enumerate(times)])
+    views, visits = CleanPageviews(spark, str(tmp_path / "views")), Visits(spark, str(tmp_path / "visits"))
+    queries.stream_ingest_pageviews(spark, str(tmp_path), views.folder)
+    queries.stream_split_visits(spark, str(tmp_path), visits.folder)
+
+    news = [(1, times[-1]), (1, at("03-10 02:30:00.000001"))]
+    batch = literal_table(spark, news, "website_session_id long, created_at timestamp_ntz")
+    loaded = {
+        "created_at": views.table.near(batch),
+        "visit_start": visits.visits_near(batch.selectExpr("*", "created_at visit_start", "created_at visit_end")),
+    }
+    for time, stored in loaded.items():
+        with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+            assert f"LessThanOrEqual({time}," in plan_of(stored).split("PushedFilters")[1]
+        assert_same_rows(stored.select("website_session_id", time), news)
+
+
+def test_a_job_that_runs_once_fails_on_a_missing_source(spark, tmp_path):
+    with pytest.raises(MissingTable):
+        queries.stream_split_visits(spark, str(tmp_path / "mistyped"))
+
+
 def test_a_file_written_long_before_it_arrives_is_still_read(spark, tmp_path):
     first, second = shops.tidy()[VIEWS][:2]
     deliver(tmp_path, VIEWS, [first])
@@ -99,7 +127,8 @@ def test_a_correction_withdraws_a_refund_alert(spark, tmp_path):
 
 def test_a_running_job_picks_up_files_and_leaves_the_session_settings_alone(spark, tmp_path):
     job = SessionSummary(spark, str(tmp_path / "job"))
-    running = job.start(read_arrivals(spark, str(tmp_path), PAGEVIEWS, batch_bytes=1), every="100 milliseconds")
+    arrivals = read_arrivals(spark, str(tmp_path), PAGEVIEWS, batch_bytes=1, wait_for_table=True)
+    running = job.start(arrivals, every="100 milliseconds")
     try:
         assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
         for view in shops.tidy()[VIEWS][:3]:

@@ -13,11 +13,14 @@ from tests.support import assert_same_rows, plan_of, rows
 from tillwise import Shop, Warehouse, open_shop
 from tillwise.plans import queries
 from tillwise.plans.export_load import LoadRejected, load_exports
-from tillwise.plans.refresh import ChecksFailed, Refresh, open_sources
+from tillwise.plans.outcomes import ChecksFailed
+from tillwise.plans.publishing import publish, register
+from tillwise.plans.refresh import Refresh, open_sources
+from tillwise.quality import queries as quality
 from tillwise.reports import queries as reports
 from tillwise.schemas import SOURCE_TABLES
-from tillwise.shop import MARTS, MODELS, Model
-from tillwise.sources.parquet import read_table
+from tillwise.shop import MARTS, MODELS, SEQUENCES, Model
+from tillwise.sources.parquet import MissingTable, materialize_table, read_table, stored_versions, superseded_versions
 
 
 def stored_files(folder: Path) -> set[tuple[Path, int]]:
@@ -48,17 +51,42 @@ def test_a_warehouse_cannot_be_its_own_source(spark, built):
 
 
 def test_every_relation_of_a_warehouse_can_be_queried_by_name(spark, built, awkward_shop):
-    Warehouse(spark, str(built)).publish()
+    publish(Warehouse(spark, str(built)))
     for name in MODELS:
         assert_same_rows(
             spark.sql(f"SELECT * FROM {name}").drop("event_month"), rows(open_shop(spark, awkward_shop)[name])
         )
 
 
-def test_other_sessions_find_the_marts_in_the_catalog(spark, built):
+def test_publishing_runs_no_job_and_its_views_slice_the_stored_hot_keys(spark, sliced, awkward_shop, tmp_path):
+    queries.snapshot_raw_tables(spark, awkward_shop, str(tmp_path))
+    warehouse, jobs = Warehouse(spark, str(tmp_path)), spark.sparkContext.statusTracker()
+    last_job = max(jobs.getJobIdsForGroup())
+    published = publish(warehouse)
+    assert max(jobs.getJobIdsForGroup()) == last_job
+    assert warehouse.hot_keys("website_pageviews") and warehouse.hot_keys("shop_orders")
+    for name in SEQUENCES:
+        assert published[name].dtypes == warehouse[name].dtypes
+        assert_same_rows(published[name], rows(warehouse[name]))
+
+
+def test_other_sessions_find_the_latest_tables_and_views_in_the_catalog(spark, built, tidy_shop, tmp_path):
+    def sizes() -> list[int]:
+        analyst = spark.newSession()
+        names = ("fct_orders", "dim_products", "stg_sessions", "sequenced_orders", "funnel_steps")
+        return [analyst.table(f"shop.{name}").count() for name in names]
+
     for _ in range(2):
-        Warehouse(spark, str(built)).register("shop_marts")
-    assert spark.newSession().table("shop_marts.fct_orders").count() == 120
+        register(Warehouse(spark, str(built)), "shop")
+    assert sizes() == [120, 9, 150, 120, 9]
+    Refresh(open_sources(spark, tidy_shop), Warehouse(spark, str(tmp_path / "it's new")), database="shop").run()
+    assert sizes() == [3, 3, 6, 3, 7]
+
+
+def test_the_refresh_stores_a_description_of_every_column_of_all_thirteen_relations(spark, built, tidy_shop):
+    catalog, shop = read_table(spark, f"{built}/audit", "catalog"), open_shop(spark, tidy_shop)
+    described = catalog.where(F.length("description") > 0).select("relation", "column_name", "data_type")
+    assert_same_rows(described, [(name, *column) for name in MODELS for column in shop[name].dtypes])
 
 
 def test_a_month_filter_skips_the_other_partitions(spark, built):
@@ -108,6 +136,35 @@ def test_a_strict_rerun_replaces_everything_and_then_fails_on_its_checks(spark,
     assert dict(rows(report.groupBy("passed").count())) == {True: 41, False: 1}
 
 
+def test_a_failed_snapshot_leaves_reports_their_earlier_rows_until_a_resumed_run_ends(spark, tidy_shop, tmp_path):
+    target, source = str(tmp_path / "warehouse"), tmp_path / "source"
+    queries.refresh_warehouse(spark, tidy_shop, target)
+    shops.write(source, shops.awkward())
+    (source / "website_pageviews.parquet").write_text("Corrupted for the test.")
+    with pytest.raises(Exception, match="website_pageviews"):
+        queries.refresh_warehouse(spark, str(source), target)
+    assert_same_rows(open_shop(spark, target)["website_pageviews"], shops.tidy()["website_pageviews"])
+    assert rows(reports.channel_roi_by_month(spark, target)) == rows(reports.channel_roi_by_month(spark, tidy_shop))
+
+    Refresh(open_sources(spark, shops.write(source, shops.awkward())), Warehouse(spark, target), resume=True).run()
+    assert rows(reports.funnel_dropoff(spark, target)) == rows(reports.funnel_dropoff(spark, str(source)))
+
+
+def test_only_complete_versions_are_read_and_an_open_one_outlives_its_replacement(spark, tmp_path):
+    folder = str(tmp_path)
+    with pytest.raises(Exception, match="disk full"):
+        materialize_table(spark.range(99).where("id < 98 or raise_error('disk full') is null"), folder, "stock")
+    with pytest.raises(MissingTable):
+        read_table(spark, folder, "stock")
+    materialize_table(spark.range(1), folder, "stock")
+    opened = read_table(spark, folder, "stock")
+    materialize_table(spark.range(2), folder, "stock")
+    assert (opened.count(), read_table(spark, folder, "stock").count()) == (1, 2)
+    old, current = stored_versions(spark, folder, "stock")
+    superseded = superseded_versions(spark, folder, "stock")
+    assert old in superseded and current not in superseded
+
+
 def test_a_resumed_refresh_redoes_only_the_mart_that_broke(spark, tidy_shop, awkward_shop, tmp_path, monkeypatch):
     queries.refresh_warehouse(spark, awkward_shop, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
@@ -117,10 +174,10 @@ def test_a_resumed_refresh_redoes_only_the_mart_that_broke(spark, tidy_shop, awk
             Model(lambda orders: orders.where(F.raise_error("disk full").isNull()), ("stg_orders",)),
         )
         queries.refresh_warehouse(spark, tidy_shop, str(tmp_path))
-    shops.write_file(
-        tmp_path / "marts/fct_orders.parquet/half-written.parquet", "shop_orders", shops.tidy()["shop_orders"]
-    )
-    finished = stored_files(tmp_path / "raw") | stored_files(tmp_path / "marts/fct_sessions.parquet")
+    half_written = tmp_path / "marts/fct_orders.versions/00000001-half-written/part-0.parquet"
+    shops.write_file(half_written, "shop_orders", shops.tidy()["shop_orders"])
+    assert open_shop(spark, str(tmp_path))["fct_orders"].count() == 120
+    finished = stored_files(tmp_path / "raw") | stored_files(tmp_path / "marts/fct_sessions.versions")
 
     summary = Refresh(Shop(unreachable), Warehouse(spark, str(tmp_path)), resume=True).run(strict=True)
 
@@ -134,7 +191,7 @@ def test_a_gated_build_holds_back_only_what_rests_on_a_failure(spark, tidy_shop,
     target = tmp_path / "warehouse"
     assert {row.status for row in queries.gated_warehouse_build(spark, tidy_shop, str(target)).collect()} == {"built"}
     assert read_table(spark, f"{target}/audit", "quality_report").count() == 42
-    earlier_sessions = stored_files(target / "marts/fct_sessions.parquet")
+    earlier_sessions = stored_files(target / "marts/fct_sessions.versions")
 
     tables = shops.changed(shops.tidy(), "website_pageviews", 9, website_session_id=404)
     tables = shops.changed(tables, "products", 3, product_name="Delta")
@@ -142,13 +199,42 @@ def test_a_gated_build_holds_back_only_what_rests_on_a_failure(spark, tidy_shop,
 
     held = [("fct_sessions", "skipped", None), ("sequenced_pageviews", "skipped", None), ("stg_pageviews", "failed", 1)]
     assert_same_rows(statuses.where("status != 'built'"), held)
-    assert stored_files(target / "marts/fct_sessions.parquet") == earlier_sessions
+    assert stored_files(target / "marts/fct_sessions.versions") == earlier_sessions != set()
     assert not Warehouse(spark, str(target))["dim_products"].where("product_name = 'Delta'").isEmpty()
 
 
+@pytest.mark.parametrize(
+    "table, key, fault, skipped",
+    [
+        ("shop_orders", 1, {"price_usd": usd(81)}, []),
+        ("website_pageviews", 9, {"website_session_id": 404}, ["fct_sessions", "fct_orders relationships"]),
+        (
+            "order_items",
+            2,
+            {"product_id": 404},
+            ["fct_order_items", "fct_refunds re", "fct_orders order_total", "fct_orders primary_product"],
+        ),
+    ],
+)
+def test_a_gated_build_accounts_for_every_check(spark, tmp_path, table, key, fault, skipped):
+    source = shops.write(tmp_path, shops.changed(shops.tidy(), table, key, **fault))
+    expected = []
+    for *check, violations, passed in quality.quality_report(spark, source).collect():
+        is_skipped = " ".join(check).startswith(tuple(skipped))
+        outcome = ("skipped", None) if is_skipped else ("passed" if passed else "failed", violations)
+        expected.append((*check, *outcome))
+    assert len(expected) == 42
+    assert_same_rows(queries.gated_check_outcomes(spark, source), expected)
+
+
 def export(folder: Path, **more_files: list[str]) -> str:
     """The tidy shop as CSV files, in each of the accepted namings, and further files of the given lines."""
-    names = {"shop_orders": "orders", "website_pageviews": "website_pageviews/part-1", "products": "products_1"}
+    names = {
+        "shop_orders": "orders",
+        "website_pageviews": "website_pageviews/day=3/part 1",
+        "website_sessions": "products/website_sessions_2024-02",
+        "products": "products_1",
+    }
     sound = {names.get(name, name): list(map(csv_line, shops.tidy()[name])) for name in SOURCE_TABLES}
     for name, lines in (sound | more_files).items():
         path = folder / f"{name}.csv"
@@ -204,7 +290,28 @@ def test_a_folder_without_an_export_is_refused_and_empties_no_table(spark, tmp_p
     assert read_table(spark, target, "products").count() == 3
 
 
-def test_sources_without_a_funnel_lookup_get_the_default_and_a_warning(spark, tmp_path, caplog):
-    shops.write_file(tmp_path / "website_pageviews.parquet", "website_pageviews", shops.tidy()["website_pageviews"])
-    assert reports.funnel_dropoff(spark, str(tmp_path)).count() == 6
-    assert "No funnel lookup" in caplog.text
+def test_a_strict_load_fails_on_a_stray_file_or_an_absent_table_and_changes_nothing(spark, tmp_path):
+    target = shops.write(tmp_path / "tables", shops.awkward())
+    with pytest.raises(LoadRejected, match="1 files belong to no table"):
+        load_exports(spark, export(tmp_path / "orders", notes=["a stray line"]), target, strict=True)
+    (stray,) = read_table(spark, target, "delivered_files").where("table_name is null").collect()
+    assert stray.file_name.endswith("/notes.csv")
+
+    (tmp_path / "partial").mkdir()
+    (tmp_path / "partial/products.csv").write_text("header\n")
+    with pytest.raises(LoadRejected, match="No file came for website_sessions"):
+        load_exports(spark, str(tmp_path / "partial"), target, strict=True)
+    for name in SOURCE_TABLES:
+        assert read_table(spark, target, name).count() == len(shops.awkward()[name])
+
+
+def test_a_missing_funnel_lookup_is_an_error_unless_the_default_is_asked_for(spark, tmp_path):
+    source, target = tmp_path / "source", tmp_path / "warehouse"
+    for name in SOURCE_TABLES:
+        shops.write_file(source / f"{name}.parquet", name, shops.tidy()[name])
+    with pytest.raises(MissingTable, match="funnel_steps"):
+        reports.funnel_dropoff(spark, str(source))
+    with pytest.raises(MissingTable, match="funnel_steps"):
+        queries.refresh_warehouse(spark, str(source), str(target))
+    assert not (target / "raw").exists()
+    assert open_sources(spark, str(source), default_funnel=True)["funnel_steps"].count() == 7

@@ -14,13 +14,15 @@ from tillwise.learning import queries as learning
 from tillwise.models import queries as models
 from tillwise.plans import queries as plans
 from tillwise.plans.export_load import LoadRejected, load_exports
-from tillwise.plans.gated_build import BUILT, gated_build
-from tillwise.plans.refresh import ChecksFailed, Refresh, open_sources
+from tillwise.plans.outcomes import ChecksFailed
+from tillwise.plans.publishing import publish
+from tillwise.plans.refresh import Refresh, open_sources
 from tillwise.quality import queries as quality
 from tillwise.reports import queries as reports
 from tillwise.session import build_session
 from tillwise.shop import Warehouse
 from tillwise.sources.database import Database
+from tillwise.sources.parquet import MissingTable
 from tillwise.streaming import queries as streaming
 
 log = logging.getLogger(__name__)
@@ -50,8 +52,10 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _start_refresh(spark: SparkSession, options: Namespace) -> Refresh:
-    sources = open_sources(spark, options.source or Database.from_environment(), options.funnel_steps)
-    return Refresh(sources, Warehouse(spark, options.warehouse, options.partition_by_month), options.resume)
+    source = options.source or Database.from_environment()
+    sources = open_sources(spark, source, options.funnel_steps, options.default_funnel)
+    warehouse = Warehouse(spark, options.warehouse, options.partition_by_month)
+    return Refresh(sources, warehouse, options.resume, options.catalog_database)
 
 
 def _snapshot(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -60,17 +64,7 @@ def _snapshot(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     refresh = _start_refresh(spark, options)
-    if options.gated:
-        refresh.snapshot()
-        refresh.store_lookup()
-        result = gated_build(refresh.warehouse, refresh.warehouse)
-        if options.strict and (held := [row.relation for row in result.collect() if row.status != BUILT]):
-            raise ChecksFailed(f"Failed or skipped: {', '.join(held)}")
-    else:
-        result = refresh.run(options.strict)
-    if options.catalog_database:
-        refresh.warehouse.register(options.catalog_database)
-    return result
+    return refresh.run_gated(options.strict) if options.gated else refresh.run(options.strict)
 
 
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -79,7 +73,7 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    Warehouse(spark, options.warehouse).publish()
+    publish(Warehouse(spark, options.warehouse))
     return spark.sql(options.statement)
 
 
@@ -106,18 +100,21 @@ def _parser() -> ArgumentParser:
     load = commands.add_parser("load", parents=[output], help="load a CSV export into typed tables")
     load.add_argument("csv_folder")
     load.add_argument("target")
-    load.add_argument("--strict", action="store_true", help="store no table if any record is rejected")
+    load.add_argument("--strict", action="store_true", help="store no table if a record, file or table is amiss")
     load.set_defaults(job=_load)
 
     snapshot = commands.add_parser("snapshot", parents=[copying], help="copy the source tables into the warehouse")
-    snapshot.set_defaults(job=_snapshot, funnel_steps=None, partition_by_month=False)
+    snapshot.set_defaults(
+        job=_snapshot, funnel_steps=None, default_funnel=False, partition_by_month=False, catalog_database=None
+    )
 
     refresh = commands.add_parser("refresh", parents=[copying], help="snapshot, build and test the warehouse")
     _add_setting(refresh, "--funnel-steps", "TILLWISE_FUNNEL_STEPS", "the funnel lookup as a CSV file")
+    refresh.add_argument("--default-funnel", action="store_true", help="use the lookup of a conventional shop")
     refresh.add_argument("--strict", action="store_true", help="fail if a check fails")
     refresh.add_argument("--gated", action="store_true", help="skip marts whose inputs fail their tests")
     refresh.add_argument("--partition-by-month", action="store_true", help="partition the facts by month")
-    refresh.add_argument("--catalog-database", help="also enter the marts in this database of the catalog")
+    refresh.add_argument("--catalog-database", help="also enter all tables and views in this database of the catalog")
     refresh.set_defaults(job=_refresh)
 
     run = commands.add_parser("run", parents=[output], help="run a report, check, model or job by name")
@@ -164,7 +161,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillwise").setLevel(logging.INFO)
     try:
         result = options.job(SparkSession.getActiveSession() or build_session(), options)
-    except (ChecksFailed, LoadRejected) as failure:
+    except (ChecksFailed, LoadRejected, MissingTable) as failure:
         log.error("%s", failure)
         return 1
     if options.output:

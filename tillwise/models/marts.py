@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import or_zero
+from tillwise.functions.text import normalize
 from tillwise.models.rollups import session_pages
 from tillwise.models.staging import SESSION_TAGS
 from tillwise.operators.hot_keys import left_join_children
@@ -22,7 +23,9 @@ def dim_products(products: DataFrame) -> DataFrame:
 
 def fct_sessions(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> DataFrame:
     """Every session with its landing and exit page and its order. Two orders give two rows."""
-    return assemble_session_fact(sessions, session_pages(pageviews), orders)
+    # Only two URLs per session are kept, so only those are cleaned, and the pageviews may be raw.
+    pages = session_pages(pageviews).withColumns({page: normalize(page) for page in ("landing_page", "exit_page")})
+    return assemble_session_fact(sessions, pages, orders)
 
 
 def assemble_session_fact(sessions: DataFrame, pages: DataFrame, orders: DataFrame) -> DataFrame:

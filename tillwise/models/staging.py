@@ -44,3 +44,8 @@ def stage_order_items(raw: DataFrame) -> DataFrame:
 def stage_refunds(raw: DataFrame) -> DataFrame:
     """Refunds need no cleaning."""
     return _stage(raw, schemas.REFUNDS)
+
+
+def stage_spend(raw: DataFrame) -> DataFrame:
+    """Tags are normalized as those of sessions are, so that channels match."""
+    return _stage(raw, schemas.MARKETING_SPEND, **{tag: normalize(tag) for tag in ("utm_source", "utm_campaign")})

@@ -1,7 +1,7 @@
 """Loading a CSV export into six typed tables under the rules that the source database enforces.
 
-A table's files are `<table>.csv`, `<table>_<number>.csv` or whatever lies in a folder `<table>`, and may
-be compressed. The target can serve as the source folder of a refresh.
+A table's files are those named after it, such as `products.csv` or `products_2024-02.csv.gz`, and all others at
+any depth under a folder named after it. The target can serve as the source folder of a refresh.
 """
 
 from __future__ import annotations
@@ -11,29 +11,32 @@ import re
 from collections.abc import Mapping
 from functools import reduce
 from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.schemas import ORDERS, SOURCE_TABLES, Table
 from tillwise.session import side_by_side
-from tillwise.sources.csv_files import read_records
+from tillwise.sources import files
+from tillwise.sources.csv_files import list_files, read_records
+from tillwise.sources.literals import literal_table
 from tillwise.sources.parquet import audit_row_counts, materialize_table, snapshot_tables
 from tillwise.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-REJECTED_RECORDS = "rejected_records"
+REJECTED_RECORDS, DELIVERED_FILES = "rejected_records", "delivered_files"
 
 # Why a record is rejected. It gets the first reason that applies.
 MALFORMED, MISSING_VALUE, DUPLICATE_KEY, ORPHAN = REASONS = ("malformed", "missing_value", "duplicate_key", "orphan")
 
-# Other names under which a table's files may be delivered.
-FILE_ALIASES = {ORDERS.name: ("orders",)}
+# The names under which a table's files may be delivered.
+FILE_NAMES = {**{name: name for name in SOURCE_TABLES}, "orders": ORDERS.name}
 
 
 class LoadRejected(ValueError):
-    """The folder holds no export, or a strict load met records that it had to reject."""
+    """The folder holds no export, or a strict load met records, files or gaps that it had to reject."""
 
 
 def load_exports(spark: SparkSession, csv_folder: str, target: str, strict: bool = False) -> DataFrame:
@@ -41,13 +44,20 @@ def load_exports(spark: SparkSession, csv_folder: str, target: str, strict: bool
 
     Of records with one primary key, the first is kept. A record whose parent was not loaded is an orphan,
     so rejections cascade. Rejected records are stored with their place and reason in `rejected_records`.
-    A strict load with any rejection stores only those, and leaves all six tables as they were so that
-    they stay consistent with each other.
+    `delivered_files` lists every file with its table, which is null if it belongs to none. A table without a
+    file becomes empty. A strict load fails on a rejection, on such a file and on such a table. It then stores
+    only those two reports, and leaves all six tables as they were so that they stay consistent with each other.
     """
-    _check_file_names(spark, csv_folder)
-    parsed = side_by_side(
-        spark, lambda table: read_records(spark, csv_folder, table, _file_pattern(table)), SOURCE_TABLES.values()
-    )
+    tables_of_files = _assign_files(spark, csv_folder)
+    delivered = literal_table(spark, tables_of_files.items(), "file_name string, table_name string")
+    materialize_table(delivered.coalesce(1), target, DELIVERED_FILES)
+    _check_delivery(tables_of_files, strict)
+
+    def read(table: Table) -> DataFrame:
+        own = [file for file, name in tables_of_files.items() if name == table.name]
+        return read_records(spark, csv_folder, table, own)
+
+    parsed = side_by_side(spark, read, SOURCE_TABLES.values())
     sound: dict[str, DataFrame] = {}
     unsound: list[DataFrame] = []
     for table, records in zip(SOURCE_TABLES.values(), parsed):
@@ -74,25 +84,30 @@ def load_exports(spark: SparkSession, csv_folder: str, target: str, strict: bool
     )
 
 
-def _check_file_names(spark: SparkSession, csv_folder: str) -> None:
-    """Refuse a folder without any table's file, which would otherwise replace all six tables with nothing."""
-    belongs = re.compile("|".join(map(_file_pattern, SOURCE_TABLES.values())))
-    found = spark.read.text(csv_folder, recursiveFileLookup=True).inputFiles()
-    strays = [file for file in found if not belongs.search(file)]
-    if len(strays) == len(found):
-        raise LoadRejected(f"No file in {csv_folder} is named after one of: {', '.join(SOURCE_TABLES)}")
-    if strays:
-        log.warning("Ignoring %d files that belong to no table, such as %s", len(strays), strays[0])
+def _assign_files(spark: SparkSession, csv_folder: str) -> dict[str, str | None]:
+    """Each file's table. A CSV file's own name counts first, then those of its folders from the nearest."""
+    named = re.compile(rf"({'|'.join(FILE_NAMES)})(?![a-z])")
+    root = files.qualified(spark, csv_folder)
 
+    def table_of(address: str) -> str | None:
+        *folders, name = unquote(address).removeprefix(f"{root}/").lower().split("/")
+        matches = map(named.match, [name if ".csv" in name else "", *reversed(folders)])
+        return next((FILE_NAMES[match[1]] for match in matches if match), None)
 
-def _file_pattern(table: Table) -> str:
-    """Matches the paths of a table's files. A file's own name counts before that of its folder."""
+    assigned = {address: table_of(address) for address in list_files(spark, csv_folder)}
+    if not any(assigned.values()):
+        raise LoadRejected(f"No file in {csv_folder} is named after one of: {', '.join(SOURCE_TABLES)}")
+    return assigned
 
-    def names(*tables: str) -> str:
-        return "|".join(name for known in tables for name in (known, *FILE_ALIASES.get(known, ())))
 
-    ending = r"([_-][0-9]+)?\.csv(\.\w+)?$"
-    return rf"/({names(table.name)})({ending}|/(?!({names(*SOURCE_TABLES)}){ending})[^/]+$)"
+def _check_delivery(tables_of_files: Mapping[str, str | None], strict: bool) -> None:
+    faults = [f"No file came for {name}." for name in SOURCE_TABLES if name not in tables_of_files.values()]
+    if strays := [file for file, name in tables_of_files.items() if not name]:
+        faults.append(f"{len(strays)} files belong to no table, such as {strays[0]}; see {DELIVERED_FILES}.")
+    if faults and strict:
+        raise LoadRejected(" ".join(faults))
+    for fault in faults:
+        log.warning(fault)
 
 
 def _rejections(records: DataFrame, table: Table, loaded: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,25 +6,27 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 
+from tillwise.plans.journal import Journal
+from tillwise.plans.outcomes import FAILED, SKIPPED, report_failures, store_outcomes
 from tillwise.quality.warehouse import quality_report
-from tillwise.session import side_by_side
-from tillwise.shop import MARTS, MODELS, STAGING, VIEWS, Shop, Warehouse
+from tillwise.shop import MARTS, MODELS, STAGING, Shop, Warehouse
 from tillwise.sources.literals import literal_table
-from tillwise.sources.parquet import materialize_table, materialize_view
+from tillwise.sources.parquet import materialize_table
 
-BUILT, FAILED, SKIPPED = "built", "failed", "skipped"
+BUILT = "built"
 
 
-def gated_build(shop: Shop, warehouse: Warehouse) -> DataFrame:
+def gated_build(shop: Shop, warehouse: Warehouse, journal: Journal, strict: bool = False) -> DataFrame:
     """Build the shop's relations into the warehouse and return (relation, status, violations).
 
     A staging relation with any violation has failed, and relations that need it are skipped: a skipped
     mart keeps its earlier version. The marts that were built are tested too, but nothing rests on them,
-    so their results change no status. Statuses and test results are stored under `audit`.
+    so their results change no status. Marts that the journal has as finished are not built again.
+
+    The statuses and the outcome of every check are stored under `audit`; a check that reads a skipped mart is
+    skipped. After that, any failed check fails a strict run.
     """
-    spark = warehouse.spark
-    staging_report = quality_report(shop, among=STAGING)
-    checks = staging_report.collect()
+    checks = quality_report(shop, among=STAGING).collect()
     violations: Counter[str] = Counter()
     for check in checks:
         violations[check.relation] += check.violations
@@ -34,15 +36,13 @@ def gated_build(shop: Shop, warehouse: Warehouse) -> DataFrame:
         if name not in status:
             status[name] = BUILT if all(status[needed] == BUILT for needed in model.inputs) else SKIPPED
 
-    for name in VIEWS:
-        if status[name] != SKIPPED:
-            materialize_view(shop[name], name)
     if cleared := [name for name in MARTS if status[name] == BUILT]:
-        side_by_side(spark, lambda name: warehouse.store_mart(name, shop.derive(name)), cleared)
+        journal.finish(cleared, lambda name: warehouse.store_mart(name, shop.derive(name)))
         checks += quality_report(warehouse, among=cleared).collect()
 
     outcome = [(name, status[name], violations[name] if name in STAGING else None) for name in MODELS]
-    report = literal_table(spark, checks, staging_report.schema)
-    statuses = literal_table(spark, outcome, "relation string, status string, violations long")
-    materialize_table(report.coalesce(1), warehouse.audit_folder, "quality_report")
-    return materialize_table(statuses.coalesce(1), warehouse.audit_folder, "build_status")
+    statuses = literal_table(warehouse.spark, outcome, "relation string, status string, violations long")
+    statuses = materialize_table(statuses.coalesce(1), warehouse.audit_folder, "build_status")
+    store_outcomes(warehouse, checks)
+    report_failures(checks, strict)
+    return statuses

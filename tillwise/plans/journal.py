@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import SparkSession
 
+from tillwise.session import side_by_side
 from tillwise.sources import files
 
+log = logging.getLogger(__name__)
+
 BEGAN, RESUMED = "began", "resumed"
 
 
@@ -26,6 +32,16 @@ class Journal:
         self.finished_in: dict[str, int] = {step: run for run, step in entries if run >= first_run}
         self.record(BEGAN if first_run == self.run else RESUMED)
 
+    def finish(self, steps: Iterable[str], store: Callable[[str], object]) -> None:
+        """Store and record, side by side, those of the steps that are not finished yet."""
+
+        def finish_one(step: str) -> None:
+            store(step)
+            self.record(step)
+            log.info("Run %d stored %s", self.run, step)
+
+        side_by_side(self._spark, finish_one, [step for step in steps if step not in self.finished_in])
+
     def record(self, step: str) -> None:
         files.mark(self._spark, f"{self._folder}/{self.run:08d}.{step}")
         self.finished_in[step] = self.run

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.batches import in_batches
 from tillwise.plans import order_changes
 from tillwise.plans.gated_build import gated_build
 from tillwise.plans.incremental_sessions import IncrementalSessionFact
+from tillwise.plans.journal import Journal
+from tillwise.plans.outcomes import QUALITY_REPORT
+from tillwise.plans.publishing import inventory
 from tillwise.plans.refresh import Refresh, open_sources
 from tillwise.shop import Warehouse
-from tillwise.sources.parquet import materialize_table
+from tillwise.sources.parquet import materialize_table, read_table
 from tillwise.sources.scratch import scratch_folder
 
 
@@ -39,7 +44,24 @@ def resume_warehouse_refresh(spark: SparkSession, folder: str, target: str | Non
 
 def gated_warehouse_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Build only the relations whose inputs pass their tests, and give each relation's status."""
-    return gated_build(open_sources(spark, folder), _warehouse(spark, target))
+    warehouse = _warehouse(spark, target)
+    return gated_build(open_sources(spark, folder), warehouse, Journal(spark, warehouse.journal_folder, resume=False))
+
+
+def gated_check_outcomes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Run the gated build, and give each of its 42 checks as passed, failed or skipped."""
+    warehouse = _warehouse(spark, target)
+    gated_warehouse_build(spark, folder, warehouse.folder)
+    return read_table(spark, warehouse.audit_folder, QUALITY_REPORT).drop("passed")
+
+
+def query_published_warehouse(
+    spark: SparkSession, folder: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Refresh and publish the warehouse, and list what a separate session finds under its twenty names."""
+    database = database or ("tillwise" if target else f"tillwise_{uuid.uuid4().hex}")
+    Refresh(open_sources(spark, folder), _warehouse(spark, target), database=database).run()
+    return inventory(spark.newSession(), database)
 
 
 def merge_order_changes(spark: SparkSession, folder: str, target: str | None = None, batches: int = 2) -> DataFrame:

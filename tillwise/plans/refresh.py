@@ -1,26 +1,27 @@
-"""The full refresh: snapshot the sources, build and publish the star schema, and test it."""
+"""The full refresh: snapshot the sources, build, publish and document the star schema, and test it."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import money_sum
+from tillwise.plans.gated_build import gated_build
 from tillwise.plans.journal import Journal
+from tillwise.plans.outcomes import report_failures, store_outcomes
+from tillwise.plans.publishing import publish, register
+from tillwise.quality.catalog import describe_columns
 from tillwise.quality.warehouse import quality_report
 from tillwise.schemas import FUNNEL_STEPS, SOURCE_TABLES, TABLES
 from tillwise.session import side_by_side
-from tillwise.shop import MARTS, Shop, Warehouse
+from tillwise.shop import MARTS, MODELS, Shop, Warehouse
 from tillwise.sources import files
 from tillwise.sources.database import Database, read_jdbc
-from tillwise.sources.lookups import default_funnel_steps, load_seed, read_source
-from tillwise.sources.parquet import audit_row_counts, materialize_table
-
-log = logging.getLogger(__name__)
+from tillwise.sources.lookups import default_funnel_steps, load_seed
+from tillwise.sources.parquet import MissingTable, audit_row_counts, materialize_table, read_table
 
 # The amount by which each fact can be reconciled with the shop's books.
 CONTROL_AMOUNTS = {
@@ -31,23 +32,24 @@ CONTROL_AMOUNTS = {
 }
 
 
-class ChecksFailed(RuntimeError):
-    """A strict run found violations. The warehouse and its quality report are stored all the same."""
-
-
-def open_sources(spark: SparkSession, source: str | Database, funnel_steps_csv: str | None = None) -> Shop:
+def open_sources(
+    spark: SparkSession, source: str | Database, funnel_steps_csv: str | None = None, default_funnel: bool = False
+) -> Shop:
     """The operational tables, from a folder of Parquet tables or a database.
 
-    The funnel lookup is the given CSV file, or else the folder's own table, or else the default one.
+    The funnel lookup is the given CSV file, or the default one if that is asked for, or the folder's own table.
+    Without any of these, reading it is an error: another shop's URLs would give a wrong funnel.
     """
 
     def read(name: str) -> DataFrame:
         is_lookup = name == FUNNEL_STEPS.name
-        if is_lookup and funnel_steps_csv:
-            return load_seed(spark, funnel_steps_csv)
-        if isinstance(source, Database):
-            return default_funnel_steps(spark) if is_lookup else read_jdbc(spark, source, TABLES[name])
-        return read_source(spark, source, name)
+        if is_lookup and (funnel_steps_csv or default_funnel):
+            return load_seed(spark, funnel_steps_csv) if funnel_steps_csv else default_funnel_steps(spark)
+        if not isinstance(source, Database):
+            return read_table(spark, source, name)
+        if is_lookup:
+            raise MissingTable(f"A database brings no {name}; give them as a CSV file.")
+        return read_jdbc(spark, source, TABLES[name])
 
     return Shop(read, None if isinstance(source, Database) else source)
 
@@ -55,47 +57,52 @@ def open_sources(spark: SparkSession, source: str | Database, funnel_steps_csv:
 class Refresh:
     """One run of a refresh. With `resume`, it takes over what the runs since the last fresh start finished."""
 
-    def __init__(self, sources: Shop, warehouse: Warehouse, resume: bool = False):
-        if sources.source_folder and files.is_same_place(warehouse.spark, sources.source_folder, warehouse.raw_folder):
-            raise ValueError("The source is the warehouse's own raw area, which the snapshot would overwrite.")
+    def __init__(self, sources: Shop, warehouse: Warehouse, resume: bool = False, database: str | None = None):
+        spark, source = warehouse.spark, sources.source_folder
+        if source and files.qualified(spark, source) == files.qualified(spark, warehouse.raw_folder):
+            raise ValueError("The source is the warehouse's own raw area, which the snapshot would replace.")
         self.sources = sources
         self.warehouse = warehouse
-        self.journal = Journal(warehouse.spark, f"{warehouse.audit_folder}/journal", resume)
+        self.database = database
+        self.journal = Journal(spark, warehouse.journal_folder, resume)
 
     def run(self, strict: bool = False) -> DataFrame:
         """Do all remaining steps and return the `summary`. Failed checks stop only a strict run."""
-        self.snapshot()
-        self.store_lookup()
+        self._copy_sources_and_lookup()
         self.build_marts()
-        self.warehouse.publish()
-        self.check(strict)
+        side_by_side(self.warehouse.spark, lambda step: step(), [self.publish, lambda: self.check(strict)])
         return self.summary()
 
+    def run_gated(self, strict: bool = False) -> DataFrame:
+        """Do all remaining steps, but build the marts by `gated_build`, and return its statuses."""
+        self._copy_sources_and_lookup()
+        try:
+            return gated_build(self.warehouse, self.warehouse, self.journal, strict)
+        finally:
+            self.publish()
+
     def snapshot(self) -> DataFrame:
         """Replace the six raw tables with exact copies of their sources, and count the copies' rows."""
-        self._finish(SOURCE_TABLES, self._copy)
+        self.journal.finish(SOURCE_TABLES, self._copy)
         return audit_row_counts({name: self.warehouse[name] for name in SOURCE_TABLES})
 
-    def store_lookup(self) -> None:
-        self._finish([FUNNEL_STEPS.name], self._copy)
-
     def build_marts(self, names: Iterable[str] = MARTS) -> None:
         """Replace marts, reading nothing but the snapshots."""
-        self._finish(names, lambda name: self.warehouse.store_mart(name, self.warehouse.derive(name)))
+        self.journal.finish(names, lambda name: self.warehouse.store_mart(name, self.warehouse.derive(name)))
+
+    def publish(self) -> None:
+        """Name the relations, in the catalog too if there is a `database`, and store their columns' documentation."""
+        published = publish(self.warehouse)
+        if self.database:
+            register(self.warehouse, self.database)
+        documentation = describe_columns({name: published[name] for name in MODELS if name in published})
+        materialize_table(documentation.coalesce(1), self.warehouse.audit_folder, "catalog")
 
     def check(self, strict: bool = False) -> DataFrame:
         """Test the warehouse and store the report under `audit`."""
-        report = quality_report(self.warehouse).repartition(1)
-        report = materialize_table(report, self.warehouse.audit_folder, "quality_report")
-        failures = [
-            f"{check.relation} {check.check_name} {check.column_name}".strip() + f" ({check.violations})"
-            for check in sorted(report.where(~F.col("passed")).collect())
-        ]
-        if failures:
-            message = f"{len(failures)} checks failed: {', '.join(failures)}"
-            if strict:
-                raise ChecksFailed(message)
-            log.warning(message)
+        checks = quality_report(self.warehouse).collect()
+        report = store_outcomes(self.warehouse, checks)
+        report_failures(checks, strict)
         return report
 
     def summary(self) -> DataFrame:
@@ -114,10 +121,8 @@ class Refresh:
     def _copy(self, name: str) -> None:
         self.warehouse.store_raw(name, self.sources[name])
 
-    def _finish(self, steps: Iterable[str], store: Callable[[str], object]) -> None:
-        def finish(step: str) -> None:
-            store(step)
-            self.journal.record(step)
-            log.info("Run %d stored %s", self.journal.run, step)
-
-        side_by_side(self.warehouse.spark, finish, [step for step in steps if step not in self.journal.finished_in])
+    def _copy_sources_and_lookup(self) -> None:
+        steps = [step for step in (*SOURCE_TABLES, FUNNEL_STEPS.name) if step not in self.journal.finished_in]
+        # Opening all sources first lets a missing one stop the run before anything is replaced.
+        side_by_side(self.warehouse.spark, lambda name: self.sources[name], steps)
+        self.journal.finish(steps, self._copy)

@@ -1,39 +1,45 @@
-"""The warehouse's documentation as a table: what each column is built from and what it holds."""
+"""The warehouse's documentation as a table: what each column means, is built from and holds."""
 
 from __future__ import annotations
 
 import inspect
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.quality.descriptions import description_of
 from tillwise.quality.warehouse import FOREIGN_KEYS, PRIMARY_KEYS
-from tillwise.shop import MARTS, MODELS, Shop
+from tillwise.shop import MODELS, MONTH_PARTITION, Shop
 from tillwise.sources.literals import literal_table
 
 DECLARED = """
     relation string, about string, built_from string,
-    column_name string, data_type string, is_key boolean, points_to string
+    column_name string, data_type string, description string, is_key boolean, points_to string
 """
 
 
-def warehouse_catalog(shop: Shop, relations: Iterable[str] = MARTS) -> DataFrame:
-    """One row per column with its type, role as a key, nulls, range and estimated number of values.
-
-    Each relation is read once, and nothing but one summary row per task is shuffled.
-    """
+def describe_columns(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of the given models with its type, description and role as a key. No row is read."""
     parents = {(key.relation, key.column_name): key.parent for key in FOREIGN_KEYS}
-    declared, profiles = [], []
-    for relation in relations:
+    declared = []
+    for relation, rows in relations.items():
         origin = relation, inspect.getdoc(MODELS[relation].build), ", ".join(MODELS[relation].inputs)
-        for column, data_type in shop[relation].dtypes:
+        for column, data_type in rows.drop(MONTH_PARTITION).dtypes:
             role = column == PRIMARY_KEYS.get(relation), parents.get((relation, column))
-            declared.append((*origin, column, data_type, *role))
-        profiles.append(profile_columns(shop[relation]).withColumn("relation", F.lit(relation)))
-    profiled = reduce(DataFrame.unionByName, profiles)
-    return literal_table(profiled.sparkSession, declared, DECLARED).join(profiled, ["relation", "column_name"])
+            declared.append((*origin, column, data_type, description_of(relation, column), *role))
+    return literal_table(next(iter(relations.values())).sparkSession, declared, DECLARED)
+
+
+def warehouse_catalog(shop: Shop, relations: Iterable[str] = MODELS) -> DataFrame:
+    """The rows of `describe_columns`, each with its column's nulls, range and estimated number of values.
+
+    Each relation is read once, and its profile adds one summary row per task to what is shuffled.
+    """
+    models = {relation: shop[relation] for relation in relations}
+    profiles = (profile_columns(rows).withColumn("relation", F.lit(relation)) for relation, rows in models.items())
+    return describe_columns(models).join(reduce(DataFrame.unionByName, profiles), ["relation", "column_name"])
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def audit_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Every mart column with its type, keys and a profile of its values."""
+    """Every column of the views and marts with its type, meaning, keys and a profile of its values."""
     return catalog.warehouse_catalog(open_shop(spark, folder))
 
 
@@ -61,7 +61,10 @@ def check_refund_within_price(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_session_has_landing_page(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the session fact without a landing page."""
-    return rules.check_session_has_landing_page(open_shop(spark, folder)["fct_sessions"])
+    shop = open_shop(spark, folder)
+    if shop.stores_marts:
+        return rules.check_session_has_landing_page(shop["fct_sessions"])
+    return rules.sessions_without_views(shop["stg_sessions"], shop["stg_pageviews"], shop["stg_orders"])
 
 
 def audit_order_consistency(spark: SparkSession, folder: str) -> DataFrame:

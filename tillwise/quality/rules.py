@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import CENT, TOTAL, money_sum, or_zero
+from tillwise.operators.hot_keys import left_join_children
 
 
 def check_order_totals(orders: DataFrame, items: DataFrame, tolerance: Decimal = CENT) -> DataFrame:
@@ -51,6 +53,47 @@ def check_session_has_landing_page(fct_sessions: DataFrame) -> DataFrame:
     return fct_sessions.where(F.col("landing_page").isNull()).select("website_session_id", "session_started_at")
 
 
+def sessions_without_views(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows of `check_session_has_landing_page` without building the fact. No URL is read."""
+    key = "website_session_id"
+    unseen = sessions.select(key, "created_at").join(pageviews.select(key).distinct(), key, "left_anti")
+    return left_join_children(unseen, orders.select(key), key).toDF(key, "session_started_at")
+
+
+def count_order_faults(orders: DataFrame, items: DataFrame, tolerance: Decimal = CENT) -> DataFrame:
+    """One row with the violations of the three rules on orders and their items, from one reading of each."""
+    lines = items.groupBy("order_id", F.when(F.col("is_primary_item"), F.col("product_id")).alias("product")).agg(
+        F.sum("price_usd").alias("price"), F.count_if("is_primary_item").alias("primary")
+    )
+    # An order's list has at most one entry per product of the catalogue.
+    contents = lines.groupBy("order_id").agg(
+        money_sum("price").alias("items_total"),
+        F.sum("primary").alias("primary_items"),
+        F.collect_list(F.when(F.col("primary") > 0, F.struct("product", "primary"))).alias("flagged"),
+    )
+    other_products = F.filter("flagged", lambda line: line["product"] != F.col("primary_product_id"))
+    disagreeing = F.aggregate(other_products, F.lit(0).cast("long"), lambda so_far, line: so_far + line["primary"])
+    return contents.join(orders, "order_id", "left").agg(
+        F.count_if(F.abs(F.col("price_usd") - F.col("items_total")) > tolerance).alias("order_total"),
+        or_zero(F.sum(disagreeing)).alias("primary_product"),
+        F.count_distinct(F.when(F.col("primary_items") > 1, F.struct("order_id"))).alias("one_primary_item"),
+    )
+
+
+def count_session_fact_faults(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row with the violations that the session fact would have, from the session ids of its three inputs."""
+    key = F.col("website_session_id")
+    inputs = {"sessions": sessions, "views": pageviews, "orders": orders}
+    ids = reduce(DataFrame.union, (rows.select(key, F.lit(name).alias("input")) for name, rows in inputs.items()))
+    counts = ids.groupBy(key).agg(*[F.count_if(F.col("input") == name).alias(name) for name in inputs])
+    fact_rows = F.col("sessions") * F.greatest(F.when(key.isNotNull(), F.col("orders")), F.lit(1))
+    return counts.agg(
+        or_zero(F.sum(F.when(key.isNull(), fact_rows))).alias("not_null"),
+        F.count_if(key.isNotNull() & (fact_rows > 1)).alias("unique"),
+        or_zero(F.sum(F.when(key.isNull() | (F.col("views") == 0), fact_rows))).alias("landing_page"),
+    )
+
+
 def audit_order_consistency(
     orders: DataFrame, items: DataFrame, refunds: DataFrame, tolerance: Decimal = CENT
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.quality import rules
 from tillwise.quality.keys import (
     PRIMARY_KEY,
+    Constrained,
     check_relationship,
     check_unique,
     count_faults,
@@ -19,6 +20,15 @@ from tillwise.quality.keys import (
     primary_key,
 )
 from tillwise.shop import MODELS, STAGING, Shop
+from tillwise.sources.literals import literal_table
+
+
+class Check(NamedTuple):
+    """How a check is named in the report. A business rule has no column."""
+
+    relation: str
+    check_name: str
+    column_name: str = ""
 
 
 class Rule(NamedTuple):
@@ -28,6 +38,10 @@ class Rule(NamedTuple):
     violations: Callable[..., DataFrame]
     inputs: tuple[str, ...]
 
+    @property
+    def check(self) -> Check:
+        return Check(self.inputs[0], self.name)
+
 
 PRIMARY_KEYS = {
     "stg_sessions": "website_session_id",
@@ -55,47 +69,93 @@ FOREIGN_KEYS = (
     foreign_key("fct_refunds", "order_item_id", "fct_order_items"),
 )
 
-RULES = (
+ORDER_RULES = (
     Rule("order_total", rules.check_order_totals, ("fct_orders", "fct_order_items")),
     Rule("primary_product", rules.check_primary_product, ("fct_orders", "fct_order_items")),
     Rule("one_primary_item", rules.check_one_primary_item, ("fct_order_items",)),
-    Rule("refund_within_price", rules.check_refund_within_price, ("fct_refunds", "fct_order_items")),
-    Rule("landing_page", rules.check_session_has_landing_page, ("fct_sessions",)),
 )
+REFUND_RULE = Rule("refund_within_price", rules.check_refund_within_price, ("fct_refunds", "fct_order_items"))
+LANDING_RULE = Rule("landing_page", rules.check_session_has_landing_page, ("fct_sessions",))
+RULES = (*ORDER_RULES, REFUND_RULE, LANDING_RULE)
+
+KEYS = (*(primary_key(relation, column) for relation, column in PRIMARY_KEYS.items()), *FOREIGN_KEYS)
+SESSION_FACT_KEY = primary_key("fct_sessions", PRIMARY_KEYS["fct_sessions"])
+
+# The staging relation whose keys and amounts a mart passes on. Where the mart is not stored, that is tested instead.
+STAND_INS = {
+    "dim_products": "stg_products",
+    "fct_sessions": "stg_sessions",
+    "fct_orders": "stg_orders",
+    "fct_order_items": "stg_order_items",
+    "fct_refunds": "stg_refunds",
+}
+
+# The figure of `count_faults` that each key test reports.
+FAULTS = {"not_null": "nulls", "unique": "repeated_values", "relationships": "orphans"}
+
+
+def _checks_of(key: Constrained) -> list[Check]:
+    # The marts pass their foreign keys on unchanged, so those are tested for nulls in staging only.
+    names = ["not_null"] if key.kind == PRIMARY_KEY or key.relation in STAGING else []
+    names.append("unique" if key.kind == PRIMARY_KEY else "relationships")
+    return [Check(key.relation, name, key.column_name) for name in names]
+
+
+CHECKS = (*(check for key in KEYS for check in _checks_of(key)), *(rule.check for rule in RULES))
 
 
 def quality_report(
     shop: Shop, among: Collection[str] = tuple(MODELS), business_rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """One row per check with its number of violations, for the checks that need only relations `among` these."""
-    keys = [primary_key(relation, column) for relation, column in PRIMARY_KEYS.items()] + list(FOREIGN_KEYS)
-    keys = [key for key in keys if key.relation in among and key.parent in among]
-    is_primary = F.col("kind") == PRIMARY_KEY
-    violations_by_test = {
-        # The marts pass their foreign keys on unchanged, so those are tested for nulls in staging only.
-        "not_null": F.when(is_primary | F.col("relation").isin(*STAGING), F.col("nulls")),
-        "unique": F.when(is_primary, F.col("repeated_values")),
-        "relationships": F.when(~is_primary, F.col("orphans")),
-    }
-    key_tests = (
-        count_faults({key.relation: shop[key.relation] for key in keys}, keys)
-        .withColumns(violations_by_test)
-        .unpivot(["relation", "column_name"], list(violations_by_test), "check_name", "violations")
-        .dropna()
-    )
-    rule_tests = (
-        rule.violations(*[shop[name] for name in rule.inputs]).select(
-            F.lit(rule.inputs[0]).alias("relation"),
-            F.lit("").alias("column_name"),
-            F.lit(rule.name).alias("check_name"),
-            F.count("*").alias("violations"),
-        )
-        for rule in business_rules
-        if all(name in among for name in rule.inputs)
-    )
-    return reduce(DataFrame.unionByName, rule_tests, key_tests).select(
-        "relation", "check_name", "column_name", "violations", (F.col("violations") == 0).alias("passed")
+    keys = [key for key in KEYS if key.relation in among and key.parent in among]
+    due = [rule for rule in business_rules if all(name in among for name in rule.inputs)]
+    counts = reduce(DataFrame.unionByName, _count_violations(shop, keys, due))
+    return counts.withColumn("passed", F.col("violations") == 0)
+
+
+def _count_violations(shop: Shop, keys: list[Constrained], due: list[Rule]) -> Iterator[DataFrame]:
+    """The report in parts. Checks that read the same tables share a part, and no mart is derived for the usual ones."""
+    stand_ins = {} if shop.stores_marts else STAND_INS
+
+    def inputs_of(rule: Rule) -> list[DataFrame]:
+        has_stand_ins = rule in (*ORDER_RULES, REFUND_RULE)
+        return [shop[stand_ins.get(name, name) if has_stand_ins else name] for name in rule.inputs]
+
+    if stand_ins and SESSION_FACT_KEY in keys:
+        faults = rules.count_session_fact_faults(*[shop[name] for name in MODELS["fct_sessions"].inputs])
+        yield _as_checks(faults, [*_checks_of(SESSION_FACT_KEY), *(rule.check for rule in due if rule == LANDING_RULE)])
+        keys, due = [key for key in keys if key != SESSION_FACT_KEY], [rule for rule in due if rule != LANDING_RULE]
+    if set(ORDER_RULES) <= set(due):
+        yield _as_checks(rules.count_order_faults(*inputs_of(ORDER_RULES[0])), [rule.check for rule in ORDER_RULES])
+        due = [rule for rule in due if rule not in ORDER_RULES]
+    for rule in due:
+        yield _as_checks(rule.violations(*inputs_of(rule)).agg(F.count("*").alias(rule.name)), [rule.check])
+    if keys:
+        yield _test_keys(shop, keys, stand_ins)
+
+
+def _as_checks(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """A row for each check, from one row that has a column named after each."""
+    rows = [F.struct(*map(F.lit, check), F.col(check.check_name).alias("violations")) for check in checks]
+    return counts.select(F.inline(F.array(*rows))).toDF(*Check._fields, "violations")
+
+
+def _test_keys(shop: Shop, keys: Sequence[Constrained], stand_ins: Mapping[str, str]) -> DataFrame:
+    def tested(key: Constrained) -> Constrained:
+        relation, parent = (stand_ins.get(name, name) for name in (key.relation, key.parent))
+        return key._replace(relation=relation, parent=parent)
+
+    columns = list(dict.fromkeys(map(tested, keys)))
+    faults = count_faults({column.relation: shop[column.relation] for column in columns}, columns)
+    checks = literal_table(
+        faults.sparkSession,
+        [(*check, tested(key).relation) for key in keys for check in _checks_of(key)],
+        "relation string, check_name string, column_name string, tested string",
     )
+    violations = F.coalesce(*[F.when(F.col("check_name") == name, F.col(fault)) for name, fault in FAULTS.items()])
+    found = checks.join(faults.withColumnRenamed("relation", "tested"), ["tested", "column_name"])
+    return found.select(*Check._fields, violations.alias("violations"))
 
 
 def repeated_keys(shop: Shop) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -126,7 +127,13 @@ EXPORT_LINES = Table(
     {"line_id": ID, "table_name": TEXT, "file_name": TEXT, "line_number": ID, "line_text": TEXT},
 )
 
+MARKETING_SPEND = Table(
+    "marketing_spend",
+    {"spend_id": ID, "spend_date": DateType(), "utm_source": TEXT, "utm_campaign": TEXT, "amount_usd": MONEY},
+    optional=("utm_campaign",),
+)
+
 # The six tables of the operational database, parents before their children.
 SOURCE_TABLES = {table.name: table for table in (SESSIONS, PAGEVIEWS, PRODUCTS, ORDERS, ORDER_ITEMS, REFUNDS)}
 
-TABLES = SOURCE_TABLES | {table.name: table for table in (FUNNEL_STEPS, ORDER_CHANGES, EXPORT_LINES)}
+TABLES = SOURCE_TABLES | {table.name: table for table in (FUNNEL_STEPS, ORDER_CHANGES, EXPORT_LINES, MARKETING_SPEND)}

@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.times import month_of
 from tillwise.models import marts, rollups, sequences, staging
-from tillwise.schemas import FUNNEL_STEPS
+from tillwise.models.view_sql import SEQUENCE_KEYS
+from tillwise.operators.hot_keys import find_hot_keys
 from tillwise.sources import files
-from tillwise.sources.lookups import read_source
-from tillwise.sources.parquet import materialize_table, materialize_view, read_table, table_path
+from tillwise.sources.parquet import find_table, materialize_table, read_note, read_table
 
 
 class Model(NamedTuple):
-    """A relation's function and the names of the relations it is called with."""
+    """A relation's function and the names of the relations it is called with.
+
+    For the staging relations in `cleans_itself`, it is given their source tables.
+    """
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    cleans_itself: tuple[str, ...] = ()
 
 
 STAGING = {
@@ -37,7 +41,7 @@ SEQUENCES = {
 }
 MARTS = {
     "dim_products": Model(marts.dim_products, ("stg_products",)),
-    "fct_sessions": Model(marts.fct_sessions, ("stg_sessions", "stg_pageviews", "stg_orders")),
+    "fct_sessions": Model(marts.fct_sessions, ("stg_sessions", "stg_pageviews", "stg_orders"), ("stg_pageviews",)),
     "fct_orders": Model(marts.fct_orders, ("stg_orders", "stg_sessions", "stg_products")),
     "fct_order_items": Model(marts.fct_order_items, ("stg_order_items",)),
     "fct_refunds": Model(marts.fct_refunds, ("stg_refunds",)),
@@ -58,6 +62,8 @@ MONTH_PARTITION = "event_month"
 class Shop:
     """`shop[name]` is a source table or a model of it, as a DataFrame. Nothing is stored."""
 
+    stores_marts = False
+
     def __init__(self, read: Callable[[str], DataFrame], source_folder: str | None = None):
         self.source_folder = source_folder
         self._read = read
@@ -73,7 +79,12 @@ class Shop:
 
     def derive(self, name: str) -> DataFrame:
         """A model worked out from its inputs, even where a stored version exists."""
-        return MODELS[name].build(*[self[needed] for needed in MODELS[name].inputs])
+        build, inputs, cleans_itself = MODELS[name]
+        return build(*[self[STAGING[needed].inputs[0] if needed in cleans_itself else needed] for needed in inputs])
+
+    def spend(self) -> DataFrame:
+        """The cleaned `marketing_spend`, which comes from the advertising platforms and not from the shop."""
+        return staging.stage_spend(self["marketing_spend"])
 
     def session_outcomes(self) -> DataFrame:
         """Every session once, with its orders summed up."""
@@ -91,14 +102,17 @@ class Shop:
 class Warehouse(Shop):
     """A stored shop: source snapshots under `raw`, marts under `marts`, test results under `audit`."""
 
+    stores_marts = True
+
     def __init__(self, spark: SparkSession, folder: str, partition_by_month: bool = False):
         self.spark = spark
         self.folder = folder
         self.raw_folder = f"{folder}/raw"
         self.marts_folder = f"{folder}/marts"
         self.audit_folder = f"{folder}/audit"
+        self.journal_folder = f"{folder}/audit/journal"
         self.partition_by_month = partition_by_month
-        super().__init__(partial(read_source, spark, self.raw_folder), self.raw_folder)
+        super().__init__(partial(read_table, spark, self.raw_folder), self.raw_folder)
 
     def _load(self, name: str) -> DataFrame:
         if name in MARTS:
@@ -114,12 +128,22 @@ class Warehouse(Shop):
     def conversions(self) -> DataFrame:
         return rollups.conversions_of_fact(self["fct_sessions"])
 
+    def location(self, name: str) -> str | None:
+        """Where the current version of a snapshot or mart lies."""
+        path = find_table(self.spark, self.marts_folder if name in MARTS else self.raw_folder, name)
+        return path and files.qualified(self.spark, path)
+
     def is_stored(self, name: str) -> bool:
-        return files.exists(self.spark, table_path(self.marts_folder if name in MARTS else self.raw_folder, name))
+        return name in self._relations.keys() - VIEWS.keys() or self.location(name) is not None
+
+    def hot_keys(self, name: str) -> list[int]:
+        """The keys of a snapshot that are too large to be put in sequence by one task."""
+        return read_note(self.spark, self.raw_folder, name) or []
 
     def store_raw(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a snapshot. Views that were opened over the earlier one are forgotten."""
-        self._relations[name] = materialize_table(rows, self.raw_folder, name)
+        """Replace a snapshot, and note its hot keys. Views that were opened over the earlier one are forgotten."""
+        note = (lambda stored: list(find_hot_keys(stored, SEQUENCE_KEYS[name]))) if name in SEQUENCE_KEYS else None
+        self._relations[name] = materialize_table(rows, self.raw_folder, name, note=note)
         for view in VIEWS:
             self._relations.pop(view, None)
         return self._relations[name]
@@ -130,33 +154,12 @@ class Warehouse(Shop):
         if partition_by:
             # Rebalancing gathers each month into full-sized files and splits the months that are too big.
             rows = rows.withColumn(MONTH_PARTITION, month_of(FACT_TIMES[name])).hint("rebalance", MONTH_PARTITION)
-        stored = materialize_table(rows, self.marts_folder, name, partition_by)
-        if partition_by and stored.isEmpty():
-            # Without partitions there would be no file for later readers to take the schema from.
-            stored = materialize_table(rows.limit(0), self.marts_folder, name)
-        self._relations[name] = stored
-        return stored
-
-    def publish(self) -> None:
-        """Make the funnel lookup, the views and the stored marts available to `spark.sql` under their names."""
-        for name in [*VIEWS, *filter(self.is_stored, [FUNNEL_STEPS.name, *MARTS])]:
-            materialize_view(self[name], name)
-
-    def register(self, database: str) -> None:
-        """Enter the stored marts in the catalog as external tables, for other sessions and tools to find."""
-        catalog = self.spark.catalog
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
-        for name in filter(self.is_stored, MARTS):
-            table = f"{database}.{name}"
-            if not catalog.tableExists(table):
-                catalog.createTable(table, table_path(self.marts_folder, name), "parquet")
-            if any(column.isPartition for column in catalog.listColumns(table)):
-                self.spark.sql("MSCK REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": table})
-            catalog.refreshTable(table)
+        self._relations[name] = materialize_table(rows, self.marts_folder, name, partition_by)
+        return self._relations[name]
 
 
 def open_shop(spark: SparkSession, folder: str) -> Shop:
     """The shop in a folder that holds either source tables or a built warehouse."""
     warehouse = Warehouse(spark, folder)
     is_warehouse = any(files.exists(spark, area) for area in (warehouse.marts_folder, warehouse.raw_folder))
-    return warehouse if is_warehouse else Shop(partial(read_source, spark, folder), folder)
+    return warehouse if is_warehouse else Shop(partial(read_table, spark, folder), folder)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,9 @@ from tillwise.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
+# A large file may arrive in headed pieces, in folders that name the file and the line of the piece's first record.
+PIECE = r"/file=([^/]+)/line=([0-9]+)/[^/]+$"
+
 
 class MalformedRecords(ValueError):
     """A strict read met records that break the CSV format or their columns' types."""
@@ -47,16 +51,23 @@ def read_csv(spark: SparkSession, path: str, table: Table, strict: bool = False)
     return CsvRead(records.where("is_well_formed").select(*table.columns), count)
 
 
-def read_records(spark: SparkSession, path: str, table: Table, file_pattern: str = "") -> DataFrame:
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The addresses of the files at any depth under a path, but for hidden and empty ones."""
+    found = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return sorted(address for (address,) in found.where("length > 0").select("_metadata.file_path").collect())
+
+
+def read_records(spark: SparkSession, path: str, table: Table, only: Sequence[str] | None = None) -> DataFrame:
     """Every line after a header, parsed, with its `file_name`, `line_number` and `line_text`.
 
-    `line_id` numbers the lines of all files, taken in the order of their names. Only files whose path
-    matches the regular expression `file_pattern` are opened. Large files are read and parsed in parallel
-    blocks, once; the lines are then numbered from each block's line count, without being shuffled.
+    `line_id` numbers the lines of all files, taken in the order of their names. A piece reports the name and
+    line numbers of the file that it is part of. Given `only`, just those of `list_files` are opened. Large files
+    are read and parsed in parallel blocks, once; the lines are then numbered from each block's line count,
+    without being shuffled.
     """
     lines = (
         spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        .where(F.col("_metadata.file_path").rlike(file_pattern))
+        .where(F.lit(True) if only is None else F.col("_metadata.file_path").isin(list(only)))
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -72,15 +83,25 @@ def read_records(spark: SparkSession, path: str, table: Table, file_pattern: str
     in_file = Window.partitionBy("file_name").orderBy("block")
     in_delivery = Window.orderBy("file_name", "block")
     blocks = records.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    is_piece = F.col("file_name").rlike(PIECE)
     offsets = blocks.select(
         "file_name",
         "block",
         (F.sum("lines").over(in_file) - F.col("last")).alias("line_number"),
         (F.sum("lines").over(in_delivery) - F.col("last")).alias("line_id"),
+        F.when(is_piece, _unescape(_unescape(F.regexp_extract("file_name", PIECE, 1)))).alias("whole_file"),
+        F.when(is_piece, F.regexp_extract("file_name", PIECE, 2).cast("long") - 2).otherwise(0).alias("lines_before"),
     )
     return (
         records.join(checkpoint(offsets), ["file_name", "block"])
         .withColumns({number: F.col(number) + F.col("serial") for number in ("line_number", "line_id")})
         .where(F.col("line_number") > 1)
-        .drop("block", "serial")
+        .withColumn("file_name", F.coalesce("whole_file", "file_name"))
+        .withColumn("line_number", F.col("line_number") + F.col("lines_before"))
+        .drop("block", "serial", "whole_file", "lines_before")
     )
+
+
+def _unescape(text: Column) -> Column:
+    """Undo percent-encoding, which a name undergoes as a partition's folder and again in an address."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

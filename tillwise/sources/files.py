@@ -17,9 +17,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_same_place(spark: SparkSession, first: str, second: str) -> bool:
-    (one_system, one), (other_system, other) = _locate(spark, first), _locate(spark, second)
-    return one_system.makeQualified(one).equals(other_system.makeQualified(other))
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute one with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:

@@ -15,11 +15,11 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tillwise.sources import files
 from tillwise.sources.literals import literal_table
-from tillwise.sources.parquet import near_ids
+from tillwise.sources.ranges import RANGED_TYPES, near_values
 
 DELETED = "is_deleted_row"
 
@@ -64,12 +64,15 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows that agree with some row of `keys` in all of its columns. Keep `keys` cheap to read."""
-        stored, leading = self.read(before), keys.schema[0]
-        if not self._live_commits(before):
-            return stored
-        if leading.dataType == LongType():
-            stored = stored.where(near_ids(keys, leading.name))
-        return self._join_on_key(stored, keys, "left_semi")
+        return self._join_on_key(self.near(keys.select(keys.columns[0]), before), keys, "left_semi")
+
+    def near(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """At least the stored rows whose ids and times occur in `keys`, by a filter that reaches the files."""
+        stored = self.read(before)
+        for column in keys.schema if self._live_commits(before) else []:
+            if column.dataType in RANGED_TYPES:
+                stored = stored.where(near_values(keys, column.name))
+        return stored
 
     def write(self, version: int, rows: DataFrame, deleted: Column | None = None, note: Any = None) -> DataFrame:
         """Upsert rows with distinct keys, removing the keys where `deleted` holds; returns what was upserted.

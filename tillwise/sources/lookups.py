@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwise.schemas import FUNNEL_STEPS
-from tillwise.sources import files
 from tillwise.sources.csv_files import load_csv
 from tillwise.sources.literals import literal_table
-from tillwise.sources.parquet import read_table, table_path
-
-log = logging.getLogger(__name__)
 
-# The step number, step name and URL prefix of a conventional shop, for sources that bring no lookup.
+# The step number, step name and URL prefix of a conventional shop, for those who ask for it.
 DEFAULT_FUNNEL_STEPS = (
     (1, "home_or_lander", "/"),
     (2, "product_page", "/products"),
@@ -28,17 +22,10 @@ DEFAULT_FUNNEL_STEPS = (
 
 
 def default_funnel_steps(spark: SparkSession) -> DataFrame:
-    log.warning("No funnel lookup was given. The default one suits only a shop with its URLs.")
+    """A lookup that suits only a shop with the conventional URLs."""
     return literal_table(spark, DEFAULT_FUNNEL_STEPS, FUNNEL_STEPS.schema)
 
 
-def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of a source folder, which need not bring its own funnel lookup."""
-    if name == FUNNEL_STEPS.name and not files.exists(spark, table_path(folder, name)):
-        return default_funnel_steps(spark)
-    return read_table(spark, folder, name)
-
-
 def load_seed(spark: SparkSession, path: str, schema: StructType = FUNNEL_STEPS.schema) -> DataFrame:
     """A hand-kept lookup file as a table of the declared schema."""
     return load_csv(spark, path, schema, multiline=True)

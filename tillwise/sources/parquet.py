@@ -1,39 +1,66 @@
-"""Folders of Parquet tables, each stored as `<name>.parquet` (a file or a folder of files)."""
+"""Folders of Parquet tables.
+
+A table that others deliver is `<name>.parquet`, a file or a folder of files. A table that these jobs store is a
+series of folders under `<name>.versions`. A version counts once its marker exists and is never touched again, so
+readers see the last complete one whole, during a write and after a failed one. One job writes a table at a time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
-from operator import or_
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.schemas import TABLES
 from tillwise.session import side_by_side
+from tillwise.sources import files
+
+
+class MissingTable(FileNotFoundError):
+    """A table was never delivered, or never completely written."""
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a delivered table lies."""
     return f"{folder}/{name}.parquet"
 
 
+def stored_versions(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The folders of a table's complete versions, oldest first."""
+    home = _versions_folder(folder, name)
+    return [f"{home}/{version}" for version in files.names_in(spark, f"{home}/_complete")]
+
+
+def superseded_versions(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The folders, complete or not, that came before the current version, for a retention job to remove."""
+    home, complete = _versions_folder(folder, name), stored_versions(spark, folder, name)
+    earlier = [version for version in files.names_in(spark, home, "[0-9]*") if int(version[:8]) < len(complete)]
+    return [path for version in earlier if (path := f"{home}/{version}") != complete[-1]]
+
+
+def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The path of a table's current version, or else of its delivered files."""
+    if versions := stored_versions(spark, folder, name):
+        return versions[-1]
+    return table_path(folder, name) if files.exists(spark, table_path(folder, name)) else None
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the folder, read with its declared schema if it has one."""
-    reader = spark.read.schema(TABLES[name].schema) if name in TABLES else spark.read
-    return reader.parquet(table_path(folder, name))
-
+    if not (path := find_table(spark, folder, name)):
+        raise MissingTable(f"{folder} has no complete table {name}.")
+    return (spark.read.schema(TABLES[name].schema) if name in TABLES else spark.read).parquet(path)
 
-def near_ids(wanted: DataFrame, column: str) -> Column:
-    """A filter that keeps at least the wanted ids and lets Parquet skip the rest of a table sorted by them.
 
-    Most ids of a batch are recent and a few are very old. Grouping them by the power of two of their distance
-    from the highest gives at most 65 ranges, and keeps one old id from pulling in all that lie between.
-    """
-    ids = F.col(column).cast("double")
-    distance = wanted.agg(F.max(ids)).scalar() - ids
-    groups = wanted.withColumn("power", F.floor(F.log2(distance + 1))).groupBy("power")
-    ranges = groups.agg(F.min(column), F.max(column)).dropna().collect()
-    return reduce(or_, [F.col(column).between(low, high) for _, low, high in ranges], F.col(column).isNull())
+def read_note(spark: SparkSession, folder: str, name: str) -> Any:
+    """What was noted with a table's current version; None if nothing was."""
+    path = f"{find_table(spark, folder, name)}/_note"
+    return json.loads(files.read_text(spark, path)) if files.exists(spark, path) else None
 
 
 def materialize_view(rows: DataFrame, name: str) -> DataFrame:
@@ -42,12 +69,33 @@ def materialize_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def materialize_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store rows as a table of the folder, replacing it in full, and return what was stored."""
-    path = table_path(folder, name)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+def materialize_table(
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    note: Callable[[DataFrame], Any] | None = None,
+) -> DataFrame:
+    """Replace a table of the folder, at once and in full, and return what was stored.
+
+    `note` derives a JSON value from the stored rows, which is kept with them.
+    """
+    spark, home = rows.sparkSession, _versions_folder(folder, name)
+    version = f"{len(stored_versions(spark, folder, name)):08d}-{uuid.uuid4().hex}"
+    path = f"{home}/{version}"
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    if partition_by and not files.names_in(spark, path, "*=*"):
+        # Without partitions there would be no file for later readers to take the schema from.
+        rows.limit(0).write.parquet(path, mode="append")
+    stored = spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    if note:
+        files.write_text(spark, f"{path}/_note", json.dumps(note(stored)))
+    files.mark(spark, f"{home}/_complete/{version}")
+    return stored
+
+
+def _versions_folder(folder: str, name: str) -> str:
+    return f"{folder}/{name}.versions"
 
 
 def snapshot_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

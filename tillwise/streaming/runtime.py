@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from tillwise.schemas import Table
 from tillwise.session import temporary_settings
+from tillwise.sources import files
 from tillwise.sources.keyed_table import KeyedTable
-from tillwise.sources.parquet import table_path
+from tillwise.sources.parquet import MissingTable, table_path
 from tillwise.sources.scratch import cached
 
 # State without a watermark outgrows the heap, so it is kept on disk unless the session says otherwise.
@@ -26,11 +27,16 @@ STATE_SETTINGS = {
 }
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: Table, batch_bytes: int = 256 * 2**30) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, table: Table, batch_bytes: int = 256 * 2**30, wait_for_table: bool = False
+) -> DataFrame:
     """A table of the folder as a stream of the Parquet files that it has and gains.
 
     A backlog is taken in batches of `batch_bytes`, or of one larger file, so a stop loses little work.
+    A table that does not exist is an error, unless a job that keeps running is to `wait_for_table`.
     """
+    if not wait_for_table and not files.exists(spark, table_path(folder, table.name)):
+        raise MissingTable(f"There is no {table_path(folder, table.name)} to stream from.")
     # By default Spark passes over a file that was written a week before the newest one it has seen.
     reader = spark.readStream.schema(table.schema).options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
     # Written as a glob, the path may be a single file, or a folder that does not exist yet.

@@ -13,7 +13,7 @@ from tillwise.functions.times import day_of, hour_of
 from tillwise.models.marts import fct_refunds
 from tillwise.models.rollups import item_refunds
 from tillwise.models.staging import stage_refunds, stage_sessions
-from tillwise.sources.parquet import near_ids
+from tillwise.sources.ranges import near_values
 from tillwise.sources.scratch import cached
 from tillwise.streaming.runtime import LiveTable, SessionTotals
 
@@ -76,7 +76,7 @@ class ChannelRevenue(LiveTable):
             )
             # A small batch's ids can be sent to the session table, which is then filtered and not shuffled.
             ids = batch.select(SESSION)
-            ordering_sessions = channels.where(near_ids(ids, SESSION)).join(ids.distinct(), SESSION, "left_semi")
+            ordering_sessions = channels.where(near_values(ids, SESSION)).join(ids.distinct(), SESSION, "left_semi")
             self._add(ordering_sessions.join(sales, SESSION, "right"), version)
 
         return self._start(orders, store, every)
@@ -101,7 +101,7 @@ class RefundAlerts(LiveTable):
         def store(changed: DataFrame, version: int) -> None:
             with cached(changed):
                 # Finding the id ranges also reads the whole batch, without which its state would not be saved.
-                nearby = prices.where(near_ids(changed, "order_item_id"))
+                nearby = prices.where(near_values(changed, "order_item_id"))
                 raised = self.table.read(before=version).select("order_item_id", F.lit(True).alias("was_raised"))
                 totals = nearby.join(changed, "order_item_id").join(raised, "order_item_id", "left")
                 self.table.write(version, totals.where(is_excessive | F.col("was_raised")), deleted=~is_excessive)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +15,7 @@ from tillwise.models.rollups import session_pages
 from tillwise.models.staging import stage_pageviews
 from tillwise.schemas import PAGEVIEWS
 from tillwise.sources.keyed_table import AppendOnlyTable
+from tillwise.sources.ranges import covering_ranges, remoteness
 from tillwise.sources.scratch import cached
 from tillwise.streaming.runtime import LiveTable, SessionTotals
 
@@ -33,9 +37,10 @@ class CleanPageviews(LiveTable):
         return self._start(stage_pageviews(pageviews), self._store, every)
 
     def _store(self, views: DataFrame, version: int) -> None:
-        distinct = views.groupBy(*self.key).agg(F.min(PAGEVIEWS.key).alias(PAGEVIEWS.key))
-        stored = self.table.lookup(views.select(*self.key), before=version)
-        self.table.write(version, distinct.join(stored, list(self.key), "left_anti"))
+        with cached(views.groupBy(*self.key).agg(F.min(PAGEVIEWS.key).alias(PAGEVIEWS.key))) as distinct:
+            # Skipping files by time as well keeps a session that lasts for years from being read again in full.
+            stored = self.table.near(distinct.select(SESSION, "created_at"), before=version)
+            self.table.write(version, distinct.join(stored, list(self.key), "left_anti"))
 
 
 class SessionSummary(LiveTable):
@@ -101,10 +106,31 @@ class Visits(LiveTable):
             F.count("*").alias("pageviews"),
         )
         with cached(spans.drop("slot")) as spans:
-            stored = self.table.lookup(spans.select(SESSION), before=version)
+            stored = self.visits_near(spans, version) if version else self.table.read(before=0)
             pieces = stored.withColumn("is_new", F.lit(False)).unionByName(spans.withColumn("is_new", F.lit(True)))
             self.table.write(version, self._changed_visits(pieces), deleted=F.col("pageviews").isNull())
 
+    def visits_near(self, spans: DataFrame, before: int | None = None) -> DataFrame:
+        """At least the stored visits within one pause of a new span of their session, and few others.
+
+        Ranges of ids and times skip files. Each session's own ranges, at most 65, then decide row by row.
+        """
+        pause = F.make_dt_interval(mins=F.lit(self.pause // MICROS_PER_MINUTE))
+
+        def touches(start: Column, end: Column) -> Column:
+            return (F.col("visit_end") >= start - pause) & (F.col("visit_start") <= end + pause)
+
+        # A new span ends within a pause of its start.
+        starts = covering_ranges(spans, "visit_start")
+        in_any_range = reduce(or_, [touches(first, last + pause) for first, last in starts], F.lit(False))
+        own_ranges = (
+            spans.withColumn("remoteness", remoteness(spans, "visit_start"))
+            .groupBy(F.col(SESSION).alias("touched"), "remoteness")
+            .agg(F.min("visit_start").alias("first"), F.max("visit_end").alias("last"))
+        )
+        in_own_range = (F.col(SESSION) == F.col("touched")) & touches(F.col("first"), F.col("last"))
+        return self.table.near(spans.select(SESSION), before).where(in_any_range).join(own_ranges, in_own_range, "semi")
+
     def _changed_visits(self, pieces: DataFrame) -> DataFrame:
         """The visits that hold a new piece, and with null `pageviews` the stored visits they swallowed."""
         in_order = Window.partitionBy(SESSION).orderBy("visit_start", "is_new")
