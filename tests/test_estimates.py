@@ -7,7 +7,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import duck, rows
+from tests.support import assert_same_rows, duck, plan_of, rows
+from tillwise import open_shop
 from tillwise.reports import estimates, queries
 from tillwise.sources.parquet import read_table
 
@@ -67,6 +68,13 @@ def test_audience_overlap(spark, folder):
         assert both == pytest.approx(len(audiences[first] & audiences[second]), abs=max(2, 0.03 * union))
 
 
+def test_audiences_meet_in_one_join_of_blocks_and_no_pair_is_shuffled(spark, scattered, sample_shop):
+    in_small_blocks = estimates.approx_audience_overlap(open_shop(spark, sample_shop)["stg_sessions"], block_size=5)
+    after_the_join, _ = plan_of(in_small_blocks).split("Join ")
+    assert "Exchange" not in after_the_join
+    assert_same_rows(in_small_blocks, rows(queries.approx_audience_overlap(spark, sample_shop)))
+
+
 def test_session_duration_quantiles(spark, folder):
     listed = """
         SELECT lower(trim(device_type)), website_session_id IN (SELECT website_session_id FROM shop_orders),

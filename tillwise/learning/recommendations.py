@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.numbers import or_zero, ratio
 from tillwise.functions.times import day_of
 from tillwise.operators.baskets import baskets_of, co_occurrences, member_counts, merge_equal
+from tillwise.operators.hot_keys import left_join_children
 from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import checkpoint
 
@@ -33,7 +34,8 @@ def recommend_products(
         .join(products.select("product_id"), "product_id", "left_semi")
         .join(orders.where(day_of("created_at") < cutoff).select("order_id", "user_id"), "order_id")
     )
-    customers = checkpoint(baskets_of(purchases, "user_id", "product_id"))
+    fingerprint = F.md5(F.col("basket").cast("string"))
+    customers = checkpoint(baskets_of(purchases, "user_id", "product_id").withColumn("fingerprint", fingerprint))
     histories = checkpoint(merge_equal(customers).withColumn("history", F.monotonically_increasing_id()))
 
     # A product that shares no buyer with a history scores by popularity alone, so of those only the most
@@ -42,28 +44,33 @@ def recommend_products(
         F.transform("basket", lambda product: _clue("bought", product)),
         F.transform(F.sequence(F.lit(1), F.size("basket") + offers), lambda place: _clue("popular", place)),
     )
-    score = F.sum("affinity") / F.max(F.size("basket")) + F.max("popularity") * POPULARITY_WEIGHT
+    asked = histories.select("history", F.size("basket").alias("products"), F.explode(clues).alias("clue"))
+    # Every history asks for the top of the charts, so that clue's suggestions are sent to where the histories are.
+    suggested = left_join_children(checkpoint(_suggestions(histories, products)), asked, "clue")
+    score = F.sum("affinity") / F.max("products") + F.max("popularity") * POPULARITY_WEIGHT
     best_first = Window.partitionBy("history").orderBy(F.desc("score"), "product_id")
     chosen = checkpoint(
-        histories.repartition(shuffle_partitions(orders.sparkSession), "history")
-        .select("history", "basket", F.inline(clues))
-        .join(checkpoint(_suggestions(histories, products)), ["kind", "clue"])
-        .where(~F.array_contains("basket", F.col("product_id")))
+        suggested.where(F.col("history").isNotNull())
+        .repartition(shuffle_partitions(orders.sparkSession), "history")
+        .select("history", "products", F.inline("suggestions"))
         .groupBy("history", "product_id")
-        .agg(score.alias("score"))
+        .agg(score.alias("score"), F.bool_or("is_owned").alias("is_owned"))
+        .where(~F.col("is_owned"))
         .withColumn("offer_rank", F.row_number().over(best_first))
         .where(F.col("offer_rank") <= offers)
-        .join(histories, "history")
+        .groupBy("history")
+        .agg(F.collect_list(F.struct("offer_rank", "product_id", "score")).alias("offers"))
+        .join(histories.select("history", fingerprint.alias("fingerprint")), "history")
     )
-    return customers.join(chosen, "basket").select("user_id", "offer_rank", "product_id", "score")
+    return left_join_children(chosen, customers.drop("basket"), "fingerprint").select("user_id", F.inline("offers"))
 
 
 def _clue(kind: str, value: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), value.cast("long").alias("clue"))
+    return F.concat(F.lit(kind), value.cast("string"))
 
 
 def _suggestions(histories: DataFrame, products: DataFrame) -> DataFrame:
-    """The products that each clue suggests: a bought product's companions, or one place in the charts."""
+    """Each clue with its list of `suggestions`: a bought product and its companions, or one place in the charts."""
     buyers = member_counts(histories)
     everyone = histories.agg(F.sum("copies")).scalar()
     catalogue = products.join(buyers.toDF("product_id", "buyers"), "product_id", "left").select(
@@ -71,17 +78,16 @@ def _suggestions(histories: DataFrame, products: DataFrame) -> DataFrame:
     )
     # One row per product: the window grows with the catalogue, not with sales.
     place = F.row_number().over(Window.orderBy(F.desc("popularity"), "product_id"))
-    charts = catalogue.withColumns({"kind": F.lit("popular"), "clue": place, "affinity": F.lit(0)})
+    charts = catalogue.withColumns({"clue": _clue("popular", place), "affinity": F.lit(0)})
+    owned = catalogue.withColumns({"clue": _clue("bought", F.col("product_id")), "is_owned": F.lit(True)})
     # Decimals add up the same in any order, which keeps ties between offers stable.
     affinity = ratio("together", F.col("baskets") + SHRINKAGE_BUYERS).cast("decimal(8,7)")
     companions = (
         co_occurrences(histories)
         .join(buyers, "member")
-        .select(
-            F.lit("bought").alias("kind"),
-            F.col("member").alias("clue"),
-            F.col("other").alias("product_id"),
-            affinity.alias("affinity"),
-        )
+        .select(_clue("bought", F.col("member")), "other", affinity)
+        .toDF("clue", "product_id", "affinity")
     )
-    return companions.join(catalogue, "product_id").unionByName(charts)
+    listed = companions.join(catalogue, "product_id").unionByName(charts).unionByName(owned, allowMissingColumns=True)
+    suggestion = F.struct("product_id", "affinity", "popularity", F.col("is_owned").isNotNull().alias("is_owned"))
+    return listed.groupBy("clue").agg(F.collect_list(suggestion).alias("suggestions"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.times import day_of, month_of, seconds_between
 from tillwise.models.rollups import session_pages
-from tillwise.operators.timeline import row_number, scan
 from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import checkpoint
 
@@ -21,6 +20,8 @@ from tillwise.sources.scratch import checkpoint
 VISITOR_SKETCH_BITS = 14
 # 2**15 theta-sketch entries have a standard error of 0.55% of the union, for intersections as well.
 AUDIENCE_SKETCH_BITS = 15
+# Audiences are compared in blocks of about this many sources, and a sketch is shuffled once per block.
+SOURCES_PER_BLOCK = 32
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 # URL summaries are merged in this many groups first, so that no task merges those of all the others.
@@ -70,28 +71,23 @@ def approx_rolling_visitors(sessions: DataFrame, spans: Sequence[int] = (1, 7, 3
     )
 
 
-def approx_audience_overlap(sessions: DataFrame) -> DataFrame:
+def approx_audience_overlap(sessions: DataFrame, block_size: int = SOURCES_PER_BLOCK) -> DataFrame:
     """For every two named sources, the visitors who came through either and through both.
 
-    The report has a row for every two sources by definition. Only sketches meet; visitors never do.
+    The report has a row for every two sources by definition. Only sketches meet; visitors never do. A pair is
+    formed and estimated in the task where its two blocks meet, so no pair is shuffled.
     """
     audiences = checkpoint(
         sessions.where(F.col("utm_source").isNotNull())
         .groupBy("utm_source")
         .agg(F.theta_sketch_agg("user_id", AUDIENCE_SKETCH_BITS).alias("audience"))
     )
-    # Numbering the names lets each source list the ones before it, spread over all tasks.
-    names = scan(audiences.select("utm_source", F.lit(0).alias("list")), "list", ["utm_source"], place=row_number())
-    pairs = (
-        names.where(F.col("place") > 1)
-        .select(
-            F.col("utm_source").alias("source_b"), F.explode(F.sequence(F.lit(1), F.col("place") - 1)).alias("place")
-        )
-        .join(names.select(F.col("utm_source").alias("source_a"), "place"), "place")
-        .repartition(shuffle_partitions(sessions.sparkSession))
-        .join(audiences.toDF("source_a", "audience_a"), "source_a", "left")
-        .join(audiences.toDF("source_b", "audience_b"), "source_b", "left")
-    )
+    blocks = max(1, math.ceil(audiences.count() / block_size))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    seated = audiences.select(F.pmod(F.hash("utm_source"), blocks), every_block, "utm_source", "audience")
+    first, second = seated.toDF("a", "b", "source_a", "audience_a"), seated.toDF("b", "a", "source_b", "audience_b")
+    spread = first.repartition(shuffle_partitions(sessions.sparkSession), "a", "b")
+    pairs = spread.join(second, ["a", "b"]).where(F.col("source_a") < F.col("source_b"))
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience_b", AUDIENCE_SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience_b"))
     estimates = pairs.select("source_a", "source_b", either.alias("approx_either"), both.alias("approx_both"))
