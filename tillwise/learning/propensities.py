@@ -29,9 +29,6 @@ CUSTOMER_FEATURES = ("primary_product_id", "utm_source", "device_type", "is_repe
 
 DAYS_PER_QUARTER = 91
 
-# Later spend is learned up to this quantile of those who spent anything, lest a shared account dominate.
-SPEND_CEILING_QUANTILE = 0.99
-
 
 def session_examples(landings: DataFrame, cutoff: date) -> DataFrame:
     """Sessions with their features.
@@ -117,7 +114,6 @@ def predict_customer_value(orders: DataFrame, sessions: DataFrame, cutoff: date,
     """How much more a new customer will spend within 180 days, from their first product and session."""
     target = "later_revenue_usd"
     past, new = _split(customer_examples(orders, sessions), cutoff, "user_id", CUSTOMER_FEATURES, target)
-    ceiling = past.where(F.col(target) > 0).agg(F.percentile_approx(target, SPEND_CEILING_QUANTILE)).first()[0]
-    model = RateModel.fit(past, CUSTOMER_FEATURES, target, float(ceiling or 1))
+    model = RateModel.fit(past, CUSTOMER_FEATURES, target)
     model.save(orders.sparkSession, model_folder)
     return model.predict(new, "predicted_revenue_usd").select("user_id", target, "predicted_revenue_usd")

@@ -1,9 +1,8 @@
-"""A logistic model over categorical features, for chances and for bounded amounts."""
+"""A logistic model over categorical features, for chances and for amounts."""
 
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -31,50 +30,61 @@ CELLS_PER_TASK = 100_000
 
 @dataclass(frozen=True)
 class RateModel:
-    """Predicts the mean of a target that lies between 0 and `ceiling`."""
+    """Predicts the mean of a target as a share of `scale`.
+
+    For a chance the scale is 1. For amounts it is the largest of them, so none is clipped; most shares are then
+    small, and the model acts as a regularised Poisson regression with a log link.
+    """
 
     regression: LogisticRegressionModel
     features: Sequence[str]
-    ceiling: float
+    scale: float
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str], target: str, ceiling: float = 1.0) -> RateModel:
+    def fit(cls, examples: DataFrame, features: Sequence[str], target: str) -> RateModel:
         """Learn from all examples. Those with equal features are merged first, so iterations are cheap."""
-        share = F.greatest(F.least(F.col(target).cast("double") / ceiling, F.lit(1.0)), F.lit(0.0))
-        cells = examples.groupBy(*_as_categories(features)).agg(
-            F.count("*").cast("double").alias("rows"), F.sum(share).alias("hits"), F.sum(share * share).alias("squares")
+        value = F.col(target).cast("double")
+        cells = checkpoint(
+            examples.groupBy(*_as_categories(features)).agg(
+                F.count(value).cast("double").alias("rows"),
+                F.greatest(F.sum(value), F.lit(0.0)).alias("total"),
+                (F.var_pop(value) * F.count(value)).alias("scatter"),
+                F.max(value).alias("largest"),
+            )
         )
-        # Half a hit and half a miss without features keep the fit defined on empty or one-sided data.
-        prior = literal_table(examples.sparkSession, [(1.0, 0.5, 0.5)], "rows double, hits double, squares double")
-        cells = checkpoint(cells.unionByName(prior, allowMissingColumns=True))
-
-        count, rows, hits, squares = cells.agg(F.count("*"), F.sum("rows"), F.sum("hits"), F.sum("squares")).first()
-        # Amounts scatter less than yes-or-no outcomes of the same mean, so they need less shrinking.
-        dispersion = (squares - hits**2 / rows) / (hits - hits**2 / rows)
+        summary = cells.agg(F.count("*"), F.sum("rows"), F.sum("total"), F.sum("scatter"), F.max("largest")).first()
+        count, rows, total, scatter, largest = (figure or 0 for figure in summary)
+        scale = max(largest, 1.0)
+        # Amounts scatter less than yes-or-no outcomes of the same mean, so they need less shrinking. Only the
+        # scatter among examples with equal features is noise; one imagined example keeps it above zero.
+        mean = (total / scale + 0.5) / (rows + 1)
+        dispersion = min(1.0, (scatter / scale**2 / (mean * (1 - mean)) + 1) / (max(rows - count, 0) + 1))
+
+        # An average example without features keeps the fit defined on empty or one-sided data.
+        prior = literal_table(examples.sparkSession, [(1.0, mean)], "rows double, hits double")
+        cells = cells.withColumn("hits", F.col("total") / scale).unionByName(prior, allowMissingColumns=True)
         # A layout that depends on nothing but the cells makes the fit repeatable.
         categories = _category_names(features)
-        cells = cells.repartition(math.ceil(count / CELLS_PER_TASK), *categories).sortWithinPartitions(*categories)
+        cells = cells.repartition(count // CELLS_PER_TASK + 1, *categories).sortWithinPartitions(*categories)
         weights = F.array(F.col("rows") - F.col("hits"), F.col("hits"))
         outcomes = _hashed(cells, features).select("hashed", F.posexplode(weights).alias("label", "weight"))
         regression = LogisticRegression(
             featuresCol="hashed",
             weightCol="weight",
-            regParam=dispersion / PRIOR_DEVIATION**2 / rows,
+            regParam=dispersion / PRIOR_DEVIATION**2 / (rows + 1),
             standardization=False,
             maxIter=ITERATIONS,
         )
-        return cls(regression.fit(outcomes.where(F.col("weight") > 0)), list(features), ceiling)
+        return cls(regression.fit(outcomes.where(F.col("weight") > 0)), list(features), scale)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows with the prediction as a further column."""
         scored = self.regression.transform(_hashed(rows.select("*", *_as_categories(self.features)), self.features))
-        return scored.select(*rows.columns, (vector_to_array(F.col("probability"))[1] * self.ceiling).alias(name))
+        return scored.select(*rows.columns, (vector_to_array(F.col("probability"))[1] * self.scale).alias(name))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.regression.write().overwrite().save(f"{folder}/regression")
-        files.write_text(
-            spark, f"{folder}/inputs.json", json.dumps({"features": self.features, "ceiling": self.ceiling})
-        )
+        files.write_text(spark, f"{folder}/inputs.json", json.dumps({"features": self.features, "scale": self.scale}))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RateModel:
