@@ -1,4 +1,4 @@
-"""When conversion shifted for good, and how much of each shift came from channels, landing pages and prices.
+"""When conversion shifted for good, and how much of each shift came from channels, pages, prices and drift.
 
 The effects are an accounting of what moved together, not the result of an experiment.
 """
@@ -6,20 +6,25 @@ The effects are an accounting of what moved together, not the result of an exper
 from __future__ import annotations
 
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import or_zero, ratio
 from tillwise.functions.text import page_of
 from tillwise.functions.times import day_of, month_of
 from tillwise.reports.products import daily_list_prices
+from tillwise.sources.literals import literal_table
 from tillwise.sources.scratch import checkpoint
 
 # A shift must stand this many standard errors clear of the daily noise. Every date is tried, hence so many.
 SHIFT_STANDARD_ERRORS = 4
 
+# A drift counts only if it stands this many clear.
+DRIFT_STANDARD_ERRORS = 3
+
 # Before any evidence, the price elasticity of sales is expected to be within about this much of zero.
 PRIOR_ELASTICITY = 1.0
 
@@ -27,12 +32,13 @@ PRIOR_ELASTICITY = 1.0
 def conversion_change_causes(
     landings: DataFrame, fct_order_items: DataFrame, min_days: int = 28, min_change: float = 0.05
 ) -> DataFrame:
-    """Four rows per lasting shift, whose `effect`s add up to `rate_after` minus `rate_before`.
+    """Five rows per lasting shift, whose `effect`s add up to `rate_after` minus `rate_before`.
 
     A shift moves the rate by at least the share `min_change` and holds for at least `min_days` days; its
     two rates are those of the stretches up to the neighbouring shifts. The causes are `channel` (traffic
     moved between sources), `landing_page` (a source's traffic moved between pages), `price` (list prices
-    moved) and `other`. `main_factor` names the source, page or product that did most for the effect.
+    moved), `trend` (the history's steady drift between the two stretches) and `other`. `main_factor` names the
+    source, page or product that did most for the effect.
     """
     cells = checkpoint(
         landings.withColumns({"day": day_of("created_at"), "landing_page": page_of("landing_page")})
@@ -42,43 +48,77 @@ def conversion_change_causes(
     # One row per calendar day.
     calendar = sorted(cells.groupBy("day").agg(F.sum("sessions"), F.sum("converted")).collect())
     sessions, converted = (np.array([row[column] for row in calendar], float) for column in (1, 2))
-    shifts = [calendar[place].day for place in find_shifts(sessions, converted, min_days, min_change)]
+    places = find_shifts(sessions, converted, min_days, min_change)
+    shifts = [calendar[place].day for place in places]
+    drifts = zip(shifts, drift_across(places, sessions, converted))
+    trend = literal_table(landings.sparkSession, drifts, "shift_date date, drift double")
 
-    mix = checkpoint(_mix_effects(_around_shifts(cells, shifts)))
+    mix = checkpoint(_mix_effects(_around_shifts(cells, shifts), trend))
     rates = mix.select("shift_date", "rate_before", "rate_after").distinct()
     prices = _price_effects(checkpoint(_log_prices(fct_order_items)), cells, shifts).join(rates, "shift_date")
     factors = (
         mix.selectExpr("shift_date", "'channel' as cause", "utm_source as factor", "channel_effect as effect")
         .union(mix.selectExpr("shift_date", "'landing_page'", "landing_page", "page_effect"))
         .union(prices.selectExpr("shift_date", "'price'", "string(product_id)", "relative_effect * rate_before"))
+        .union(trend.selectExpr("shift_date", "'trend'", "null", "drift"))
     )
     return _by_cause(rates, factors)
 
 
 def find_shifts(sessions: np.ndarray, converted: np.ndarray, min_days: int, min_change: float) -> list[int]:
-    """The positions at which a daily series moves to a new level, found by splitting it again and again."""
+    """The positions at which a daily series steps to a new level, beyond a steady drift.
+
+    The clearest step is added again and again. Each is then placed anew beside all the others, since a step that
+    was found while some were missing may have stood in for them.
+    """
     if len(sessions) < 2 * min_days or converted.sum() in (0, sessions.sum()):
         return []
+
+    def clearest_beside(shifts: list[int]) -> list[int]:
+        stretches = pairwise([0, *sorted(shifts), len(sessions)])
+        cuts = np.concatenate([np.arange(start + min_days, stop - min_days + 1) for start, stop in stretches])
+        steps = _steps(cuts, len(sessions))
+        heights, clearance = _further_effects(steps, shifts, sessions, converted, beside_drift=True)
+        before = [converted[cut - min_days : cut].sum() / sessions[cut - min_days : cut].sum() for cut in cuts]
+        clearance[np.abs(heights) < min_change * np.array(before)] = 0
+        return [int(cuts[clearance.argmax()])] if clearance.max(initial=0) >= SHIFT_STANDARD_ERRORS else []
+
+    shifts: list[int] = []
+    while found := clearest_beside(shifts):
+        shifts += found
+    for _ in range(len(shifts)):
+        shifts = shifts[1:] + clearest_beside(shifts[1:])
+    return sorted(shifts)
+
+
+def drift_across(shifts: list[int], sessions: np.ndarray, converted: np.ndarray) -> list[float]:
+    """For each shift, how far the steady drift moved the rate from the stretch before it to the one after."""
+    if not shifts:
+        return []
+    days = np.arange(len(sessions))
+    (slope,), (clearance,) = _further_effects(days[:, None], shifts, sessions, converted, beside_drift=False)
+    middles = np.add.reduceat(days * sessions, [0, *shifts]) / np.add.reduceat(sessions, [0, *shifts])
+    return (np.diff(middles) * (slope if clearance >= DRIFT_STANDARD_ERRORS else 0.0)).tolist()
+
+
+def _steps(cuts: np.ndarray | list[int], days: int) -> np.ndarray:
+    return np.arange(days)[:, None] >= cuts
+
+
+def _further_effects(
+    candidates: np.ndarray, shifts: list[int], sessions: np.ndarray, converted: np.ndarray, beside_drift: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each candidate column's coefficient in a regression of the daily rate, and its size in standard errors."""
+    rates, weights = converted / sessions, np.sqrt(sessions)[:, None]
     # Real days differ by more than coin flips would. Neighbouring days show by how much.
     overall = converted.sum() / sessions.sum()
-    jitter = np.diff(converted / sessions) ** 2 / (1 / sessions[1:] + 1 / sessions[:-1])
-    variance = max(overall * (1 - overall), jitter.mean())
-
-    def split(start: int, stop: int) -> list[int]:
-        if stop - start < 2 * min_days:
-            return []
-        cuts = np.arange(min_days, stop - start - min_days + 1)
-        seen, won = np.cumsum(sessions[start:stop]), np.cumsum(converted[start:stop])
-        earlier, later = seen[cuts - 1], seen[-1] - seen[cuts - 1]
-        before, after = won[cuts - 1] / earlier, (won[-1] - won[cuts - 1]) / later
-        clearance = np.abs(after - before) / np.sqrt(variance * (1 / earlier + 1 / later))
-        best = clearance.argmax()
-        if clearance[best] < SHIFT_STANDARD_ERRORS or abs(after[best] - before[best]) < min_change * before[best]:
-            return []
-        cut = start + int(cuts[best])
-        return [*split(start, cut), cut, *split(cut, stop)]
-
-    return split(0, len(sessions))
+    variance = max(overall * (1 - overall), np.mean(np.diff(rates) ** 2 / (1 / sessions[1:] + 1 / sessions[:-1])))
+    drift = [np.arange(len(rates))] if beside_drift else []
+    known = np.linalg.qr(weights * np.column_stack([_steps([0, *shifts], len(rates)), *drift]))[0]
+    unexplained = weights * candidates - known @ (known.T @ (weights * candidates))
+    information = (unexplained**2).sum(axis=0)
+    effects = (weights.ravel() * rates) @ unexplained / information
+    return effects, np.abs(effects) * np.sqrt(information / variance)
 
 
 def _around_shifts(days: DataFrame, shifts: list[date]) -> DataFrame:
@@ -98,39 +138,58 @@ def _before_and_after(name: str, value: Column) -> list[Column]:
     ]
 
 
-def _mix_effects(cells: DataFrame) -> DataFrame:
-    """Per shift, source and page: what its change in traffic share did, at the mean of its two rates."""
-    site, source = Window.partitionBy("shift_date"), Window.partitionBy("shift_date", "utm_source")
+def _mix_effects(cells: DataFrame, trend: DataFrame) -> DataFrame:
+    """Per shift, source and page: what its change in traffic share did, at the mean of its two rates less drift."""
+    counts = [f"{name}_{side}" for name in ("sessions", "converted") for side in ("before", "after")]
+    pages = checkpoint(
+        cells.groupBy("shift_date", F.struct("utm_source").alias("source"), "landing_page").agg(
+            *_before_and_after("page_sessions", F.col("sessions")),
+            *_before_and_after("page_converted", F.col("converted")),
+        )
+    )
 
-    def summed(column: str, over: WindowSpec | None) -> Column:
-        return F.col(column) if over is None else F.sum(column).over(over)
+    def totals(level: str, *keys: str) -> DataFrame:
+        return pages.groupBy(*keys).agg(*[F.sum(f"page_{count}").alias(f"{level}_{count}") for count in counts])
 
-    def rate(side: str, over: WindowSpec | None) -> Column:
-        return ratio(summed(f"converted_{side}", over), summed(f"sessions_{side}", over))
+    def rate(side: str, level: str) -> Column:
+        return ratio(f"{level}_converted_{side}", f"{level}_sessions_{side}")
 
-    def mean_rate(over: WindowSpec | None) -> Column:
-        before, after = rate("before", over), rate("after", over)
+    def mean_rate(level: str) -> Column:
+        before, after = rate("before", level), rate("after", level) - F.col("drift")
         return F.coalesce((before + after) / 2, before, after)
 
-    def share(side: str, part: WindowSpec | None, whole: WindowSpec) -> Column:
-        return ratio(summed(f"sessions_{side}", part), summed(f"sessions_{side}", whole))
-
-    source_share = (share("before", source, site) + share("after", source, site)) / 2
-    gain_in_site = share("after", None, site) - share("before", None, site)
-    gain_in_source = or_zero(share("after", None, source) - share("before", None, source))
-    return (
-        cells.groupBy("shift_date", "utm_source", "landing_page")
-        .agg(*_before_and_after("sessions", F.col("sessions")), *_before_and_after("converted", F.col("converted")))
+    def share(side: str, part: str, whole: str) -> Column:
+        return ratio(f"{part}_sessions_{side}", f"{whole}_sessions_{side}")
+
+    # A source that is new or gone shows no change of pages, so it is taken to have had that of the lasting ones.
+    is_lasting = (F.col("source_sessions_before") > 0) & (F.col("source_sessions_after") > 0)
+    source_share = (share("before", "source", "site") + share("after", "source", "site")) / 2
+    gain_in_site = share("after", "page", "site") - share("before", "page", "site")
+    gain_in_source = or_zero(share("after", "page", "source") - share("before", "page", "source"))
+    effects = (
+        pages.join(totals("source", "shift_date", "source"), ["shift_date", "source"])
+        .join(totals("site", "shift_date").join(trend, "shift_date"), "shift_date")
         .select(
             "shift_date",
-            "utm_source",
+            "source.utm_source",
             "landing_page",
-            rate("before", site).alias("rate_before"),
-            rate("after", site).alias("rate_after"),
-            (gain_in_site * (mean_rate(source) - mean_rate(site))).alias("channel_effect"),
-            (source_share * gain_in_source * (mean_rate(None) - mean_rate(source))).alias("page_effect"),
+            rate("before", "site").alias("rate_before"),
+            rate("after", "site").alias("rate_after"),
+            (gain_in_site * (mean_rate("source") - mean_rate("site"))).alias("channel_effect"),
+            (source_share * gain_in_source * (mean_rate("page") - mean_rate("source"))).alias("page_effect"),
+            F.when(is_lasting, 0.0).otherwise(F.abs(gain_in_site) / 2).alias("unseen_share"),
         )
     )
+    seen = effects.groupBy("shift_date").agg(
+        F.sum("page_effect").alias("seen_effect"), (1 - F.sum("unseen_share")).alias("seen_share")
+    )
+    hidden_page_effect = F.col("unseen_share") * or_zero(ratio("seen_effect", "seen_share"))
+    return effects.join(seen, "shift_date").withColumns(
+        {
+            "channel_effect": F.col("channel_effect") - hidden_page_effect,
+            "page_effect": or_zero(ratio("page_effect", "seen_share")),
+        }
+    )
 
 
 def _log_prices(fct_order_items: DataFrame) -> DataFrame:
@@ -170,8 +229,9 @@ def _price_effects(prices: DataFrame, cells: DataFrame, shifts: list[date]) -> D
         .agg(*_before_and_after("sold", sold), *_before_and_after("log_prices", sold * F.col("log_price")))
     )
     rise = ratio("log_prices_after", "sold_after") - ratio("log_prices_before", "sold_before")
-    weight = ratio("sold_before", F.sum("sold_before").over(Window.partitionBy("shift_date")))
-    return products.withColumn("relative_effect", or_zero(weight * F.expm1(rise * _price_elasticity(prices, cells))))
+    all_sold = products.groupBy("shift_date").agg(F.sum("sold_before").alias("all_sold_before"))
+    effect = ratio("sold_before", "all_sold_before") * F.expm1(rise * _price_elasticity(prices, cells))
+    return products.join(all_sold, "shift_date").withColumn("relative_effect", or_zero(effect))
 
 
 def _by_cause(rates: DataFrame, factors: DataFrame) -> DataFrame:
@@ -187,7 +247,7 @@ def _by_cause(rates: DataFrame, factors: DataFrame) -> DataFrame:
     explained = F.sum(effect).over(Window.partitionBy("shift_date"))
     shift = F.col("rate_after") - F.col("rate_before")
     return (
-        rates.withColumn("cause", F.explode(F.lit(["channel", "landing_page", "price", "other"])))
+        rates.withColumn("cause", F.explode(F.lit(["channel", "landing_page", "price", "trend", "other"])))
         .join(causes, ["shift_date", "cause"], "left")
         .withColumn("effect", F.when(F.col("cause") == "other", shift - explained).otherwise(or_zero(effect)))
         .withColumn("share_of_shift", ratio(effect, shift))
