@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tests import shops
 from tests.brute_force import area_under_roc
 from tests.shops import at, usd
-from tests.support import assert_same_rows, duck, rows
+from tests.support import assert_same_rows, duck, rows, written_plans
 from tillwise import open_shop
-from tillwise.learning import forecasts, propensities, queries, recommendations
+from tillwise.learning import budgets, forecasts, propensities, queries, recommendations
 from tillwise.learning.conversion_shifts import find_shifts
 from tillwise.learning.rate_model import RateModel
 
@@ -64,6 +64,18 @@ def test_the_customers_valued_highest_do_spend_more(spark, large_shop):
     assert 0.5 <= scored.predicted_revenue_usd.mean() / spent.mean() <= 1.6
 
 
+def test_a_small_cohort_of_big_spenders_is_valued_far_above_the_rest(spark, tmp_path):
+    def order(key: int, user: int, year: int, product: int, price: int) -> tuple:
+        return key, at("01-01").replace(year=year), key, user, product, 1, usd(price), usd(1)
+
+    orders = [order(-product, -product, 2024, product, 20) for product in (1, 99)]
+    for user in range(2_000):
+        product, later = (99, 5_000) if user < 16 else (1 + user % 9, 20)
+        orders += [order(2 * user, user, 2023, product, 20), order(2 * user + 1, user, 2023, product, later)]
+    found = queries.predict_customer_value(spark, shops.write(tmp_path, {"shop_orders": orders}))
+    assert dict(rows(found.drop("later_revenue_usd"))) == pytest.approx({-1: 20, -99: 5_000}, rel=0.1)
+
+
 @pytest.mark.parametrize("shop", ["awkward_shop", "tidy_shop"])
 @pytest.mark.parametrize("query", TRUE_OUTCOMES)
 def test_every_new_row_gets_its_true_outcome_and_a_usable_prediction(spark, sliced, request, query, shop):
@@ -145,6 +157,16 @@ def test_offers_are_the_best_of_all_products_new_to_the_customer(spark, request,
         assert list(by_score.offer_rank) == list(range(1, len(best) + 1))
 
 
+def test_offers_are_the_same_around_hot_keys_and_no_basket_rides_along(spark, awkward_shop, request):
+    expected = rows(queries.recommend_products(spark, awkward_shop))
+    request.getfixturevalue("sliced")
+    request.getfixturevalue("scattered")
+    with written_plans() as plans:
+        assert_same_rows(queries.recommend_products(spark, awkward_shop), expected)
+    fan_out = next(line for line in plans[-1].splitlines() if "Generate inline(suggestions" in line)
+    assert "basket" not in fan_out and "BroadcastHashJoin [clue" in plans[-1]
+
+
 def test_offers_are_taken_up_more_often_than_best_sellers(spark, large_shop):
     earlier, later = purchases(large_shop, "<"), purchases(large_shop, ">=")
     buyers = Counter(product for owned in earlier.values() for product in owned)
@@ -190,6 +212,43 @@ def test_the_forecast_covers_every_known_source_and_ignores_the_future(spark, re
     assert_same_rows(blind.drop("actual_sessions"), rows(forecast.drop("actual_sessions")))
 
 
+CHANNEL_TOTALS = """
+    SELECT (lower(trim(utm_source)), lower(trim(utm_campaign))), sum(margin) / sum(spent), sum(spent)
+    FROM (
+        SELECT utm_source, utm_campaign, spend_date AS day, amount_usd AS spent, 0 AS margin FROM marketing_spend
+        UNION ALL SELECT utm_source, utm_campaign, s.created_at::DATE, 0, price_usd - cogs_usd
+        FROM website_sessions s JOIN shop_orders USING (website_session_id)
+    )
+    WHERE date_trunc('quarter', day) = '{}' GROUP BY 1 HAVING sum(spent) > 0
+"""
+
+
+def test_the_planned_budget_earns_more_in_the_next_quarter(spark, large_shop):
+    actual = duck(large_shop, CHANNEL_TOTALS.format("2024-10-01")).fetchall()
+    yields = {channel: earned for channel, earned, _ in actual}
+    plan = rows(queries.plan_marketing_budget(spark, large_shop))
+    current, planned = (sum(float(row[column]) * yields.get(row[:2], 0) for row in plan) for column in (2, 3))
+    assert planned >= 1.15 * current
+    assert 0.6 <= sum(row[4] for row in plan) / planned <= 1.5
+
+
+@pytest.mark.parametrize("shop", ["sample_shop", "awkward_shop", "empty_shop"])
+def test_the_budget_keeps_its_total_and_limits_and_ignores_the_future(spark, request, shop):
+    folder = request.getfixturevalue(shop)
+    plan = rows(queries.plan_marketing_budget(spark, folder))
+    spent = duck(folder, CHANNEL_TOTALS.format("2024-07-01")).fetchall()
+    assert_same_rows([row[:3] for row in plan], [(*channel, amount) for channel, _, amount in spent])
+    for *_, current, planned, margin in plan:
+        assert current / 2 - usd(0.01) <= planned <= 2 * current and np.isfinite(margin)
+    assert abs(sum(row[3] - row[2] for row in plan)) <= usd(0.01) * len(plan)
+
+    source = open_shop(spark, folder)
+    past = [source[name].where("created_at < '2024-10-01'") for name in ("stg_sessions", "stg_orders")]
+    past.append(source.spend().where("spend_date < '2024-10-01'"))
+    blind = budgets.plan_marketing_budget(*past, queries.LAST_QUARTER)
+    assert_same_rows(blind, plan)
+
+
 def test_shifts_are_dated_while_noise_and_a_passing_blip_are_not():
     sessions = np.full(400, 5000.0)
     steady = np.random.default_rng(0).binomial(5000, 0.05, 400).astype(float)
@@ -222,12 +281,38 @@ def test_a_planted_cause_gets_the_blame(spark, tmp_path, cause, factor, change):
 
     causes = queries.conversion_change_causes(spark, shops.write(tmp_path, tables)).collect()
     main, shift = causes[0], causes[0].rate_after - causes[0].rate_before
-    assert (len(causes), main.shift_date, main.cause, main.main_factor) == (4, date(2024, 3, 1), cause, factor)
+    assert (len(causes), main.shift_date, main.cause, main.main_factor) == (5, date(2024, 3, 1), cause, factor)
     assert main.effect == pytest.approx(shift, rel=0.15)
     assert sum(row.effect for row in causes) == pytest.approx(shift)
     assert sum(row.share_of_shift for row in causes) == pytest.approx(1)
 
 
+def test_two_causes_on_a_trend_are_told_apart_without_a_window_over_all_cells(spark, scattered, tmp_path):
+    dice = random.Random(0)
+    tables = {name: [] for name in ("website_sessions", "website_pageviews", "shop_orders")}
+    for key in range(240 * 600):
+        time = at("01-01") + timedelta(days=key // 600)
+        by_mail, on_new_page = (time >= at("05-01") and dice.random() < 0.5 for _ in range(2))
+        tables["website_sessions"].append((key, time, key, 0, "mail" if by_mail else "search", None, None, None, None))
+        tables["website_pageviews"].append((key, time, key, "/new" if on_new_page else "/"))
+        if dice.random() < 0.1 + 0.05 * key / (240 * 600) + 0.16 * by_mail + 0.08 * on_new_page:
+            tables["shop_orders"].append((key, time, key, key, 1, 1, usd(20), usd(1)))
+
+    with written_plans() as plans:
+        causes = queries.conversion_change_causes(spark, shops.write(tmp_path, tables)).collect()
+    assert [row.shift_date for row in causes] == [date(2024, 5, 1)] * 5
+    assert [row.main_factor for row in causes[:2]] == ["mail", "/new"]
+    planted = {"channel": 0.08, "landing_page": 0.04, "trend": 0.025, "price": 0, "other": 0}
+    assert {row.cause: row.effect for row in causes} == pytest.approx(planted, abs=0.009)
+    assert not any("Window" in plan for plan in plans if "landing_page" in plan)
+
+
+def test_a_steady_drift_is_not_a_shift():
+    drifting = np.random.default_rng(0).binomial(5000, np.linspace(0.03, 0.09, 400)).astype(float)
+    assert find_shifts(np.full(400, 5000.0), drifting, 28, 0.05) == []
+    assert find_shifts(np.full(400, 5000.0), drifting - 80 * (np.arange(400) >= 90), 28, 0.05) == [90]
+
+
 @pytest.mark.parametrize("shop", ["awkward_shop", "empty_shop"])
 def test_a_short_history_has_no_shifts(spark, request, shop):
     assert queries.conversion_change_causes(spark, request.getfixturevalue(shop)).isEmpty()

@@ -162,3 +162,22 @@ def test_channel_and_conversion_reports_do_not_read_pageviews(spark, tidy_shop):
 def test_the_session_fact_reads_each_source_once_and_needs_no_window(spark, tidy_shop):
     plan = plan_of(open_shop(spark, tidy_shop)["fct_sessions"])
     assert plan.count("FileScan") == 3 and "Window" not in plan
+
+
+def test_a_lookup_may_have_any_number_of_steps(spark):
+    steps = [(step, f"step {step}", f"/{step}/") for step in range(1, 1_002)]
+    long_funnel = Funnel(literal_table(spark, steps, "step_number int, step_name string, url_pattern string"))
+    views = literal_table(spark, zip(["/1001/x", "/7/", "/none"]), "pageview_url string")
+    assert dict(rows(long_funnel.label(views))) == {"/1001/x": 1_001, "/7/": 7, "/none": None}
+
+
+def test_a_cohort_repays_its_spend_with_orders_from_any_channel(spark, tidy_shop):
+    assert_same_rows(
+        queries.acquisition_payback(spark, tidy_shop),
+        [(JANUARY, "search", "brand", 70, 1, 70.0, 70, 0), (JANUARY, "radio", None, 5, 0, None, 0, None)],
+    )
+
+
+def test_customers_who_have_had_no_time_to_return_are_censored(spark, tidy_shop):
+    expected = [("Alpha", 1, 1, 1, 0, 1.0), ("Beta", 0, 1, 0, 1, 0.0)]
+    assert_same_rows(queries.repurchase_survival(spark, tidy_shop), expected)

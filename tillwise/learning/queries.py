@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.learning import conversion_shifts, forecasts, propensities, recommendations, segments
+from tillwise.learning import budgets, conversion_shifts, forecasts, propensities, recommendations, segments
 from tillwise.shop import open_shop
 from tillwise.sources.scratch import scratch_folder
 
@@ -76,6 +76,12 @@ def forecast_daily_sessions(spark: SparkSession, folder: str, cutoff: date = LAS
     return forecasts.forecast_daily_sessions(open_shop(spark, folder)["stg_sessions"], cutoff)
 
 
+def plan_marketing_budget(spark: SparkSession, folder: str, cutoff: date = LAST_QUARTER) -> DataFrame:
+    """Next quarter's spend for each channel, moved towards those that earn most, with the margin to expect."""
+    shop = open_shop(spark, folder)
+    return budgets.plan_marketing_budget(shop["stg_sessions"], shop["stg_orders"], shop.spend(), cutoff)
+
+
 def conversion_change_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Lasting shifts in conversion, each split into its likely causes."""
     shop = open_shop(spark, folder)

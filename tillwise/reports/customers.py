@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import TOTAL, exact, money_sum, or_zero, ratio, rounded_ratio
-from tillwise.functions.times import month_of
+from tillwise.functions.times import day_of, month_of
 from tillwise.operators.graphs import connected_components
 from tillwise.operators.quantiles import with_quantile_scores
 from tillwise.sources.scratch import checkpoint
@@ -65,6 +65,31 @@ def ltv_by_first_product(sequenced_orders: DataFrame, dim_products: DataFrame) -
     )
 
 
+def repurchase_survival(sequenced_orders: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """The Kaplan-Meier share of each first-product cohort that has ordered again after so many calendar days.
+
+    A customer without a second order is watched until the shop's latest order and counts only that long, so
+    recent customers do not make a cohort look slow. The windows see one row per day of the shop's history.
+    """
+    latest = sequenced_orders.agg(F.max(day_of("ordered_at"))).scalar()
+    cohort, days = "first_product_purchased", "days_since_first_order"
+    duration = F.datediff(F.coalesce(day_of("next_order_at"), latest), day_of("ordered_at"))
+    at_risk = F.sum("customers").over(Window.partitionBy(cohort).orderBy(F.desc(days)))
+    hazard = ratio("reordered", "at_risk")
+    log_survival = F.sum(F.log1p(-hazard)).over(Window.partitionBy(cohort).orderBy(days))
+    return (
+        sequenced_orders.where(F.col("user_order_sequence") == 1)
+        .select(F.col("primary_product_id").alias("product_id"), duration.alias(days), "next_order_at")
+        .groupBy("product_id", days)
+        .agg(F.count("*").alias("customers"), F.count("next_order_at").alias("reordered"))
+        .join(dim_products, "product_id")
+        .groupBy(F.col("product_name").alias(cohort), days)
+        .agg(F.sum("customers").alias("customers"), F.sum("reordered").alias("reordered"))
+        .select(cohort, days, at_risk.alias("at_risk"), "reordered", F.expr("customers - reordered as censored"))
+        .withColumn("reordered_share", F.when(hazard == 1, 1.0).otherwise(F.abs(F.expm1(log_survival))))
+    )
+
+
 def ltv_reallocation_gain(cohorts: DataFrame, movable_customers: int | None = None) -> DataFrame:
     """The revenue gained by steering customers from the worst cohort of `ltv_by_first_product` to the best.
 

@@ -19,6 +19,7 @@ from tillwise.reports import (
     navigation,
     products,
     refunds,
+    spend,
 )
 from tillwise.shop import open_shop
 from tillwise.sources.parquet import materialize_table
@@ -51,6 +52,18 @@ def net_ltv_by_acquisition_channel(spark: SparkSession, folder: str) -> DataFram
     return channels.net_ltv_by_acquisition_channel(shop["stg_sessions"], shop["stg_orders"], shop["fct_refunds"])
 
 
+def channel_return_on_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's monthly margin against what was spent on it."""
+    shop = open_shop(spark, folder)
+    return spend.channel_return_on_spend(shop["stg_sessions"], shop["stg_orders"], shop.spend())
+
+
+def acquisition_payback(spark: SparkSession, folder: str) -> DataFrame:
+    """What a new customer costs in each channel and month, and how soon their margin repays it."""
+    shop = open_shop(spark, folder)
+    return spend.acquisition_payback(shop["stg_sessions"], shop["stg_orders"], shop.spend())
+
+
 def multi_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per source by first touch, last touch and equal shares over 30 days."""
     shop = open_shop(spark, folder)
@@ -201,6 +214,12 @@ def ltv_by_first_product(spark: SparkSession, folder: str) -> DataFrame:
     return customers.ltv_by_first_product(shop["sequenced_orders"], shop["dim_products"])
 
 
+def repurchase_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each first-product cohort comes back for a second order."""
+    shop = open_shop(spark, folder)
+    return customers.repurchase_survival(shop["sequenced_orders"], shop["dim_products"])
+
+
 def ltv_reallocation_gain(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue gained if the weakest cohort had started with the best product."""
     return customers.ltv_reallocation_gain(ltv_by_first_product(spark, folder))
