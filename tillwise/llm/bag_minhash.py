@@ -47,7 +47,10 @@ class Bags(NamedTuple):
 
 
 def shingle_bags(texts: pa.Array, shingle_words: int) -> Bags:
-    """The hashed shingles of up to 65,536 texts, with A-Z in lower case. A shorter text is one shingle; an empty one none."""
+    """The hashed shingles of up to 65,536 texts, with A-Z in lower case.
+
+    A text of fewer words is one shingle, and one without words has none.
+    """
     words = Words.of(pc.ascii_lower(texts))
     gap = shingle_words - 1
     spaced = np.insert(words.hashes(), np.repeat(words.offsets[1:], gap), 0)

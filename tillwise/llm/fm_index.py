@@ -103,17 +103,17 @@ class FMIndex:
 def _sort_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes in order of their first `depth` symbols, and how many of those each shares with the next.
 
-    This is prefix doubling, except that a round joins as many ranks as fit into 63 bits.
+    This is prefix doubling, except that a pass joins as many ranks as fit into 63 bits.
     """
-    ranks, reach, rounds = text, 1, []
-    while not rounds or reach < depth:
+    ranks, reach, passes = text, 1, []
+    while not passes or reach < depth:
         bits = int(ranks.max()).bit_length() or 1
         joined = min(63 // bits, -(-depth // reach))
         padded, keys = np.pad(ranks, (0, joined * reach)), np.zeros(len(text), np.int64)
         for start in range(0, joined * reach, reach):
             keys <<= bits
             keys |= padded[start : start + len(text)]
-        rounds.append((ranks, reach, joined))
+        passes.append((ranks, reach, joined))
         suffixes = np.argsort(keys)
         ranks, reach = np.empty(len(text), np.int32), reach * joined
         ranks[suffixes] = owners_of(changes := run_offsets(keys[suffixes]))
@@ -121,7 +121,7 @@ def _sort_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     common = np.full(len(text) - 1, depth)
     differing = changes[1:-1]
     one, other, shared = suffixes[differing - 1], suffixes[differing], np.zeros(len(differing), np.int64)
-    for ranks, reach, joined in reversed(rounds):
+    for ranks, reach, joined in reversed(passes):
         for _ in range(joined - 1):
             shared += reach * (ranks.take(one + shared, mode="clip") == ranks.take(other + shared, mode="clip"))
     common[differing - 1] = np.minimum(shared, depth)

@@ -112,8 +112,8 @@ class QualityClassifier:
 
 def _examples(views: DataFrame, chosen: DataFrame) -> pa.Table:
     """The views of a bounded choice of (doc_id, target, learner), once each, in a fixed order."""
-    both = F.struct(*VIEWS)
-    rows = views.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "target", "learner").agg(F.min(both).alias("row"))
+    examples = views.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "target", "learner")
+    rows = examples.agg(F.min(F.struct(*VIEWS)).alias("row"))
     table = rows.select("doc_id", "target", "learner", "row.*").toArrow()
     return pa.table(table.columns, table.column_names).sort_by([("doc_id", "ascending"), ("learner", "ascending")])
 

@@ -27,7 +27,7 @@ BYTE_KINDS = ["\n", " \t", string.ascii_uppercase, string.digits, ".,;:", "!?",
 
 
 def describe(docs: DataFrame, origin: Sequence[str] = ("source", "lang")) -> DataFrame:
-    """(doc_id, has_words, content, metadata) for every row. `origin` names the columns that say where a page is from."""
+    """(doc_id, has_words, content, metadata) for every row. The `origin` columns say where a page is from."""
     hashed = [F.pmod(F.xxhash64(F.lit(name), name), SLOTS) for name in origin]
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.array(*hashed).cast("array<short>").alias("origin"))
     return rows.mapInArrow(_describe, f"doc_id long, has_words boolean, content {VIEW_TYPE}, metadata {VIEW_TYPE}")

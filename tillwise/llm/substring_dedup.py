@@ -8,7 +8,7 @@ windows mostly share theirs, so a text falls into segments with one anchor each.
 2. The others go to their anchor's shard. The shard is indexed, its segments are streamed through the index, and
    the intervals whose matching statistic reaches a whole window with an earlier occurrence are reported.
 3. A crowded anchor is spread over many shards. Its windows that no shard could match then meet in a second
-   round of indexes, sharded by their whole content.
+   set of indexes, sharded by their whole content.
 
 Hashes only choose shards. The indexes compare the words themselves, so the result is exact.
 """
@@ -75,12 +75,13 @@ def remove_repeated_passages(
 
     shared = _shared_segments(texts, window, crowded_from)
     sharing = texts.where(maybe_among(F.col("place"), shared.select("place"))).join(shared, DOCUMENT)
-    first_round = _search(sharing.mapInArrow(partial(_cut_segments, window=window), from_arrow_schema(SEGMENTS)), window)
+    segments = sharing.mapInArrow(partial(_cut_segments, window=window), from_arrow_schema(SEGMENTS))
+    by_anchor = _search(segments, window)
     is_open = F.col("anchor").isNotNull()
-    second_round = _search(first_round.where(is_open), window)
-    matches = first_round.where(~is_open).unionByName(second_round)
+    by_content = _search(by_anchor.where(is_open), window)
+    matches = by_anchor.where(~is_open).unionByName(by_content)
     repeats = checkpoint(matches.groupBy(DOCUMENT).agg(F.collect_list(F.struct("start", "windows")).alias("repeats")))
-    release(shared, first_round, second_round)
+    release(shared, by_anchor, by_content)
 
     may_repeat = maybe_among(F.col("place"), repeats.select("place"))
     marked = texts.where(may_repeat).join(repeats, DOCUMENT, "left")
@@ -108,7 +109,8 @@ def _find_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         words = Words.of(batch["text"])
         grams = window_hashes(words.hashes(), anchor_words)
         # Ties go to the first position, so two windows of one segment are never equal.
-        least = _sliding_minimum(grams & ~position_bits | np.arange(len(grams), dtype=np.uint64), window - anchor_words + 1)
+        placed = grams & ~position_bits | np.arange(len(grams), dtype=np.uint64)
+        least = _sliding_minimum(placed, window - anchor_words + 1)
         doc, starts = _windows(words, window)
         anchor_at = (least[starts] & position_bits).view(np.int64)
         offsets = run_offsets(anchor_at)
@@ -178,7 +180,8 @@ def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         undecided = np.flatnonzero(~repeats & (shards[segment] > 1))
         text, ones = words.passages(at[undecided], window), np.ones(len(undecided), np.int32)
         content = hash_rows(Words.of(text).hashes().reshape(-1, window).T.copy()).view(np.int64)
-        yield pa.record_batch([*_place(shard, segment[undecided], start[undecided]), ones, content, ones, text], SEGMENTS)
+        place = _place(shard, segment[undecided], start[undecided])
+        yield pa.record_batch([*place, ones, content, ones, text], SEGMENTS)
 
         may_go_on = (anchor[segment] == anchor[-1]) & (shards[segment] == 1)
         carried = [shard.take(np.unique(segment[may_go_on & ~repeats & (own_start == words.offsets[:-1])[segment]]))]

@@ -41,15 +41,14 @@ def filter_urls(
     Null HTML has no links. Every row is answered, also a repeated one or one without an id; other columns are
     ignored. A rule without a host or a valid verdict is ignored, and one without a path fits every path.
     """
-    parsed = checkpoint(
-        pages.select("page_id", _url_part(1).alias("host"), _url_part(2).alias("path"), _linked_hosts().alias("links"))
-        .withColumn("host", _lower(F.col("host")))
-    )
+    parts = {"host": _lower(_url_part(1)), "path": _url_part(2), "links": _linked_hosts()}
+    parsed = checkpoint(pages.select("page_id", *[part.alias(name) for name, part in parts.items()]))
     links = parsed.select(F.col("host").alias("source"), F.explode("links").alias("target"))
     between_hosts = links.where((F.col("source") != F.col("target")) & (F.col("source") != ""))
     edges = checkpoint(between_hosts.groupBy("source", "target").agg(F.count("*").alias("weight")))
 
-    uncrawled = edges.select(F.col("target").alias("host")).distinct().join(parsed.select("host").distinct(), "host", "anti")
+    linked = edges.select(F.col("target").alias("host")).distinct()
+    uncrawled = linked.join(parsed.select("host").distinct(), "host", "anti")
     urls = parsed.select("page_id", "host", "path", F.lit(True).alias("crawled"))
     urls = urls.unionByName(uncrawled.withColumn("path", F.lit("/")), allowMissingColumns=True)
     ruled = checkpoint(_apply_rules(urls, rules))
@@ -76,8 +75,9 @@ def propagate_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, t
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must lie in [0, 1) and the tolerance be positive.")
-    arcs = edges.selectExpr("stack(2, 'trust', source, target, 'distrust', target, source) as (kind, host, to)", "weight")
-    totals = arcs.groupBy("kind", "host").agg(F.sum("weight").alias("total"))
+    both_ways = "stack(2, 'trust', source, target, 'distrust', target, source) as (kind, host, to)"
+    arcs = edges.selectExpr(both_ways, "weight")
+    totals = checkpoint(arcs.groupBy("kind", "host").agg(F.sum("weight").alias("total")))
     passed_on = (damping * F.col("weight") / F.col("total")).alias("share")
     arcs = checkpoint(arcs.join(totals, ["kind", "host"]).select("kind", "host", "to", passed_on))
 
@@ -90,7 +90,7 @@ def propagate_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, t
         before, scores = scores, checkpoint(both.agg(F.sum("score").alias("score"), F.sum("growth").alias("growth")))
         release(before)
     by_host = checkpoint(scores.groupBy("host").pivot("kind", ["trust", "distrust"]).sum("score").fillna(0.0))
-    release(arcs, scores)
+    release(totals, arcs, scores)
     return by_host
 
 
