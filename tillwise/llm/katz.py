@@ -47,7 +47,6 @@ from tillwise.llm.parcels import (
     unpack,
 )
 from tillwise.llm.words import Words
-from tillwise.session import shuffle_partitions
 from tillwise.sources import files
 from tillwise.sources.scratch import checkpoint, release
 
@@ -101,7 +100,7 @@ class KatzModel:
             raise ValueError("The minimum counts must start at 1 and never fall.")
         spelled = _spell(docs, block_tokens)
         tokens = spelled.agg(F.sum("tokens")).first()[0] or 0
-        parts = max(math.ceil(tokens / block_tokens), shuffle_partitions(docs.sparkSession))
+        parts = max(math.ceil(tokens / block_tokens), 1)
         words = each_parcel(spelled, partial(_deal_words, parts=parts))
         dictionary = checkpoint(each_part({"words": words}, partial(_number_words, parts=parts)))
         blocks = _encode(spelled, dictionary, parts)
