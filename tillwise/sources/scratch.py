@@ -18,6 +18,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Once rows are written, nothing can ask for the shuffles that made them again.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+QUICK_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -47,7 +49,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     with temporary_settings(spark, FREE_SHUFFLES):
-        rows.write.parquet(f"{folder}/rows", compression="zstd")
+        rows.write.options(**QUICK_COMPRESSION).parquet(f"{folder}/rows")
     copy = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _checkpoint_folders[copy] = folder
     return copy
