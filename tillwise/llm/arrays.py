@@ -65,19 +65,40 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def rank_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's rank among the distinct rows, and one row of each rank. No value may be negative."""
-    key = columns[0]
-    for column in columns[1:]:
-        width = int(column.max(initial=0)).bit_length()
-        if int(key.max(initial=0)).bit_length() + width > 63:
-            key = rank_rows([key])[0]
-        key = key << width | column
-    order = np.argsort(key)
-    is_new = np.diff(key[order], prepend=-1) != 0
-    ranks = np.empty(len(key), np.int64)
-    ranks[order] = np.cumsum(is_new) - 1
-    return ranks, order[np.flatnonzero(is_new)]
+def sort_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts rows of integers that are not negative, and the offsets of its runs of equal rows.
+
+    NumPy sorts values several times faster than it finds their order. So this is a radix sort whose digits are
+    as wide as they can be while leaving room for a row's position beside them.
+    """
+    positions = np.arange(len(columns[0]), dtype=np.uint64)
+    position_bits = len(positions).bit_length()
+    order, digits = None, _digits(columns, 64 - position_bits)
+    for digit in digits:
+        packed = (digit if order is None else digit.take(order)) << position_bits
+        packed |= positions
+        packed.sort()
+        moves = (packed & (1 << position_bits) - 1).view(np.int64)
+        order = moves if order is None else order.take(moves)
+    packed >>= position_bits
+    return order, run_offsets(packed, *(digit.take(order) for digit in digits[:-1]))
+
+
+def _digits(columns: Sequence[np.ndarray], width: int) -> list[np.ndarray]:
+    """The bits of each row, from the last column's lowest, in the low `width` bits of as few numbers as needed."""
+    digits, used = [], width
+    for column in reversed(columns):
+        rest, bits = column.view(np.uint64), int(column.max(initial=1)).bit_length()
+        while bits > 0:
+            if used == width:
+                digits.append(rest)
+                used = 0
+            else:
+                digits[-1] = rest << used | digits[-1]
+            taken = min(bits, width - used)
+            bits, used = bits - taken, used + taken
+            rest = rest >> taken if bits else None
+    return digits
 
 
 def sum_pieces(values: np.ndarray, offsets: np.ndarray, dtype: type | None = None) -> np.ndarray:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -25,19 +25,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillwise.llm.arrays import ranges, run_offsets, small_batches, sum_pieces
+from tillwise.llm.arrays import run_offsets, small_batches, sum_pieces
 from tillwise.llm.good_turing import MAX_DISCOUNTED_COUNT, discounted, withheld_counts
 from tillwise.llm.parcels import (
     PARCELS,
     Arrivals,
     Columns,
     Rows,
+    answer,
+    count_keys,
     deal,
-    distinct_keys,
     each_parcel,
     each_part,
     locate,
@@ -55,8 +56,9 @@ UNKNOWN, END, FIRST_WORD = 0, 1, 2
 # The size of a block of texts, and the most tokens whose n-grams fall to one part of a table on average.
 BLOCK_TOKENS = 600_000
 
-# Under this address, counting leaves how many of each part's n-grams occur once, twice and so on.
-TALLY = -1
+# Senders that tell the two other results of counting from the answers to blocks: a part of the table, and
+# how many of that part's n-grams occur once, twice and so on.
+TABLE, TALLY = -1, -2
 
 SCORES = pa.schema(
     {
@@ -80,6 +82,13 @@ class Parameters(NamedTuple):
     unseen_probability: float
 
 
+class Corpus(NamedTuple):
+    """Texts as blocks of ids, with the counts that the model has for their longest n-grams."""
+
+    blocks: DataFrame
+    longest: DataFrame
+
+
 @dataclass(frozen=True)
 class KatzModel:
     """`tables[n - 1]` has each n-gram's count and, below the highest order, its back-off weight."""
@@ -87,37 +96,47 @@ class KatzModel:
     dictionary: DataFrame
     tables: list[DataFrame]
     parameters: Parameters
+    corpus: Corpus | None = None
 
     @classmethod
-    def fit(cls, docs: DataFrame, min_counts: Sequence[int] = (1, 1, 2), block_tokens: int = BLOCK_TOKENS) -> KatzModel:
-        """Count all n-grams in every row of (doc_id, text). A null text is empty; repeated rows count each time.
+    def fit(
+        cls,
+        docs: DataFrame,
+        min_counts: Sequence[int] = (1, 1, 2),
+        held_out: Column | None = None,
+        block_tokens: int = BLOCK_TOKENS,
+    ) -> KatzModel:
+        """Count all n-grams in the rows of (doc_id, text), but for those for which `held_out` is true.
 
         `min_counts` has an entry per order. As Katz proposed, rarer n-grams are counted but then discounted
         to nothing, which leaves their mass to the back-off. What single words give up is shared evenly by just
         so many unseen words that each is at most half as likely as a word seen once.
+
+        A null text is empty, and repeated rows count each time.
         """
         if not min_counts or min_counts[0] != 1 or sorted(min_counts) != list(min_counts):
             raise ValueError("The minimum counts must start at 1 and never fall.")
-        spelled = _spell(docs, block_tokens)
-        tokens = spelled.agg(F.sum("tokens")).first()[0] or 0
+        spelled = _spell(docs, F.lit(True) if held_out is None else ~held_out.eqNullSafe(True), block_tokens)
+        tokens, taught = (total or 0 for total in spelled.agg(F.sum("tokens"), F.sum("taught")).first())
         parts = max(math.ceil(tokens / block_tokens), 1)
-        words = each_parcel(spelled, partial(_deal_words, parts=parts))
+        words = each_parcel(spelled.select(PARCELS.names), partial(_deal_words, parts=parts))
         dictionary = checkpoint(each_part({"words": words}, partial(_number_words, parts=parts)))
         blocks = _encode(spelled, dictionary, parts)
 
         counted = []
         for order, min_count in enumerate(min_counts, 1):
-            grams = each_parcel(blocks, partial(_deal_grams, order=order, parts=parts))
-            counted.append(checkpoint(each_part({"grams": grams}, partial(_total_grams, min_count=min_count))))
-        release(blocks)
-        tallies = [_read_tally(table) for table in counted]
-        parameters = _estimate(parts, tokens, tallies)
-
-        tables = [table.where(F.col("part") != TALLY) for table in counted]
+            # The longest n-grams need no weights, so their totals can go back to the blocks at once.
+            replies = order == len(min_counts)
+            grams = each_parcel(blocks, partial(_deal_grams, order=order, parts=parts, held_out_too=replies))
+            total = partial(_total_grams, min_count=min_count, replies=replies)
+            counted.append(checkpoint(each_part({"grams": grams}, total)))
+        parameters = _estimate(parts, taught, [_read_tally(table) for table in counted])
+
+        tables = [table.where(F.col("sender") == TABLE) for table in counted]
         for order in range(2, len(tables) + 1):
             tables[order - 2] = checkpoint(_add_backoff_weights(tables[:order], parameters))
             release(counted[order - 2])
-        return cls(dictionary, tables, parameters)
+        return cls(dictionary, tables, parameters, Corpus(blocks, counted[-1].where(F.col("sender") >= 0)))
 
     def score(self, docs: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
         """(doc_id, n_tokens, n_known, base_score, score) for every row of (doc_id, text).
@@ -126,15 +145,24 @@ class KatzModel:
         added to every word, for comparison. A null text is empty, and so has one token. Ids are passed through,
         also null or repeated ones. A model of no rows scores everything 0.
         """
-        parts = self.parameters.parts
-        blocks = _encode(_spell(docs, block_tokens), self.dictionary, parts)
-        inputs = {"block": blocks}
-        for order in range(len(self.tables), 0, -1):
-            width = 1 if order == len(self.tables) else 2
-            wanted = partial(_grams_of_block, order=order)
-            inputs[str(order)] = checkpoint(look_up(blocks, wanted, self.tables[order - 1], parts, width))
+        blocks = _encode(_spell(docs, F.lit(False), block_tokens), self.dictionary, self.parameters.parts)
+        return self._score(Corpus(blocks, self._look_up(blocks, len(self.tables), width=1)))
+
+    def score_corpus(self) -> DataFrame:
+        """What `score` gives for all rows given to `fit`, the held-out ones too, at about half the cost."""
+        if not self.corpus:
+            raise ValueError("A loaded model has no corpus.")
+        return self._score(self.corpus)
+
+    def _score(self, corpus: Corpus) -> DataFrame:
+        shorter = {str(order): self._look_up(corpus.blocks, order, width=2) for order in range(1, len(self.tables))}
+        inputs = {"block": corpus.blocks, **shorter, str(len(self.tables)): corpus.longest}
         return each_part(inputs, partial(_score_block, model=self.parameters), SCORES)
 
+    def _look_up(self, blocks: DataFrame, order: int, width: int) -> DataFrame:
+        wanted = partial(_grams_of_block, order=order)
+        return checkpoint(look_up(blocks, wanted, self.tables[order - 1], self.parameters.parts, width))
+
     def save(self, folder: str) -> None:
         """Store the model in a new folder. The parameters are written last and mark it as complete."""
         for order, table in enumerate([self.dictionary, *self.tables]):
@@ -154,26 +182,33 @@ def _table_path(folder: str, order: int) -> str:
     return f"{folder}/{order}-grams" if order else f"{folder}/dictionary"
 
 
-def _spell(docs: DataFrame, block_tokens: int) -> DataFrame:
-    """Blocks of whole texts: the hashes of their distinct words, and each token as a place among those, from 1."""
+def _spell(docs: DataFrame, is_taught: Column, block_tokens: int) -> DataFrame:
+    """Blocks of whole texts with three values each.
+
+    These are the hashes of the distinct words, each token as a place among those (from 1; the end mark is 0),
+    and for each text whether it is learned from.
+    """
 
     def spell_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, pieces in enumerate(_fill_blocks(batches, block_tokens), TaskContext.get().partitionId() << 32):
-            doc_ids, hashes, counts = zip(*pieces)
-            words, which = distinct_keys([(np.concatenate(hashes) >> np.uint64(1)).view(np.int64)])
-            tokens = np.insert(which + 1, np.cumsum(np.concatenate(counts)), 0)
-            parcel = pack(Rows(words, [tokens]), [block], doc_ids=pa.concat_arrays(doc_ids))
-            yield parcel.append_column("tokens", pa.array([len(tokens)]))
+            doc_ids, *arrays = zip(*pieces)
+            hashes, counts, taught = map(np.concatenate, arrays)
+            words = pa.array((hashes >> 1).view(np.int64)).dictionary_encode()
+            tokens = np.insert(words.indices.to_numpy() + 1, np.cumsum(counts), 0)
+            rows = Rows(values=[words.dictionary.to_numpy(), tokens, taught])
+            parcel = pack(rows, [block], doc_ids=pa.concat_arrays(doc_ids))
+            yield parcel.append_column("tokens", [len(tokens)]).append_column("taught", [(counts + 1) @ taught])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return checkpoint(texts.mapInArrow(spell_blocks, from_arrow_schema(PARCELS).add("tokens", "long")))
+    texts = docs.select(F.col("doc_id").cast("long"), "text", is_taught.cast("int").alias("taught"))
+    schema = from_arrow_schema(PARCELS).add("tokens", "long").add("taught", "long")
+    return checkpoint(texts.mapInArrow(spell_blocks, schema))
 
 
 def _fill_blocks(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterator[list[tuple]]:
     pieces, tokens = [], 0
-    for batch in small_batches(batches, block_tokens):
+    for batch in small_batches(batches, block_tokens // 2):
         words = Words.of(pc.ascii_lower(batch["text"]))
-        pieces.append((batch["doc_id"], words.hashes(), words.counts))
+        pieces.append((batch["doc_id"], words.hashes(), words.counts, batch["taught"].to_numpy()))
         tokens += len(words.starts) + len(batch)
         if tokens >= block_tokens:
             yield pieces
@@ -183,17 +218,18 @@ def _fill_blocks(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterat
 
 
 def _encode(spelled: DataFrame, dictionary: DataFrame, parts: int) -> DataFrame:
-    """Replace spelled blocks by blocks of the dictionary's ids."""
+    """Replace spelled blocks by ones with two values: the dictionary's ids, and which texts are learned from."""
 
     def encode_block(block: int, arrivals: Arrivals) -> Iterator[pa.RecordBatch]:
         received = _by_input(arrivals)
         (parcel,) = received["block"]
-        words, (tokens,) = unpack(parcel)
-        (ids,) = read_answers(words, received["ids"], parts, 1)
-        yield pack(Rows(values=[np.append(END, ids)[tokens]]), [block], doc_ids=parcel["doc_ids"].flatten())
+        words, tokens, taught = unpack(parcel).values
+        (ids,) = read_answers([words], received["ids"], parts, 1)
+        yield pack(Rows(values=[np.append(END, ids)[tokens], taught]), [block], doc_ids=parcel["doc_ids"].flatten())
 
-    parcels = spelled.drop("tokens")
-    ids = look_up(parcels, lambda block: block.keys, dictionary, parts, 1)
+    parcels = spelled.select(PARCELS.names)
+    without_tokens = parcels.withColumn("values", F.slice("values", 1, 1))
+    ids = look_up(without_tokens, lambda words: words.values, dictionary, parts, 1)
     blocks = checkpoint(each_part({"block": parcels, "ids": ids}, encode_block))
     release(spelled)
     return blocks
@@ -207,54 +243,63 @@ def _by_input(arrivals: Arrivals) -> dict[str, list[pa.RecordBatch]]:
 
 
 def _deal_words(block: int, spelled: Rows, parts: int) -> pa.RecordBatch:
-    return deal(Rows(spelled.keys, [np.bincount(spelled.values[0])[1:]]), parts, block)
+    words, tokens, taught = spelled.values
+    is_taught = np.repeat(taught > 0, np.diff(_text_offsets(tokens == 0)))
+    counts = np.bincount(tokens[is_taught], minlength=len(words) + 1)[1:]
+    return deal(count_keys([words[counts > 0]], counts[counts > 0]), parts, block)
 
 
 def _number_words(part: int, arrivals: Arrivals, parts: int) -> Iterator[pa.RecordBatch]:
     """Ids that no other part gives out. Frequent words get small ones, which pack into fewer bytes."""
-    words, (counts,) = _add_counts(arrivals)
+    words, (counts,) = _add_counts(parcels for _, parcels in arrivals)
     ranks = np.argsort(np.argsort(-counts, kind="stable"))
     yield pack(Rows(words, [FIRST_WORD + ranks * parts + part]), [part])
 
 
-def _gram_ends(tokens: np.ndarray, order: int) -> np.ndarray:
-    """The positions at which an n-gram ends. It may start with the end mark before its text, but no earlier."""
-    offsets = _text_offsets(tokens)
-    too_early = max(order - 2, 0)
-    return ranges(offsets[:-1] + too_early, np.maximum(np.diff(offsets) - too_early, 0))
+def _ends_gram(tokens: np.ndarray, order: int) -> np.ndarray | slice:
+    """Selects the tokens at which an n-gram ends. It may start with the end mark before its text, but no earlier."""
+    inner = [np.roll(tokens != END, back) for back in range(1, order - 1)]
+    return np.logical_and.reduce(inner) if inner else slice(None)
 
 
-def _text_offsets(tokens: np.ndarray) -> np.ndarray:
-    return np.append(0, np.flatnonzero(tokens == END) + 1)
+def _text_offsets(is_end: np.ndarray) -> np.ndarray:
+    return np.append(0, np.flatnonzero(is_end) + 1)
 
 
 def _grams_of_block(block: Rows, order: int) -> Columns:
-    (tokens,) = block.values
-    ends = _gram_ends(tokens, order)
-    return [tokens[ends - back] for back in reversed(range(order))]
+    tokens = block.values[0]
+    padded, ends = np.append(np.full(order - 1, END), tokens), _ends_gram(tokens, order)
+    return [padded[start : start + len(tokens)][ends] for start in range(order)]
 
 
-def _deal_grams(block: int, tokens: Rows, order: int, parts: int) -> pa.RecordBatch:
-    grams, which = distinct_keys(_grams_of_block(tokens, order))
-    return deal(Rows(grams, [np.bincount(which)]), parts, block)
+def _deal_grams(part: int, block: Rows, order: int, parts: int, held_out_too: bool) -> pa.RecordBatch:
+    """A block's distinct n-grams with their counts in the texts that are learned from."""
+    tokens, taught = block.values
+    is_taught = np.repeat(taught > 0, np.diff(_text_offsets(tokens == END)))
+    if held_out_too:
+        return deal(count_keys(_grams_of_block(block, order), is_taught[_ends_gram(tokens, order)]), parts, part)
+    return deal(count_keys(_grams_of_block(Rows(values=[tokens[is_taught]]), order)), parts, part)
 
 
-def _add_counts(arrivals: Arrivals) -> Rows:
+def _add_counts(chunks: Iterable[pa.RecordBatch]) -> Rows:
     total = None
-    for _, parcels in arrivals:
-        summands = [unpack(parcels), total] if total else [unpack(parcels)]
-        keys, which = distinct_keys([np.concatenate(columns) for columns in zip(*(rows.keys for rows in summands))])
-        counts = np.zeros(len(keys[0]), np.int64)
-        np.add.at(counts, which, np.concatenate([rows.values[0] for rows in summands]))
-        total = Rows(keys, [counts])
+    for keys, (counts,) in map(unpack, chunks):
+        if total:
+            keys, counts = [np.concatenate(both) for both in zip(keys, total.keys)], np.append(counts, *total.values)
+        total = count_keys(keys, counts)
     return total
 
 
-def _total_grams(part: int, arrivals: Arrivals, min_count: int) -> Iterator[pa.RecordBatch]:
-    grams = _add_counts(arrivals)
+def _total_grams(part: int, arrivals: Arrivals, min_count: int, replies: bool) -> Iterator[pa.RecordBatch]:
+    """To reply, a part holds its parcels until it has its totals. They name an n-gram at most once per block."""
+    chunks = (parcels for _, parcels in arrivals)
+    held = list(chunks) if replies else []
+    grams = _add_counts(held or chunks)
     (counts,) = grams.values
-    yield pack(grams.take(np.flatnonzero(counts >= min_count)), [part])
-    yield pack(Rows(values=[np.bincount(np.minimum(counts, MAX_DISCOUNTED_COUNT + 2))]), [TALLY])
+    kept = grams.take(np.flatnonzero(counts >= min_count))
+    yield pack(kept, [part], sender=TABLE)
+    yield pack(Rows(values=[np.bincount(np.minimum(counts, MAX_DISCOUNTED_COUNT + 2))]), [part], sender=TALLY)
+    yield from (answer(parcels, kept, part) for parcels in held)
 
 
 def _read_tally(counted: DataFrame) -> dict[int, int]:
@@ -264,8 +309,8 @@ def _read_tally(counted: DataFrame) -> dict[int, int]:
         return pa.record_batch({"times": np.arange(len(tally.values[0])), "grams": tally.values[0]})
 
     schema = pa.schema({"times": pa.int64(), "grams": pa.int64()})
-    tallies = each_parcel(counted.where(F.col("part") == TALLY), as_rows, schema)
-    return dict(tallies.groupBy("times").sum("grams").collect())
+    tallies = each_parcel(counted.where(F.col("sender") == TALLY), as_rows, schema)
+    return dict(tallies.where(F.col("times") > 0).groupBy("times").sum("grams").collect())
 
 
 def _estimate(parts: int, tokens: int, tallies: list[dict[int, int]]) -> Parameters:
@@ -325,7 +370,7 @@ def _score_block(_: int, arrivals: Arrivals, model: Parameters) -> Iterator[pa.R
     received = _by_input(arrivals)
     (parcel,) = received["block"]
     block = unpack(parcel)
-    (tokens,) = block.values
+    tokens = block.values[0]
     highest = len(model.withheld)
 
     # Row n describes the n-gram that ends at each token; row 0 is the empty context.
@@ -333,13 +378,13 @@ def _score_block(_: int, arrivals: Arrivals, model: Parameters) -> Iterator[pa.R
     counts[0] = model.tokens
     weights = np.ones((highest, len(tokens)), np.float32)
     for order in range(1, highest + 1):
-        ends = _gram_ends(tokens, order)
+        ends = _ends_gram(tokens, order)
         found = read_answers(_grams_of_block(block, order), received.pop(str(order), []), model.parts, 2)
-        counts[order, ends] = found[0]
+        counts[order][ends] = found[0]
         if order < highest:
-            weights[order, ends] = _weights_of(found[1])
+            weights[order][ends] = _weights_of(found[1])
 
-    offsets = _text_offsets(tokens)
+    offsets = _text_offsets(tokens == END)
     base = (counts[1] + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1))
     backed_off = _probability(np.arange(len(tokens)), highest, counts, weights, model)
     scores = [sum_pieces(np.log10(probabilities), offsets) for probabilities in (base, backed_off)]

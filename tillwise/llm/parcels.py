@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillwise.llm.arrays import binary_array, bytes_of, hash_rows, list_array, offsets_of, rank_rows, run_offsets
+from tillwise.llm.arrays import GOLDEN, binary_array, bytes_of, list_array, offsets_of, run_offsets, sort_rows
 
 Columns = Sequence[np.ndarray]
 Arrivals = Iterator[tuple[str, pa.RecordBatch]]
@@ -35,7 +35,10 @@ PARCELS = pa.schema(
 )
 
 # A part's parcels are opened about this many bytes at a time, however many senders there are.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 6 << 20
+
+# Numbers are coded this many at a time, which keeps the intermediate arrays in the processor's cache.
+STRIDE = 1 << 15
 
 
 class Rows(NamedTuple):
@@ -45,11 +48,15 @@ class Rows(NamedTuple):
     values: Columns = ()
 
     def take(self, indices: np.ndarray) -> Rows:
-        return Rows([column[indices] for column in self.keys], [column[indices] for column in self.values])
+        return Rows(*([column.take(indices) for column in columns] for columns in self))
 
 
 def pack(
-    rows: Rows, parts: Sequence[int], offsets: np.ndarray | None = None, sender: int = 0, doc_ids: pa.Array | None = None
+    rows: Rows,
+    parts: Sequence[int],
+    offsets: np.ndarray | None = None,
+    sender: int = 0,
+    doc_ids: pa.Array | None = None,
 ) -> pa.RecordBatch:
     """One parcel for each of `parts`, cut at `offsets`. A single parcel needs none, and may name documents."""
 
@@ -89,12 +96,18 @@ def deal(rows: Rows, parts: int, sender: int) -> pa.RecordBatch:
 
 def route(keys: Columns, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The order in which `deal` sends rows, and their parts in that order."""
-    addresses = (hash_rows(keys) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    hashes = np.zeros(len(keys[0]), np.uint64)
+    for column in keys:
+        hashes ^= column.view(np.uint64)
+        hashes *= GOLDEN
+    addresses = ((hashes >> 32) * np.uint64(parts) >> 32).astype(np.min_scalar_type(parts))
     order = np.argsort(addresses, kind="stable")
     return order, addresses[order]
 
 
-def each_parcel(stored: DataFrame, work: Callable[[int, Rows], pa.RecordBatch], schema: pa.Schema = PARCELS) -> DataFrame:
+def each_parcel(
+    stored: DataFrame, work: Callable[[int, Rows], pa.RecordBatch], schema: pa.Schema = PARCELS
+) -> DataFrame:
     """Call `work` with the part and rows of each parcel, where it is stored."""
 
     def open_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +133,9 @@ def each_part(
     return ordered.mapInArrow(gather_parts, from_arrow_schema(schema))
 
 
-def look_up(askers: DataFrame, wanted: Callable[[Rows], Columns], table: DataFrame, parts: int, width: int) -> DataFrame:
+def look_up(
+    askers: DataFrame, wanted: Callable[[Rows], Columns], table: DataFrame, parts: int, width: int
+) -> DataFrame:
     """For each stored parcel of `askers`, the first `width` values that `table` has for the keys it wants.
 
     A key is asked for once per asker, so a frequent one does not flood its part. Missing keys get zeros.
@@ -128,48 +143,62 @@ def look_up(askers: DataFrame, wanted: Callable[[Rows], Columns], table: DataFra
     """
 
     def ask(part: int, rows: Rows) -> pa.RecordBatch:
-        return deal(Rows(distinct_keys(wanted(rows))[0]), parts, sender=part)
+        return deal(Rows(count_keys(wanted(rows)).keys), parts, sender=part)
 
-    def answer(part: int, arrivals: Arrivals) -> Iterator[pa.RecordBatch]:
+    def consult(part: int, arrivals: Arrivals) -> Iterator[pa.RecordBatch]:
         known = Rows(values=[np.zeros(0, np.int64)] * width)
         for name, parcels in arrivals:
             if name == "table":
                 known = unpack(parcels)
-                continue
-            keys, offsets = unpack_keys(parcels)
-            places = locate(keys, known.keys)
-            values = [np.append(column, 0)[places] for column in known.values]
-            yield pack(Rows(values=values), parcels["sender"], offsets, sender=part)
+            else:
+                yield answer(parcels, known, part)
 
     entries = table.withColumn("values", F.slice("values", 1, width))
-    return each_part({"table": entries, "questions": each_parcel(askers, ask)}, answer)
+    return each_part({"table": entries, "questions": each_parcel(askers, ask)}, consult)
+
+
+def answer(questions: pa.RecordBatch, known: Rows, part: int) -> pa.RecordBatch:
+    """Parcels back to the senders, with the known values of their keys."""
+    keys, offsets = unpack_keys(questions)
+    found = Rows(values=[np.append(column, 0) for column in known.values]).take(locate(keys, known.keys))
+    return pack(found, questions["sender"], offsets, sender=part)
 
 
 def read_answers(wanted: Columns, answers: list[pa.RecordBatch], parts: int, width: int) -> Columns:
     """The values of `look_up` for each of the keys that an asker wanted, in the asker's own order."""
     if not answers:
         return [np.zeros(0, np.int64)] * width
-    keys, which = distinct_keys(wanted)
-    sent_as = np.empty(len(keys[0]), np.int64)
-    sent_as[route(keys, parts)[0]] = np.arange(len(sent_as))
-    return unpack(pa.concat_batches(answers)).take(sent_as[which]).values
+    order, runs = sort_rows(wanted)
+    sent, _ = route(Rows(wanted).take(order[runs[:-1]]).keys, parts)
+    answer_of_run = np.empty(len(sent), np.int64)
+    answer_of_run[sent] = np.arange(len(sent))
+    return unpack(pa.concat_batches(answers)).take(spread(answer_of_run, order, runs)).values
+
+
+def count_keys(keys: Columns, weights: np.ndarray | None = None) -> Rows:
+    """The distinct keys in sorted order, each with its number of rows or the sum of their weights."""
+    order, runs = sort_rows(keys)
+    counts = np.diff(runs if weights is None else offsets_of(weights.take(order)).take(runs))
+    return Rows(Rows(keys).take(order[runs[:-1]]).keys, [counts])
 
 
-def distinct_keys(keys: Columns) -> tuple[Columns, np.ndarray]:
-    """The distinct keys in sorted order, and which of them each given key is."""
-    which, examples = rank_rows(keys)
-    return [column[examples] for column in keys], which
+def spread(by_run: np.ndarray, order: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Give each row, in its place before `sort_rows`, the value of its run."""
+    steps = np.zeros(len(order), np.int64)
+    steps[runs[:-1]] = np.diff(by_run, prepend=0)
+    by_row = np.empty(len(order), np.int64)
+    by_row[order] = np.cumsum(steps, out=steps)
+    return by_row
 
 
 def locate(keys: Columns, among: Columns) -> np.ndarray:
-    """Each key's position among distinct keys, or -1."""
+    """Each key's position among distinct keys, or else their number."""
     if not among:
-        return np.full(len(keys[0]), -1)
-    which, examples = rank_rows([np.concatenate(both) for both in zip(among, keys)])
+        return np.zeros(len(keys[0]), np.int64)
+    # The sort is stable, so a run begins with the known key if it has one.
+    order, runs = sort_rows([np.concatenate(both) for both in zip(among, keys)])
     known = len(among[0])
-    places = np.full(len(examples), -1)
-    places[which[:known]] = np.arange(known)
-    return places[which[known:]]
+    return spread(np.minimum(order[runs[:-1]], known), order, runs)[known:]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,28 +233,49 @@ def _differences(column: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _encode(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Seven bits per byte, lowest first. The eighth bit says that more follow."""
-    sizes = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << bits
-    starts = offsets_of(sizes)
-    data, at = np.empty(starts[-1], np.uint8), starts[:-1]
-    while len(values):
-        more = values > 127
-        data[at] = values.astype(np.uint8) | (more.view(np.uint8) << 7)
-        longer = np.flatnonzero(more)
-        values, at = values[longer] >> 7, at[longer] + 1
+    """Seven bits per byte, lowest first. The eighth bit marks a number's last byte."""
+    widest = max(1, -(-int(values.max(initial=0)).bit_length() // 7))
+    if widest == 1:
+        return binary_array(values.astype(np.uint8) | 128, offsets)
+    data, starts = np.empty(widest * len(values) + 3, np.uint8), np.zeros(len(values) + 1, np.int64)
+    for first in range(0, len(values), STRIDE):
+        numbers, bounds = values[first : first + STRIDE], starts[first : first + STRIDE + 1]
+        sizes = np.ones(len(numbers), np.uint8)
+        for size in range(1, widest):
+            sizes += (numbers >= 1 << 7 * size).view(np.uint8)
+        bounds[1:] = sizes
+        np.cumsum(bounds, out=bounds)
+        _write(_four_bytes_from(data), bounds[:-1], numbers, sizes)
     return binary_array(data, starts[offsets])
 
 
 def _decode(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, byte_offsets = bytes_of(encoded)
-    ends = np.flatnonzero(data < 128)
-    values = data[ends].astype(np.int64)
-    longer = np.flatnonzero(data[ends - 1] > 127)
-    at = ends[longer] - 1
-    while len(longer):
-        values[longer] = values[longer] << 7 | data[at] & 127
-        more = np.flatnonzero(data[at - 1] > 127)
-        longer, at = longer[more], at[more] - 1
-    return values, np.searchsorted(ends, byte_offsets)
+    framed = np.concatenate([np.array([128], np.uint8), data, np.zeros(3, np.uint8)])
+    starts = np.flatnonzero(framed > 127)
+    return _read(_four_bytes_from(framed[1:]).copy(), starts[:-1]), np.searchsorted(starts, byte_offsets)
+
+
+def _four_bytes_from(data: np.ndarray) -> np.ndarray:
+    return np.ndarray(len(data) - 3, "<u4", data, strides=(1,))
+
+
+def _write(quads: np.ndarray, starts: np.ndarray, values: np.ndarray, sizes: np.ndarray) -> None:
+    """Write four bytes at a time. What spills past a number's end is overwritten by the beginning of the next."""
+    if (longer := np.flatnonzero(sizes > 4)).size:
+        _write(quads, starts[longer] + 4, values[longer] >> 28, sizes[longer] - 4)
+    bits = values.astype(np.uint32)
+    bits = bits & 0x3FFF | (bits & 0x0FFFC000) << 2
+    bits += bits & 0x3F803F80
+    quads[starts] = bits | np.uint32(1) << 8 * sizes - 1
+
+
+def _read(quads: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    bits = quads.take(starts)
+    ends = bits & 0x80808080
+    bits &= (ends ^ ends - 1) & 0x7F7F7F7F
+    bits -= (bits & 0x7F007F00) >> 1
+    values = (bits & 0x3FFF | (bits & 0x3FFF0000) >> 2).astype(np.int64)
+    if (longer := np.flatnonzero(ends == 0)).size:
+        values[longer] |= _read(quads, starts[longer] + 4) << 28
+    return values

@@ -58,9 +58,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a Katz trigram model that has not seen a fifth of them."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, of=5)
-    model = KatzModel.fit(docs.where(~held_out))
+    model = KatzModel.fit(docs, held_out=held_out)
     train_tokens = F.lit(model.parameters.tokens).cast("long").alias("train_tokens")
-    return model.score(docs).select(
+    return model.score_corpus().select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 
