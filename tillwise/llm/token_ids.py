@@ -15,7 +15,6 @@ from tillwise.llm.words import Words
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
-MAX_REMEMBERED_WORDS = 1 << 20
 WORDS_PER_CALL = 2_000
 
 
@@ -32,11 +31,14 @@ class TextEncoder:
 
 
 class WordEncoder:
-    """Gives the ids of `TextEncoder` for a tokenizer that drops white space, but encodes a word only once."""
+    """Gives the ids of `TextEncoder` for a tokenizer that drops white space, but encodes a word only once.
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-        self._forget()
+    When its memory is full it keeps the half that it met first, which has the frequent words.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, max_remembered: int = 1 << 20) -> None:
+        self.tokenizer, self.max_remembered = tokenizer, max_remembered
+        self.words, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
@@ -44,12 +46,11 @@ class WordEncoder:
         ids = self._ids_of(distinct.dictionary).take(distinct.indices)
         return ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy())[words.offsets]
 
-    def _forget(self) -> None:
-        self.words, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
-
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        if len(self.words) > MAX_REMEMBERED_WORDS:
-            self._forget()
+        if not len(words):
+            return self.ids[:0]
+        if len(self.words) > self.max_remembered:
+            self.words, self.ids = self.words[: self.max_remembered // 2], self.ids[: self.max_remembered // 2]
         # Probing the batch's small set with the remembered words is cheaper than hashing those anew.
         asked_as = pc.index_in(self.words, words).fill_null(len(words)).to_numpy()
         places = np.full(len(words) + 1, -1)
@@ -65,5 +66,5 @@ class WordEncoder:
     def _tokenize(self, words: pa.Array) -> pa.Array:
         spelled = words.cast(pa.string()).to_pylist()
         encoding = self.tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return list_array(np.array(encoding.ids, np.uint32), offsets)
+        offsets = np.searchsorted(np.fromiter(encoding.word_ids, np.int64), np.arange(len(words) + 1))
+        return list_array(np.fromiter(encoding.ids, np.uint32), offsets)
