@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tillwise.llm.words import word_count
 from tillwise.sources.scratch import checkpoint
 
-# A source's documents are ordered in 2 ** 14 slices, of which only the one holding the cut is sorted.
-SLICE_BITS = 14
+# The cut in a source is narrowed down by these many leading bits of the lots, so nothing large is ever sorted.
+LEADING_BITS = (8, 16, 24, 64)
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
@@ -94,23 +94,16 @@ def _water_fill(sources: DataFrame, budget: float, max_epochs: float) -> Column:
 
 def _last_lots(lots: DataFrame, targets: DataFrame) -> DataFrame:
     """(source, last_lot): the last document, by lot, whose middle lies within the fraction of an epoch."""
-    lots = lots.withColumn("slice", F.shiftright("lot", 64 - SLICE_BITS))
-    slices = lots.groupBy("source", "slice").agg(F.sum("size").alias("size"))
-    slices = _join_source(slices.withColumn("before", _size_before("slice")), targets)
-    wanted = F.col("target") - F.col("whole_epochs") * F.col("source_size") - F.col("before")
-    cuts = slices.where((wanted > 0) & (wanted <= F.col("size"))).select(
-        F.col("source").alias("cut_source"), F.col("slice").alias("cut_slice"), wanted.alias("wanted")
-    )
-    in_cut = F.col("source").eqNullSafe(F.col("cut_source")) & (F.col("slice") == F.col("cut_slice"))
-    near = lots.join(cuts, in_cut).groupBy("source", "slice", "wanted", "lot").agg(F.sum("size").alias("size"))
-    is_taken = _size_before("lot") + F.col("size") / 2 <= F.col("wanted")
-    end_of_slice_before = F.try_subtract(F.shiftleft("slice", 64 - SLICE_BITS), F.lit(1))
-    taken = near.withColumn("lot", F.when(is_taken, F.col("lot")).otherwise(end_of_slice_before))
-    return taken.groupBy("source").agg(F.max("lot").alias("last_lot"))
-
-
-def _size_before(order: str) -> Column:
-    return F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
+    wanted, size = F.col("wanted"), F.col("size")
+    near = _join_source(lots, targets.selectExpr("source", "target - whole_epochs * source_size as wanted"))
+    size_before = F.sum(size).over(Window.partitionBy("source").orderBy("slice")) - size
+    for bits in LEADING_BITS:
+        near = near.withColumn("slice", F.shiftright("lot", 64 - bits))
+        slices = near.groupBy("source", "slice", "wanted").agg(F.sum(size).alias("size"))
+        cuts = checkpoint(slices.withColumn("wanted", wanted - size_before).where((wanted > 0) & (wanted <= size)))
+        near = _join_source(lots, cuts.drop("size")).where(F.shiftright("lot", 64 - bits) == F.col("slice"))
+    last_lot = F.when(size / 2 <= wanted, F.col("slice")).otherwise(F.try_subtract("slice", F.lit(1)))
+    return cuts.select("source", last_lot.alias("last_lot"))
 
 
 def _lot(doc_id: Column, seed: Column) -> Column:
