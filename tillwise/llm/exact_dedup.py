@@ -84,7 +84,8 @@ def _content(normalise: Expression | None) -> Column:
 
 
 def _shared_digests(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    """Stored, because Spark cannot split a hot key in a join that shares a stage with the aggregation."""
+    return checkpoint(rows.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
 
 
 def _may_share_hash(hashes: DataFrame) -> Column:
