@@ -59,12 +59,14 @@ def find_similar_vectors(
     points = checkpoint(points.withColumn("point", F.monotonically_increasing_id()))
 
     in_leaves = _assign_leaves(points, threshold, recall, leaf_size, spill, seed)
-    members = in_leaves.select("*", F.posexplode("leaves").alias("number", "leaf"))
-    members = members.withColumn("earlier", F.slice("leaves", 1, F.col("number"))).drop("leaves", "number")
-    tiles = by_tile(into_tiles(into_blocks(members, ["leaf"], "point", F.lit(1 / block_vectors)), "leaf"))
+    # Only ids are dealt into tiles; the vectors join them afterwards.
+    members = in_leaves.select("point", F.posexplode("leaves").alias("number", "leaf"))
+    blocks = into_blocks(members, ["leaf"], "point", F.lit(1 / block_vectors))
+    seated = into_tiles(blocks, "leaf").drop("leaf", "block").join(in_leaves, "point")
+    tiles = by_tile(seated.withColumn("earlier", F.slice("leaves", 1, F.col("number"))).drop("leaves", "number"))
     compare = partial(_compare, threshold=threshold)
     found = checkpoint(tiles.mapInArrow(compare, "point long, links long, source long, target long"))
-    release(in_leaves)
+    release(in_leaves, blocks)
 
     degrees = found.groupBy("point").agg(F.sum("links").alias("links"))
     described = points.join(degrees, "point", "left").join(smallest_linked(found), "node", "left")
@@ -128,7 +130,7 @@ def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
 
 
 def _compare(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """For each point of a tile, the vectors that it is first linked with there, and one of a spanning forest's links."""
+    """For each point of a tile, how many vectors it is first linked with there, and a link of a spanning forest."""
     for tile in sorted_groups(batches, "tile"):
         units = _unit_vectors(tile["embedding"])
         left, right = (np.flatnonzero(tile[side]) for side in ("is_left", "is_right"))

@@ -2,6 +2,8 @@
 
 A group is cut into blocks, and a tile is a block with itself or with another of its group. Members are compared
 inside a tile with matrix products. Only a spanning forest of the links leaves it, never the pairs.
+
+Totals per group are stored before they are joined back: only then can Spark split a large group in the join.
 """
 
 from __future__ import annotations
@@ -12,16 +14,18 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import owners_of, run_offsets
 from tillwise.operators.graphs import connected_components
-from tillwise.sources.scratch import checkpoint
+from tillwise.sources.scratch import checkpoint, release
 
 MATRIX_CELLS = 1 << 22
 
 
 def into_blocks(members: DataFrame, group: list[str], member: str, load: Column) -> DataFrame:
-    """The members with a `block` id. `load` is the share of a block that a member fills."""
-    sizes = members.groupBy(group).agg(F.ceil(F.sum(load.cast("decimal(18,9)"))).alias("blocks"))
+    """The members, stored, with a `block` id. `load` is the share of a block that a member fills."""
+    sizes = checkpoint(members.groupBy(group).agg(F.ceil(F.sum(load.cast("decimal(18,9)"))).alias("blocks")))
     number = F.pmod(F.xxhash64(member), F.greatest(F.col("blocks").cast("long"), F.lit(1)))
-    return members.join(sizes, group).withColumn("block", F.xxhash64(*group, number)).drop("blocks")
+    blocks = checkpoint(members.join(sizes, group).withColumn("block", F.xxhash64(*group, number)).drop("blocks"))
+    release(sizes)
+    return blocks
 
 
 def into_tiles(members: DataFrame, group: str, settled: Column | None = None) -> DataFrame:
@@ -50,7 +54,7 @@ def by_tile(members: DataFrame) -> DataFrame:
 def smallest_linked(links: DataFrame) -> DataFrame:
     """(node, smallest): the smallest node that each node of the (source, target) links is connected with."""
     components = checkpoint(connected_components(links))
-    smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
+    smallest = checkpoint(components.groupBy("component").agg(F.min("node").alias("smallest")))
     return checkpoint(components.join(smallest, "component").drop("component"))
 
 
