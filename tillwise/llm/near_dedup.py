@@ -88,21 +88,22 @@ def link_near_duplicates(
     signed = checkpoint(texts.mapInArrow(sign, SIGNED))
 
     equal = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("source"), F.count("*").alias("copies"))
-    copies = signed.join(equal.where(F.col("copies") > 1), "fingerprint").where(F.col("doc_id") != F.col("source"))
-    copies = checkpoint(copies.select("source", "doc_id", "fingerprint"))
-    distinct = signed.join(copies, ["doc_id", "fingerprint"], "anti")
+    equal = checkpoint(equal.where(F.col("copies") > 1).drop("copies"))
+    copies, is_first = checkpoint(signed.join(equal, "fingerprint").distinct()), F.col("doc_id") == F.col("source")
+    distinct = signed.join(equal, "fingerprint", "anti").unionByName(copies.where(is_first).drop("source"))
     members = _shared_buckets(distinct)
 
-    candidates = checkpoint(texts.where(maybe_among(F.col("doc_id"), members.select("doc_id"))))
+    is_candidate = maybe_among(F.col("doc_id"), members.select("doc_id").distinct())
+    candidates = checkpoint(texts.where(is_candidate).distinct())
     verify = partial(_verify, texts=candidates, threshold=threshold, shingle_words=shingle_words)
     load = F.greatest(F.lit(1 / block_documents), F.col("size") / BLOCK_SHINGLES)
     first_links = verify(_against_pivots(members, load))
-    rivals = _unsettled(members, smallest_linked(first_links), signed, load)
+    rivals = _unsettled(members, smallest_linked(first_links), signed.where(is_candidate).distinct(), load)
     screen = partial(_screen, threshold=threshold, min_agreement=_min_agreement(threshold, bands * band_rows))
     other_links = verify(by_tile(rivals).mapInArrow(screen, "tile long, doc_id long"))
 
     classes = smallest_linked(first_links.union(other_links).union(copies.select("source", "doc_id")))
-    release(signed, copies, members, candidates, first_links, other_links)
+    release(signed, equal, copies, members, candidates, first_links, other_links)
     return classes.toDF("doc_id", "class_id")
 
 
@@ -151,9 +152,9 @@ def _unsettled(members: DataFrame, classes: DataFrame, signed: DataFrame, load:
     labelled = labelled.select("bucket", "band", "doc_id", "size", F.coalesce("smallest", "doc_id").alias("class_id"))
     shares = labelled.groupBy("bucket", "class_id").agg((F.sum(load) >= 1).alias("is_large"))
     mixed = shares.groupBy("bucket").count().where(F.col("count") > 1)
-    rivals = labelled.join(shares.join(mixed, "bucket", "semi"), ["bucket", "class_id"])
+    rivals = labelled.join(checkpoint(shares.join(mixed, "bucket", "semi")), ["bucket", "class_id"])
     rivals = checkpoint(rivals.withColumn("pool", F.when(F.col("is_large"), F.col("class_id")).otherwise(0)))
-    blocks = checkpoint(into_blocks(rivals, ["bucket", "is_large", "pool"], "doc_id", load))
+    blocks = into_blocks(rivals, ["bucket", "is_large", "pool"], "doc_id", load)
     seated = into_tiles(blocks, "bucket", settled=F.when(F.col("is_large"), F.col("class_id")))
     described = seated.join(signed, ["doc_id", "size"]).where(F.get("buckets", F.col("band")) == F.col("bucket"))
     return described.select("tile", "is_left", "is_right", "doc_id", "class_id", "size", "band", "buckets", "sketch")
