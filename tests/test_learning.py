@@ -307,6 +307,11 @@ def test_two_causes_on_a_trend_are_told_apart_without_a_window_over_all_cells(sp
     assert not any("Window" in plan for plan in plans if "landing_page" in plan)
 
 
+def test_what_no_cause_explains_points_to_the_page_that_was_launched_then(spark, large_shop):
+    main = queries.conversion_change_causes(spark, large_shop).first()
+    assert (main.shift_date, main.cause, main.main_factor) == (date(2023, 4, 26), "other", "/payment-v2")
+
+
 def test_a_steady_drift_is_not_a_shift():
     drifting = np.random.default_rng(0).binomial(5000, np.linspace(0.03, 0.09, 400)).astype(float)
     assert find_shifts(np.full(400, 5000.0), drifting, 28, 0.05) == []

@@ -25,12 +25,15 @@ SHIFT_STANDARD_ERRORS = 4
 # A drift counts only if it stands this many clear.
 DRIFT_STANDARD_ERRORS = 3
 
+# A page that first appears this close to a shift may be behind it.
+LAUNCH_DAYS = 7
+
 # Before any evidence, the price elasticity of sales is expected to be within about this much of zero.
 PRIOR_ELASTICITY = 1.0
 
 
 def conversion_change_causes(
-    landings: DataFrame, fct_order_items: DataFrame, min_days: int = 28, min_change: float = 0.05
+    landings: DataFrame, fct_order_items: DataFrame, pageviews: DataFrame, min_days: int = 28, min_change: float = 0.05
 ) -> DataFrame:
     """Five rows per lasting shift, whose `effect`s add up to `rate_after` minus `rate_before`.
 
@@ -38,7 +41,8 @@ def conversion_change_causes(
     two rates are those of the stretches up to the neighbouring shifts. The causes are `channel` (traffic
     moved between sources), `landing_page` (a source's traffic moved between pages), `price` (list prices
     moved), `trend` (the history's steady drift between the two stretches) and `other`. `main_factor` names the
-    source, page or product that did most for the effect.
+    source, page or product that did most for the effect. For `other` it is a lead: the most viewed page,
+    anywhere in the funnel, that first appeared within days of the shift.
     """
     cells = checkpoint(
         landings.withColumns({"day": day_of("created_at"), "landing_page": page_of("landing_page")})
@@ -62,7 +66,7 @@ def conversion_change_causes(
         .union(prices.selectExpr("shift_date", "'price'", "string(product_id)", "relative_effect * rate_before"))
         .union(trend.selectExpr("shift_date", "'trend'", "null", "drift"))
     )
-    return _by_cause(rates, factors)
+    return _by_cause(rates, factors, _new_pages(pageviews, shifts))
 
 
 def find_shifts(sessions: np.ndarray, converted: np.ndarray, min_days: int, min_change: float) -> list[int]:
@@ -234,7 +238,18 @@ def _price_effects(prices: DataFrame, cells: DataFrame, shifts: list[date]) -> D
     return products.join(all_sold, "shift_date").withColumn("relative_effect", or_zero(effect))
 
 
-def _by_cause(rates: DataFrame, factors: DataFrame) -> DataFrame:
+def _new_pages(pageviews: DataFrame, shifts: list[date]) -> DataFrame:
+    """Per shift, the most viewed page that was launched around it."""
+    pages = pageviews.groupBy(page_of("pageview_url").alias("page")).agg(
+        F.min("created_at").alias("launched"), F.count("*").alias("views")
+    )
+    dates = F.lit(shifts).cast("array<date>")
+    nearby = F.explode(F.filter(dates, lambda shift: F.abs(F.datediff(shift, "launched")) <= LAUNCH_DAYS))
+    most_viewed = F.max(F.struct("views", "page"))["page"]
+    return pages.withColumn("shift_date", nearby).groupBy("shift_date").agg(most_viewed.alias("main_factor"))
+
+
+def _by_cause(rates: DataFrame, factors: DataFrame, leads: DataFrame) -> DataFrame:
     effect = F.col("effect")
     net = F.sum(effect)
     strongest = F.when(net > 0, F.max_by("factor", effect)).when(net < 0, F.min_by("factor", effect))
@@ -243,6 +258,7 @@ def _by_cause(rates: DataFrame, factors: DataFrame) -> DataFrame:
         .agg(net.alias("effect"))
         .groupBy("shift_date", "cause")
         .agg(net.alias("effect"), strongest.alias("main_factor"))
+        .unionByName(leads.withColumn("cause", F.lit("other")), allowMissingColumns=True)
     )
     explained = F.sum(effect).over(Window.partitionBy("shift_date"))
     shift = F.col("rate_after") - F.col("rate_before")

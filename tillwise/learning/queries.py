@@ -85,4 +85,6 @@ def plan_marketing_budget(spark: SparkSession, folder: str, cutoff: date = LAST_
 def conversion_change_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Lasting shifts in conversion, each split into its likely causes."""
     shop = open_shop(spark, folder)
-    return conversion_shifts.conversion_change_causes(shop.session_landings(), shop["fct_order_items"])
+    return conversion_shifts.conversion_change_causes(
+        shop.session_landings(), shop["fct_order_items"], shop["stg_pageviews"]
+    )
