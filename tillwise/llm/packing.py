@@ -95,9 +95,8 @@ def pack_sequences(
         F.make_valid_utf8(prompt_column or F.lit("")).alias("prompt"),
         F.make_valid_utf8("text").alias("text"),
     )
-    # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-    encoder = examples.sparkSession.sparkContext.broadcast((WordEncoder if by_word else TextEncoder)(tokenizer))
-    pack = partial(_pack_partition, encoder=encoder, end_id=end_id, limits=limits, fill_gaps=fill_gaps)
+    shared = examples.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer, "by_word": by_word})
+    pack = partial(_pack_partition, shared=shared, end_id=end_id, limits=limits, fill_gaps=fill_gaps)
     # A task that is run again must meet its rows in the same order.
     return rows.sortWithinPartitions(*rows.columns).mapInArrow(pack, from_arrow_schema(SEQUENCES))
 
@@ -147,9 +146,12 @@ def _within_limits(examples: Iterable[Piece], limits: Limits) -> Iterator[Piece]
 
 
 def _pack_partition(
-    batches: Iterator[pa.RecordBatch], encoder: Broadcast, end_id: int, limits: Limits, fill_gaps: bool
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int, limits: Limits, fill_gaps: bool
 ) -> Iterator[pa.RecordBatch]:
-    bins = fill_bins(_tokenized(batches, encoder.value, end_id), limits, fill_gaps)
+    # A worker keeps a broadcast value from task to task, and with it the encoder and the words that it has met.
+    kept = shared.value
+    encoder = kept.setdefault("encoder", (WordEncoder if kept["by_word"] else TextEncoder)(kept["tokenizer"]))
+    bins = fill_bins(_tokenized(batches, encoder, end_id), limits, fill_gaps)
     numbered = enumerate(bins, TaskContext.get().partitionId() << 32)
     while sequences := list(islice(numbered, TOKENS_PER_OUTPUT_BATCH // limits.tokens + 1)):
         yield pa.RecordBatch.from_pylist([_sequence_row(*sequence) for sequence in sequences], SEQUENCES)
