@@ -105,6 +105,7 @@ class KatzModel:
         min_counts: Sequence[int] = (1, 1, 2),
         held_out: Column | None = None,
         block_tokens: int = BLOCK_TOKENS,
+        min_parts: int = 1,
     ) -> KatzModel:
         """Count all n-grams in the rows of (doc_id, text), but for those for which `held_out` is true.
 
@@ -112,13 +113,14 @@ class KatzModel:
         to nothing, which leaves their mass to the back-off. What single words give up is shared evenly by just
         so many unseen words that each is at most half as likely as a word seen once.
 
-        A null text is empty, and repeated rows count each time.
+        One task answers for each part of a table, so raise `min_parts` if a small model is to score a far larger
+        corpus. A null text is empty, and repeated rows count each time.
         """
         if not min_counts or min_counts[0] != 1 or sorted(min_counts) != list(min_counts):
             raise ValueError("The minimum counts must start at 1 and never fall.")
         spelled = _spell(docs, F.lit(True) if held_out is None else ~held_out.eqNullSafe(True), block_tokens)
         tokens, taught = (total or 0 for total in spelled.agg(F.sum("tokens"), F.sum("taught")).first())
-        parts = max(math.ceil(tokens / block_tokens), 1)
+        parts = max(math.ceil(tokens / block_tokens), min_parts)
         words = each_parcel(spelled.select(PARCELS.names), partial(_deal_words, parts=parts))
         dictionary = checkpoint(each_part({"words": words}, partial(_number_words, parts=parts)))
         blocks = _encode(spelled, dictionary, parts)
