@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.corpora import smallest_reachable, table
 from tests.support import assert_same_rows, rows
+from tillwise.llm import projection_forest
 from tillwise.llm.projection_forest import find_similar_vectors, parting_chance
 
 VECTORS = "vec_id long, embedding array<float>, label int"
@@ -40,6 +41,16 @@ def test_links_are_counted_once_across_trees_spill_and_tiles(spark, scattered):
     assert_same_rows(found, [(i, links[i].sum(), first, i == first) for i, first in enumerate(components)])
 
 
+def test_a_tight_cluster_is_counted_without_facing_itself(spark, monkeypatch):
+    rng, seats = np.random.default_rng(2), []
+    by_tile = projection_forest.by_tile
+    monkeypatch.setattr(projection_forest, "by_tile", lambda tiles: seats.append(tiles.count()) or by_tile(tiles))
+    vectors = turned(rng, np.ones((3_000, 32)), np.full((3_000, 1), 0.9999)).astype(np.float32)
+    found = find_similar_vectors(as_table(spark, vectors, np.zeros(3_000, int)), block_vectors=50)
+    assert set(rows(found.select("n_links", "component_id"))) == {(2_999, 0)}
+    assert seats[0] < 3_000
+
+
 def test_deep_trees_recall_pairs_at_the_threshold_and_link_none_below(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((2_000, 64))

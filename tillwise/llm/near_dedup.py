@@ -147,15 +147,12 @@ def _against_pivots(members: DataFrame, load: Column) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, classes: DataFrame, signed: DataFrame, load: Column) -> DataFrame:
-    """The tiles of buckets that hold several classes. A class that fills a block does not face itself."""
+    """The tiles of buckets that hold several classes."""
     labelled = members.where(F.col("members") > 2).join(classes, F.col("doc_id") == F.col("node"), "left")
     labelled = labelled.select("bucket", "band", "doc_id", "size", F.coalesce("smallest", "doc_id").alias("class_id"))
-    shares = labelled.groupBy("bucket", "class_id").agg((F.sum(load) >= 1).alias("is_large"))
-    mixed = shares.groupBy("bucket").count().where(F.col("count") > 1)
-    rivals = labelled.join(checkpoint(shares.join(mixed, "bucket", "semi")), ["bucket", "class_id"])
-    rivals = checkpoint(rivals.withColumn("pool", F.when(F.col("is_large"), F.col("class_id")).otherwise(0)))
-    blocks = into_blocks(rivals, ["bucket", "is_large", "pool"], "doc_id", load)
-    seated = into_tiles(blocks, "bucket", settled=F.when(F.col("is_large"), F.col("class_id")))
+    mixed = labelled.groupBy("bucket").agg((F.min("class_id") < F.max("class_id")).alias("is_mixed")).where("is_mixed")
+    rivals = checkpoint(labelled.join(checkpoint(mixed), "bucket", "semi"))
+    seated = into_tiles(rivals, "bucket", "doc_id", load, settled="class_id")
     described = seated.join(signed, ["doc_id", "size"]).where(F.get("buckets", F.col("band")) == F.col("bucket"))
     return described.select("tile", "is_left", "is_right", "doc_id", "class_id", "size", "band", "buckets", "sketch")
 

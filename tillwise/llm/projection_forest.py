@@ -4,7 +4,9 @@ Each node of a tree splits its vectors by a random hyperplane, and those close t
 "An Investigation of Practical Approximate Nearest Neighbor Algorithms", 2004). The planes follow from the seed,
 so a vector finds its leaves where it is stored, and no tree is ever held anywhere. Vectors that share a leaf are
 compared exactly. A pair counts only in the first leaf that it shares, so links are counted without being listed.
-No plane parts a dense cluster; its leaf is compared in tiles.
+
+No plane parts a dense cluster, so its leaves are large and are compared in tiles. But all vectors within half the
+threshold's angle of such a leaf's centre are linked by the triangle inequality, and are only counted.
 """
 
 from __future__ import annotations
@@ -17,11 +19,11 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import hash_rows, list_array, matrix_of, run_offsets, scramble, sorted_groups
-from tillwise.llm.tiles import by_tile, count_shared, into_blocks, into_tiles, smallest_linked, spanning_forest
+from tillwise.llm.tiles import by_tile, count_shared, into_tiles, smallest_linked, spanning_forest
 from tillwise.sources.scratch import checkpoint, release
 
 # The nodes of one level pick their planes among this many, so that a level costs one matrix product.
@@ -59,18 +61,23 @@ def find_similar_vectors(
     points = checkpoint(points.withColumn("point", F.monotonically_increasing_id()))
 
     in_leaves = _assign_leaves(points, threshold, recall, leaf_size, spill, seed)
+    balls = _assign_balls(in_leaves, threshold, crowded_from=block_vectors)
     # Only ids are dealt into tiles; the vectors join them afterwards.
-    members = in_leaves.select("point", F.posexplode("leaves").alias("number", "leaf"))
-    blocks = into_blocks(members, ["leaf"], "point", F.lit(1 / block_vectors))
-    seated = into_tiles(blocks, "leaf").drop("leaf", "block").join(in_leaves, "point")
-    tiles = by_tile(seated.withColumn("earlier", F.slice("leaves", 1, F.col("number"))).drop("leaves", "number"))
+    members = balls.select("point", "ball", F.posexplode("leaves").alias("number", "leaf"))
+    seated = into_tiles(members, "leaf", "point", F.lit(1 / block_vectors), settled="ball").join(in_leaves, "point")
+    tiles = seated.withColumn("earlier", F.slice("leaves", 1, F.col("number"))).drop("leaf", "leaves", "number")
     compare = partial(_compare, threshold=threshold)
-    found = checkpoint(tiles.mapInArrow(compare, "point long, links long, source long, target long"))
-    release(in_leaves, blocks)
+    found = checkpoint(by_tile(tiles).mapInArrow(compare, "point long, links long, source long, target long"))
 
+    totals = checkpoint(balls.groupBy("ball").agg(F.min("node").alias("source"), F.sum("copies").alias("in_ball")))
+    in_balls = checkpoint(balls.join(totals, "ball").select("point", "source", "node", "in_ball"))
+    components = smallest_linked(found.select("source", "target").union(in_balls.select("source", "node")))
     degrees = found.groupBy("point").agg(F.sum("links").alias("links"))
-    described = points.join(degrees, "point", "left").join(smallest_linked(found), "node", "left")
-    n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
+    release(in_leaves, balls, totals)
+
+    counted = in_balls.join(degrees, "point", "left").join(components, "node", "left")
+    described = points.drop("node").join(counted, "point")
+    n_links = F.coalesce(F.col("in_ball") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
     component_id = F.coalesce("smallest", "node", "vec_id")
     return rows.join(described, ["label", "embedding"], "left").select(
         "vec_id",
@@ -104,6 +111,27 @@ def _assign_leaves(
     return checkpoint(placed.drop("forest", "depth", "trees"))
 
 
+def _assign_balls(points: DataFrame, threshold: float, crowded_from: int) -> DataFrame:
+    """The points, without their vectors, each with a `ball` whose members are all linked.
+
+    A point joins the largest of its crowded leaves to whose centre it is near enough, or else is a ball by itself.
+    """
+    members = points.select("point", "embedding", F.explode("leaves").alias("leaf"))
+    crowded = checkpoint(members.groupBy("leaf").count().where(F.col("count") > crowded_from))
+    in_crowd = checkpoint(members.drop("embedding").join(crowded, "leaf")).join(points, "point")
+    axes = in_crowd.select("leaf", F.posexplode("embedding")).groupBy("leaf", "pos").agg(F.avg("col").alias("mean"))
+    centres = axes.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
+
+    def dot(one: str, other: str) -> Column:
+        return F.aggregate(F.zip_with(one, other, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda s, x: s + x)
+
+    cosine = F.try_divide(dot("embedding", "centre"), F.sqrt(dot("embedding", "embedding") * dot("centre", "centre")))
+    near = in_crowd.join(checkpoint(centres), "leaf").where(cosine.between(math.sqrt((1 + threshold) / 2) + 1e-9, 2))
+    chosen = near.groupBy("point").agg(F.max(F.struct("count", "leaf"))["leaf"].alias("ball"))
+    placed = points.drop("embedding").join(chosen, "point", "left")
+    return checkpoint(placed.withColumn("ball", F.coalesce("ball", "point")))
+
+
 def _descend(batches: Iterator[pa.RecordBatch], margin: float, seed: int) -> Iterator[pa.RecordBatch]:
     for mixed in batches:
         shapes = np.array([mixed["embedding"].value_lengths(), mixed["depth"]])
@@ -134,7 +162,8 @@ def _compare(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
     for tile in sorted_groups(batches, "tile"):
         units = _unit_vectors(tile["embedding"])
         left, right = (np.flatnonzero(tile[side]) for side in ("is_left", "is_right"))
-        close = units[left] @ units[right].T >= threshold
+        balls = tile["ball"].to_numpy()
+        close = (units[left] @ units[right].T >= threshold) & (balls[left, None] != balls[right])
         if len(left) == len(tile):
             close = np.triu(close, 1)
         if not close.any():

@@ -21,29 +21,41 @@ MATRIX_CELLS = 1 << 22
 
 def into_blocks(members: DataFrame, group: list[str], member: str, load: Column) -> DataFrame:
     """The members, stored, with a `block` id. `load` is the share of a block that a member fills."""
-    sizes = checkpoint(members.groupBy(group).agg(F.ceil(F.sum(load.cast("decimal(18,9)"))).alias("blocks")))
+    sizes = checkpoint(members.groupBy(group).agg(F.ceil(_total(load)).alias("blocks")))
     number = F.pmod(F.xxhash64(member), F.greatest(F.col("blocks").cast("long"), F.lit(1)))
     blocks = checkpoint(members.join(sizes, group).withColumn("block", F.xxhash64(*group, number)).drop("blocks"))
     release(sizes)
     return blocks
 
 
-def into_tiles(members: DataFrame, group: str, settled: Column | None = None) -> DataFrame:
-    """The members of blocks, once for each `tile` of their block, with `is_left` and `is_right` for their side.
+def into_tiles(members: DataFrame, group: str, member: str, load: Column, settled: str) -> DataFrame:
+    """The members, once for each `tile` of their block, with `is_left` and `is_right` for their side.
 
-    Any two members of a group face each other in exactly one tile. That is, unless their blocks have the same
-    `settled` value: such blocks need no comparison.
+    Any two members of a group face each other in exactly one tile, unless they have the same `settled` value,
+    which says that they need no comparison. Such members get blocks of their own once they can fill one, and those
+    do not face each other. So a group that is mostly one class costs in proportion to its size.
     """
-    settled = F.lit(None).cast("long") if settled is None else settled
-    blocks = checkpoint(members.select(group, "block", settled.alias("settled")).distinct())
-    pairs = blocks.join(blocks.toDF(group, "other", "other_settled"), group)
-    seats = pairs.where(F.coalesce(F.col("settled") != F.col("other_settled"), F.lit(True))).select(
+    classes = members.groupBy(group, settled).agg((_total(load) >= 1).alias("is_large"))
+    pool = F.struct(F.when(F.col("is_large"), F.col(settled)).alias("own"))
+    pooled = members.join(checkpoint(classes.where("is_large")), [group, settled], "left").withColumn("pool", pool)
+    pooled = checkpoint(pooled.drop("is_large"))
+    placed = into_blocks(pooled, [group, "pool"], member, load)
+    release(pooled)
+
+    blocks = checkpoint(placed.select(group, "block", "pool.own").distinct())
+    pairs = blocks.join(blocks.toDF(group, "other", "others_own"), group)
+    seats = pairs.where(F.coalesce(F.col("own") != F.col("others_own"), F.lit(True))).select(
         "block",
         F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
         (F.col("block") <= F.col("other")).alias("is_left"),
         (F.col("block") >= F.col("other")).alias("is_right"),
     )
-    return members.join(seats, "block")
+    return placed.join(seats, "block").drop("pool", "block")
+
+
+def _total(load: Column) -> Column:
+    """Decimals add up the same in any order, so a rerun cuts the same blocks."""
+    return F.sum(load.cast("decimal(18,9)"))
 
 
 def by_tile(members: DataFrame) -> DataFrame:
