@@ -25,6 +25,9 @@ UNDETERMINED = "und"
 # The matrix has at most this many cells, 32 MB. With very many languages, each gets fewer hash buckets.
 MAX_CELLS = 1 << 23
 
+# Four times the number of the world's languages.
+MAX_LANGUAGES = 1 << 15
+
 BATCH_BYTES = 1 << 18
 SPACE = ord(" ")
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -47,23 +50,21 @@ class LanguageIdentifier:
 
         Rows without a language or without a letter teach nothing. Repeated rows count each time.
         """
-        labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        labelled = labelled.select("lang", F.make_valid_utf8("text").alias("text"))
-        tallies = labelled.groupBy("lang").count().orderBy("lang").take(MAX_CELLS // 256 + 1)
-        if not tallies:
-            return cls([], np.zeros(0), np.zeros((0, 1), np.float32), max_order)
-        if len(tallies) > MAX_CELLS // 256:
-            raise ValueError(f"`lang` has over {MAX_CELLS // 256} values, so it cannot be a column of languages.")
-        languages, documents = map(list, zip(*tallies))
-        bits = min(hash_bits, (MAX_CELLS // len(languages)).bit_length() - 1)
-
-        count = partial(_count_ngrams, languages=languages, max_order=max_order, bits=bits)
+        labelled = docs.where(F.col("lang").isNotNull()).select("lang", F.make_valid_utf8("text").alias("text"))
+        named = [row.lang for row in labelled.select("lang").distinct().orderBy("lang").take(MAX_LANGUAGES + 1)]
+        if len(named) > MAX_LANGUAGES:
+            raise ValueError(f"`lang` has over {MAX_LANGUAGES} values, so it cannot be a column of languages.")
+        bits = min(hash_bits, (MAX_CELLS // max(len(named), 1)).bit_length() - 1)
+
+        count = partial(_count_ngrams, languages=named, max_order=max_order, bits=bits)
         cells = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.full((len(languages), 1 << bits), smoothing)
-        counts.ravel()[cells["cell"].to_numpy()] += cells["n"].to_numpy()
-        log_likelihoods = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-        log_priors = np.log(np.array(documents) / sum(documents))
-        return cls(languages, log_priors, np.pad(log_likelihoods, [(0, 0), (0, 1)]), max_order)
+        counts = np.zeros((len(named), (1 << bits) + 1))
+        counts.ravel()[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+        learned = np.flatnonzero(counts[:, -1])
+        ngrams, documents = counts[learned, :-1] + smoothing, counts[learned, -1]
+        log_likelihoods = np.pad(np.log(ngrams / ngrams.sum(axis=1, keepdims=True)), [(0, 0), (0, 1)])
+        log_priors = np.log(documents / documents.sum())
+        return cls([named[row] for row in learned], log_priors, log_likelihoods.astype(np.float32), max_order)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """(doc_id, lang_pred, score) for every row, from its text alone. The score is the posterior probability.
@@ -97,14 +98,17 @@ class LanguageIdentifier:
 def _count_ngrams(
     batches: Iterator[pa.RecordBatch], languages: list[str], max_order: int, bits: int
 ) -> Iterator[pa.RecordBatch]:
+    """The cells of a matrix with a row per language: the count of each bucket, and last the number of texts."""
     alphabet, width = _alphabet(), (1 << bits) + 1
-    counts = np.zeros((len(languages), width), np.int64)
+    counts, documents = np.zeros(len(languages) * width, np.int64), np.zeros(len(languages), np.int64)
     for batch in small_batches(batches, BATCH_BYTES):
+        batch = batch.filter(_has_letter(batch["text"]))
         buckets, offsets = _hashed_ngrams(batch["text"], alphabet, max_order, bits)
         language = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.int64)
         buckets += np.repeat(language * width, np.diff(offsets))
-        np.add.at(counts.ravel(), buckets.ravel(), 1)
-    counts = counts[:, :-1].ravel()
+        np.add.at(counts, buckets.ravel(), 1)
+        np.add.at(documents, language, 1)
+    counts[width - 1 :: width] = documents
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "n": counts[cells]})
 
@@ -118,10 +122,14 @@ def _most_likely(
     evidence = [sum_pieces(row.take(buckets).sum(axis=0), offsets, np.float64) for row in log_likelihoods]
     joint = np.column_stack(evidence) + log_priors
     posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-    has_letter = np.array([any(map(str.isalpha, text or "")) for text in texts.to_pylist()])
+    has_letter = _has_letter(texts)
     return np.where(has_letter, joint.argmax(axis=1), len(log_priors)), posterior * has_letter
 
 
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return np.array([any(map(str.isalpha, text or "")) for text in texts.to_pylist()])
+
+
 def _hashed_ngrams(texts: pa.Array, alphabet: np.ndarray, max_order: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of the n-gram of each order (row) that ends at each character (column), and the texts' offsets."""
     padded = pc.binary_join_element_wise("", texts.cast(pa.string()).fill_null(""), "", " ")
