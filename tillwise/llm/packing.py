@@ -162,6 +162,8 @@ def _tokenized(batches: Iterator[pa.RecordBatch], encoder: TextEncoder | WordEnc
     for batch in small_batches(batches, BATCH_BYTES):
         prompts, prompt_offsets = encoder.encode(batch["prompt"])
         texts, text_offsets = encoder.encode(batch["text"])
+        # Arrow would otherwise hold on to the encoder's spent arrays for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         for row, doc_id in enumerate(batch["doc_id"].to_pylist()):
             prompt = prompts[prompt_offsets[row] : prompt_offsets[row + 1]]
             ids = np.concatenate([prompt, texts[text_offsets[row] : text_offsets[row + 1]], end], dtype="<u4")
