@@ -5,7 +5,7 @@ a class is whatever links connect. Candidates are the documents that agree on a
 
 1. Equal bags are linked at once and go on as one.
 2. Each bucket's members are verified against its first member. That is linear, and joins most of a bucket.
-3. Where a bucket still holds several classes, all its members of different classes face each other in tiles.
+3. Where a bucket still seems to hold several classes, all members of different ones face each other in tiles.
    Those whose whole signatures could be so similar are verified too. No bucket is capped or skipped.
 """
 
@@ -93,12 +93,12 @@ def link_near_duplicates(
     distinct = signed.join(equal, "fingerprint", "anti").unionByName(copies.where(is_first).drop("source"))
     members = _shared_buckets(distinct)
 
-    is_candidate = maybe_among(F.col("doc_id"), members.select("doc_id").distinct())
+    is_candidate = maybe_among(F.col("doc_id"), members.select("doc_id"))
     candidates = checkpoint(texts.where(is_candidate).distinct())
     verify = partial(_verify, texts=candidates, threshold=threshold, shingle_words=shingle_words)
     load = F.greatest(F.lit(1 / block_documents), F.col("size") / BLOCK_SHINGLES)
     first_links = verify(_against_pivots(members, load))
-    rivals = _unsettled(members, smallest_linked(first_links), signed.where(is_candidate).distinct(), load)
+    rivals = _unsettled(members, first_links, signed.where(is_candidate).distinct(), load)
     screen = partial(_screen, threshold=threshold, min_agreement=_min_agreement(threshold, bands * band_rows))
     other_links = verify(by_tile(rivals).mapInArrow(screen, "tile long, doc_id long"))
 
@@ -142,14 +142,19 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
 def _against_pivots(members: DataFrame, load: Column) -> DataFrame:
     """(tile, doc_id): each pivot with blocks of the documents that share a bucket with it."""
     followers = members.where(F.col("doc_id") != F.col("pivot")).select("pivot", "doc_id", "size").distinct()
-    blocks = into_blocks(followers, ["pivot"], "doc_id", load)
-    return blocks.select(F.col("block").alias("tile"), F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
+    placed, blocks = into_blocks(checkpoint(followers), ["pivot"], "doc_id", load)
+    return placed.selectExpr("block as tile", "doc_id").union(blocks.select("block", "pivot"))
 
 
-def _unsettled(members: DataFrame, classes: DataFrame, signed: DataFrame, load: Column) -> DataFrame:
-    """The tiles of buckets that hold several classes."""
-    labelled = members.where(F.col("members") > 2).join(classes, F.col("doc_id") == F.col("node"), "left")
-    labelled = labelled.select("bucket", "band", "doc_id", "size", F.coalesce("smallest", "doc_id").alias("class_id"))
+def _unsettled(members: DataFrame, links: DataFrame, signed: DataFrame, load: Column) -> DataFrame:
+    """The tiles of buckets that may hold several classes.
+
+    A document's class is taken to be the smallest id that a tile has joined it with. A class that so goes by two
+    names costs some needless comparisons, which is cheaper than finding the components twice.
+    """
+    classes = links.groupBy(F.col("target").alias("doc_id")).agg(F.min("source").alias("class_id"))
+    labelled = members.where(F.col("members") > 2).join(classes, "doc_id", "left")
+    labelled = labelled.select("bucket", "band", "doc_id", "size", F.coalesce("class_id", "doc_id").alias("class_id"))
     mixed = labelled.groupBy("bucket").agg((F.min("class_id") < F.max("class_id")).alias("is_mixed")).where("is_mixed")
     rivals = checkpoint(labelled.join(checkpoint(mixed), "bucket", "semi"))
     seated = into_tiles(rivals, "bucket", "doc_id", load, settled="class_id")
@@ -182,10 +187,11 @@ def _screen(batches: Iterator[pa.RecordBatch], threshold: float, min_agreement:
 
 
 def _verify(tiles: DataFrame, texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """(source, target): a spanning forest of the links among the documents of each tile."""
+    """(source, target): each linked document of a tile, after the smallest id that the tile connects it with."""
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in sorted_groups(batches, "tile"):
+            tile = tile.sort_by("doc_id")
             bags = shingle_bags(tile["text"], shingle_words)
             # With each occurrence of a shingle as an item of its own, the overlap of bags is that of sets.
             occurrences = hash_rows([np.repeat(bags.elements, bags.weights), ranges(0, bags.weights)])

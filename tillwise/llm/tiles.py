@@ -14,18 +14,18 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import owners_of, run_offsets
 from tillwise.operators.graphs import connected_components
-from tillwise.sources.scratch import checkpoint, release
+from tillwise.sources.scratch import checkpoint
 
 MATRIX_CELLS = 1 << 22
 
 
-def into_blocks(members: DataFrame, group: list[str], member: str, load: Column) -> DataFrame:
-    """The members, stored, with a `block` id. `load` is the share of a block that a member fills."""
-    sizes = checkpoint(members.groupBy(group).agg(F.ceil(_total(load)).alias("blocks")))
-    number = F.pmod(F.xxhash64(member), F.greatest(F.col("blocks").cast("long"), F.lit(1)))
-    blocks = checkpoint(members.join(sizes, group).withColumn("block", F.xxhash64(*group, number)).drop("blocks"))
-    release(sizes)
-    return blocks
+def into_blocks(members: DataFrame, group: list[str], member: str, load: Column) -> tuple[DataFrame, DataFrame]:
+    """The members with a `block` id, and each group's blocks. `load` is the share of a block that a member fills."""
+    count = F.greatest(F.ceil(_total(load)).cast("long"), F.lit(1))
+    sizes = checkpoint(members.groupBy(group).agg(count.alias("blocks")))
+    placed = members.join(sizes, group).withColumn("block", F.pmod(F.xxhash64(member), "blocks"))
+    blocks = sizes.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return tuple(rows.withColumn("block", F.xxhash64(*group, "block")).drop("blocks") for rows in (placed, blocks))
 
 
 def into_tiles(members: DataFrame, group: str, member: str, load: Column, settled: str) -> DataFrame:
@@ -38,11 +38,9 @@ def into_tiles(members: DataFrame, group: str, member: str, load: Column, settle
     classes = members.groupBy(group, settled).agg((_total(load) >= 1).alias("is_large"))
     pool = F.struct(F.when(F.col("is_large"), F.col(settled)).alias("own"))
     pooled = members.join(checkpoint(classes.where("is_large")), [group, settled], "left").withColumn("pool", pool)
-    pooled = checkpoint(pooled.drop("is_large"))
-    placed = into_blocks(pooled, [group, "pool"], member, load)
-    release(pooled)
+    placed, blocks = into_blocks(pooled.drop("is_large"), [group, "pool"], member, load)
 
-    blocks = checkpoint(placed.select(group, "block", "pool.own").distinct())
+    blocks = blocks.select(group, "block", "pool.own")
     pairs = blocks.join(blocks.toDF(group, "other", "others_own"), group)
     seats = pairs.where(F.coalesce(F.col("own") != F.col("others_own"), F.lit(True))).select(
         "block",
@@ -67,7 +65,7 @@ def smallest_linked(links: DataFrame) -> DataFrame:
     """(node, smallest): the smallest node that each node of the (source, target) links is connected with."""
     components = checkpoint(connected_components(links))
     smallest = checkpoint(components.groupBy("component").agg(F.min("node").alias("smallest")))
-    return checkpoint(components.join(smallest, "component").drop("component"))
+    return components.join(smallest, "component").drop("component")
 
 
 def count_shared(owners: np.ndarray, items: np.ndarray, members: int) -> np.ndarray:
