@@ -188,6 +188,13 @@ def test_a_dense_graph_is_solved_across_several_blocks(spark):
     assert_chances_are_exact(spark, moves, ["won", *states], block_states=6)
 
 
+def test_a_crawler_that_hardly_ever_leaves_does_not_have_to_be_followed_to_its_end(spark, passes):
+    pages = [f"p{page}" for page in random.Random(0).choices(range(40), k=50_000)]
+    counts = Counter(pairwise([*pages, "lost"])) + Counter([("p0", "won")])
+    assert_chances_are_exact(spark, [(*move, count) for move, count in counts.items()], ["won", "p1"], block_states=16)
+    assert passes() < 30
+
+
 def test_a_long_two_way_list_among_thousands_of_pages_takes_tens_of_passes(spark, scattered, passes):
     dice, pages = random.Random(0), 5_000
     won, lost = pages, pages + 1

@@ -5,8 +5,8 @@ reaching b from a is G[a, b] / G[b, b], and a state's moves to itself change nei
 
 1. States with few moves are eliminated exactly, many per pass. Their moves are rerouted, and each entry of G that
    is asked for becomes a sum of terms over the states that remain. That removes chains, lists and the long tail.
-2. The remaining states are well connected, so walks soon leave them. Tasks solve them in blocks, each with the
-   last pass's values for the states outside, until all but TOLERANCE of every walk has ended.
+2. The remaining states are well connected, so a walk soon either ends or forgets where it began. Tasks solve them
+   in blocks, each with the last pass's values for the states outside, until one of the two holds to TOLERANCE.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 
 MAX_BYPASSES = 24
 BLOCK_STATES = 512
-TOLERANCE = 1e-13
+TOLERANCE = 2e-14
 
 
 def chances_of_reaching(
@@ -109,7 +109,7 @@ def _solve(edges: DataFrame, endings: Sequence[str], columns: DataFrame, block_s
     # A task takes one block and about as many columns as the block has states.
     slabs = max(1, math.ceil(units.count() / block_states))
 
-    values = checkpoint(of_endings.union(places.selectExpr("source", "null", "double(1)")))
+    values = earlier = checkpoint(of_endings.union(places.selectExpr("source", "null", "double(1)")))
     for number in count():
         log.debug("Solving blocks, pass %d", number + 1)
         shift = number % 2 * (block_states // 2) - 1
@@ -126,10 +126,40 @@ def _solve(edges: DataFrame, endings: Sequence[str], columns: DataFrame, block_s
         tasks = inside.groupBy("block", "slab").cogroup(from_outside.groupBy("block", "slab"))
         solved = tasks.applyInPandas(_block_solver(), "row string, column string, value double")
         before, values = values, checkpoint(solved.union(of_endings))
-        release(before)
-        if values.where(F.col("column").isNull() & (F.col("value") > TOLERANCE)).isEmpty():
+        has_ended = values.where(F.col("column").isNull() & (F.col("value") > TOLERANCE)).isEmpty()
+        limit = values if has_ended else None
+        if not has_ended and before is not earlier:
+            limit = _extrapolate(values, earlier)
+            release(before, earlier)
+            earlier = values
+        if limit is not None:
             release(places, placed, units)
-            return values
+            return limit
+
+
+def _extrapolate(values: DataFrame, earlier: DataFrame) -> DataFrame | None:
+    """The limit of the values if walks have forgotten where they began; else None. `earlier` is two passes old.
+
+    They have if, in each column, every state gained the same per walk that ended. All later passes would then
+    do likewise, so the walks that are still under way can be credited at that rate, however long they go on.
+    """
+    value, is_under_way = F.col("value"), F.col("column").isNull()
+    both = values.unionByName(earlier.withColumnRenamed("value", "old"), allowMissingColumns=True)
+    both = checkpoint(both.groupBy("row", "column").agg(*[or_zero(F.sum(c)).alias(c) for c in ("value", "old")]))
+    walks = both.where(is_under_way).selectExpr("row", "value as under_way", "old - value as ended")
+    gains = both.where(~is_under_way).withColumn("gain", value - F.col("old")).join(walks, "row", "left")
+
+    gain, ended, slack = F.col("gain"), F.col("ended"), TOLERANCE * (F.col("under_way") + F.col("ended"))
+    at_least = F.max(F.try_divide(gain - TOLERANCE * value, ended + slack))
+    at_most = F.min(F.when(ended > slack, (gain + TOLERANCE * value) / (ended - slack)))
+    is_even = (F.count("ended") == walks.count()) & (at_least <= at_most)
+    rate = F.when(or_zero(at_least) <= 0, 0.0).when(is_even, F.try_divide(F.sum(gain), F.sum(ended)))
+    rates = checkpoint(gains.groupBy("column").agg(rate.alias("rate")))
+    credited = (value + or_zero("under_way") * F.col("rate")).alias("value")
+    is_ready = rates.where(F.col("rate").isNull()).isEmpty()
+    limit = checkpoint(gains.join(rates, "column").select("row", "column", credited)) if is_ready else None
+    release(both, rates)
+    return limit
 
 
 def _block_solver():
