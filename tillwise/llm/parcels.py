@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwise.llm.arrays import GOLDEN, binary_array, bytes_of, list_array, offsets_of, run_offsets, sort_rows
+from tillwise.session import shuffle_partitions
 
 Columns = Sequence[np.ndarray]
 Arrivals = Iterator[tuple[str, pa.RecordBatch]]
@@ -129,10 +130,20 @@ def each_part(
             yield from work(part, ((names[chunk["input"][0].as_py()], chunk) for chunk in chunks))
 
     tagged = (parcels.withColumn("input", F.lit(number)) for number, parcels in enumerate(inputs.values()))
-    ordered = reduce(DataFrame.unionByName, tagged).repartition("part").sortWithinPartitions("part", "input", "sender")
+    ordered = _deal_parts(reduce(DataFrame.unionByName, tagged)).sortWithinPartitions("part", "input", "sender")
     return ordered.mapInArrow(gather_parts, from_arrow_schema(schema))
 
 
+def _deal_parts(parcels: DataFrame) -> DataFrame:
+    """Give the parts to the tasks in turn. With only a few to a task, hashing would give some twice their share.
+
+    A part's number may have a series in its upper half. Series start at golden-ratio distances, which spreads them.
+    """
+    tasks = shuffle_partitions(parcels.sparkSession)
+    start = F.floor(F.shiftright("part", 32) * (int(GOLDEN) / 2**64 * tasks))
+    return parcels.repartitionById(tasks, ((start + F.col("part") % 2**32) % tasks).cast("int"))
+
+
 def look_up(
     askers: DataFrame, wanted: Callable[[Rows], Columns], table: DataFrame, parts: int, width: int
 ) -> DataFrame:
