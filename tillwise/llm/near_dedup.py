@@ -35,7 +35,15 @@ from tillwise.llm.arrays import (
 )
 from tillwise.llm.bag_minhash import shingle_bags, signatures
 from tillwise.llm.prefilter import maybe_among
-from tillwise.llm.tiles import by_tile, count_shared, into_blocks, into_tiles, smallest_linked, spanning_forest
+from tillwise.llm.tiles import (
+    by_tile,
+    count_shared,
+    every_block,
+    into_blocks,
+    into_tiles,
+    smallest_linked,
+    spanning_forest,
+)
 from tillwise.sources.scratch import checkpoint, release
 
 BLOCK_SHINGLES = 400_000
@@ -142,8 +150,8 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
 def _against_pivots(members: DataFrame, load: Column) -> DataFrame:
     """(tile, doc_id): each pivot with blocks of the documents that share a bucket with it."""
     followers = members.where(F.col("doc_id") != F.col("pivot")).select("pivot", "doc_id", "size").distinct()
-    placed, blocks = into_blocks(checkpoint(followers), ["pivot"], "doc_id", load)
-    return placed.selectExpr("block as tile", "doc_id").union(blocks.select("block", "pivot"))
+    placed, sizes = into_blocks(checkpoint(followers), ["pivot"], "doc_id", load)
+    return placed.selectExpr("block as tile", "doc_id").union(sizes.select(every_block(["pivot"]), "pivot"))
 
 
 def _unsettled(members: DataFrame, links: DataFrame, signed: DataFrame, load: Column) -> DataFrame:

@@ -105,7 +105,8 @@ def _assign_leaves(
     depth = F.greatest(F.ceil(F.log2(F.count("*") / leaf_size)), F.lit(1))
     miss = F.greatest(1 - F.pow(stay_together, depth), F.lit(1e-12))
     trees = F.ceil(math.log(1 - recall) / F.log(miss))
-    shaped = planted.join(planted.groupBy("forest").agg(depth.alias("depth"), trees.alias("trees")), "forest")
+    shapes = checkpoint(planted.groupBy("forest").agg(depth.alias("depth"), trees.alias("trees")))
+    shaped = planted.join(shapes, "forest")
     descend = partial(_descend, margin=margin, seed=seed)
     placed = shaped.mapInArrow(descend, f"{shaped.schema.toDDL()}, leaves array<long>")
     return checkpoint(placed.drop("forest", "depth", "trees"))
@@ -116,9 +117,9 @@ def _assign_balls(points: DataFrame, threshold: float, crowded_from: int) -> Dat
 
     A point joins the largest of its crowded leaves to whose centre it is near enough, or else is a ball by itself.
     """
-    members = points.select("point", "embedding", F.explode("leaves").alias("leaf"))
+    members = points.select("point", F.explode("leaves").alias("leaf"))
     crowded = checkpoint(members.groupBy("leaf").count().where(F.col("count") > crowded_from))
-    in_crowd = checkpoint(members.drop("embedding").join(crowded, "leaf")).join(points, "point")
+    in_crowd = checkpoint(members.join(crowded, "leaf")).join(points, "point")
     axes = in_crowd.select("leaf", F.posexplode("embedding")).groupBy("leaf", "pos").agg(F.avg("col").alias("mean"))
     centres = axes.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
 

@@ -20,12 +20,19 @@ MATRIX_CELLS = 1 << 22
 
 
 def into_blocks(members: DataFrame, group: list[str], member: str, load: Column) -> tuple[DataFrame, DataFrame]:
-    """The members with a `block` id, and each group's blocks. `load` is the share of a block that a member fills."""
+    """The members with a `block` id, and the groups with their number of `blocks`.
+
+    `load` is the share of a block that a member fills.
+    """
     count = F.greatest(F.ceil(_total(load)).cast("long"), F.lit(1))
     sizes = checkpoint(members.groupBy(group).agg(count.alias("blocks")))
-    placed = members.join(sizes, group).withColumn("block", F.pmod(F.xxhash64(member), "blocks"))
-    blocks = sizes.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return tuple(rows.withColumn("block", F.xxhash64(*group, "block")).drop("blocks") for rows in (placed, blocks))
+    block = F.xxhash64(*group, F.pmod(F.xxhash64(member), "blocks"))
+    return members.join(sizes, group).withColumn("block", block).drop("blocks"), sizes
+
+
+def every_block(group: list[str], blocks: str = "blocks") -> Column:
+    """A row for each block id of a group."""
+    return F.explode(F.transform(F.sequence(F.lit(0), F.col(blocks) - 1), lambda number: F.xxhash64(*group, number)))
 
 
 def into_tiles(members: DataFrame, group: str, member: str, load: Column, settled: str) -> DataFrame:
@@ -38,11 +45,13 @@ def into_tiles(members: DataFrame, group: str, member: str, load: Column, settle
     classes = members.groupBy(group, settled).agg((_total(load) >= 1).alias("is_large"))
     pool = F.struct(F.when(F.col("is_large"), F.col(settled)).alias("own"))
     pooled = members.join(checkpoint(classes.where("is_large")), [group, settled], "left").withColumn("pool", pool)
-    placed, blocks = into_blocks(pooled.drop("is_large"), [group, "pool"], member, load)
+    placed, pools = into_blocks(pooled.drop("is_large"), [group, "pool"], member, load)
 
-    blocks = blocks.select(group, "block", "pool.own")
-    pairs = blocks.join(blocks.toDF(group, "other", "others_own"), group)
-    seats = pairs.where(F.coalesce(F.col("own") != F.col("others_own"), F.lit(True))).select(
+    facing = pools.join(pools.toDF(group, "other_pool", "other_blocks"), group)
+    facing = facing.where(F.coalesce(F.col("pool.own") != F.col("other_pool.own"), F.lit(True)))
+    # Each block lists the blocks that it faces where it will meet its members.
+    blocks = facing.withColumn("block", every_block([group, "pool"])).repartition("block")
+    seats = blocks.withColumn("other", every_block([group, "other_pool"], "other_blocks")).select(
         "block",
         F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
         (F.col("block") <= F.col("other")).alias("is_left"),
