@@ -7,6 +7,7 @@ from tests.llm.corpora import table
 from tests.support import assert_same_rows, rows
 from tillwise.llm import language_id
 from tillwise.llm.language_id import LanguageIdentifier
+from tillwise.sources.parquet import read_table
 
 LABELLED = "lang string, text string"
 TRAINING = [("en", "the cat"), ("en", "the cat"), ("en", "then that"), ("de", "die tür"), ("ru", "это кот")]
@@ -29,7 +30,8 @@ def test_posteriors_equal_plain_naive_bayes(spark):
             likelihoods = [(counts[gram] + 0.5) / (counts.total() + 2**19) for gram in ngrams(letters)]
             joint[language] = documents * math.prod(likelihoods)
         best = max(joint, key=joint.get)
-        expected.append((doc_id, best, pytest.approx(joint[best] / sum(joint.values()), 1e-4)))
+        unknown = language_id.UNKNOWN_ODDS * len(TRAINING) * 2.0 ** (-20 * len(ngrams(letters)))
+        expected.append((doc_id, best, pytest.approx(joint[best] / (sum(joint.values()) + unknown), 1e-4)))
     assert sorted(rows(model.identify(table(spark, enumerate(texts))))) == expected
 
 
@@ -47,6 +49,17 @@ def test_texts_without_letters_are_undetermined_and_long_ones_are_read_to_the_en
     assert rows(model.keep_identified(docs, wanted=["de"]).select("doc_id")) == [(8,)]
 
 
+def test_unlearned_scripts_and_gibberish_are_rejected_while_the_corpus_stays(spark, sample_shop):
+    corpus = read_table(spark, sample_shop, "documents")
+    model = LanguageIdentifier.fit(corpus)
+    # The texts are made up for the test; the last is deliberate gibberish.
+    texts = ["Это написано совсем другими буквами. ", "これは日本語の文章です。", "qzx vvkj wqpf zzkx jjqv "]
+    strange = table(spark, enumerate(text * times for text in texts for times in (1, 50)))
+    assert all(row.lang_pred in model.languages and row.score < 0.01 for row in model.identify(strange).collect())
+    assert model.keep_identified(strange).isEmpty()
+    assert model.keep_identified(corpus).count() == corpus.count()
+
+
 def test_a_tie_goes_to_the_first_language_and_is_too_unsure_to_keep(spark):
     model = LanguageIdentifier.fit(table(spark, [("b", "same"), ("a", "same")], LABELLED))
     assert rows(model.identify(table(spark, [(1, "same")]))) == [(1, "a", 0.5)]

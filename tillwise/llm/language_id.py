@@ -2,6 +2,9 @@
 
 Tasks count the n-grams of their texts and Spark adds up the counts, so no text is shuffled. The matrix of
 log-probabilities is broadcast and applied to whole texts in batches.
+
+Among the learned languages alone, one is all but certain for any long text, even in a script that none of them
+uses. So they also compete with an unknown language, in which all n-grams are equally likely.
 """
 
 from __future__ import annotations
@@ -28,6 +31,9 @@ MAX_CELLS = 1 << 23
 # Four times the number of the world's languages.
 MAX_LANGUAGES = 1 << 15
 
+# The prior odds that a text is in none of the learned languages.
+UNKNOWN_ODDS = 0.01
+
 BATCH_BYTES = 1 << 18
 SPACE = ord(" ")
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -69,6 +75,7 @@ class LanguageIdentifier:
     def identify(self, docs: DataFrame) -> DataFrame:
         """(doc_id, lang_pred, score) for every row, from its text alone. The score is the posterior probability.
 
+        A text that is like none of the learned languages gets the nearest one, with a score near 0.
         A text that is null or has no letter is `und` with score 0, and so is every text if nothing was learned.
         Of equally likely languages the first by name wins. Ids are passed through, also null or repeated ones.
         """
@@ -121,7 +128,9 @@ def _most_likely(
     buckets, offsets = _hashed_ngrams(texts, alphabet, max_order, bits)
     evidence = [sum_pieces(row.take(buckets).sum(axis=0), offsets, np.float64) for row in log_likelihoods]
     joint = np.column_stack(evidence) + log_priors
-    posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+    ngrams = np.maximum(np.diff(offsets)[:, None] - np.arange(max_order), 0).sum(axis=1)
+    unknown = np.log(UNKNOWN_ODDS) - ngrams * np.log(1 << bits)
+    posterior = np.exp(-np.logaddexp.reduce(np.column_stack([joint, unknown]) - joint.max(axis=1)[:, None], axis=1))
     has_letter = _has_letter(texts)
     return np.where(has_letter, joint.argmax(axis=1), len(log_priors)), posterior * has_letter
 
