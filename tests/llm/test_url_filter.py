@@ -1,8 +1,10 @@
+import re
+
 import numpy as np
 import pytest
 
 from tests.llm.corpora import table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, written_plans
 from tillwise.llm.queries import URL_RULES
 from tillwise.llm.url_filter import filter_urls, propagate_trust
 
@@ -49,7 +51,8 @@ def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_trusted(spark):
     assert_same_rows(found.select("host", "verdict"), expected)
 
 
-def test_scores_equal_a_dense_solve(spark, scattered):
+@pytest.mark.parametrize("slice_edges", [100_000, 3])
+def test_scores_equal_a_dense_solve(spark, scattered, slice_edges):
     rng = np.random.default_rng(2)
     weights = rng.integers(1, 9, (40, 40)) * (rng.random((40, 40)) < 0.06)
     weights[5:25, 0] = 3
@@ -60,6 +63,7 @@ def test_scores_equal_a_dense_solve(spark, scattered):
         table(spark, edges, "source string, target string, weight long"),
         table(spark, seeded, "host string, trust double, distrust double"),
         damping=0.5,
+        slice_edges=slice_edges,
     )
     scores = np.zeros((40, 2))
     for host, *both in found.collect():
@@ -69,6 +73,14 @@ def test_scores_equal_a_dense_solve(spark, scattered):
         assert scores[:, kind] == pytest.approx(np.linalg.solve(np.eye(40) - 0.5 * steps.T, seeds[:, kind]), abs=3e-4)
 
 
+def test_later_passes_shuffle_the_scores_but_not_the_edges(spark, scattered):
+    edges = table(spark, [("a", "b", 1), ("b", "c", 1)], "source string, target string, weight long")
+    with written_plans() as plans:
+        propagate_trust(edges, table(spark, [("a", 1.0, 0.0)], "host string, trust double, distrust double"))
+    last_pass = [plan for plan in plans if "InMemoryTableScan" in plan][-1]
+    assert len(re.findall(r"hashpartitioning\(kind#\d+, host#\d+, slice#.*ENSURE_REQUIREMENTS", last_pass)) == 1
+
+
 def test_no_pages_and_no_rules(spark):
     assert filter_urls(table(spark, [], PAGES), table(spark, URL_RULES, RULES)).isEmpty()
     found = filter_urls(table(spark, [(1, "http://a.org/", "")], PAGES), table(spark, [], RULES))

@@ -12,10 +12,13 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.sources.scratch import checkpoint, release
+from tillwise.session import shuffle_partitions
+from tillwise.sources.scratch import cached, checkpoint, release
 
 ALLOW, BLOCK = "allow", "block"
 
+SLICE = ["kind", "host", "slice"]
+
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 # The host of each link to another site. Comments and scripts match too, with no host, and so are skipped.
@@ -65,35 +68,49 @@ def filter_urls(
     )
 
 
-def propagate_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def propagate_trust(
+    edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, slice_edges: int = 100_000
+) -> DataFrame:
     """(host, trust, distrust) for each host that a seed reaches over edges of (source, target, weight).
 
     `seeds` has the same columns as the result. A score solves `score = seed + damping * inflow`, where a host
     passes its score on in proportion to the edges' weights. That is personalised PageRank up to one factor,
     scaled so that a threshold means the same on a graph of any size. Passes end when no host's score grows by
     more than `tolerance` (or that share of a score above 1).
+
+    The edges are partitioned once, those of a hub in slices of about `slice_edges`. A pass moves only scores.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must lie in [0, 1) and the tolerance be positive.")
     both_ways = "stack(2, 'trust', source, target, 'distrust', target, source) as (kind, host, to)"
     arcs = edges.selectExpr(both_ways, "weight")
-    totals = checkpoint(arcs.groupBy("kind", "host").agg(F.sum("weight").alias("total")))
-    passed_on = (damping * F.col("weight") / F.col("total")).alias("share")
-    arcs = checkpoint(arcs.join(totals, ["kind", "host"]).select("kind", "host", "to", passed_on))
-
-    seeded = seeds.unpivot("host", ["trust", "distrust"], "kind", "score").where(F.col("score") > 0)
-    scores = checkpoint(seeded.select("kind", "host", "score", F.col("score").alias("growth")))
-    while not scores.where(F.col("growth") > tolerance * F.greatest("score", F.lit(1.0))).isEmpty():
-        inflow = F.col("growth") * F.col("share")
-        sent = scores.where(F.col("growth") > 0).join(arcs, ["kind", "host"]).select("kind", "to", inflow, inflow)
-        both = scores.withColumn("growth", F.lit(0.0)).union(sent).groupBy("kind", "host")
-        before, scores = scores, checkpoint(both.agg(F.sum("score").alias("score"), F.sum("growth").alias("growth")))
-        release(before)
-    by_host = checkpoint(scores.groupBy("host").pivot("kind", ["trust", "distrust"]).sum("score").fillna(0.0))
-    release(totals, arcs, scores)
+    slices = F.ceil(F.count("*") / slice_edges).alias("slices")
+    senders = checkpoint(arcs.groupBy("kind", "host").agg(F.sum("weight").alias("total"), slices))
+    sliced = arcs.join(senders, ["kind", "host"]).withColumn("slice", F.pmod(F.xxhash64("to"), "slices"))
+    arcs = checkpoint(sliced.select(*SLICE, "to", (damping * F.col("weight") / F.col("total")).alias("share")))
+
+    score, growth = F.col("score"), F.col("growth")
+    seeded = seeds.unpivot("host", ["trust", "distrust"], "kind", "growth").where(growth > 0)
+    scores = _grow(senders.drop("total"), seeded)
+    with cached(arcs.repartition(shuffle_partitions(arcs.sparkSession), *SLICE).sortWithinPartitions(SLICE)) as placed:
+        while not scores.where(growth > tolerance * F.greatest(score, F.lit(1.0))).isEmpty():
+            sending = scores.where(growth > 0).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+            inflow = sending.join(placed, SLICE).selectExpr("kind", "to as host", "growth * share as growth")
+            before, scores = scores, _grow(scores.drop("growth"), inflow)
+            release(before)
+    reached = scores.where(score > 0).groupBy("host").pivot("kind", ["trust", "distrust"])
+    by_host = checkpoint(reached.sum("score").fillna(0.0))
+    release(senders, arcs, scores)
     return by_host
 
 
+def _grow(scores: DataFrame, inflow: DataFrame) -> DataFrame:
+    """(kind, host, score, growth, slices), stored: the scores once the inflow's `growth` is added."""
+    both = scores.unionByName(inflow.withColumn("score", F.col("growth")), allowMissingColumns=True)
+    sums = [F.sum(name).alias(name) for name in ("score", "growth")]
+    return checkpoint(both.groupBy("kind", "host").agg(*sums, F.max("slices").alias("slices")))
+
+
 def _apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The URLs with their `rule` and its `verdict`. Rules are looked up once per host, by its parent domains."""
     rules = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK)).select(
