@@ -1,13 +1,16 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, edited, lower_ascii, prose, smallest_reachable, table, words_of
 from tests.support import assert_same_rows
+from tillwise.llm import near_dedup
 from tillwise.llm.bag_minhash import Bags, signatures
+from tillwise.llm.crowds import thin_crowds
 from tillwise.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 
 
@@ -75,6 +78,40 @@ def test_classes_equal_those_of_all_pairs(spark, scattered, block_documents):
     assert_same_rows(find_near_duplicates(table(spark, enumerate(texts)), block_documents=block_documents), expected)
 
 
+def pages_of_one_template():
+    """Texts that are mostly not near copies, and the links among them. The first two are right at the threshold."""
+    rng = random.Random(7)
+    template = prose(rng, 124)
+    tails = [30, *range(1, 30, 2), *(rng.randrange(16, 30) for _ in range(80)), *[36, 40, 45] * 60]
+    texts = [template, *(f"{template} {prose(rng, length)}" for length in tails)]
+    texts += [edited(rng, text, rng.choice([1, 3, 4])) for text in texts[-30:]]
+    texts += [f"{text.rsplit(maxsplit=17)[0]} {prose(rng, 17)}" for text in texts[-90:-60]]
+    bags = [bag_of(text) for text in texts]
+    return texts, {pair for pair in combinations(range(len(texts)), 2) if similarity(*(bags[i] for i in pair)) >= 0.8}
+
+
+def test_a_thinned_crowd_keeps_every_link_and_few_other_pairs(spark, scattered):
+    texts, links = pages_of_one_template()
+    members = [(1, 0, doc_id, bag_of(text).total(), doc_id, str(doc_id)) for doc_id, text in enumerate(texts)]
+    crowd = table(spark, members, "bucket long, band int, doc_id long, size long, class_id long, settled string")
+    docs = table(spark, enumerate(texts)).select("doc_id", "text")
+    buckets = defaultdict(list)
+    for row in thin_crowds(crowd, docs, 0.8, 5, max_rare=8).orderBy("doc_id").collect():
+        buckets[row.bucket].append(row)
+    pairs = (pair for bucket in buckets.values() for pair in combinations(bucket, 2))
+    facing = {(one.doc_id, other.doc_id) for one, other in pairs if one.settled != other.settled}
+    assert (0, 1) in links and links <= facing
+    assert len(facing) < 6 * len(texts)
+
+
+def test_classes_in_a_crowd_equal_those_of_all_pairs(spark, monkeypatch):
+    texts, links = pages_of_one_template()
+    monkeypatch.setattr(near_dedup, "thin_crowds", thinning := Mock(wraps=thin_crowds))
+    expected = [(doc_id, first, doc_id == first) for doc_id, first in enumerate(smallest_reachable(len(texts), links))]
+    assert_same_rows(find_near_duplicates(table(spark, enumerate(texts)), block_documents=8), expected)
+    thinning.assert_called_once()
+
+
 def test_null_ids_and_repeated_rows(spark):
     text = prose(random.Random(0), 100)
     docs = table(spark, [(None, text), (3, text), (3, text), (4, text + " end"), (4, "other"), (5, "OTHER"), (6, None)])

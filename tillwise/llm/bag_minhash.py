@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillwise.llm.arrays import GOLDEN, offsets_of, ranges, run_offsets, scramble
+from tillwise.llm.arrays import GOLDEN, hash_rows, offsets_of, ranges, run_offsets, scramble
 from tillwise.llm.words import Words, window_hashes
 
 ELEMENT_BITS = 48
@@ -45,6 +45,11 @@ class Bags(NamedTuple):
     def offsets(self) -> np.ndarray:
         return offsets_of(np.bincount(self.owners, minlength=self.count))
 
+    def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
+        """The owner and a hash of each occurrence of an element. As sets, these overlap just as the bags do."""
+        numbered = hash_rows([np.repeat(self.elements, self.weights), ranges(0, self.weights)])
+        return np.repeat(self.owners, self.weights), numbered
+
 
 def shingle_bags(texts: pa.Array, shingle_words: int) -> Bags:
     """The hashed shingles of up to 65,536 texts, with A-Z in lower case.

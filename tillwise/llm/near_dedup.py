@@ -6,7 +6,8 @@ a class is whatever links connect. Candidates are the documents that agree on a
 1. Equal bags are linked at once and go on as one.
 2. Each bucket's members are verified against its first member. That is linear, and joins most of a bucket.
 3. Where a bucket still seems to hold several classes, all members of different ones face each other in tiles.
-   Those whose whole signatures could be so similar are verified too. No bucket is capped or skipped.
+   Those whose whole signatures could be so similar are verified too. A bucket of very many classes is first
+   thinned by exact bounds (see `crowds`). None is capped or skipped.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from tillwise.llm.arrays import (
     bytes_of,
     hash_rows,
     matrix_of,
-    ranges,
     rows_of,
     scramble,
     small_batches,
@@ -34,6 +34,7 @@ from tillwise.llm.arrays import (
     sum_pieces,
 )
 from tillwise.llm.bag_minhash import shingle_bags, signatures
+from tillwise.llm.crowds import RIVAL, thin_crowds
 from tillwise.llm.prefilter import maybe_among
 from tillwise.llm.tiles import (
     by_tile,
@@ -48,6 +49,9 @@ from tillwise.sources.scratch import checkpoint, release
 
 BLOCK_SHINGLES = 400_000
 
+# Counting a bucket's shingles is cheaper than comparing its classes once they fill more blocks than this.
+CROWDED_BLOCKS = 4
+
 # The chance that the signatures of a pair right at the threshold differ too much for it to be verified.
 SCREENING_ERROR = 1e-6
 
@@ -106,9 +110,15 @@ def link_near_duplicates(
     verify = partial(_verify, texts=candidates, threshold=threshold, shingle_words=shingle_words)
     load = F.greatest(F.lit(1 / block_documents), F.col("size") / BLOCK_SHINGLES)
     first_links = verify(_against_pivots(members, load))
-    rivals = _unsettled(members, first_links, signed.where(is_candidate).distinct(), load)
+
+    rivals = _rivals(members, first_links)
+    is_crowded = F.col("classes") > CROWDED_BLOCKS * block_documents
+    if not (crowds := rivals.where(is_crowded)).isEmpty():
+        thinned = thin_crowds(crowds, candidates, threshold, shingle_words, max_rare=block_documents)
+        rivals = rivals.where(~is_crowded).select(RIVAL).union(thinned)
+    tiles = _seat(rivals.select(RIVAL), signed.where(is_candidate).distinct(), load)
     screen = partial(_screen, threshold=threshold, min_agreement=_min_agreement(threshold, bands * band_rows))
-    other_links = verify(by_tile(rivals).mapInArrow(screen, "tile long, doc_id long"))
+    other_links = verify(by_tile(tiles).mapInArrow(screen, "tile long, doc_id long"))
 
     classes = smallest_linked(first_links.union(other_links).union(copies.select("source", "doc_id")))
     release(signed, equal, copies, members, candidates, first_links, other_links)
@@ -154,8 +164,8 @@ def _against_pivots(members: DataFrame, load: Column) -> DataFrame:
     return placed.selectExpr("block as tile", "doc_id").union(sizes.select(every_block(["pivot"]), "pivot"))
 
 
-def _unsettled(members: DataFrame, links: DataFrame, signed: DataFrame, load: Column) -> DataFrame:
-    """The tiles of buckets that may hold several classes.
+def _rivals(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of buckets that may hold several classes, and about how many `classes` that is.
 
     A document's class is taken to be the smallest id that a tile has joined it with. A class that so goes by two
     names costs some needless comparisons, which is cheaper than finding the components twice.
@@ -163,10 +173,19 @@ def _unsettled(members: DataFrame, links: DataFrame, signed: DataFrame, load: Co
     classes = links.groupBy(F.col("target").alias("doc_id")).agg(F.min("source").alias("class_id"))
     labelled = members.where(F.col("members") > 2).join(classes, "doc_id", "left")
     labelled = labelled.select("bucket", "band", "doc_id", "size", F.coalesce("class_id", "doc_id").alias("class_id"))
-    mixed = labelled.groupBy("bucket").agg((F.min("class_id") < F.max("class_id")).alias("is_mixed")).where("is_mixed")
-    rivals = checkpoint(labelled.join(checkpoint(mixed), "bucket", "semi"))
-    seated = into_tiles(rivals, "bucket", "doc_id", load, settled="class_id")
-    described = seated.join(signed, ["doc_id", "size"]).where(F.get("buckets", F.col("band")) == F.col("bucket"))
+    buckets = labelled.groupBy("bucket").agg(
+        (F.min("class_id") < F.max("class_id")).alias("is_mixed"),
+        F.count_if(F.col("class_id") == F.col("doc_id")).alias("classes"),
+    )
+    mixed = checkpoint(buckets.where("is_mixed").drop("is_mixed"))
+    return checkpoint(labelled.join(mixed, "bucket")).withColumn("settled", F.col("class_id").cast("string"))
+
+
+def _seat(rivals: DataFrame, signed: DataFrame, load: Column) -> DataFrame:
+    """The rivals in their tiles, with their signatures."""
+    seated = into_tiles(rivals, "bucket", "doc_id", load, settled="settled")
+    is_member = F.col("band").isNull() | (F.get("buckets", F.col("band")) == F.col("bucket"))
+    described = seated.join(signed, ["doc_id", "size"]).where(is_member)
     return described.select("tile", "is_left", "is_right", "doc_id", "class_id", "size", "band", "buckets", "sketch")
 
 
@@ -188,7 +207,7 @@ def _screen(batches: Iterator[pa.RecordBatch], threshold: float, min_agreement:
         one, other = np.nonzero((agreement >= min_agreement) & (classes[left, None] != classes[right]))
         pairs = np.array([left[one], right[other]])
         pairs = pairs[:, sizes[pairs].min(axis=0) / sizes[pairs].max(axis=0) >= threshold]
-        for earlier in matrix_of(tile["buckets"]).T[: tile["band"][0].as_py()] if pairs.size else []:
+        for earlier in matrix_of(tile["buckets"]).T[: tile["band"][0].as_py() or 0] if pairs.size else []:
             pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
         if pairs.size:
             yield tile.select(["tile", "doc_id"]).take(np.flatnonzero(np.bincount(pairs.ravel())))
@@ -201,9 +220,7 @@ def _verify(tiles: DataFrame, texts: DataFrame, threshold: float, shingle_words:
         for tile in sorted_groups(batches, "tile"):
             tile = tile.sort_by("doc_id")
             bags = shingle_bags(tile["text"], shingle_words)
-            # With each occurrence of a shingle as an item of its own, the overlap of bags is that of sets.
-            occurrences = hash_rows([np.repeat(bags.elements, bags.weights), ranges(0, bags.weights)])
-            overlap = count_shared(np.repeat(bags.owners, bags.weights), occurrences, len(tile))
+            overlap = count_shared(*bags.occurrences(), len(tile))
             union = np.maximum(np.add.outer(bags.sizes, bags.sizes) - overlap, 1)
             roots = spanning_forest(*np.nonzero(np.triu(overlap / union >= threshold, 1)), len(tile))
             linked, ids = np.flatnonzero(roots != np.arange(len(tile))), tile["doc_id"].to_numpy()
