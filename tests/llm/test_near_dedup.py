@@ -13,6 +13,8 @@ from tillwise.llm.bag_minhash import Bags, signatures
 from tillwise.llm.crowds import thin_crowds
 from tillwise.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 
+CROWD = "bucket long, band int, doc_id long, size long, class_id long, settled string"
+
 
 def similarity(one, other):
     return (one & other).total() / max((one | other).total(), 1)
@@ -93,10 +95,9 @@ def pages_of_one_template():
 def test_a_thinned_crowd_keeps_every_link_and_few_other_pairs(spark, scattered):
     texts, links = pages_of_one_template()
     members = [(1, 0, doc_id, bag_of(text).total(), doc_id, str(doc_id)) for doc_id, text in enumerate(texts)]
-    crowd = table(spark, members, "bucket long, band int, doc_id long, size long, class_id long, settled string")
     docs = table(spark, enumerate(texts)).select("doc_id", "text")
     buckets = defaultdict(list)
-    for row in thin_crowds(crowd, docs, 0.8, 5, max_rare=8).orderBy("doc_id").collect():
+    for row in thin_crowds(table(spark, members, CROWD), docs, 0.8, 5, max_rare=8).orderBy("doc_id").collect():
         buckets[row.bucket].append(row)
     pairs = (pair for bucket in buckets.values() for pair in combinations(bucket, 2))
     facing = {(one.doc_id, other.doc_id) for one, other in pairs if one.settled != other.settled}
@@ -104,6 +105,18 @@ def test_a_thinned_crowd_keeps_every_link_and_few_other_pairs(spark, scattered):
     assert len(facing) < 6 * len(texts)
 
 
+def test_a_crowd_with_odd_texts_and_repeated_ids(spark):
+    rng = random.Random(3)
+    one, other = prose(rng, 20_000), prose(rng, 20_000)
+    texts = [(1, one), (1, other), (1, None), (2, edited(rng, one, 50)), (3, edited(rng, other, 50))]
+    texts += enumerate(ODD_TEXTS, 4)
+    crowd = table(spark, [(1, 0, doc_id, bag_of(text).total(), doc_id, str(doc_id)) for doc_id, text in texts], CROWD)
+    buckets = defaultdict(list)
+    for row in thin_crowds(crowd, table(spark, texts).select("doc_id", "text"), 0.8, 5, max_rare=8).collect():
+        buckets[row.bucket].append(row.doc_id)
+    assert sorted(map(sorted, buckets.values())) == [[1, 2], [1, 3]]
+
+
 def test_classes_in_a_crowd_equal_those_of_all_pairs(spark, monkeypatch):
     texts, links = pages_of_one_template()
     monkeypatch.setattr(near_dedup, "thin_crowds", thinning := Mock(wraps=thin_crowds))

@@ -38,6 +38,7 @@ def thin_crowds(crowds: DataFrame, texts: DataFrame, threshold: float, shingle_w
     """Stored RIVAL rows in which any two linked members of a bucket of `crowds`, if of different classes, still meet.
 
     `texts` has their (doc_id, text). A shingle is rare if at most `max_rare` of them hold it. Its bucket has no band.
+    A text that is null or has no words meets none, and each of several texts with one id is judged by itself.
     """
     threshold -= ROUNDING
     members = texts.join(crowds.select("doc_id", "class_id").distinct(), "doc_id")
