@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 import tillwise
 from tillwise.schemas import TABLES
@@ -79,6 +80,24 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def finished_tasks(spark: SparkSession) -> Iterator[list]:
+    """The metrics of every task that the `with` block ran, once it has ended."""
+    context, tag, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield tasks
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        listed = engine.statusStore().taskList(stage, 0, 10_000)
+        metrics = (listed.apply(place).taskMetrics() for place in range(listed.size()))
+        tasks.extend(found.get() for found in metrics if found.isDefined())
+
+
 @contextmanager
 def stopping_at_commit(folder: str, committed: bool = False) -> Iterator[None]:
     """Make the job in the `with` block die when it commits to a folder: just before, or just after."""

@@ -10,10 +10,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.hot_keys import find_hot_keys
+from tillwise.operators.task_sizes import spread, tasks_for
 from tillwise.sources.literals import literal_table
 
 PRIMARY_KEY, FOREIGN_KEY, REQUIRED = "primary_key", "foreign_key", "required"
 
+# Parents are sent to every task if they would fill at most a tenth of one.
+BROADCAST_WEIGHT = 10
+
 
 class Constrained(NamedTuple):
     """A column that must not be null. A key also names the relation whose ids it holds."""
@@ -45,9 +50,21 @@ def check_not_null(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def check_relationship(children: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
-    """The children whose non-null `column` is no parent's `key`."""
-    known = parents.select(F.col(key).alias(column))
-    return children.where(F.col(column).isNotNull()).join(known, column, "left_anti").select(children.columns)
+    """The children whose non-null `column` is no parent's `key`.
+
+    A few parents are sent to their children, and so are those of hot keys. The others meet theirs in as many
+    tasks as the rows need.
+    """
+    named, known = children.where(F.col(column).isNotNull()), parents.select(F.col(key).alias(column))
+
+    def orphans(rows: DataFrame, ids: DataFrame) -> DataFrame:
+        return rows.join(ids, column, "left_anti").select(children.columns)
+
+    if tasks_for(parents, weight=BROADCAST_WEIGHT) <= 1:
+        return orphans(named, F.broadcast(known))
+    tasks, is_hot = tasks_for(children, parents), F.col(column).isin(list(find_hot_keys(children, column)))
+    ordinary = orphans(spread(named.where(~is_hot), tasks, column), spread(known, tasks, column))
+    return ordinary.union(orphans(named.where(is_hot), F.broadcast(known.where(is_hot).distinct())))
 
 
 def count_faults(relations: Mapping[str, DataFrame], columns: Sequence[Constrained]) -> DataFrame:
