@@ -43,3 +43,12 @@ def test_orphans_are_found_in_bounded_tasks_even_under_hot_keys(spark):
     with finished_tasks(spark) as tasks:
         assert_same_rows(orphans, [(0,), (1,), *[(-1,)] * (5 * SHARE)])
     assert most_shuffled_rows(tasks) <= 2 * SHARE
+
+
+@pytest.mark.parametrize("kind, as_key", [("long", int), ("string", str)])
+def test_repeated_keys_are_found_in_bounded_tasks_even_under_hot_keys(spark, kind, as_key):
+    values = ids(spark, 7, None).union(spark.range(1)).select(F.col("id").cast(kind))
+    repeats = keys.check_unique(values, "id")
+    with finished_tasks(spark) as tasks:
+        assert_same_rows(repeats, [(as_key(0), 2), (as_key(7), 5 * SHARE + 1)])
+    assert most_shuffled_rows(tasks) <= 3 * SHARE

@@ -29,9 +29,9 @@ def tasks_for(*tables: DataFrame, weight: int = 1) -> int:
 
 def spread(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
     """The rows laid out so that a join, grouping or window over the keys is not merged into fewer tasks."""
-    return rows.repartition(tasks, *keys) if tasks > _usual_tasks(rows.sparkSession) else rows
+    return rows.repartition(tasks, *keys) if are_many(rows.sparkSession, tasks) else rows
 
 
-def _usual_tasks(spark: SparkSession) -> int:
-    """How many tasks adaptive execution leaves to a large shuffle in any case."""
-    return min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+def are_many(spark: SparkSession, tasks: int) -> bool:
+    """Whether these are more tasks than adaptive execution leaves to a large shuffle in any case."""
+    return tasks > min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))

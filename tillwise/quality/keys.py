@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.hot_keys import find_hot_keys
+from tillwise.operators.tallies import tally
 from tillwise.operators.task_sizes import spread, tasks_for
 from tillwise.sources.literals import literal_table
 
@@ -39,8 +40,8 @@ def foreign_key(relation: str, column: str, parent: str) -> Constrained:
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
     """(key_value, occurrences) for each non-null value that occurs more than once."""
-    counts = rows.groupBy(F.col(column).alias("key_value")).agg(F.count("*").alias("occurrences"))
-    return counts.where(F.col("key_value").isNotNull() & (F.col("occurrences") > 1))
+    values = rows.select(F.col(column).alias("key_value")).where(F.col("key_value").isNotNull())
+    return tally(values, "key_value", {"occurrences": F.count("*")}, F.col("occurrences") > 1, tasks_for(rows))
 
 
 def check_not_null(rows: DataFrame, *columns: str) -> DataFrame:

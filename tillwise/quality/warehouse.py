@@ -19,8 +19,10 @@ from tillwise.quality.keys import (
     foreign_key,
     primary_key,
 )
+from tillwise.session import side_by_side
 from tillwise.shop import MODELS, STAGING, Shop
 from tillwise.sources.literals import literal_table
+from tillwise.sources.scratch import checkpoint
 
 
 class Check(NamedTuple):
@@ -160,13 +162,17 @@ def _test_keys(shop: Shop, keys: Sequence[Constrained], stand_ins: Mapping[str,
 
 def repeated_keys(shop: Shop) -> DataFrame:
     """The values behind every failed `unique` test."""
-    repeats = (
-        check_unique(shop[relation], column).select(
+    keys = {relation: shop[relation].select(column) for relation, column in PRIMARY_KEYS.items()}
+
+    def repeats(relation: str) -> DataFrame:
+        # The check measures its input before it reads it, so a mart that has to be joined is joined once.
+        is_joined = not shop.stores_marts and len(MODELS[relation].inputs) > 1
+        values, column = checkpoint(keys[relation]) if is_joined else keys[relation], PRIMARY_KEYS[relation]
+        return check_unique(values, column).select(
             F.lit(relation).alias("relation"), F.lit(column).alias("column_name"), "*"
         )
-        for relation, column in PRIMARY_KEYS.items()
-    )
-    return reduce(DataFrame.unionByName, repeats)
+
+    return reduce(DataFrame.unionByName, side_by_side(keys["stg_sessions"].sparkSession, repeats, keys))
 
 
 def orphaned_rows(shop: Shop) -> DataFrame:
