@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, finished_tasks
+from tillwise import Shop
 from tillwise.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from tillwise.quality import keys
+from tillwise.schemas import TABLES, TIME
 from tillwise.session import temporary_settings
+from tillwise.sources.parquet import materialize_table
 
 SHARE = 2_000
 ROWS = 20 * SHARE
@@ -33,6 +36,22 @@ def ids(spark, *hot_ids: int | None):
     return values
 
 
+def busy_shop(spark) -> Shop:
+    """A sound shop of ROWS sessions, each with its own visitor and one view, of which the first hundred order."""
+
+    def read(name: str):
+        size = ROWS if name.startswith("website") else 100
+        time = F.lit("2024-01-01 12:00:00")
+        return spark.range(size, numPartitions=4).select(
+            [
+                (F.col("id") if column.endswith("_id") else time if kind == TIME else F.lit(1)).cast(kind).alias(column)
+                for column, kind in TABLES[name].columns.items()
+            ]
+        )
+
+    return Shop(read)
+
+
 def most_shuffled_rows(tasks) -> int:
     return max(task.shuffleReadMetrics().recordsRead() for task in tasks)
 
@@ -52,3 +71,16 @@ def test_repeated_keys_are_found_in_bounded_tasks_even_under_hot_keys(spark, kin
     with finished_tasks(spark) as tasks:
         assert_same_rows(repeats, [(as_key(0), 2), (as_key(7), 5 * SHARE + 1)])
     assert most_shuffled_rows(tasks) <= 3 * SHARE
+
+
+def test_the_order_fact_does_not_shuffle_the_sessions_that_bought_nothing(spark):
+    credited = busy_shop(spark)["fct_orders"].select("order_id", "utm_source")
+    with finished_tasks(spark) as tasks:
+        assert_same_rows(credited, [(order, "1") for order in range(100)])
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 1_000
+
+
+def test_a_stored_run_of_ids_takes_less_than_half_a_byte_for_each(spark, tmp_path):
+    stored = materialize_table(spark.range(ROWS, numPartitions=1), str(tmp_path), "ids")
+    assert_same_rows(stored, zip(range(ROWS)))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < ROWS / 2

@@ -10,6 +10,7 @@ from tillwise.functions.text import normalize
 from tillwise.models.rollups import session_pages
 from tillwise.models.staging import SESSION_TAGS
 from tillwise.operators.hot_keys import left_join_children
+from tillwise.operators.sieve import possibly_among
 
 
 def _margin() -> Column:
@@ -52,8 +53,9 @@ def assemble_session_fact(sessions: DataFrame, pages: DataFrame, orders: DataFra
 
 def fct_orders(orders: DataFrame, sessions: DataFrame, products: DataFrame) -> DataFrame:
     """Every order, credited to the session that placed it. Unknown sessions and products give nulls."""
+    buying = possibly_among(sessions.select("website_session_id", *SESSION_TAGS), orders, "website_session_id")
     return (
-        orders.join(sessions.select("website_session_id", *SESSION_TAGS), "website_session_id", "left")
+        orders.join(buying, "website_session_id", "left")
         .join(
             products.select(F.col("product_id").alias("primary_product_id"), "product_name"),
             "primary_product_id",

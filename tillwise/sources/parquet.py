@@ -20,6 +20,9 @@ from tillwise.schemas import TABLES
 from tillwise.session import side_by_side
 from tillwise.sources import files
 
+# The second version of the format stores ids and times as differences from their neighbours.
+COMPACT_FILES = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 class MissingTable(FileNotFoundError):
     """A table was never delivered, or never completely written."""
@@ -83,7 +86,7 @@ def materialize_table(
     spark, home = rows.sparkSession, _versions_folder(folder, name)
     version = f"{len(stored_versions(spark, folder, name)):08d}-{uuid.uuid4().hex}"
     path = f"{home}/{version}"
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.options(**COMPACT_FILES).parquet(path, partitionBy=list(partition_by) or None)
     if partition_by and not files.names_in(spark, path, "*=*"):
         # Without partitions there would be no file for later readers to take the schema from.
         rows.limit(0).write.parquet(path, mode="append")
