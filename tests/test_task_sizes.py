@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, finished_tasks
+from tests.support import assert_matches_sql, assert_same_rows, finished_tasks, statement
 from tillwise import Shop
+from tillwise.cli import named_queries
 from tillwise.operators.hot_keys import HOT_KEY_ROWS_SETTING
-from tillwise.quality import keys
+from tillwise.quality import keys, rules
 from tillwise.schemas import TABLES, TIME
 from tillwise.session import temporary_settings
 from tillwise.sources.parquet import materialize_table
@@ -84,3 +85,28 @@ def test_a_stored_run_of_ids_takes_less_than_half_a_byte_for_each(spark, tmp_pat
     stored = materialize_table(spark.range(ROWS, numPartitions=1), str(tmp_path), "ids")
     assert_same_rows(stored, zip(range(ROWS)))
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < ROWS / 2
+
+
+def test_key_faults_are_counted_in_bounded_tasks_even_under_hot_and_null_keys(spark):
+    relations = {"parents": ids(spark, 7), "children": ids(spark, 8, -1, None)}
+    columns = [keys.primary_key("parents", "id"), keys.foreign_key("children", "id", "parents")]
+    faults = keys.count_faults(relations, columns).drop("column_name", "kind")
+    with finished_tasks(spark) as tasks:
+        assert_same_rows(faults, [("parents", 0, 0, 1, 5 * SHARE), ("children", 5 * SHARE, 5 * SHARE, 0, 0)])
+    assert most_shuffled_rows(tasks) <= 3 * SHARE
+
+
+def test_session_faults_are_counted_in_bounded_tasks(spark):
+    inputs = (ids(spark, None), ids(spark, 8).where("id > 2"), ids(spark, 7))
+    faults = rules.count_session_fact_faults(*[rows.toDF("website_session_id") for rows in inputs])
+    with finished_tasks(spark) as tasks:
+        assert_same_rows(faults, [(5 * SHARE, 1, 5 * SHARE + 3)])
+    assert most_shuffled_rows(tasks) <= 3 * SHARE
+
+
+@pytest.mark.parametrize(
+    "query", ["check_relationships", "check_unique_keys", "quality_report", "check_source_constraints"]
+)
+def test_no_result_depends_on_the_size_of_a_share(spark, awkward_shop, query):
+    with temporary_settings(spark, {"spark.tillwise.rowsPerTask": "30", HOT_KEY_ROWS_SETTING: "4"}):
+        assert_matches_sql(named_queries()[query](spark, awkward_shop), statement(query), awkward_shop)

@@ -49,7 +49,7 @@ def _constrained(table: Table, column: str) -> Constrained:
     return Constrained(table.name, column)
 
 
-def check_source_constraints(tables: dict[str, DataFrame]) -> DataFrame:
+def check_source_constraints(tables: dict[str, DataFrame], tasks: int | None = None) -> DataFrame:
     """How many rows of the six tables each of the source database's 38 constraints would refuse."""
     columns = [_constrained(table, column) for table in SOURCE_TABLES.values() for column in table.required]
     is_primary = F.col("kind") == PRIMARY_KEY
@@ -59,7 +59,7 @@ def check_source_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         FOREIGN_KEY: F.when(F.col("kind") == FOREIGN_KEY, F.col("orphans")),
     }
     return (
-        count_faults(tables, columns)
+        count_faults(tables, columns, tasks)
         .withColumns(violations_by_type)
         .unpivot(["relation", "column_name"], list(violations_by_type), "constraint_type", "violations")
         .dropna()

@@ -20,6 +20,9 @@ PRIMARY_KEY, FOREIGN_KEY, REQUIRED = "primary_key", "foreign_key", "required"
 # Parents are sent to every task if they would fill at most a tenth of one.
 BROADCAST_WEIGHT = 10
 
+# Most rows hold their own id and that of one parent.
+KEYS_PER_ROW = 2
+
 
 class Constrained(NamedTuple):
     """A column that must not be null. A key also names the relation whose ids it holds."""
@@ -68,14 +71,18 @@ def check_relationship(children: DataFrame, column: str, parents: DataFrame, key
     return ordinary.union(orphans(named.where(is_hot), F.broadcast(known.where(is_hot).distinct())))
 
 
-def count_faults(relations: Mapping[str, DataFrame], columns: Sequence[Constrained]) -> DataFrame:
+def count_faults(
+    relations: Mapping[str, DataFrame], columns: Sequence[Constrained], tasks: int | None = None
+) -> DataFrame:
     """Each column with its `nulls`, `orphans` (foreign keys), `repeated_values` and `surplus_rows` (primary keys).
 
     All keys are integers, and the primary key of every parent must be among the columns. Each relation is
-    read once and nothing is joined: a primary key and the foreign keys that point to it are counted side
-    by side in one aggregation, which a hot key cannot unbalance.
+    shuffled once and nothing is joined: a primary key and the foreign keys that point to it are counted side
+    by side in one `tally`, which a hot key cannot unbalance. Without `tasks`, the relations' rows are counted first.
     """
-    seats = _seats(columns)
+    seats, names = _seats(columns), dict.fromkeys(column.relation for column in columns)
+    if tasks is None:
+        tasks = tasks_for(*[relations[name] for name in names], weight=KEYS_PER_ROW)
 
     def entry(column: Constrained) -> Column:
         group, seat = seats[column]
@@ -86,18 +93,16 @@ def count_faults(relations: Mapping[str, DataFrame], columns: Sequence[Constrain
 
     entries = (
         relations[name].select(F.inline(F.array(*[entry(column) for column in columns if column.relation == name])))
-        for name in dict.fromkeys(column.relation for column in columns)
+        for name in names
     )
-    rows_by_seat = [F.count_if(F.col("seat") == seat) for seat in range(max(seat for _, seat in seats.values()) + 1)]
-    rows, is_null = F.col("rows"), F.col("value").isNull()
+    values = reduce(DataFrame.unionByName, entries).where(F.col("group").isNotNull())
+    last_seat = max(seat for _, seat in seats.values())
+    rows_by_seat = {f"seat_{seat}": F.count_if(F.col("seat") == seat) for seat in range(last_seat + 1)}
+    rows, owners, is_null = F.col("rows"), F.col("seat_0"), F.col("value").isNull()
     is_repeated = ~is_null & (F.col("seat") == 0) & (rows > 1)
     faults = (
-        reduce(DataFrame.unionByName, entries)
-        .where(F.col("group").isNotNull())
-        .groupBy("group", "value")
-        .agg(rows_by_seat[0].alias("owners"), F.array(*rows_by_seat).alias("rows_by_seat"))
-        .where(is_null | (F.col("owners") != 1))
-        .select("group", "value", "owners", F.posexplode("rows_by_seat").alias("seat", "rows"))
+        tally(values, "value", rows_by_seat, is_null | (owners != 1), tasks, within=["group"])
+        .select("group", "value", owners.alias("owners"), F.posexplode(F.array(*rows_by_seat)).alias("seat", "rows"))
         .groupBy("group", "seat")
         .agg(
             F.sum(F.when(is_null, rows)).alias("nulls"),

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.quality import catalog, exports, rules, warehouse
+from tillwise.operators.task_sizes import tasks_for
+from tillwise.quality import catalog, exports, keys, rules, warehouse
 from tillwise.schemas import SOURCE_TABLES
 from tillwise.shop import open_shop
 from tillwise.sources import parquet
@@ -80,4 +81,5 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_source_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of each source constraint in the folder's `export_lines`."""
-    return exports.check_source_constraints(exports.export_tables(parquet.read_table(spark, folder, "export_lines")))
+    lines = parquet.read_table(spark, folder, "export_lines")
+    return exports.check_source_constraints(exports.export_tables(lines), tasks_for(lines, weight=keys.KEYS_PER_ROW))

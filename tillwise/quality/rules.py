@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import CENT, TOTAL, money_sum, or_zero
 from tillwise.operators.hot_keys import left_join_children
+from tillwise.operators.tallies import tally
+from tillwise.operators.task_sizes import tasks_for
 
 
 def check_order_totals(orders: DataFrame, items: DataFrame, tolerance: Decimal = CENT) -> DataFrame:
@@ -85,9 +87,10 @@ def count_session_fact_faults(sessions: DataFrame, pageviews: DataFrame, orders:
     key = F.col("website_session_id")
     inputs = {"sessions": sessions, "views": pageviews, "orders": orders}
     ids = reduce(DataFrame.union, (rows.select(key, F.lit(name).alias("input")) for name, rows in inputs.items()))
-    counts = ids.groupBy(key).agg(*[F.count_if(F.col("input") == name).alias(name) for name in inputs])
+    counts = {name: F.count_if(F.col("input") == name) for name in inputs}
     fact_rows = F.col("sessions") * F.greatest(F.when(key.isNotNull(), F.col("orders")), F.lit(1))
-    return counts.agg(
+    is_suspect = key.isNull() | (fact_rows > 1) | (F.col("views") == 0)
+    return tally(ids, "website_session_id", counts, is_suspect, tasks_for(*inputs.values())).agg(
         or_zero(F.sum(F.when(key.isNull(), fact_rows))).alias("not_null"),
         F.count_if(key.isNotNull() & (fact_rows > 1)).alias("unique"),
         or_zero(F.sum(F.when(key.isNull() | (F.col("views") == 0), fact_rows))).alias("landing_page"),
