@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, finished_tasks, statement
-from tillwise import Shop
+from tillwise import Shop, Warehouse
 from tillwise.cli import named_queries
-from tillwise.operators.hot_keys import HOT_KEY_ROWS_SETTING
+from tillwise.operators.hot_keys import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING
+from tillwise.plans.refresh import Refresh
 from tillwise.quality import keys, rules
 from tillwise.schemas import TABLES, TIME
 from tillwise.session import temporary_settings
@@ -29,6 +31,13 @@ def small_shares(spark):
         yield
 
 
+@pytest.fixture
+def light_probes(spark, small_shares):
+    """Let the search for hot keys see only its usual fraction of the rows."""
+    with temporary_settings(spark, {HOT_KEY_ROWS_SETTING: str(DEFAULT_HOT_KEY_ROWS)}):
+        yield
+
+
 def ids(spark, *hot_ids: int | None):
     """Each id below ROWS once, and each of the hot ones for five more shares."""
     values = spark.range(ROWS, numPartitions=20)
@@ -110,3 +119,15 @@ def test_session_faults_are_counted_in_bounded_tasks(spark):
 def test_no_result_depends_on_the_size_of_a_share(spark, awkward_shop, query):
     with temporary_settings(spark, {"spark.tillwise.rowsPerTask": "30", HOT_KEY_ROWS_SETTING: "4"}):
         assert_matches_sql(named_queries()[query](spark, awkward_shop), statement(query), awkward_shop)
+
+
+def test_a_refresh_works_in_bounded_tasks_and_puts_the_settings_back(spark, light_probes, tmp_path):
+    settings = spark.conf.getAll
+    with finished_tasks(spark) as tasks:
+        summary = Refresh(busy_shop(spark), Warehouse(spark, str(tmp_path))).run(strict=True)
+    assert summary.where("relation = 'fct_sessions'").first().row_count == ROWS
+    assert most_shuffled_rows(tasks) <= 3 * SHARE
+    assert settings.items() <= spark.conf.getAll.items()
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    files = [pq.read_metadata(path) for path in (tmp_path / "raw").rglob("part-*.parquet")]
+    assert max(file.row_group(group).num_rows for file in files for group in range(file.num_row_groups)) == SHARE

@@ -7,11 +7,12 @@ table, so a task of the usual size can take in ten million of them and a gigabyt
 from __future__ import annotations
 
 import math
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.session import shuffle_partitions
+from tillwise.session import shuffle_partitions, temporary_settings
 
 ROWS_PER_TASK_SETTING = "spark.tillwise.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
@@ -32,6 +33,20 @@ def spread(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if are_many(rows.sparkSession, tasks) else rows
 
 
+def tasks_sized_for(*tables: DataFrame) -> AbstractContextManager[None]:
+    """Inside the `with` block, scans and shuffles have as many tasks as the tables' rows need.
+
+    Unlike `spread`, this also bounds what a task sorts and sums up before the first shuffle.
+    """
+    spark, tasks = tables[0].sparkSession, tasks_for(*tables)
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return temporary_settings(spark, settings if are_many(spark, tasks) else {})
+
+
 def are_many(spark: SparkSession, tasks: int) -> bool:
     """Whether these are more tasks than adaptive execution leaves to a large shuffle in any case."""
     return tasks > min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))

@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 
+from tillwise.operators.task_sizes import tasks_sized_for
 from tillwise.plans.journal import Journal
 from tillwise.plans.outcomes import FAILED, SKIPPED, report_failures, store_outcomes
 from tillwise.quality.warehouse import quality_report
@@ -37,7 +38,8 @@ def gated_build(shop: Shop, warehouse: Warehouse, journal: Journal, strict: bool
             status[name] = BUILT if all(status[needed] == BUILT for needed in model.inputs) else SKIPPED
 
     if cleared := [name for name in MARTS if status[name] == BUILT]:
-        journal.finish(cleared, lambda name: warehouse.store_mart(name, shop.derive(name)))
+        with tasks_sized_for(*shop.inputs_of(cleared)):
+            journal.finish(cleared, lambda name: warehouse.store_mart(name, shop.derive(name)))
         checks += quality_report(warehouse, among=cleared).collect()
 
     outcome = [(name, status[name], violations[name] if name in STAGING else None) for name in MODELS]

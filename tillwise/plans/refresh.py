@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import money_sum
+from tillwise.operators.task_sizes import tasks_sized_for
 from tillwise.plans.gated_build import gated_build
 from tillwise.plans.journal import Journal
 from tillwise.plans.outcomes import report_failures, store_outcomes
@@ -88,7 +89,9 @@ class Refresh:
 
     def build_marts(self, names: Iterable[str] = MARTS) -> None:
         """Replace marts, reading nothing but the snapshots."""
-        self.journal.finish(names, lambda name: self.warehouse.store_mart(name, self.warehouse.derive(name)))
+        if due := [name for name in names if name not in self.journal.finished_in]:
+            with tasks_sized_for(*self.warehouse.inputs_of(due)):
+                self.journal.finish(due, lambda name: self.warehouse.store_mart(name, self.warehouse.derive(name)))
 
     def publish(self) -> None:
         """Name the relations, in the catalog too if there is a `database`, and store their columns' documentation."""

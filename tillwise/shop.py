@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -82,6 +82,10 @@ class Shop:
         build, inputs, cleans_itself = MODELS[name]
         return build(*[self[STAGING[needed].inputs[0] if needed in cleans_itself else needed] for needed in inputs])
 
+    def inputs_of(self, names: Iterable[str]) -> list[DataFrame]:
+        """The relations from which the models are derived, each once."""
+        return [self[needed] for needed in dict.fromkeys(needed for name in names for needed in MODELS[name].inputs)]
+
     def spend(self) -> DataFrame:
         """The cleaned `marketing_spend`, which comes from the advertising platforms and not from the shop."""
         return staging.stage_spend(self["marketing_spend"])

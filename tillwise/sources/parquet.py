@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.operators.task_sizes import rows_per_task
 from tillwise.schemas import TABLES
 from tillwise.session import side_by_side
 from tillwise.sources import files
@@ -86,7 +87,9 @@ def materialize_table(
     spark, home = rows.sparkSession, _versions_folder(folder, name)
     version = f"{len(stored_versions(spark, folder, name)):08d}-{uuid.uuid4().hex}"
     path = f"{home}/{version}"
-    rows.write.options(**COMPACT_FILES).parquet(path, partitionBy=list(partition_by) or None)
+    # Readers can split a file only between its row groups.
+    writer = rows.write.options(**COMPACT_FILES).option("parquet.block.row.count.limit", rows_per_task(spark))
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     if partition_by and not files.names_in(spark, path, "*=*"):
         # Without partitions there would be no file for later readers to take the schema from.
         rows.limit(0).write.parquet(path, mode="append")
