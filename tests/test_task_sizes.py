@@ -131,3 +131,13 @@ def test_a_refresh_works_in_bounded_tasks_and_puts_the_settings_back(spark, ligh
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
     files = [pq.read_metadata(path) for path in (tmp_path / "raw").rglob("part-*.parquet")]
     assert max(file.row_group(group).num_rows for file in files for group in range(file.num_row_groups)) == SHARE
+
+
+def test_a_resumed_refresh_works_in_bounded_tasks(spark, light_probes, tmp_path):
+    first = Refresh(busy_shop(spark), Warehouse(spark, str(tmp_path)))
+    first.snapshot()
+    with finished_tasks(spark) as tasks:
+        first.build_marts(["dim_products", "fct_sessions"])
+        summary = Refresh(busy_shop(spark), Warehouse(spark, str(tmp_path)), resume=True).run(strict=True)
+    assert_same_rows(summary.select("built_in_run", "row_count"), [(1, 100), (1, ROWS), *[(2, 100)] * 3])
+    assert most_shuffled_rows(tasks) <= 3 * SHARE
