@@ -12,6 +12,7 @@ from tillwise.cli import named_queries
 from tillwise.operators.hot_keys import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING
 from tillwise.plans.refresh import Refresh
 from tillwise.quality import keys, rules
+from tillwise.reports.channels import traffic_cube
 from tillwise.schemas import TABLES, TIME
 from tillwise.session import temporary_settings
 from tillwise.sources.parquet import materialize_table
@@ -114,7 +115,7 @@ def test_session_faults_are_counted_in_bounded_tasks(spark):
 
 
 @pytest.mark.parametrize(
-    "query", ["check_relationships", "check_unique_keys", "quality_report", "check_source_constraints"]
+    "query", ["check_relationships", "check_unique_keys", "quality_report", "check_source_constraints", "traffic_cube"]
 )
 def test_no_result_depends_on_the_size_of_a_share(spark, awkward_shop, query):
     with temporary_settings(spark, {"spark.tillwise.rowsPerTask": "30", HOT_KEY_ROWS_SETTING: "4"}):
@@ -141,3 +142,12 @@ def test_a_resumed_refresh_works_in_bounded_tasks(spark, light_probes, tmp_path)
         summary = Refresh(busy_shop(spark), Warehouse(spark, str(tmp_path)), resume=True).run(strict=True)
     assert_same_rows(summary.select("built_in_run", "row_count"), [(1, 100), (1, ROWS), *[(2, 100)] * 3])
     assert most_shuffled_rows(tasks) <= 3 * SHARE
+
+
+def test_the_cube_counts_visitors_in_bounded_tasks_even_under_a_hot_one(spark):
+    visitor = F.expr(f"if(user_id < {ROWS // 2}, -1, user_id div 2)")
+    cube = traffic_cube(busy_shop(spark).session_outcomes().withColumn("user_id", visitor).localCheckpoint())
+    with finished_tasks(spark) as tasks:
+        figures = cube.select("total_level", "sessions", "visitors", "converted_sessions", "revenue_usd")
+        assert_same_rows(figures, [(level, ROWS, ROWS // 4 + 1, 100, 100) for level in range(8)])
+    assert most_shuffled_rows(tasks) <= SHARE

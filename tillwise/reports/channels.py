@@ -14,6 +14,8 @@ from tillwise.functions.numbers import TOTAL, money_sum_or_zero, or_zero, percen
 from tillwise.functions.times import month_of
 from tillwise.models.rollups import fact_totals
 from tillwise.models.sequences import SESSION_ORDER
+from tillwise.operators.hot_keys import find_hot_keys
+from tillwise.operators.task_sizes import are_many, tasks_for
 
 CHANNEL = ("utm_source", "utm_campaign")
 
@@ -21,6 +23,9 @@ CHANNEL = ("utm_source", "utm_campaign")
 CUBE_BITS = {"session_month": 4, "utm_source": 2, "device_type": 1}
 GRAND_TOTAL = sum(CUBE_BITS.values())
 
+# A cell of the cube is sorted three times, and takes about the memory of this many ids.
+CELL_WEIGHT = 5
+
 
 def _rank_in_month(figure: str) -> Column:
     return F.rank().over(Window.partitionBy("session_month").orderBy(F.desc(figure))).cast("long")
@@ -73,21 +78,17 @@ def traffic_cube(outcomes: DataFrame) -> DataFrame:
     subtotal from a real null.
     """
     totals = {
-        "sessions": F.count("*"),
-        "repeat_sessions": F.count_if("is_repeat_session"),
-        "converted_sessions": F.count_if("is_converted"),
-        "revenue_usd": F.sum("revenue_usd"),
+        "sessions": F.lit(1),
+        "repeat_sessions": F.when(F.col("is_repeat_session"), 1).otherwise(0),
+        "converted_sessions": F.when(F.col("is_converted"), 1).otherwise(0),
+        "revenue_usd": F.col("revenue_usd"),
     }
-    visitor_cells = (
-        outcomes.withColumn("session_month", month_of("created_at"))
-        .groupBy("user_id", *CUBE_BITS)
-        .agg(*[total.alias(name) for name, total in totals.items()])
-    )
+    sessions = outcomes.withColumns({"session_month": month_of("created_at"), **totals})
     sums = [F.sum(name).alias(name) for name in totals]
     flags = [f"counts_at_{level}" for level in range(GRAND_TOTAL + 1)]
     level = F.grouping_id().cast("int")
     return (
-        _count_visitors_once(visitor_cells)
+        _count_visitors_once(_visitor_cells(sessions.select("user_id", *CUBE_BITS, *totals), sums))
         .groupBy(*CUBE_BITS)
         .agg(*sums, *[F.count_if(flag).alias(flag) for flag in flags])
         .cube(*CUBE_BITS)
@@ -97,6 +98,22 @@ def traffic_cube(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _visitor_cells(sessions: DataFrame, sums: Sequence[Column]) -> DataFrame:
+    """The sessions in a few rows for each visitor and cell, and in tasks of a bounded size if they are many.
+
+    Most visitors have one session in a cell. So of many sessions, only those of hot visitors are summed up.
+    """
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", *CUBE_BITS).agg(*sums)
+
+    tasks = tasks_for(sessions, weight=CELL_WEIGHT)
+    if not are_many(sessions.sparkSession, tasks):
+        return summed(sessions)
+    is_hot = F.col("user_id").isNull() | F.col("user_id").isin(list(find_hot_keys(sessions, "user_id")))
+    return sessions.where(~is_hot).unionByName(summed(sessions.where(is_hot))).repartition(tasks, "user_id")
+
+
 def _count_visitors_once(visitor_cells: DataFrame) -> DataFrame:
     """Flag in `counts_at_<level>` one of a visitor's cells to stand for them in each subtotal of that level.
 
