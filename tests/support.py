@@ -98,6 +98,28 @@ def finished_tasks(spark: SparkSession) -> Iterator[list]:
         tasks.extend(found.get() for found in metrics if found.isDefined())
 
 
+@contextmanager
+def broadcast_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """The number of rows in every broadcast that the `with` block made, once it has ended."""
+    store, counts = spark._jsparkSession.sharedState().statusStore(), []
+
+    def items(listed) -> list:
+        return [listed.apply(place) for place in range(listed.size())]
+
+    def executions() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return {execution.executionId() for execution in items(store.executionsList())}
+
+    earlier = executions()
+    yield counts
+    for execution in executions() - earlier:
+        values = {pair._1(): pair._2() for pair in items(store.executionMetrics(execution).toSeq())}
+        for node in items(store.planGraph(execution).allNodes()):
+            if node.name() == "BroadcastExchange":
+                (sent,) = (metric for metric in items(node.metrics()) if metric.name() == "number of output rows")
+                counts.append(int(values.get(sent.accumulatorId(), "0").replace(",", "")))
+
+
 @contextmanager
 def stopping_at_commit(folder: str, committed: bool = False) -> Iterator[None]:
     """Make the job in the `with` block die when it commits to a folder: just before, or just after."""

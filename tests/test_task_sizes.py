@@ -6,14 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, finished_tasks, statement
+from tests.support import assert_matches_sql, assert_same_rows, broadcast_rows, finished_tasks, statement
 from tillwise import Shop, Warehouse
 from tillwise.cli import named_queries
 from tillwise.operators.hot_keys import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING
 from tillwise.plans.refresh import Refresh
 from tillwise.quality import keys, rules
 from tillwise.reports.channels import traffic_cube
-from tillwise.schemas import TABLES, TIME
+from tillwise.schemas import SOURCE_TABLES, TABLES, TIME
 from tillwise.session import temporary_settings
 from tillwise.sources.parquet import materialize_table
 
@@ -47,11 +47,11 @@ def ids(spark, *hot_ids: int | None):
     return values
 
 
-def busy_shop(spark) -> Shop:
-    """A sound shop of ROWS sessions, each with its own visitor and one view, of which the first hundred order."""
+def busy_shop(spark, buyers: int = 100) -> Shop:
+    """A sound shop of ROWS sessions, each with its own visitor and one view, of which the first `buyers` order."""
 
     def read(name: str):
-        size = ROWS if name.startswith("website") else 100
+        size = ROWS if name.startswith("website") else buyers
         time = F.lit("2024-01-01 12:00:00")
         return spark.range(size, numPartitions=4).select(
             [
@@ -63,6 +63,19 @@ def busy_shop(spark) -> Shop:
     return Shop(read)
 
 
+def one_product_shop(spark, buyers: int) -> Shop:
+    """A `busy_shop` whose buyers all order its only product, and whose tables each have their own range of ids."""
+    shop = busy_shop(spark, buyers)
+    new_ids = {table.key: F.col(table.key) + place * ROWS for place, table in enumerate(SOURCE_TABLES.values())}
+    new_ids |= dict.fromkeys(["product_id", "primary_product_id"], F.lit(-1).cast("long"))
+
+    def read(name: str):
+        rows = shop[name].limit(1) if name == "products" else shop[name]
+        return rows.select([new_ids.get(column, F.col(column)).alias(column) for column in rows.columns])
+
+    return Shop(read)
+
+
 def most_shuffled_rows(tasks) -> int:
     return max(task.shuffleReadMetrics().recordsRead() for task in tasks)
 
@@ -144,6 +157,30 @@ def test_a_resumed_refresh_works_in_bounded_tasks(spark, light_probes, tmp_path)
     assert most_shuffled_rows(tasks) <= 3 * SHARE
 
 
+@pytest.mark.parametrize("finish", [Refresh.run, Refresh.run_gated])
+def test_a_resumed_refresh_broadcasts_its_product_but_not_its_well_compressed_orders(
+    spark, monkeypatch, tmp_path, finish
+):
+    # The sieve is broadcast by design, and keeps its usual proportion to a share.
+    monkeypatch.setattr("tillwise.operators.sieve.WORDS", SHARE // 2)
+    buyers = 5 * SHARE
+    first = Refresh(one_product_shop(spark, buyers), Warehouse(spark, str(tmp_path)))
+    first.snapshot()
+    # The orders' files are below the broadcast limit and their rows above it. The product is a hot key.
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "200k", HOT_KEY_ROWS_SETTING: str(buyers)}
+    with temporary_settings(spark, limits), broadcast_rows(spark) as sent:
+        settings = spark.conf.getAll
+        with finished_tasks(spark) as tasks:
+            first.build_marts(["dim_products", "fct_sessions"])
+            second = Refresh(first.sources, Warehouse(spark, str(tmp_path)), resume=True)
+            finish(second, strict=True)
+        assert settings.items() <= spark.conf.getAll.items()
+        assert spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+    assert_same_rows(second.summary().select("built_in_run", "row_count"), [(1, 1), (1, ROWS), *[(2, buyers)] * 3])
+    assert 0 < max(sent) <= SHARE
+    assert most_shuffled_rows(tasks) <= 3 * SHARE
+
+
 def test_the_cube_counts_visitors_in_bounded_tasks_even_under_a_hot_one(spark):
     visitor = F.expr(f"if(user_id < {ROWS // 2}, -1, user_id div 2)")
     cube = traffic_cube(busy_shop(spark).session_outcomes().withColumn("user_id", visitor).localCheckpoint())

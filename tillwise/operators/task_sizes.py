@@ -17,6 +17,9 @@ from tillwise.session import shuffle_partitions, temporary_settings
 ROWS_PER_TASK_SETTING = "spark.tillwise.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
 
+ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 
 def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
@@ -36,13 +39,15 @@ def spread(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
 def tasks_sized_for(*tables: DataFrame) -> AbstractContextManager[None]:
     """Inside the `with` block, scans and shuffles have as many tasks as the tables' rows need.
 
-    Unlike `spread`, this also bounds what a task sorts and sums up before the first shuffle.
+    Unlike `spread`, this also bounds what a task sorts and sums up before the first shuffle, and what is
+    broadcast to it.
     """
     spark, tasks = tables[0].sparkSession, tasks_for(*tables)
     settings = {
         "spark.sql.files.minPartitionNum": str(tasks),
         "spark.sql.shuffle.partitions": str(tasks),
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        **_measured_broadcasts(spark),
     }
     return temporary_settings(spark, settings if are_many(spark, tasks) else {})
 
@@ -50,3 +55,19 @@ def tasks_sized_for(*tables: DataFrame) -> AbstractContextManager[None]:
 def are_many(spark: SparkSession, tasks: int) -> bool:
     """Whether these are more tasks than adaptive execution leaves to a large shuffle in any case."""
     return tasks > min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
+def _measured_broadcasts(spark: SparkSession) -> dict[str, str]:
+    """Settings that apply the session's broadcast limit to a table's unpacked rows, and not to its files.
+
+    Files within the limit can hold millions of orders. Only adaptive execution measures the rows.
+    """
+    if spark.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+        return {}
+    limit = spark.conf.get(MEASURED_BROADCAST_LIMIT, None) or spark.conf.get(ESTIMATED_BROADCAST_LIMIT)
+    return {
+        MEASURED_BROADCAST_LIMIT: limit,
+        ESTIMATED_BROADCAST_LIMIT: "-1",
+        # Otherwise a table too small to fill its partitions is not broadcast, and a product's orders meet in one task.
+        "spark.sql.adaptive.nonEmptyPartitionRatioForBroadcastJoin": "0",
+    }

@@ -103,7 +103,8 @@ class Refresh:
 
     def check(self, strict: bool = False) -> DataFrame:
         """Test the warehouse and store the report under `audit`."""
-        checks = quality_report(self.warehouse).collect()
+        with tasks_sized_for(*self.warehouse.inputs_of(MARTS)):
+            checks = quality_report(self.warehouse).collect()
         report = store_outcomes(self.warehouse, checks)
         report_failures(checks, strict)
         return report
